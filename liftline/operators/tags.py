@@ -52,13 +52,18 @@ def tag_association(reviews: DataFrame, experiment: Experiment = DEFAULT) -> Dat
     """For each tag, a test of whether one arm's reviews carry it more often than the other's."""
     in_arms = reviews.where(experiment.is_arm)
     per_tag = (
-        in_arms.select(VERSION, F.explode(_tag_set()).alias("feedback_tag"))
+        in_arms.select(VERSION, F.explode(tag_set()).alias("feedback_tag"))
         .groupBy("feedback_tag")
-        .agg(*_reviews_per_arm(experiment))
+        .agg(*reviews_per_arm(experiment))
     )
-    sized = _with_arm_sizes(per_tag, in_arms, experiment)
+    return compare_shares(per_tag, in_arms, experiment)
+
+
+def compare_shares(counts: DataFrame, reviews: DataFrame, experiment: Experiment) -> DataFrame:
+    """Add to ``reviews_a`` and ``reviews_b`` their shares of each arm's ``reviews``, and a test of the two."""
+    sized = _with_arm_sizes(counts, reviews, experiment)
     return with_two_by_two_test(sized, ["all.reviews_a", "reviews_a", "all.reviews_b", "reviews_b"]).select(
-        *per_tag.columns,
+        *counts.columns,
         F.try_divide("reviews_a", "all.reviews_a").alias("share_a"),
         F.try_divide("reviews_b", "all.reviews_b").alias("share_b"),
         "chi2",
@@ -72,7 +77,7 @@ def distinctive_terms(reviews: DataFrame, experiment: Experiment = DEFAULT, min_
     per_term = (
         commented.withColumn("term", F.explode(F.array_distinct(words(F.col("comment_text")))))
         .groupBy("term")
-        .agg(*_reviews_per_arm(experiment), F.avg(valid_rating()).alias("average_star_rating"))
+        .agg(*reviews_per_arm(experiment), F.avg(valid_rating()).alias("average_star_rating"))
         .where(F.col("reviews_a") + F.col("reviews_b") >= min_reviews)
     )
     share_a, share_b = ((F.col(name) + 1) / (F.col("all")[name] + 2) for name in ("reviews_a", "reviews_b"))
@@ -113,8 +118,8 @@ def frequent_tag_sets(
     FP-growth finds them without listing the subsets of a review's tags. ``lift`` compares a set's
     support with what independent tags would have.
     """
-    baskets = reviews.where(experiment.is_arm).select(VERSION, _tag_set().alias("items"))
-    sizes = baskets.agg(*_reviews_per_arm(experiment)).first()
+    baskets = reviews.where(experiment.is_arm).select(VERSION, tag_set().alias("items"))
+    sizes = baskets.agg(*reviews_per_arm(experiment)).first()
 
     def mine(version: str, size: int) -> DataFrame:
         needed = max(min_reviews, math.ceil(Fraction(str(min_support)) * size))
@@ -141,14 +146,16 @@ def frequent_tag_sets(
     )
 
 
-def _tag_set() -> Column:
+def tag_set() -> Column:
+    """A review's distinct tags, without nulls."""
     return F.coalesce(F.array_distinct(F.array_compact("tags")), F.array())
 
 
-def _reviews_per_arm(experiment: Experiment) -> list[Column]:
+def reviews_per_arm(experiment: Experiment) -> list[Column]:
+    """Aggregates: a group's ``reviews_a`` and ``reviews_b``."""
     return [F.count_if(experiment.is_control).alias("reviews_a"), F.count_if(experiment.is_treatment).alias("reviews_b")]
 
 
 def _with_arm_sizes(rows: DataFrame, reviews: DataFrame, experiment: Experiment) -> DataFrame:
     """Add ``all``, a struct of the ``reviews_a`` and ``reviews_b`` in the whole of ``reviews``."""
-    return rows.withColumn("all", reviews.agg(F.struct(*_reviews_per_arm(experiment))).scalar())
+    return rows.withColumn("all", reviews.agg(F.struct(*reviews_per_arm(experiment))).scalar())

@@ -60,7 +60,10 @@ def sync_stores(spark: SparkSession, stores: Stores, experiment: Experiment = DE
 
 def _finish(spark: SparkSession, stores: Stores, results: DataFrame, preview: bool) -> DataFrame:
     stores.feedback.overwrite(stores.documents.read(spark, _FEEDBACK))
-    written = {"results": stores.results.read(spark, results.schema), "feedback": stores.feedback.read(spark, _FEEDBACK)}
+    written = {
+        "results": stores.results.read_back(spark, results.schema),
+        "feedback": stores.feedback.read_back(spark, _FEEDBACK),
+    }
     if preview:
         for table in written.values():
             table.show(PREVIEW_ROWS)

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftline.models import bootstrap, clustering, comments, conversion, covariates, identity, page_chain, shrinkage
+from liftline.models import (
+    bootstrap,
+    clustering,
+    comments,
+    conversion,
+    covariates,
+    identity,
+    page_chain,
+    shrinkage,
+    themes,
+)
 from liftline.queries.sql_parts import EVENTS
 from liftline.sources.tables import read_table
 
@@ -73,3 +83,8 @@ def comment_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three catalogue tags suggested for every comment, so that untagged ones count too."""
     return comments.suggest_tags(read_table(spark, data_dir, "comment_docs"), read_table(spark, data_dir, "tag_catalog"))
+
+
+def comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes in free-text comments, their weight in each arm, and how well a tag covers each."""
+    return themes.comment_themes(read_table(spark, data_dir, "comment_docs"))

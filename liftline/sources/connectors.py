@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftline import storage
-from liftline.sources.schemas import require_schema
+from liftline.sources.schemas import only, require_schema
 
 _FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
 _SCHEMALESS_FORMATS = {"json", "csv"}
@@ -39,14 +39,17 @@ class Endpoint:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read the schema's columns: imposed on a schemaless store, checked against any other."""
         reader = spark.read.format(self.format).options(**self.options)
-        if self.schemaless or self.format in _SCHEMALESS_FORMATS:
-            return reader.schema(schema).load()
-        if self.format in _FILE_FORMATS:
-            stored = reader.load()
-            # Values in folder names have no stored type, and Spark would take a day for a number.
-            in_folder_names = [name for name in schema.names if self._partitions(spark, name)]
-            require_schema(stored, StructType([column for column in schema if column.name not in in_folder_names]))
-            return reader.schema(schema).load().select(schema.names)
+        if self.format in _FILE_FORMATS - _SCHEMALESS_FORMATS:
+            # A day in a folder name has no stored type, and Spark would take it for a number.
+            in_files = [name for name in schema.names if name != "event_date" or not self._day_folders(spark)]
+            require_schema(reader.load(), only(schema, *in_files))
+        return self.read_back(spark, schema)
+
+    def read_back(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Read a table that was written with this schema. Its files are not inspected, and may be none."""
+        reader = spark.read.format(self.format).options(**self.options)
+        if self.schemaless or self.format in _FILE_FORMATS:
+            reader = reader.schema(schema)
         return require_schema(reader.load(), schema).select(schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -73,12 +76,12 @@ class Endpoint:
             self._writer(by_day).option("partitionOverwriteMode", "dynamic").partitionBy("event_date").save()
             written = {row.event_date for row in by_day.select("event_date").distinct().take(len(days))}
         # A dynamic overwrite passes over a day that no longer has any rows.
-        for day in set(days) & self._partitions(rows.sparkSession, "event_date") - written:
+        for day in set(days) & (self._day_folders(rows.sparkSession) - written):
             folder = f"{self.options['path']}/event_date={day}"
             self._writer(rows.drop("event_date").limit(0)).option("path", folder).save()
 
-    def _partitions(self, spark: SparkSession, column: str) -> set[str]:
-        return {folder.rpartition("=")[2] for folder in storage.glob(spark, f"{self.options['path']}/{column}=*")}
+    def _day_folders(self, spark: SparkSession) -> set[str]:
+        return {folder.rpartition("=")[2] for folder in storage.glob(spark, f"{self.options['path']}/event_date=*")}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).options(**self.options).mode("overwrite")
