@@ -43,7 +43,10 @@ def as_double(path: str) -> str:
 
 def as_int(path: str) -> str:
     """Like ``as_double``, rounded half away from zero."""
-    return f"try_cast(round({as_double(path)}) AS INT)"
+    # The digits are rounded as a decimal, since the nearest double may lie on the other side of a half.
+    rounded = f"try_cast({_get(path, 'string')} AS DECIMAL(11, 0))"
+    size = f"abs({as_double(path)})"
+    return f"CASE WHEN {size} < 0.1 THEN 0 WHEN {size} < 1e10 THEN try_cast({rounded} AS INT) END"
 
 
 def only_string(path: str) -> str:

@@ -41,19 +41,22 @@ def converters(base: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
     return base.where(experiment.is_click).select(USER).distinct()
 
 
-def visitor_results(base: DataFrame, experiment: Experiment = DEFAULT, within: Sequence[str] = ()) -> DataFrame:
+def visitor_results(
+    base: DataFrame, experiment: Experiment = DEFAULT, within: Sequence[str] = (), same_version: bool = False
+) -> DataFrame:
     """One row per visitor with its ``is_converted`` flag, from a single scan.
 
     Views without a user give one unconverted row per version. ``within`` names columns, such as a
-    day, whose values are analysed apart from each other.
+    day, whose values are analysed apart from each other. With ``same_version``, a click converts
+    only the version that it was made under.
     """
     pairs = (
         base.where(experiment.is_view_or_click)
         .groupBy(*within, USER, VERSION)
         .agg(F.max(experiment.is_view).alias("viewed"), F.max(experiment.is_click).alias("clicked"))
     )
-    converted = F.col(USER).isNotNull() & F.max("clicked").over(Window.partitionBy(*within, USER))
-    return pairs.withColumn("is_converted", converted).where("viewed").drop("viewed", "clicked")
+    clicked = F.col("clicked") if same_version else F.max("clicked").over(Window.partitionBy(*within, USER))
+    return pairs.withColumn("is_converted", F.col(USER).isNotNull() & clicked).where("viewed").drop("viewed", "clicked")
 
 
 def known_visitors(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:

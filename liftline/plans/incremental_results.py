@@ -45,7 +45,7 @@ class IncrementalResults:
         return self._ledger.visitors().select(
             USER,
             VERSION,
-            F.col("first_click").isNotNull().alias("is_converted"),
+            "is_converted",
             F.timestamp_micros("first_view").alias("inserted_at"),
             F.timestamp_micros(conversion_time("first_view", "first_click")).alias("converted_at"),
         )

@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 
 from liftline import storage
 
+# A quote is escaped by doubling it. Without the second option the parser drops NUL characters near quotes.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {
     "header": "true",
-    "escape": '"',
+    **QUOTING,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.functions.text import strip
+from liftline.sources.csv_exports import QUOTING
+from liftline.sources.labelled_files import encoded_length, label_of, name_of, write_labelled
 from liftline.sources.tables import replace_table
 
 _FIELDS = ["user_pseudo_id", "test_version", "comment_text", "star_rating", "time_to_convert_seconds", "feedback_tag"]
@@ -15,20 +17,23 @@ _SCHEMA = ", ".join(f"{name} STRING" for name in [*_FIELDS, "bad_record"])
 _DIALECT = {
     "header": "true",
     "multiLine": "true",
-    "escape": '"',
+    **QUOTING,
     "lineSep": "\r\n",
     "columnNameOfCorruptRecord": "bad_record",
 }
 
 
 def put_downloads(files: DataFrame, folder: str) -> None:
-    """Add whole files (``file_name``, ``file_text``) to a folder, each below ``download=<name>``."""
+    """Add whole files (``file_name``, ``file_text``) to a folder, each labelled with its name."""
     contents = files.select(
-        # The prefix keeps names such as "007" from being taken for numbers.
-        F.concat(F.lit("_"), F.url_encode("file_name")).alias("download"),
+        F.col("file_name").alias("label"),
+        F.lit(0).alias("position"),
         F.regexp_replace("file_text", r"\r\n\z", "").alias("value"),
     )
-    contents.hint("rebalance").write.mode("append").partitionBy("download").text(folder, lineSep="\r\n")
+    longest_name = files.agg(F.max(encoded_length(F.col("file_name")))).first()[0]
+    # Creating a file costs more than filling it, so files are spread by number rather than by size.
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    write_labelled(contents.repartition(tasks, "label"), folder, longest_name or 0, lineSep="\r\n")
 
 
 def import_downloads(spark: SparkSession, folder: str, table: str, quarantine: str) -> DataFrame:
@@ -37,12 +42,9 @@ def import_downloads(spark: SparkSession, folder: str, table: str, quarantine: s
     Records with a wrong number of fields go to ``quarantine``. Empty values and unreadable numbers
     become null, and tags lose their padding.
     """
-    records = spark.read.schema(_SCHEMA).options(**_DIALECT).csv(folder)
-    if "download" in records.columns:
-        encoded_name = F.substr("download", F.lit(2))
-    else:
-        encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    named = records.select(F.url_decode(encoded_name).alias("file_name"), *_FIELDS, "bad_record")
+    records = spark.read.schema(_SCHEMA).options(**_DIALECT).csv(folder, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    named = records.select(F.coalesce(label_of(path), name_of(path)).alias("file_name"), *_FIELDS, "bad_record")
     is_bad = F.col("bad_record").isNotNull()
     with storage.cached(named) as parsed:
         replace_table(parsed.where(is_bad).select("file_name", "bad_record"), quarantine)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from liftline import storage
 from liftline.functions.numbers import floor_div
 from liftline.operators.skew import broadcast_if_small
+from liftline.sources.labelled_files import encoded_length, label_of, name_of, write_labelled
 
 LINES_PER_PART = 250_000
 
@@ -27,7 +28,8 @@ LINES_PER_PART = 250_000
 # line break) is written as this record separator and a JSON object, as in RFC 7464.
 _ESCAPE = "\x1e"
 _NEEDS_ESCAPE = r"[\r\n]|\A[\x1e\x{FEFF}]"
-_PART_FOLDER = r"/part=(-?\d+)_(-?\d+)_([^/]*)/[^/]+\z"
+# A part's label is "<staged_at>_<first line>_<file name>"; this is the room for the two numbers.
+_LABEL_NUMBERS = 42
 
 
 def put_deliveries(
@@ -37,19 +39,17 @@ def put_deliveries(
     line_no, text = F.col("line_no"), F.col("line_text")
     same_part = Window.partitionBy("file_name", "staged_at", floor_div(line_no - 1, lines_per_part)).orderBy(line_no)
     placed = lines.withColumns(
-        {"first_line": F.first(line_no).over(same_part), "offset": F.row_number().over(same_part) - 1}
+        {"first_line": F.first(line_no).over(same_part), "position": F.row_number().over(same_part) - 1}
     )
-    is_plain = (line_no == F.col("first_line") + F.col("offset")) & ~text.rlike(_NEEDS_ESCAPE)
+    is_plain = (line_no == F.col("first_line") + F.col("position")) & ~text.rlike(_NEEDS_ESCAPE)
     escaped = F.concat(F.lit(_ESCAPE), F.to_json(F.struct(line_no, text)))
-    # "~" stands in for "%", which Spark and Hadoop would each escape once more.
-    safe_name = F.translate(F.url_encode("file_name"), "%", "~")
     parts = placed.select(
-        F.concat_ws("_", F.unix_micros("staged_at"), "first_line", safe_name).alias("part"),
+        F.concat_ws("_", F.unix_micros("staged_at"), "first_line", "file_name").alias("label"),
+        "position",
         F.when(is_plain, text).otherwise(escaped).alias("value"),
-        "offset",
     )
-    in_order = parts.sortWithinPartitions("part", "offset").drop("offset")
-    in_order.write.mode("append").partitionBy("part").text(stage, compression=compression)
+    longest_name = lines.select("file_name").distinct().agg(F.max(encoded_length(F.col("file_name")))).first()[0]
+    write_labelled(parts, stage, _LABEL_NUMBERS + (longest_name or 0), compression=compression)
 
 
 def put_exports(lines: DataFrame, stage: str) -> None:
@@ -110,13 +110,12 @@ def _blocks(lines: DataFrame) -> DataFrame:
         F.min("serial").alias("first_serial"), F.count("*").alias("lines")
     )
     lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("block_start")) - F.col("lines")
-    is_part = F.col("path").rlike(_PART_FOLDER)
-    micros, first_line, name = (F.regexp_extract("path", _PART_FOLDER, group) for group in (1, 2, 3))
-    own_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+    label = F.split(label_of(F.col("path")), "_", 3)
+    first_line = F.coalesce(label[1].cast("long"), F.lit(1))
     return blocks.select(
         "path",
         "block_start",
-        F.url_decode(F.when(is_part, F.translate(name, "~", "%")).otherwise(own_name)).alias("file_name"),
-        F.when(is_part, F.timestamp_micros(micros.cast("long"))).otherwise(F.col("modified_at")).alias("staged_at"),
-        (F.when(is_part, first_line.cast("long")).otherwise(1) + lines_before - F.col("first_serial")).alias("shift"),
+        F.coalesce(label[2], name_of(F.col("path"))).alias("file_name"),
+        F.coalesce(F.timestamp_micros(label[0].cast("long")), "modified_at").alias("staged_at"),
+        (first_line + lines_before - F.col("first_serial")).alias("shift"),
     )

@@ -43,8 +43,13 @@ class VisitorLedger:
             rows = stored.withColumn("is_stored", F.lit(True)).select(news.columns).unionByName(news)
             self.table.write(_changed_rows(rows), batch)
 
-    def visitors(self) -> DataFrame:
-        return self.table.read().where(F.col("first_view").isNotNull()).drop("former_first_view", "former_first_click")
+    def visitors(self, changed_in: int | None = None) -> DataFrame:
+        """The rows with a view, flagged ``is_converted``: all of them, or those that one batch changed."""
+        rows = self.table.read() if changed_in is None else self.table.changes(changed_in)
+        is_converted = F.col("first_click").isNotNull().alias("is_converted")
+        return rows.where(F.col("first_view").isNotNull()).select(
+            USER, VERSION, "first_view", "last_view", "page_views", "first_click", is_converted
+        )
 
 
 def conversion_time(first_view: str, first_click: str) -> Column:
@@ -73,7 +78,7 @@ def _changed_rows(rows: DataFrame) -> DataFrame:
 
 
 class VisitorResults(LiveJob):
-    """Keeps the visitor results live. ``ledger.table.changes(batch)`` is what a batch changed."""
+    """Keeps the visitor results live, in whatever order views and clicks arrive."""
 
     @property
     def ledger(self) -> VisitorLedger:
@@ -86,4 +91,8 @@ class VisitorResults(LiveJob):
         self.ledger.merge(rows, F.col(TIME), batch)
 
     def result(self) -> DataFrame:
-        return self.ledger.visitors().withColumn("is_converted", F.col("first_click").isNotNull())
+        return self.ledger.visitors()
+
+    def published(self, batch: int) -> DataFrame:
+        """The visitors that a batch added or changed, as it left them."""
+        return self.ledger.visitors(changed_in=batch)

@@ -121,7 +121,7 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
         user = draw.choice([f"u{draw.randrange(25)}", f'"u{draw.randrange(25)}"', "", '""', " u1"])
         version = draw.choice([A, B, f'"{A}"', '"B, ""new"""', "", '""', "é\\", '"two\nlines"'])
         line = f"{user},{draw.choice([VIEW, VIEW, CLICK, 'scroll'])},{version}"
-        return draw.choice([line] * 15 + ["", line + ",x", line + '"', '"' + line, "a,b", "﻿" + line, "\x1e" + line])
+        return draw.choice([line] * 15 + ["", line + ",x", line + '"', '"' + line, "a,b", "\ufeff" + line, "\x1e" + line])
 
     lines = [exported() for _ in range(200)]
     lines += draw.choices(lines, k=30)

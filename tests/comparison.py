@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from liftline.sources.tables import INPUT_TABLES
 
@@ -38,12 +39,24 @@ def assert_rows(actual: DataFrame | pa.Table | list, expected: Iterable[Sequence
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str) -> None:
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: Path | str) -> None:
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(statement, data_dir)
     assert _signature(actual) == _signature(expected), f"{_signature(actual)} != {_signature(expected)}"
     assert_rows(actual, rows_of(expected))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    former = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in former.items():
+            spark.conf.set(name, value)
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 
