@@ -1,7 +1,7 @@
 """The chance of success in an absorbing Markov chain that is too large for one machine.
 
 The chances x solve x = reward + P x. Both the matrix and the vectors stay distributed; each step
-is a join and a grouped sum between checkpoints, which adaptive execution splits at popular states.
+is a join and a grouped sum between stored tables, which adaptive execution splits at popular states.
 """
 
 from __future__ import annotations
@@ -33,10 +33,12 @@ def absorption_chances(chain: DataFrame) -> DataFrame:
         .where(F.col("next_state").isNotNull() | F.col("is_success"))
         .select("state", "next_state", (F.col("weight") / F.col("total")).alias("factor"))
     )
-    return _iterate(_skip_corridors(storage.checkpoint(terms)), chain.select("state").distinct())
+    with storage.temporary_folder(chain.sparkSession, "chain") as scratch:
+        shortened = _skip_corridors(storage.stored(terms, scratch), scratch)
+        return storage.checkpoint(_iterate(shortened, chain.select("state").distinct(), scratch))
 
 
-def _skip_corridors(terms: DataFrame) -> DataFrame:
+def _skip_corridors(terms: DataFrame, scratch: str) -> DataFrame:
     """Substitute the equations of states with at most one successor into those that lead to them.
 
     A crawler leaves long corridors of pages that nobody else visits. Iteration would cross one page
@@ -49,21 +51,22 @@ def _skip_corridors(terms: DataFrame) -> DataFrame:
             sum_if(F.col("next_state").isNotNull(), "factor").alias("passes"),
             sum_if(F.col("next_state").isNull(), "factor").alias("reward"),
         )
-        lookup = storage.checkpoint(corridors.where("successors = 1").withColumnRenamed("state", "next_state"))
+        lookup = storage.stored(corridors.where("successors = 1").withColumnRenamed("state", "next_state"), scratch)
         if terms.join(lookup, "next_state", "left_semi").isEmpty():
             return terms
         onward = F.struct(F.coalesce("beyond", "next_state"), F.col("factor") * F.coalesce("passes", F.lit(1.0)))
         rewarded = F.struct(F.lit(None), F.col("factor") * F.col("reward"))
-        terms = storage.checkpoint(
+        substituted = (
             terms.join(lookup, "next_state", "left")
             .select("state", F.inline(F.array(onward, rewarded)).alias("next_state", "factor"))
             .where(F.col("factor") > _NEGLIGIBLE)
             .groupBy("state", "next_state")
             .agg(F.sum("factor").alias("factor"))
         )
+        terms = storage.stored(substituted, scratch)
 
 
-def _iterate(terms: DataFrame, states: DataFrame) -> DataFrame:
+def _iterate(terms: DataFrame, states: DataFrame, scratch: str) -> DataFrame:
     """Fixed-point iteration with Anderson acceleration.
 
     Each state carries the images and residuals of the last few guesses, newest first. The next
@@ -74,18 +77,18 @@ def _iterate(terms: DataFrame, states: DataFrame) -> DataFrame:
     for sweep in range(_MAX_SWEEPS):
         depth = min(sweep + 1, _MEMORY)
         image = F.coalesce("image", F.lit(0.0))
-        vector = storage.checkpoint(
-            vector.join(_apply(terms, vector), "state", "left").select(
-                "state",
-                F.slice(F.array_prepend("images", image), 1, depth).alias("images"),
-                F.slice(F.array_prepend("residuals", image - F.col("guess")), 1, depth).alias("residuals"),
-            )
+        swept = vector.join(_apply(terms, vector), "state", "left").select(
+            "state",
+            F.slice(F.array_prepend("images", image), 1, depth).alias("images"),
+            F.slice(F.array_prepend("residuals", image - F.col("guess")), 1, depth).alias("residuals"),
         )
+        vector = storage.stored(swept, scratch)
         largest_residual, weights = _mixing_weights(vector, depth)
         newest, *older = (F.col("images")[age] for age in range(depth))
         if largest_residual < _TOLERANCE:
             return vector.select("state", F.least(F.greatest(newest, F.lit(0.0)), F.lit(1.0)).alias("chance"))
-        vector = vector.withColumn("guess", newest + sum(weight * (old - newest) for weight, old in zip(weights, older)))
+        correction = sum(weight * (old - newest) for weight, old in zip(weights, older))
+        vector = vector.withColumn("guess", newest + correction)
     raise RuntimeError(f"the chain did not settle within {_MAX_SWEEPS} sweeps")
 
 

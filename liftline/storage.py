@@ -56,6 +56,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as a new table below ``folder`` and continue from it.
+
+    Loops cut their lineage this way. A checkpoint inherits the size estimate of its plan, which
+    every join multiplies until planning stalls on the huge number; a table has its true size.
+    """
+    path = f"{folder}/{unique_name('table')}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several outputs are written from them. Lost blocks are recomputed."""
