@@ -45,6 +45,14 @@ def param_count() -> Column:
     return F.coalesce(F.array_size("event_params.key"), F.lit(0))
 
 
+def only_param(key: str) -> Column:
+    """The list cut down to the one entry that decides the key; null if it has none."""
+    return F.when(_position(key) > 0, F.slice("event_params", _position(key), 1))
+
+
 def _first_entry(key: str, field: str) -> Column:
-    index = F.array_position("event_params.key", key).cast("int") - 1
-    return F.get(f"event_params.value.{field}", index)
+    return F.get(f"event_params.value.{field}", _position(key) - 1)
+
+
+def _position(key: str) -> Column:
+    return F.array_position("event_params.key", key).cast("int")

@@ -21,4 +21,7 @@ def words(text: Column) -> Column:
 def tokens(text: Column) -> Column:
     """Lower-cased words, with each emoji and each character of a script without spaces as its own."""
     unspaced = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{M}}&&[^{unspaced}]]+|[{unspaced}\p{{So}}]"), 0)
+    # Looking up a character's script is slow, so ASCII is settled first.
+    word = rf"[a-z[\P{{ASCII}}&&[\p{{L}}\p{{M}}]&&[^{unspaced}]]]+"
+    sign = rf"[\P{{ASCII}}&&[{unspaced}\p{{So}}]]"
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{word}|{sign}"), 0)

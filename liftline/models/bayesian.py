@@ -39,7 +39,11 @@ def probability_best(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     # the cell's rise in the logarithm of the distribution function.
     mass = rise(F.exp(log_top))
     cells = curves.withColumns(
-        {"mass": mass, "won": mass * F.try_divide(rise(log_cdf), rise(log_top)), "middle": F.col("x") - rise(F.col("x")) / 2}
+        {
+            "mass": mass,
+            "won": mass * F.try_divide(rise(log_cdf), rise(log_top)),
+            "middle": F.col("x") - rise(F.col("x")) / 2,
+        }
     )
     chance = F.sum("won") / F.sum("mass")
     loss = F.sum(F.col("mass") * F.col("middle")) / F.sum("mass") - F.col("posterior_mean")

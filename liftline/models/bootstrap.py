@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
-from liftline.experiment import DEFAULT, USER, VERSION, Experiment
-from liftline.functions import params
+from liftline.experiment import DEFAULT, USER, Experiment
 from liftline.functions.numbers import sum_if
+from liftline.operators.scorecard import revenue
 from liftline.operators.visitors import subjects
 
 BUYERS_PER_BLOCK = 4_000
@@ -32,9 +32,8 @@ def revenue_intervals(
     task. Blocks this large are so alike that this has the distribution of resampling all at once.
     Subjects without revenue travel as a single count per block.
     """
-    clicked_value = params.number_param(params.VALUE_KEY, finite_only=True)
-    revenue = sum_if(experiment.is_click & F.col(VERSION).isNotNull(), clicked_value)
-    people = storage.checkpoint(subjects(events.where(experiment.is_view_or_click), experiment, revenue=revenue))
+    relevant = events.where(experiment.is_view_or_click)
+    people = storage.checkpoint(subjects(relevant, experiment, revenue=revenue(experiment)))
     is_buyer = F.col("revenue") != 0
     blocks = max(1, math.ceil(people.where(is_buyer).count() / buyers_per_block))
     totals = (
@@ -81,6 +80,5 @@ def _resample(random: np.random.Generator, replicates: int, block: pd.DataFrame)
     size = int(block["subjects"].sum())
     buyers_drawn = random.binomial(size, len(values) / size, replicates)
     totals = [values.sum(), *(random.choice(values, drawn).sum() for drawn in buyers_drawn)]
-    return pd.DataFrame(
-        {"is_treatment": block["is_treatment"].iloc[0], "replicate": range(len(totals)), "subjects": size, "revenue": totals}
-    )
+    arm = block["is_treatment"].iloc[0]
+    return pd.DataFrame({"is_treatment": arm, "replicate": range(len(totals)), "subjects": size, "revenue": totals})

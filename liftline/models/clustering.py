@@ -30,9 +30,8 @@ def visitor_segments(events: DataFrame, segments: int = 5, seed: int = 0, local_
         .groupBy(USER, "event_date")
         .agg(*(F.count_if(F.col("event_name") == event).alias(name) for name, event in COUNTED_EVENTS.items()))
     )
-    users = storage.checkpoint(
-        user_days.groupBy(USER).agg(*(F.sum(name).alias(name) for name in COUNTED_EVENTS), F.count("*").alias("active_days"))
-    )
+    totals = [F.sum(name).alias(name) for name in COUNTED_EVENTS]
+    users = storage.checkpoint(user_days.groupBy(USER).agg(*totals, F.count("*").alias("active_days")))
     features = [*COUNTED_EVENTS, "active_days"]
     points = Cells(users.groupBy(*(F.log1p(name).alias(name) for name in features)).count(), local_limit)
     commonest = np.array(points.table.orderBy(F.desc("count"), *features).take(max(_SEED_POINTS, segments)))

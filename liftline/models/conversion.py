@@ -19,7 +19,7 @@ from liftline import storage
 from liftline.experiment import DEFAULT, TIME, USER, VERSION, Experiment
 from liftline.functions.numbers import DAY, HOUR
 from liftline.models.holdout import is_holdout
-from liftline.operators.visitors import subjects
+from liftline.operators.visitors import subjects_at_first_view
 
 _HASH_BUCKETS = 1 << 12
 # The ridge penalty, as the spread of a normal prior on each effect in log odds.
@@ -29,7 +29,7 @@ _PRIOR_SPREAD = 0.4
 def conversion_propensity(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
     """Each subject's predicted chance of converting, from medium, device, version and earlier visits."""
     first_seen = F.min(F.when(~experiment.is_click, F.col(TIME)))
-    people = _subjects_at_first_view(events, experiment, first_seen=first_seen)
+    people = _people(events, experiment, first_seen=first_seen)
     known_for = F.col(TIME) - F.col("first_seen")
     features = {
         "medium": F.col("medium"),
@@ -43,7 +43,7 @@ def conversion_propensity(events: DataFrame, experiment: Experiment = DEFAULT) -
 
 def version_uplift(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
     """Each subject's predicted chance of converting under either arm, and the treatment's gain."""
-    people = _subjects_at_first_view(events.where(experiment.is_view_or_click), experiment)
+    people = _people(events.where(experiment.is_view_or_click), experiment)
     features = {
         "version": F.col("shown"),
         "medium": F.col("medium"),
@@ -58,17 +58,10 @@ def version_uplift(events: DataFrame, experiment: Experiment = DEFAULT) -> DataF
     return people.select(USER, VERSION, "is_holdout", "is_converted", "rate_a", "rate_b", uplift.alias("uplift"))
 
 
-def _subjects_at_first_view(events: DataFrame, experiment: Experiment, **measures: Column) -> DataFrame:
-    is_versioned = F.col(VERSION).isNotNull()
-    view = F.struct(TIME, "device.category", "traffic_source.medium")
-    people = subjects(
-        events,
-        experiment,
-        view=F.min(F.when(experiment.is_view & is_versioned, view)),
-        is_converted=F.max(experiment.is_click & is_versioned),
-        **measures,
-    )
-    return storage.checkpoint(people.select("*", "view.*", is_holdout(USER).alias("is_holdout")).drop("view"))
+def _people(events: DataFrame, experiment: Experiment, **measures: Column) -> DataFrame:
+    attributes = {"category": "device.category", "medium": "traffic_source.medium"}
+    people = subjects_at_first_view(events, experiment, attributes, **measures)
+    return storage.checkpoint(people.withColumn("is_holdout", is_holdout(USER)))
 
 
 class _RateModel:
@@ -84,7 +77,9 @@ class _RateModel:
         self._base_rate, self._model = (hits + 0.5) / (size + 1), None
         if 0 < hits < size:
             penalty = 1 / (_PRIOR_SPREAD**2 * size)
-            learner = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=50, tol=1e-5)
+            learner = LogisticRegression(
+                weightCol="count", regParam=penalty, standardization=False, maxIter=50, tol=1e-5
+            )
             self._model = learner.fit(self._hasher.transform(cells))
 
     def predict(self, people: DataFrame, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import DEFAULT, USER, VERSION, Experiment
+from liftline.operators.significance import with_two_by_two_test, with_verdict
 from liftline.operators.skew import splittable
 
 EDGES_PER_TASK = 100_000
@@ -23,6 +24,36 @@ def stitch_identities(
 
     A person is named after their smallest browser id.
     """
+    browsers = _browsers(events, experiment, edges_per_task)
+    persons = _persons(browsers).select(
+        "component", "person_id", "browsers", F.size("versions").alias("versions_seen"), "person_converted"
+    )
+    return browsers.select(USER, "component").join(splittable(persons), "component").drop("component")
+
+
+def person_conversion_test(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
+    """One row: the conversion test over the persons who met one arm only, on all their browsers.
+
+    Browsers of one person are not independent, and a person who met several versions belongs to
+    neither arm. ``mixed_persons`` counts those.
+    """
+    persons = _persons(_browsers(events, experiment, EDGES_PER_TASK))
+    in_a, in_b = (F.col("versions") == F.lit([version]) for version in experiment.arms)
+    tallies = {
+        "persons_a": in_a,
+        "conversions_a": in_a & F.col("person_converted"),
+        "persons_b": in_b,
+        "conversions_b": in_b & F.col("person_converted"),
+    }
+    counts = persons.agg(
+        *(F.count_if(condition).alias(name) for name, condition in tallies.items()),
+        F.count_if(F.size("versions") > 1).alias("mixed_persons"),
+    )
+    return with_verdict(with_two_by_two_test(counts, list(tallies)), experiment)
+
+
+def _browsers(events: DataFrame, experiment: Experiment, edges_per_task: int) -> DataFrame:
+    """Each browser with the ``versions`` it viewed, whether it ``clicked``, and its ``component``."""
     login = F.nullif("user_id", F.lit(""))
     sightings = storage.checkpoint(
         events.where(F.col(USER).isNotNull())
@@ -31,20 +62,22 @@ def stitch_identities(
     )
     browser_node, login_node = F.concat(F.lit("b"), USER), F.concat(F.lit("l"), "login")
     links = sightings.where(F.col("login").isNotNull()).select(browser_node.alias("a"), login_node.alias("b"))
-    browsers = (
+    return (
         sightings.groupBy(USER)
         .agg(F.collect_set(VERSION).alias("versions"), F.max("clicked").alias("clicked"))
         .join(connected_components(links, edges_per_task), browser_node == F.col("node"), "left")
         .withColumn("component", F.coalesce("component", browser_node))
     )
+
+
+def _persons(browsers: DataFrame) -> DataFrame:
     # Sets of versions are few, however many browsers a shared demo login ties together.
-    persons = browsers.groupBy("component").agg(
+    return browsers.groupBy("component").agg(
         F.min(USER).alias("person_id"),
         F.count("*").alias("browsers"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("versions")))).alias("versions_seen"),
+        F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions"),
         F.max("clicked").alias("person_converted"),
     )
-    return browsers.select(USER, "component").join(splittable(persons), "component").drop("component")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -54,16 +87,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     a random neighbour and so removes a constant share of them, whether they form chains or stars.
     What is left once it has been counted to fit one task is finished there.
     """
-    levels = []
-    edges = storage.checkpoint(edges.distinct())
-    while edges.count() > edges_per_task:
-        levels.append(storage.checkpoint(_merge_targets(edges, seed=len(levels))))
-        edges = storage.checkpoint(_contract(edges, levels[-1]))
-    labels = storage.checkpoint(edges.coalesce(1).mapInArrow(_label_small_graph, "node string, component string"))
-    for merges in reversed(levels):
-        inherited = merges.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = storage.checkpoint(inherited.select("node", F.coalesce("component", "target").alias("component")))
-    return labels
+    with storage.temporary_folder(edges.sparkSession, "components") as scratch:
+        levels = []
+        edges = storage.stored(edges.distinct(), scratch)
+        while edges.count() > edges_per_task:
+            levels.append(storage.stored(_merge_targets(edges, seed=len(levels)), scratch))
+            edges = storage.stored(_contract(edges, levels[-1]), scratch)
+        labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node string, component string")
+        for merges in reversed(levels):
+            coarser = storage.stored(labels.withColumnRenamed("node", "target"), scratch)
+            inherited = merges.join(coarser, "target", "left")
+            labels = inherited.select("node", F.coalesce("component", "target").alias("component"))
+        return storage.checkpoint(labels)
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -19,7 +19,9 @@ from liftline.operators.visitors import views_and_clicks
 DENSE_PAGES = 4096
 
 
-def conversion_chances(events: DataFrame, experiment: Experiment = DEFAULT, dense_pages: int = DENSE_PAGES) -> DataFrame:
+def conversion_chances(
+    events: DataFrame, experiment: Experiment = DEFAULT, dense_pages: int = DENSE_PAGES
+) -> DataFrame:
     """For each arm and page, the chance that browsing on from there ends in a purchase click.
 
     If no arm has more than ``dense_pages`` pages, each arm's equations are solved directly in a
@@ -48,11 +50,17 @@ def transitions(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFram
     so that a crawler's endless session is shared by many tasks.
     """
     path = [USER, "session", VERSION]
+    located = events.withColumns(
+        {
+            "session": params.int_param(params.SESSION_KEY),
+            "page": F.when(experiment.is_view, params.page()),
+            "is_click": experiment.is_click,
+        }
+    )
     moments = (
-        views_and_clicks(events, experiment)
-        .withColumns({"session": params.int_param(params.SESSION_KEY), "page": F.when(experiment.is_view, params.page())})
-        .where(experiment.is_arm & F.col("session").isNotNull() & (experiment.is_click | F.col("page").isNotNull()))
-        .select(F.struct(*path, time_slot().alias("slot")).alias("piece"), TIME, experiment.is_click.alias("is_click"), "page")
+        views_and_clicks(located, experiment)
+        .where(experiment.is_arm & F.col("session").isNotNull() & (F.col("is_click") | F.col("page").isNotNull()))
+        .select(F.struct(*path, time_slot().alias("slot")).alias("piece"), TIME, "is_click", "page")
         .distinct()
     )
     # A click sorts after the views of the same instant.
@@ -67,10 +75,10 @@ def transitions(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFram
             F.min("click").over(whole_path).alias("first_click"),
         )
     )
-    following = F.coalesce(F.lead(moment).over(Window.partitionBy("piece").orderBy(TIME, "is_click", "page")), "next_opening")
+    within_piece = Window.partitionBy("piece").orderBy(TIME, "is_click", "page")
     return (
         moments.join(pieces, "piece")
-        .withColumn("next", following)
+        .withColumn("next", F.coalesce(F.lead(moment).over(within_piece), "next_opening"))
         .where(~F.col("is_click") & (F.col(TIME) <= F.coalesce("first_click", TIME)))
         .groupBy(
             F.col("piece")[VERSION].alias(VERSION),

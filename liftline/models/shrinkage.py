@@ -23,8 +23,7 @@ _REFINEMENTS = 7
 def shrunk_page_rates(events: DataFrame, experiment: Experiment = DEFAULT, local_limit: int = LOCAL_CELLS) -> DataFrame:
     """Each page's share of viewers who click, pulled towards a beta prior fitted to its arm's pages."""
     pages = storage.checkpoint(
-        views_and_clicks(events, experiment)
-        .withColumn("page", params.page())
+        views_and_clicks(events.withColumn("page", params.page()), experiment)
         .where(experiment.is_arm & F.col("page").isNotNull())
         .groupBy(VERSION, "page", USER)
         .agg(F.max(experiment.is_view).alias("viewed"), F.max(experiment.is_click).alias("clicked"))

@@ -11,11 +11,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import DEFAULT, VERSION, Experiment
+from liftline.functions.reuse import computed_once
 from liftline.functions.text import tokens
 from liftline.operators.feedback import valid_rating
 from liftline.operators.tags import compare_shares, reviews_per_arm, tag_set
@@ -35,7 +36,7 @@ def comment_themes(docs: DataFrame, experiment: Experiment = DEFAULT, themes: in
     marks a theme that the feedback form has no tag for.
     """
     comments = docs.where(experiment.is_arm & F.col("comment_text").isNotNull())
-    lexicon = _learn_lexicon(_sentences(comments).select("words"), themes)
+    lexicon = _learn_lexicon(_sentences(comments).select(computed_once(_words()).alias("words")), themes)
     tag_counts = (
         _themes_raised(comments, lexicon)
         .withColumn("tag", F.explode(F.array_append(tag_set(), F.lit(None))))
@@ -45,10 +46,11 @@ def comment_themes(docs: DataFrame, experiment: Experiment = DEFAULT, themes: in
     # The rows with a null tag count all reviews of their theme.
     is_total, size = F.col("tag").isNull(), F.col("reviews_a") + F.col("reviews_b")
     closest = F.min(F.when(~is_total, F.struct((-size).alias("negated_size"), "tag")))
+    totals = ("average_star_rating", "reviews_a", "reviews_b")
     per_theme = tag_counts.groupBy("theme_no").agg(
         closest["tag"].alias("closest_tag"),
         (F.coalesce(-closest["negated_size"], F.lit(0)) / F.max(size)).alias("tag_coverage"),
-        *(F.max(F.when(is_total, F.col(name))).alias(name) for name in ("average_star_rating", "reviews_a", "reviews_b")),
+        *(F.max(F.when(is_total, F.col(name))).alias(name) for name in totals),
     )
     strongest_first = F.sort_array(F.collect_list(F.struct("loading", "word")), asc=False)["word"]
     names = lexicon.groupBy("theme_no").agg(F.slice(strongest_first, 1, _TOP_TERMS).alias("top_terms"))
@@ -56,24 +58,31 @@ def comment_themes(docs: DataFrame, experiment: Experiment = DEFAULT, themes: in
 
 
 def _sentences(comments: DataFrame) -> DataFrame:
-    """Repeat each comment for every sentence, with the sentence's distinct content ``words``."""
+    """Repeat each comment for every ``sentence``."""
+    return comments.select("*", F.posexplode(F.split("comment_text", _SENTENCE_END)).alias("sentence_no", "sentence"))
+
+
+def _words() -> Column:
+    return F.array_distinct(tokens(F.col("sentence")))
+
+
+def _commonest_content_words(sentences: DataFrame) -> dict[str, int]:
+    """The vocabulary, with the number of sentences that use each word."""
     stop_words = {part for word in StopWordsRemover.loadDefaultStopWords("english") for part in word.split("'")}
-    split = comments.select("*", F.posexplode(F.split("comment_text", _SENTENCE_END)).alias("sentence_no", "sentence"))
-    words = F.array_except(tokens(F.col("sentence")), F.split(F.lit(" ".join(sorted(stop_words))), " "))
-    return split.withColumn("words", words)
+    usage = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
+    content = usage.where((F.col("count") >= _MIN_SENTENCES) & ~F.col("word").isin(sorted(stop_words)))
+    return dict(content.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
 
 
 def _learn_lexicon(sentences: DataFrame, themes: int) -> DataFrame:
     """Each vocabulary ``word`` that belongs to a theme, with its ``theme_no`` and ``loading``."""
-    with storage.cached(sentences):
-        usage = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-        common = usage.where(F.col("count") >= _MIN_SENTENCES).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-        vocabulary, loadings = [word for word, _ in common], np.zeros((len(common), 1))
+    with storage.cached(sentences.where(F.size("words") > 0)) as worded:
+        usage = _commonest_content_words(worded)
+        vocabulary, loadings = list(usage), np.zeros((len(usage), 1))
         if len(vocabulary) > 1:
-            worded = sentences.where(F.size("words") > 0)
             vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "vector").transform(worded)
             correlations = Correlation.corr(vectors, "vector").first()[0].toArray()
-            loadings = _factorise(correlations, np.array([count for _, count in common], float), worded.count(), themes)
+            loadings = _factorise(correlations, np.fromiter(usage.values(), float), worded.count(), themes)
     lexicon = pd.DataFrame({"word": vocabulary, "theme_no": loadings.argmax(axis=1), "loading": loadings.max(axis=1)})
     lexicon = lexicon[lexicon["loading"] > 1e-6]
     numbered = lexicon.assign(theme_no=pd.factorize(lexicon["theme_no"])[0] + 1)
@@ -98,7 +107,7 @@ def _themes_raised(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per review and theme of any of its sentences."""
     review = ["doc_id", VERSION, "star_rating", "tags"]
     # Partitioned by document before words are split off, the groupings below need no shuffle.
-    words = _sentences(comments.repartition("doc_id")).withColumn("word", F.explode("words"))
+    words = _sentences(comments.repartition("doc_id")).withColumn("word", F.explode(_words()))
     return (
         words.join(F.broadcast(lexicon), "word")
         .groupBy(*review, "sentence_no", "theme_no")

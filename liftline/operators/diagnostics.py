@@ -22,7 +22,8 @@ def sample_ratio_check(round_events: DataFrame, round_plan: DataFrame, experimen
     planned = round_plan.where(F.col("planned_weight") > 0).join(counts, cell, "left").fillna(0, "observed")
     test = Window.partitionBy("round_id")
     observed, expected, weight = F.col("observed"), F.col("expected"), F.col("planned_weight").cast("double")
-    cells = planned.select(*cell, observed, (F.sum(observed).over(test) * weight / F.sum(weight).over(test)).alias("expected"))
+    as_planned = F.sum(observed).over(test) * weight / F.sum(weight).over(test)
+    cells = planned.select(*cell, observed, as_planned.alias("expected"))
     dof = F.count("*").over(test) - 1
     statistic = F.sum(F.try_divide(F.pow(observed - expected, 2), expected)).over(test)
     tested = cells.withColumns({"dof": dof, "chi2": F.when(dof > 0, statistic)}).withColumn(

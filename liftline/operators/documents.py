@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.functions import json_fields
+from liftline.functions.reuse import computed_once
 from liftline.functions.text import WHITE_SPACE
 
 LOADED = "loaded"
@@ -29,8 +30,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # array, the line is complete if its own checksum turns up as the second.
     checksum = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    # As the output of a generator the line is parsed once; a plain column would be copied into every later filter.
-    parsed = lines.withColumn("wrapped", F.explode(F.array(wrapped)))
+    parsed = lines.withColumn("wrapped", computed_once(wrapped))
     opening = F.left(F.ltrim(text, F.lit(WHITE_SPACE)), F.lit(1))
     status = (
         F.when(opening == "", "blank")

@@ -52,7 +52,9 @@ def session_facts(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFr
     )
 
 
-def conversion_funnel(events: DataFrame, experiment: Experiment = DEFAULT, middle_event: str = SCROLL_EVENT) -> DataFrame:
+def conversion_funnel(
+    events: DataFrame, experiment: Experiment = DEFAULT, middle_event: str = SCROLL_EVENT
+) -> DataFrame:
     """How many users of each version view, then scroll, then click, in that order."""
     steps = [experiment.view_event, middle_event, experiment.conversion_event]
     name = F.col("event_name")
@@ -116,7 +118,8 @@ def _first_views_with_next_click(events: DataFrame, experiment: Experiment) -> D
     )
 
     def carry_clicks_back(rows: DataFrame, *within: str) -> DataFrame:
-        return rows.withColumn("next_click", F.min("next_click").over(Window.partitionBy(*within).orderBy(F.desc(TIME))))
+        latest_first = Window.partitionBy(*within).orderBy(F.desc(TIME))
+        return rows.withColumn("next_click", F.min("next_click").over(latest_first))
 
     # Clicks have no version here, so this keeps the first views and each slot's first click.
     slots = (

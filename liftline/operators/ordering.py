@@ -76,8 +76,8 @@ class OrderedGroups:
             )
         )
         so_far = Window.partitionBy("_slice").orderBy(direction("_position")).rowsBetween(Window.unboundedPreceding, 0)
-        scanned = self.rows.join(carried, "_slice").withColumn(name, combine(F.col("_carried"), fold(value).over(so_far)))
-        return OrderedGroups(scanned.drop("_carried"), self.keys)
+        running = combine(F.col("_carried"), fold(value).over(so_far))
+        return OrderedGroups(self.rows.join(carried, "_slice").withColumn(name, running).drop("_carried"), self.keys)
 
 
 def _placed(rows: DataFrame, keys: Sequence[str], number: Column, position: Column) -> DataFrame:

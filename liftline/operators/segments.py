@@ -27,17 +27,18 @@ def conversion_cube(events: DataFrame, experiment: Experiment = DEFAULT) -> Data
     partitioned by user: each user is then counted once per cell without a shuffle of the copies.
     """
     names = list(CUBE_DIMENSIONS)
+    flat = events.withColumns({name: F.col(field) for name, field in CUBE_DIMENSIONS.items()})
     places = (
-        visitors.views_and_clicks(events, experiment)
-        .groupBy(USER, VERSION, *(F.col(source).alias(name) for name, source in CUBE_DIMENSIONS.items()))
+        visitors.views_and_clicks(flat, experiment)
+        .groupBy(USER, VERSION, *names)
         .agg(F.max(experiment.is_view).alias("viewed"), F.max(experiment.is_click).alias("clicked"))
         .withColumn("is_converted", F.max("clicked").over(Window.partitionBy(USER)))
         .where("viewed")
     )
-    kept = {name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(reversed(names))}
+    bits = {name: F.getbit("rolled_up", F.lit(position)) for position, name in enumerate(reversed(names))}
     memberships = (
         places.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))))
-        .withColumns(kept)
+        .withColumns({name: F.when(bit == 0, F.col(name)) for name, bit in bits.items()})
         .select(USER, "is_converted", VERSION, "rolled_up", *names)
         .distinct()
     )
@@ -57,10 +58,9 @@ def segment_tests(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFr
         "medium": F.col("traffic_source.medium"),
         "page": params.page(),
     }
-    relevant = visitors.views_and_clicks(events, experiment)
+    relevant = visitors.views_and_clicks(events.withColumns(dimensions), experiment)
     memberships = (
         relevant.where(experiment.is_view & experiment.is_arm)
-        .select(USER, VERSION, *(value.alias(name) for name, value in dimensions.items()))
         .unpivot([USER, VERSION], list(dimensions), "dimension", "segment")
         .where(F.col("segment").isNotNull())
         .distinct()

@@ -73,13 +73,13 @@ def engagement_quantiles(
     events: DataFrame, experiment: Experiment = DEFAULT, percent_points: Sequence[int] = (25, 50, 90, 99)
 ) -> DataFrame:
     """Percentiles of engagement time per version and device, each within 0.1% of its true rank."""
-    values = (
-        versioned_events(events.where(F.col("event_name") == ENGAGEMENT_EVENT), experiment)
-        .withColumn("engagement", params.int_param(params.ENGAGEMENT_KEY))
-        .where(F.col("engagement").isNotNull())
+    timed = events.withColumns(
+        {"device_category": F.col("device.category"), "engagement": params.int_param(params.ENGAGEMENT_KEY)}
     )
+    is_measured = (F.col("event_name") == ENGAGEMENT_EVENT) & F.col("engagement").isNotNull()
+    values = versioned_events(timed.where(is_measured), experiment)
     quantiles = F.percentile_approx("engagement", [point / 100 for point in percent_points], accuracy=1000)
-    groups = values.groupBy(VERSION, F.col("device.category").alias("device_category")).agg(
+    groups = values.groupBy(VERSION, "device_category").agg(
         F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percent_points)), quantiles).alias("quantiles")
     )
     return groups.select("*", F.explode("quantiles").alias("percent_point", "engagement_msec")).select(

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions import csv_fields
-from liftline.operators.skew import broadcast_if_small
 from liftline.sources.schemas import BASE_EVENTS
 
 DELIVERY = ["file_name", "staged_at"]
@@ -20,15 +19,10 @@ def is_data_line() -> Column:
 
 
 def is_well_formed() -> Column:
+    """Whether the line is exactly the base table's three fields."""
     return csv_fields.is_record(F.col("line_text"), len(BASE_EVENTS))
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """The lines of each file's earliest delivery."""
-    earliest = lines.groupBy("file_name").agg(F.min("staged_at").alias("staged_at"))
-    return lines.join(broadcast_if_small(earliest), DELIVERY, "left_semi")
-
-
 def accepted(lines: DataFrame) -> DataFrame:
     """The records of well-formed lines, with the file and line that each came from."""
     fields = csv_fields.record_fields(F.col("line_text"), len(BASE_EVENTS))

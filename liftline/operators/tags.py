@@ -153,7 +153,10 @@ def tag_set() -> Column:
 
 def reviews_per_arm(experiment: Experiment) -> list[Column]:
     """Aggregates: a group's ``reviews_a`` and ``reviews_b``."""
-    return [F.count_if(experiment.is_control).alias("reviews_a"), F.count_if(experiment.is_treatment).alias("reviews_b")]
+    return [
+        F.count_if(experiment.is_control).alias("reviews_a"),
+        F.count_if(experiment.is_treatment).alias("reviews_b"),
+    ]
 
 
 def _with_arm_sizes(rows: DataFrame, reviews: DataFrame, experiment: Experiment) -> DataFrame:

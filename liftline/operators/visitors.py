@@ -10,17 +10,21 @@ of all events weighs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftline.experiment import DEFAULT, USER, VERSION, Experiment
+from liftline.experiment import DEFAULT, TIME, USER, VERSION, Experiment
+from liftline.functions.reuse import computed_once
 
 
 def versioned_events(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
-    """The events that carry a version, with it as a column."""
-    return events.withColumn(VERSION, experiment.version).where(F.col(VERSION).isNotNull())
+    """The events that carry a version, with it as a column.
+
+    Extract other nested fields before this step; after it, Spark would read their whole column.
+    """
+    return events.withColumn(VERSION, computed_once(experiment.version)).where(F.col(VERSION).isNotNull())
 
 
 def views_and_clicks(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
@@ -34,10 +38,12 @@ def base_events(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFram
 
 
 def visitors(base: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
+    """The distinct pairs of user and version with a view."""
     return base.where(experiment.is_view).select(USER, VERSION).distinct()
 
 
 def converters(base: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
+    """The distinct users with a conversion event."""
     return base.where(experiment.is_click).select(USER).distinct()
 
 
@@ -101,3 +107,23 @@ def subjects(events: DataFrame, experiment: Experiment = DEFAULT, **measures: Co
     )
     version = F.when(F.col("kinds_seen") == control, experiment.control).otherwise(experiment.treatment)
     return users.where(F.col("kinds_seen").isin(control, treatment)).select(USER, version.alias(VERSION), *measures)
+
+
+def subjects_at_first_view(
+    events: DataFrame, experiment: Experiment, attributes: Mapping[str, str], **measures: Column
+) -> DataFrame:
+    """``subjects``, each with ``is_converted`` and the time and attributes of their first versioned view.
+
+    ``attributes`` maps result columns to event fields. They are fixed before the subject has seen
+    the page, so the version cannot have influenced them.
+    """
+    is_versioned = F.col(VERSION).isNotNull()
+    view = F.struct(TIME, *(F.col(field).alias(name) for name, field in attributes.items()))
+    people = subjects(
+        events,
+        experiment,
+        first_view=F.min(F.when(experiment.is_view & is_versioned, view)),
+        is_converted=F.max(experiment.is_click & is_versioned),
+        **measures,
+    )
+    return people.select("*", "first_view.*").drop("first_view")

@@ -15,7 +15,9 @@ from liftline.sources.connectors import Endpoint
 
 PREVIEW_ROWS = 5
 _EVENTS = schemas.only(schemas.WEB_EVENTS, "event_date", *schemas.VERSIONED_EVENTS.names)
-_FEEDBACK = schemas.only(schemas.COMMENT_DOCS, USER, VERSION, "comment_text", "star_rating", "tags", "time_to_convert_seconds")
+_FEEDBACK = schemas.only(
+    schemas.COMMENT_DOCS, USER, VERSION, "comment_text", "star_rating", "tags", "time_to_convert_seconds"
+)
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,9 @@ def run_daily(
     return _finish(spark, stores, results, preview)
 
 
-def sync_stores(spark: SparkSession, stores: Stores, experiment: Experiment = DEFAULT, preview: bool = False) -> DataFrame:
+def sync_stores(
+    spark: SparkSession, stores: Stores, experiment: Experiment = DEFAULT, preview: bool = False
+) -> DataFrame:
     """Overwrite the visitor results of the whole experiment and the feedback table.
 
     Returns both tables as stored, told apart by ``target``.

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.operators import documents
-from liftline.operators.skew import broadcast_if_small
 from liftline.sources.batch_tables import KeyedTable
 from liftline.sources.schemas import COMMENT_DOCS
 
 _CONTENT = [name for name in COMMENT_DOCS.names if name != "doc_id"]
+_QUARANTINE_COLUMNS = "line_id BIGINT, reason STRING, line_text STRING"
 
 
 class FeedbackCollection:
@@ -25,7 +25,7 @@ class FeedbackCollection:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = f"{COMMENT_DOCS.toDDL()}, line_id BIGINT, was_seeded BOOLEAN"
         self._table = KeyedTable(spark, f"{folder}/documents", columns, ["doc_id"])
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", "line_id BIGINT, reason STRING, line_text STRING", ["line_id"])
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE_COLUMNS, ["line_id"])
 
     def seed(self, docs: DataFrame) -> None:
         """Start from the document store's typed rows. A collection that has been started stays as it is."""
@@ -44,9 +44,9 @@ class FeedbackCollection:
         with storage.cached(typed):
             unusable = typed.where("doc_id IS NULL").select("line_id", "reason", "line_text")
             self.quarantine.write(unusable, self.quarantine.next_batch())
-            offered = typed.where("doc_id IS NOT NULL").drop("reason", "line_text").withColumn("is_stored", F.lit(False))
-            stored = self._table.read().join(broadcast_if_small(offered.select("doc_id").distinct()), "doc_id", "left_semi")
-            candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(offered, allowMissingColumns=True)
+            offered = typed.where("doc_id IS NOT NULL").drop("reason", "line_text")
+            stored = self._table.read(matching=offered.select("doc_id")).withColumn("is_stored", F.lit(True))
+            candidates = stored.unionByName(offered.withColumn("is_stored", F.lit(False)), allowMissingColumns=True)
             self._table.write(_winning_lines(candidates), self._table.next_batch())
 
     def read(self) -> DataFrame:

@@ -39,10 +39,9 @@ def load_base_table(database: Database, csv_stage: str) -> DataFrame:
     """
     database.create_table(BASE, staged_records.RECORD_COLUMNS, replace=True)
     database.create_table(BASE_QUARANTINE, staged_records.REJECT_COLUMNS, replace=True)
-    with stage.numbered_lines(stage.scan_stage(database.spark, csv_stage)) as lines:
-        loadable = staged_records.first_deliveries(lines)
-        database.append(BASE, staged_records.accepted(loadable))
-        database.append(BASE_QUARANTINE, staged_records.rejected(loadable))
+    with stage.numbered_lines(stage.scan_stage(database.spark, csv_stage), skip_redeliveries=True) as lines:
+        database.append(BASE, staged_records.accepted(lines))
+        database.append(BASE_QUARANTINE, staged_records.rejected(lines))
     return database.read(BASE)
 
 
@@ -71,9 +70,9 @@ def create_review_view(database: Database, strict: bool = False) -> DataFrame:
 
 def inventory(database: Database) -> DataFrame:
     """Read every object back and count its rows per version."""
-    row_count = F.count("*").alias("row_count")
+    row_count, converted_rows = F.count("*").alias("row_count"), F.count_if("is_converted").alias("converted_rows")
     counts = {
-        RESULTS: database.read(RESULTS).groupBy(VERSION).agg(row_count, F.count_if("is_converted").alias("converted_rows")),
+        RESULTS: database.read(RESULTS).groupBy(VERSION).agg(row_count, converted_rows),
         BASE: database.read(BASE).groupBy(VERSION).agg(row_count),
         FEEDBACK: database.read(FEEDBACK).agg(row_count),
         FEEDBACK_PARSED: database.read(FEEDBACK_PARSED).groupBy(VERSION).agg(row_count),

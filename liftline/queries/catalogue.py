@@ -13,6 +13,7 @@ from liftline.queries import (
     estimates,
     events,
     feedback,
+    guardrails,
     jobs,
     journeys,
     live,
@@ -23,7 +24,20 @@ from liftline.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (jobs, loading, events, conversion, past_tests, diagnostics, journeys, feedback, live, estimates, models)
+_MODULES = (
+    jobs,
+    loading,
+    events,
+    conversion,
+    guardrails,
+    past_tests,
+    diagnostics,
+    journeys,
+    feedback,
+    live,
+    estimates,
+    models,
+)
 
 
 def all_queries() -> dict[str, Query]:

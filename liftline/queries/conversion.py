@@ -45,7 +45,8 @@ VISITOR_RESULTS_SQL = f"WITH {VISITORS} SELECT * FROM results"
 
 def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors, conversions and conversion rate of each version."""
-    return cohort.conversion_rates(cohort.visitor_results(cohort.base_events(read_table(spark, data_dir, "web_events"))))
+    base = cohort.base_events(read_table(spark, data_dir, "web_events"))
+    return cohort.conversion_rates(cohort.visitor_results(base))
 
 
 CONVERSION_RATES_SQL = f"""WITH {VISITORS}
@@ -76,7 +77,8 @@ def conversion_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONVERSION_LIFT_INTERVALS_SQL = f"""WITH {VISITORS},
-rates AS (SELECT test_version, count(*) AS n, avg(is_converted::INT) AS p, 1.959964::DOUBLE AS z FROM visitors GROUP BY ALL)
+rates AS (
+    SELECT test_version, count(*) AS n, avg(is_converted::INT) AS p, 1.959964::DOUBLE AS z FROM visitors GROUP BY ALL)
 SELECT v.test_version, v.n AS visitors, v.p AS conversion_rate,
        round((2 * n * p + z * z - z * sqrt(z * z + 4 * n * p * (1 - p))) / (2 * (n + z * z)), 9) AS rate_low,
        round((2 * n * p + z * z + z * sqrt(z * z + 4 * n * p * (1 - p))) / (2 * (n + z * z)), 9) AS rate_high,
@@ -84,7 +86,8 @@ SELECT v.test_version, v.n AS visitors, v.p AS conversion_rate,
        p - q - z * sqrt(p * (1 - p) / n + q * (1 - q) / m) AS difference_low,
        p - q + z * sqrt(p * (1 - p) / n + q * (1 - q) / m) AS difference_high,
        p / nullif(q, 0) - 1 AS relative_lift
-FROM rates v LEFT JOIN (SELECT n AS m, p AS q FROM rates WHERE test_version = 'Version A') ON test_version != 'Version A'"""
+FROM rates v
+LEFT JOIN (SELECT n AS m, p AS q FROM rates WHERE test_version = 'Version A') ON test_version != 'Version A'"""
 
 
 def dashboard_conversion_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +143,8 @@ days AS (
            a * (1 - a) / visitors_a + b * (1 - b) / visitors_b AS v,
            if(v > 0, sqrt(v / (v + 1e-4)) * exp(1e-4 * (b - a) ^ 2 / (2 * v * (v + 1e-4))), 1) AS evidence
     FROM (SELECT event_date, {ARM_COUNTS} FROM known GROUP BY ALL))
-SELECT event_date, visitors_a, conversions_a, visitors_b, conversions_b, round(p, 6) AS always_valid_p, p < 0.05 AS can_stop
+SELECT event_date, visitors_a, conversions_a, visitors_b, conversions_b,
+       round(p, 6) AS always_valid_p, p < 0.05 AS can_stop
 FROM (SELECT *, least(1, min(1 / evidence) OVER (ORDER BY event_date)) AS p FROM days)"""
 
 

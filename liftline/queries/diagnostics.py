@@ -102,10 +102,13 @@ ATTRIBUTION_COMPARISON_SQL = f"""WITH {VISITORS},
 touches AS (
     SELECT user_pseudo_id, first(test_version ORDER BY event_timestamp, test_version) AS first_seen,
            first(test_version ORDER BY event_timestamp DESC, test_version) AS last_seen
-    FROM views JOIN (SELECT user_pseudo_id, min(event_timestamp) AS click FROM clicks GROUP BY ALL) USING (user_pseudo_id)
+    FROM views
+    JOIN (SELECT user_pseudo_id, min(event_timestamp) AS click FROM clicks GROUP BY ALL) USING (user_pseudo_id)
     WHERE event_timestamp <= click GROUP BY ALL)
 SELECT test_version, count(*) AS visitors, count(*) FILTER (is_converted) AS by_user, count(clicked) AS by_version,
-       count(*) FILTER (first_seen = test_version) AS first_touch, count(*) FILTER (last_seen = test_version) AS last_touch
+       count(*) FILTER (first_seen = test_version) AS first_touch,
+       count(*) FILTER (last_seen = test_version) AS last_touch
 FROM visitors LEFT JOIN touches USING (user_pseudo_id)
-LEFT JOIN (SELECT DISTINCT user_pseudo_id, test_version, true AS clicked FROM clicks) USING (user_pseudo_id, test_version)
+LEFT JOIN (SELECT DISTINCT user_pseudo_id, test_version, true AS clicked FROM clicks)
+    USING (user_pseudo_id, test_version)
 GROUP BY ALL"""

@@ -8,12 +8,14 @@ from liftline import storage
 from liftline.operators import exploration, quality, visitors
 from liftline.queries.sql_parts import EVENTS, IS_ARM, param, utc
 from liftline.sources import csv_exports, daily_tables, schemas
-from liftline.sources.tables import read_table, table_path
+from liftline.sources.tables import read_checked_table, read_table, table_path
 
 
 def land_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export as one table per day, and size up each table from what was stored."""
-    return exploration.table_sizes(daily_tables.read_all_days(spark, _land(spark, data_dir)))
+    folder = storage.new_folder(spark, "daily_events")
+    daily_tables.land_days(read_checked_table(spark, data_dir, "web_events"), folder)
+    return exploration.table_sizes(daily_tables.read_all_days(spark, folder))
 
 
 LAND_DAILY_EVENTS_SQL = """
@@ -24,10 +26,15 @@ FROM web_events GROUP BY ALL"""
 
 
 def events_one_day(spark: SparkSession, data_dir: str, day: str = "20250321") -> DataFrame:
-    """One day's events, read from that day's table alone. An export not yet stored by day is landed first."""
-    export = table_path(data_dir, "web_events")
-    by_day = export if daily_tables.is_stored_by_day(spark, export) else _land(spark, data_dir)
-    return exploration.event_listing(daily_tables.read_day(spark, by_day, day))
+    """One day's events, read from that day's table alone.
+
+    If the export is not stored by day yet, that day's table is landed from it first.
+    """
+    folder = table_path(data_dir, "web_events")
+    if not daily_tables.stored_days(spark, folder):
+        folder = storage.new_folder(spark, "daily_events")
+        daily_tables.land_days(read_checked_table(spark, data_dir, "web_events"), folder, days=[day])
+    return exploration.event_listing(daily_tables.read_day(spark, folder, day))
 
 
 EVENTS_ONE_DAY_SQL = f"""
@@ -36,12 +43,6 @@ SELECT event_date, event_timestamp, event_name, user_pseudo_id, {utc("landed_at"
 FROM web_events WHERE event_date = '20250321'"""
 
 
-def _land(spark: SparkSession, data_dir: str) -> str:
-    folder = storage.new_folder(spark, "daily_events")
-    daily_tables.land_days(spark.read.parquet(table_path(data_dir, "web_events")), folder)
-    return folder
-
-
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten raw events, for a first look."""
     return exploration.preview(read_table(spark, data_dir, "web_events"))
@@ -114,7 +115,7 @@ FROM versioned GROUP BY event_date, test_version, event_name"""
 
 def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking faults in each daily table. Fails if the export's schema is not the expected one."""
-    return quality.quality_report(spark.read.parquet(table_path(data_dir, "web_events")))
+    return quality.quality_report(read_checked_table(spark, data_dir, "web_events"))
 
 
 EVENT_QUALITY_REPORT_SQL = f"""WITH {EVENTS}

@@ -76,7 +76,8 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATING_DISTRIBUTION_SQL = """
-SELECT test_version, star_rating, count(*) AS reviews, reviews / sum(reviews) OVER (PARTITION BY test_version) AS review_share,
+SELECT test_version, star_rating, count(*) AS reviews,
+       reviews / sum(reviews) OVER (PARTITION BY test_version) AS review_share,
        quantile_cont(time_to_convert_seconds, 0.5) FILTER (isfinite(time_to_convert_seconds)) AS median_seconds,
        quantile_cont(time_to_convert_seconds, 0.9) FILTER (isfinite(time_to_convert_seconds)) AS p90_seconds
 FROM comment_docs GROUP BY test_version, star_rating"""
@@ -125,7 +126,8 @@ FROM ({two_by_two("counts", "all_a reviews_a all_b reviews_b")})"""
 
 def tag_polarity_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each version draws mostly positive or mostly negative tags."""
-    return tags.polarity_balance(read_table(spark, data_dir, "comment_docs"), read_table(spark, data_dir, "tag_catalog"))
+    docs, catalog = read_table(spark, data_dir, "comment_docs"), read_table(spark, data_dir, "tag_catalog")
+    return tags.polarity_balance(docs, catalog)
 
 
 TAG_POLARITY_BALANCE_SQL = f"""
@@ -134,8 +136,10 @@ WITH mentions AS (
     FROM (SELECT DISTINCT doc_id, lower(trim(unnest(tags), {WHITE_SPACE})) AS tag_name FROM comment_docs)
     LEFT JOIN tag_catalog USING (tag_name) WHERE tag_name != '')
 SELECT test_version, count(DISTINCT doc_id) AS reviews,
-       count(*) FILTER (kind = 'positive') AS positive_mentions, count(*) FILTER (kind = 'negative') AS negative_mentions,
-       count(*) FILTER (kind = 'neutral') AS neutral_mentions, count(*) FILTER (kind = 'unknown') AS unknown_mentions,
+       count(*) FILTER (kind = 'positive') AS positive_mentions,
+       count(*) FILTER (kind = 'negative') AS negative_mentions,
+       count(*) FILTER (kind = 'neutral') AS neutral_mentions,
+       count(*) FILTER (kind = 'unknown') AS unknown_mentions,
        (positive_mentions - negative_mentions) / nullif(positive_mentions + negative_mentions, 0) AS net_polarity
 FROM comment_docs LEFT JOIN mentions USING (doc_id) WHERE test_version IS NOT NULL GROUP BY test_version"""
 
@@ -167,7 +171,8 @@ def comment_terms_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 COMMENT_TERMS_BY_VERSION_SQL = rf"""
 WITH docs AS (FROM comment_docs WHERE {IS_ARM} AND comment_text IS NOT NULL),
 uses AS (
-    SELECT DISTINCT doc_id, test_version, star_rating, lower(unnest(regexp_extract_all(comment_text, '\p{{L}}+'))) AS term
+    SELECT DISTINCT doc_id, test_version, star_rating,
+           lower(unnest(regexp_extract_all(comment_text, '\p{{L}}+'))) AS term
     FROM docs),
 counts AS (
     SELECT term, {_PER_ARM}, avg(star_rating) FILTER (star_rating BETWEEN 1 AND 5) AS average_star_rating

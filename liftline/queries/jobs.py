@@ -58,7 +58,8 @@ def hosted_store_sync(spark: SparkSession, data_dir: str, stores: direct_etl.Sto
     return direct_etl.sync_stores(spark, stores or _file_stores(spark, data_dir))
 
 
-HOSTED_STORE_SYNC_SQL = f"WITH {VISITORS} SELECT 'results' AS target, * FROM results UNION ALL BY NAME {_FEEDBACK_TARGET}"
+HOSTED_STORE_SYNC_SQL = f"""WITH {VISITORS}
+SELECT 'results' AS target, * FROM results UNION ALL BY NAME {_FEEDBACK_TARGET}"""
 
 
 def _file_stores(spark: SparkSession, data_dir: str) -> direct_etl.Stores:

@@ -61,15 +61,16 @@ clocks AS (
             WHERE c.user_pseudo_id = v.user_pseudo_id AND event_timestamp >= started) AS click, started
     FROM (SELECT user_pseudo_id, test_version, min(event_timestamp) AS started FROM views GROUP BY ALL) v),
 minutes AS (
-    SELECT test_version,
-           (coalesce(click, (SELECT max(event_timestamp) FROM versioned)) - started) // 60000000 AS elapsed_minutes, click
+    SELECT test_version, click,
+           (coalesce(click, (SELECT max(event_timestamp) FROM versioned)) - started) // 60000000 AS elapsed_minutes
     FROM clocks),
 curve AS (
     SELECT test_version, elapsed_minutes,
            sum(count(*)) OVER (PARTITION BY test_version ORDER BY elapsed_minutes DESC)::BIGINT AS at_risk,
            count(click) AS conversions
     FROM minutes GROUP BY test_version, elapsed_minutes)
-SELECT *, 1 - product(1 - conversions / at_risk) OVER (PARTITION BY test_version ORDER BY elapsed_minutes) AS converted_share
+SELECT *, 1 - product(1 - conversions / at_risk)
+                  OVER (PARTITION BY test_version ORDER BY elapsed_minutes) AS converted_share
 FROM curve WHERE conversions > 0"""
 
 

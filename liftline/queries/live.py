@@ -52,7 +52,8 @@ SELECT *, first_click IS NOT NULL AS is_converted
 FROM (SELECT user_pseudo_id, test_version, min(event_timestamp) AS first_view, max(event_timestamp) AS last_view,
              count(*) AS page_views
       FROM views GROUP BY ALL)
-LEFT JOIN (SELECT user_pseudo_id, min(event_timestamp) AS first_click FROM clicks GROUP BY ALL) USING (user_pseudo_id)"""
+LEFT JOIN (SELECT user_pseudo_id, min(event_timestamp) AS first_click FROM clicks GROUP BY ALL)
+    USING (user_pseudo_id)"""
 
 
 def stream_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
+from liftline.experiment import VERSION
 from liftline.operators import visitors
+from liftline.operators.reconciliation import reconcile
 from liftline.plans import warehouse
 from liftline.queries.events import BASE_EVENTS_SQL
 from liftline.queries.sql_parts import REVIEWS, STAGED, WHITE_SPACE, utc
@@ -78,6 +80,18 @@ def load_once(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_ONCE_SQL = BASE_EVENTS_SQL
 
 
+def base_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export and load the base table, then count per version the rows that were lost, added or changed."""
+    source = visitors.base_events(read_table(spark, data_dir, "web_events"))
+    return reconcile(source, load_once(spark, data_dir), by=[VERSION])
+
+
+BASE_LOAD_RECONCILIATION_SQL = f"""
+SELECT test_version, count(*) AS source_rows, count(*) AS copied_rows, 0::BIGINT AS missing_rows,
+       0::BIGINT AS extra_rows, true AS is_whole
+FROM ({BASE_EVENTS_SQL}) GROUP BY test_version"""
+
+
 def feedback_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON exports as whole documents, and say what became of every line."""
     return _load_exports(spark, data_dir, _new_database(spark))

@@ -15,9 +15,24 @@ from liftline.models import (
     shrinkage,
     themes,
 )
-from liftline.queries.sql_parts import EVENTS
+from liftline.queries.sql_parts import EVENTS, two_by_two
 from liftline.sources.tables import read_table
 
+_PERSONS = f"""{EVENTS},
+links AS (SELECT DISTINCT user_pseudo_id, user_id FROM web_events WHERE user_pseudo_id IS NOT NULL AND user_id != ''),
+reached AS (
+    SELECT user_pseudo_id, user_pseudo_id AS origin FROM web_events WHERE user_pseudo_id IS NOT NULL
+    UNION
+    SELECT b.user_pseudo_id, origin FROM reached JOIN links a USING (user_pseudo_id) JOIN links b USING (user_id)
+    WHERE origin < b.user_pseudo_id),
+members AS (SELECT user_pseudo_id, min(origin) AS person_id FROM reached GROUP BY ALL),
+persons AS (
+    SELECT person_id, count(DISTINCT user_pseudo_id) AS browsers,
+           count(DISTINCT test_version) FILTER (event_name = 'page_view')::INT AS versions_seen,
+           bool_or(event_name = 'purchase_click' AND test_version IS NOT NULL) AS person_converted,
+           CASE WHEN versions_seen = 1 THEN min(test_version) FILTER (event_name = 'page_view') END AS only_version
+    FROM members JOIN flat USING (user_pseudo_id) GROUP BY person_id)"""
+
 
 def bootstrap_revenue_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Confidence intervals for clicked purchase value per subject, by resampling subjects."""
@@ -29,20 +44,25 @@ def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.stitch_identities(read_table(spark, data_dir, "web_events"))
 
 
-IDENTITY_STITCHING_SQL = f"""WITH RECURSIVE {EVENTS},
-links AS (SELECT DISTINCT user_pseudo_id, user_id FROM web_events WHERE user_pseudo_id IS NOT NULL AND user_id != ''),
-reached AS (
-    SELECT user_pseudo_id, user_pseudo_id AS origin FROM web_events WHERE user_pseudo_id IS NOT NULL
-    UNION
-    SELECT b.user_pseudo_id, origin FROM reached JOIN links a USING (user_pseudo_id) JOIN links b USING (user_id)
-    WHERE origin < b.user_pseudo_id),
-members AS (SELECT user_pseudo_id, min(origin) AS person_id FROM reached GROUP BY ALL),
-persons AS (
-    SELECT person_id, count(DISTINCT user_pseudo_id) AS browsers,
-           count(DISTINCT test_version) FILTER (event_name = 'page_view')::INT AS versions_seen,
-           bool_or(event_name = 'purchase_click' AND test_version IS NOT NULL) AS person_converted
-    FROM members JOIN flat USING (user_pseudo_id) GROUP BY ALL)
-SELECT * FROM members JOIN persons USING (person_id)"""
+IDENTITY_STITCHING_SQL = f"""WITH RECURSIVE {_PERSONS}
+SELECT * EXCLUDE (only_version) FROM members JOIN persons USING (person_id)"""
+
+
+def person_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion test with persons in place of browsers, leaving out those who met both arms."""
+    return identity.person_conversion_test(read_table(spark, data_dir, "web_events"))
+
+
+PERSON_CONVERSION_TEST_SQL = f"""WITH RECURSIVE {_PERSONS},
+arms AS (
+    SELECT count(*) FILTER (only_version = 'Version A') AS persons_a,
+           count(*) FILTER (only_version = 'Version A' AND person_converted) AS conversions_a,
+           count(*) FILTER (only_version = 'Version B') AS persons_b,
+           count(*) FILTER (only_version = 'Version B' AND person_converted) AS conversions_b,
+           count(*) FILTER (versions_seen > 1) AS mixed_persons
+    FROM persons)
+SELECT * EXCLUDE (p), round(p, 6) AS p_value, coalesce(p < 0.05, false) AS is_significant
+FROM ({two_by_two("arms", "persons_a conversions_a persons_b conversions_b")})"""
 
 
 def page_conversion_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +102,8 @@ def comment_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three catalogue tags suggested for every comment, so that untagged ones count too."""
-    return comments.suggest_tags(read_table(spark, data_dir, "comment_docs"), read_table(spark, data_dir, "tag_catalog"))
+    docs, catalog = read_table(spark, data_dir, "comment_docs"), read_table(spark, data_dir, "tag_catalog")
+    return comments.suggest_tags(docs, catalog)
 
 
 def comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:

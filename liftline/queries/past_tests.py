@@ -83,10 +83,12 @@ PAIRWISE_VERSION_TESTS_SQL = f"""WITH {ROUND_VISITORS},
 counts AS (
     SELECT round_id, test_version, count(*) AS n, count(*) FILTER (is_converted) AS k FROM round_visitors GROUP BY ALL),
 pairs AS (
-    SELECT round_id, x.test_version AS version_x, y.test_version AS version_y, x.n AS nx, x.k AS kx, y.n AS ny, y.k AS ky
+    SELECT round_id, x.test_version AS version_x, y.test_version AS version_y,
+           x.n AS nx, x.k AS kx, y.n AS ny, y.k AS ky
     FROM counts x JOIN counts y USING (round_id) WHERE x.test_version < y.test_version),
 scaled AS (
-    SELECT *, p * count(p) OVER (PARTITION BY round_id ORDER BY p DESC) AS step FROM ({two_by_two("pairs", "nx kx ny ky")})),
+    SELECT *, p * count(p) OVER (PARTITION BY round_id ORDER BY p DESC) AS step
+    FROM ({two_by_two("pairs", "nx kx ny ky")})),
 adjusted AS (
     SELECT *, CASE WHEN p IS NOT NULL THEN least(max(step) OVER (PARTITION BY round_id ORDER BY p), 1) END AS holm
     FROM scaled)

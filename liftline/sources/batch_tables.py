@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftline import storage
+from liftline.operators.skew import broadcast_if_small
 
 IS_REMOVED = "is_removed"
 
@@ -33,6 +34,7 @@ class AppendTable:
         return storage.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
 
     def write(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows as the given batch, unless that is already complete."""
         if not self.has_batch(batch):
             writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(self._folder(batch))
@@ -96,17 +98,24 @@ class KeyedTable:
             raise ValueError(f"batch {batch} comes after a later batch; numbers must increase")
         if IS_REMOVED not in changes.columns:
             changes = changes.withColumn(IS_REMOVED, F.lit(False))
-        changed_in = F.lit(batch).cast("long")
-        self._changes.write(changes.withColumn("changed_in", changed_in), batch)
+        stamp = {"changed_in": F.lit(batch).cast("long")}
+        self._changes.write(changes.withColumns(stamp), batch)
         if len(unmerged) + 1 >= self._compact_every:
-            self._snapshots.write(self.read().withColumns({IS_REMOVED: F.lit(False), "changed_in": changed_in}), batch)
+            self._snapshots.write(self.read().withColumns({IS_REMOVED: F.lit(False), **stamp}), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the given batch."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the given batch.
+
+        ``matching`` holds wanted values of some or all key columns. Other rows are dropped before
+        versions are merged, so a small batch shuffles only its own share of a large table.
+        """
         snapshot, unmerged = self._live_batches(before)
         rows = self._changes.read_batches(unmerged)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
+        if matching is not None and snapshot + unmerged:
+            wanted = broadcast_if_small(storage.checkpoint(matching.distinct()))
+            rows = rows.join(wanted, matching.columns, "left_semi").select(rows.columns)
         if len(snapshot + unmerged) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("changed_in"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")

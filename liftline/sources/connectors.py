@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftline import storage
+from liftline.sources.daily_tables import stored_days
 from liftline.sources.schemas import only, require_schema
 
 _FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
@@ -53,6 +54,7 @@ class Endpoint:
         return require_schema(reader.load(), schema).select(schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
         self._writer(rows).save()
 
     def overwrite_days(self, rows: DataFrame, days: Sequence[str] | None) -> None:
@@ -81,7 +83,7 @@ class Endpoint:
             self._writer(rows.drop("event_date").limit(0)).option("path", folder).save()
 
     def _day_folders(self, spark: SparkSession) -> set[str]:
-        return {folder.rpartition("=")[2] for folder in storage.glob(spark, f"{self.options['path']}/event_date=*")}
+        return stored_days(spark, self.options["path"])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).options(**self.options).mode("overwrite")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,19 +11,22 @@ from liftline import storage
 from liftline.sources.schemas import WEB_EVENTS, require_schema
 
 
-def land_days(events: DataFrame, folder: str) -> None:
-    """Store events unchanged under their day. The days in ``events`` are replaced; others stay.
+def land_days(events: DataFrame, folder: str, days: Sequence[str] | None = None) -> None:
+    """Store events, or those of the given days, unchanged under their day.
 
-    Rebalancing splits a busy day over many tasks and keeps a quiet one from scattering into
-    small files.
+    The days that are written are replaced; others stay. Rebalancing splits a busy day over many
+    tasks and keeps a quiet one from scattering into small files.
     """
-    checked = require_schema(events, WEB_EVENTS).hint("rebalance", "event_date")
-    writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("event_date").parquet(folder)
+    events = require_schema(events, WEB_EVENTS)
+    if days is not None:
+        events = events.where(F.col("event_date").isin(list(days)))
+    writer = events.hint("rebalance", "event_date").write.partitionBy("event_date")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
-def is_stored_by_day(spark: SparkSession, folder: str) -> bool:
-    return bool(storage.glob(spark, f"{folder}/event_date=*"))
+def stored_days(spark: SparkSession, folder: str) -> set[str]:
+    """The days (YYYYMMDD) that have a table in the folder."""
+    return {path.rpartition("=")[2] for path in storage.glob(spark, f"{folder}/event_date=*")}
 
 
 def read_all_days(spark: SparkSession, folder: str) -> DataFrame:

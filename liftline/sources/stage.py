@@ -77,14 +77,16 @@ def stream_stage(spark: SparkSession, stage: str, files_per_batch: int | None =
 
 
 @contextmanager
-def numbered_lines(scanned: DataFrame) -> Iterator[DataFrame]:
+def numbered_lines(scanned: DataFrame, *, skip_redeliveries: bool = False) -> Iterator[DataFrame]:
     """Give scanned lines their delivery and line number, for the length of a ``with`` block.
 
     The files are read once and the lines are not shuffled: a task numbers the lines of each file
-    block as it reads them, and a table with one row per block turns that into line numbers.
+    block as it reads them, and a table with one row per block turns that into line numbers. With
+    ``skip_redeliveries``, only the earliest delivery of each file name is kept.
     """
     with storage.cached(scanned.withColumn("serial", F.monotonically_increasing_id())) as lines:
-        located = lines.join(broadcast_if_small(storage.checkpoint(_blocks(lines))), ["path", "block_start"])
+        blocks = storage.checkpoint(_blocks(lines, skip_redeliveries))
+        located = lines.join(broadcast_if_small(blocks), ["path", "block_start"])
         value = F.col("value")
         escaped = F.when(value.startswith(_ESCAPE), F.from_json(F.substr(value, F.lit(2)), "MAP<STRING, STRING>"))
         yield located.select(
@@ -104,18 +106,22 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
+def _blocks(lines: DataFrame, skip_redeliveries: bool) -> DataFrame:
     """Each file block's delivery, and the ``shift`` from its lines' serials to their numbers."""
-    blocks = lines.groupBy("path", "block_start", "modified_at").agg(
-        F.min("serial").alias("first_serial"), F.count("*").alias("lines")
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("block_start")) - F.col("lines")
     label = F.split(label_of(F.col("path")), "_", 3)
-    first_line = F.coalesce(label[1].cast("long"), F.lit(1))
-    return blocks.select(
-        "path",
-        "block_start",
-        F.coalesce(label[2], name_of(F.col("path"))).alias("file_name"),
-        F.coalesce(F.timestamp_micros(label[0].cast("long")), "modified_at").alias("staged_at"),
-        (first_line + lines_before - F.col("first_serial")).alias("shift"),
+    origin = {
+        "staged_at": F.coalesce(F.timestamp_micros(label[0].cast("long")), "modified_at"),
+        "first_line": F.coalesce(label[1].cast("long"), F.lit(1)),
+        "file_name": F.coalesce(label[2], name_of(F.col("path"))),
+    }
+    blocks = (
+        lines.groupBy("path", "block_start", "modified_at")
+        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
+        .withColumns(origin)
     )
+    if skip_redeliveries:
+        earliest = F.min("staged_at").over(Window.partitionBy("file_name"))
+        blocks = blocks.withColumn("earliest", earliest).where("staged_at = earliest")
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name", "path").orderBy("block_start")) - F.col("lines")
+    shift = F.col("first_line") + lines_before - F.col("first_serial")
+    return blocks.select("path", "block_start", "file_name", "staged_at", shift.alias("shift"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.sources import schemas
+from liftline.sources.connectors import Endpoint
 
 INPUT_TABLES = {
     "web_events": schemas.WEB_EVENTS,
@@ -27,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose files must have the declared schema; ``SchemaMismatch`` says how they differ."""
+    return Endpoint.files(table_path(data_dir, name)).read(spark, INPUT_TABLES[name])
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Create or replace the table at ``path`` and return it as stored."""
     rows.write.mode("overwrite").parquet(path)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import TIME, USER, VERSION
 from liftline.functions.numbers import MINUTE, SECOND, floor_div
-from liftline.operators.skew import broadcast_if_small
+from liftline.operators.skew import broadcast_if_small, splittable
 from liftline.sources.batch_tables import AppendTable, KeyedTable
 from liftline.streaming.job import LiveJob
 
@@ -20,7 +20,7 @@ class ClickAttribution(LiveJob):
 
     A view that lands after its click corrects the stored row. Events meet in periods as long as
     the lookback, and a click looks into its own period and the one before: a busy user is spread
-    over many tasks, and clicks are never paired with all views.
+    over many tasks, and the many views that lead to no click are never sorted.
     """
 
     @property
@@ -44,53 +44,47 @@ class ClickAttribution(LiveJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with storage.cached(rows.distinct()) as news:
-            self.views.write(news.where(F.col(VERSION).isNotNull()), batch)
-            new_marks = _marks(news, TIME, F.col(VERSION).isNull(), TIME, VERSION, is_stored=False)
-            self.clicks.write(_changed_clicks(self._stored_near(news, batch).unionByName(new_marks)), batch)
+        is_view = F.col(VERSION).isNotNull()
+        with storage.cached(rows):
+            self.views.write(rows.where(is_view), batch)
+            first, last = map(F.lit, rows.agg(F.min(TIME), F.max(TIME) + LOOKBACK).first())
+            stored = self.clicks.read(before=batch, matching=rows.select(USER))
+            open_clicks = storage.checkpoint(
+                _open_clicks(rows.where(~is_view), stored.where(F.col("click_time").between(first, last)))
+            )
+        views = self.views.read(before=batch + 1).where(F.col(TIME).between(first.cast("long") - LOOKBACK, last))
+        self.clicks.write(_changed_clicks(open_clicks, views), batch)
 
     def result(self) -> DataFrame:
         return self.clicks.read().withColumn("seconds_to_click", (F.col("click_time") - F.col("view_time")) / SECOND)
 
-    def _stored_near(self, news: DataFrame, batch: int) -> DataFrame:
-        """The stored views and clicks in or next to a period in which their user has something new."""
-        views = _marks(self.views.read(before=batch), TIME, F.lit(False), TIME, VERSION, is_stored=True)
-        clicks = _marks(self.clicks.read(before=batch), "click_time", F.lit(True), "view_time", "view_version", is_stored=True)
-        span = news.agg(F.min(TIME) - LOOKBACK, F.max(TIME) + LOOKBACK).first()
-        period = floor_div(F.col(TIME), LOOKBACK)
-        touched = news.select(USER, F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
-        stored = views.unionByName(clicks).where(F.col("time").between(*span))
-        return stored.join(broadcast_if_small(touched), [USER, "period"], "left_semi")
-
-
-def _marks(rows: DataFrame, time: str, is_click: Column, view_time: str, version: str, is_stored: bool) -> DataFrame:
-    """Views and clicks in one shape. ``view`` is a view's own or a click's stored one; the least is the best."""
-    view = F.struct((-F.col(view_time)).alias("negated_time"), F.col(version).alias("version"))
-    return rows.select(
-        USER,
-        floor_div(F.col(time), LOOKBACK).alias("period"),
-        F.col(time).alias("time"),
-        is_click.alias("is_click"),
-        F.when(F.col(version).isNotNull(), view).alias("view"),
-        F.lit(is_stored).alias("is_stored"),
-    )
 
+def _open_clicks(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each click to attribute, once for both periods that it looks into. ``former`` is null for a new one."""
+    known = stored.select(USER, F.col("click_time").alias(TIME), F.struct("view_time", "view_version").alias("former"))
+    clicks = known.unionByName(new.select(USER, TIME).distinct(), allowMissingColumns=True)
+    period = floor_div(F.col(TIME), LOOKBACK)
+    return clicks.withColumn("period", F.explode(F.array(period - 1, period)))
 
-def _changed_clicks(marks: DataFrame) -> DataFrame:
-    periods = F.sequence(F.col("period") - F.col("is_click").cast("int"), "period")
-    best_so_far = F.min("view").over(Window.partitionBy(USER, "period").orderBy("time"))
-    is_in_reach = F.col("time") + F.col("found.negated_time") <= LOOKBACK
-    clicks = (
-        marks.withColumn("period", F.explode(periods))
-        .withColumn("found", best_so_far)
-        .where("is_click")
-        .groupBy(USER, F.col("time").alias("click_time"))
-        .agg(
-            F.min(F.when(is_in_reach, F.col("found"))).alias("best"),
-            F.min("view").alias("former"),
-            F.max("is_stored").alias("is_stored"),
-        )
+
+def _changed_clicks(clicks: DataFrame, views: DataFrame) -> DataFrame:
+    """The clicks that are new or have found a better view."""
+    place = [USER, "period"]
+    candidates = (
+        views.withColumn("period", floor_div(F.col(TIME), LOOKBACK))
+        .join(broadcast_if_small(splittable(clicks.select(place).distinct())), place, "left_semi")
+        .distinct()
+        # The least of these is the latest view, and among equally late ones that of the smallest version.
+        .select(*place, TIME, F.struct((-F.col(TIME)).alias("negated_time"), VERSION).alias("view"))
     )
-    return clicks.where("NOT is_stored OR best IS DISTINCT FROM former").select(
-        USER, "click_time", (-F.col("best.negated_time")).alias("view_time"), F.col("best.version").alias("view_version")
+    is_in_reach = F.col(TIME) + F.col("found.negated_time") <= LOOKBACK
+    return (
+        clicks.unionByName(candidates, allowMissingColumns=True)
+        .withColumn("found", F.min("view").over(Window.partitionBy(place).orderBy(TIME)))
+        .where(F.col("view").isNull())
+        .groupBy(USER, F.col(TIME).alias("click_time"))
+        .agg(F.min(F.when(is_in_reach, F.col("found"))).alias("best"), F.min("former").alias("former"))
+        .withColumns({"view_time": -F.col("best.negated_time"), "view_version": F.col("best")[VERSION]})
+        .where(~F.col("former").eqNullSafe(F.struct("view_time", "view_version")))
+        .drop("best", "former")
     )

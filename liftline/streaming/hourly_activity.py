@@ -23,7 +23,8 @@ class HourlyActivity(LiveJob):
 
     @property
     def table(self) -> KeyedTable:
-        columns = "hour_start TIMESTAMP, test_version STRING, event_rows BIGINT, page_views BIGINT, purchase_clicks BIGINT"
+        counts = "event_rows BIGINT, page_views BIGINT, purchase_clicks BIGINT"
+        columns = f"hour_start TIMESTAMP, test_version STRING, {counts}"
         return KeyedTable(self.spark, f"{self.folder}/hours", columns, ["hour_start", VERSION])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

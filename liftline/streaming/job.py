@@ -18,6 +18,9 @@ class LiveJob(ABC):
 
     Spark's checkpoint fixes which files make up each numbered batch, and the tables take each
     number once. A job that is stopped at any point therefore resumes without loss or repeats.
+
+    A subclass names the ``input_columns`` that it needs from files of ``input_schema``. Of an
+    event's parameters it may read the version only.
     """
 
     input_schema: StructType = WEB_EVENTS

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftline import storage
 from liftline.experiment import USER, VERSION
 from liftline.operators.significance import ARM_COUNTS, rounded, side_by_side, with_two_by_two_test
 from liftline.operators.visitors import versioned_events
@@ -36,24 +37,13 @@ class SignificanceMonitor(LiveJob):
         return versioned_events(arrivals, self.experiment).select(USER, VERSION, "event_name", "landed_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        counted = rows.where(self.experiment.is_view_or_click & F.col(USER).isNotNull())
-        self.ledger.merge(counted, F.unix_micros("landed_at"), batch)
-        gains = self._gains(batch).unionByName(rows.select("landed_at"), allowMissingColumns=True)
-        new_steps = side_by_side(gains, self.experiment, by=["landed_at"]).withColumn("is_new", F.lit(True))
-        # The history has one row per delivery, which one task can put in order.
-        in_order = Window.orderBy("landed_at")
-        old_steps = self.history.read(before=batch).select(
-            "landed_at",
-            *((F.col(name) - F.lag(name, default=0).over(in_order)).alias(name) for name in ARM_COUNTS),
-            F.lit(False).alias("is_new"),
-        )
-        totals = old_steps.unionByName(new_steps).select(
-            "landed_at",
-            *(F.sum(name).over(in_order).alias(name) for name in ARM_COUNTS),
-            F.max("is_new").over(in_order).alias("is_affected"),
-        )
-        tested = with_two_by_two_test(totals.where("is_affected").drop("is_affected").distinct())
-        self.history.write(tested.withColumn("p_value", rounded("p_value")), batch)
+        with storage.cached(rows):
+            counted = rows.where(self.experiment.is_view_or_click & F.col(USER).isNotNull())
+            self.ledger.merge(counted, F.unix_micros("landed_at"), batch)
+            gains = self._gains(batch).unionByName(rows.select("landed_at"), allowMissingColumns=True)
+            steps = side_by_side(gains, self.experiment, by=["landed_at"])
+            tested = with_two_by_two_test(_changed_totals(self.history.read(before=batch), steps))
+            self.history.write(tested.withColumn("p_value", rounded("p_value")), batch)
 
     def result(self) -> DataFrame:
         return self.history.read()
@@ -73,4 +63,22 @@ class SignificanceMonitor(LiveJob):
                 (conversion_time("former_first_view", "former_first_click"), 0, -1),
             )
         ]
-        return self.ledger.table.changes(batch).select(VERSION, F.inline(F.array(*moves))).where("landed_at IS NOT NULL")
+        changed = self.ledger.table.changes(batch)
+        return changed.select(VERSION, F.inline(F.array(*moves))).where("landed_at IS NOT NULL")
+
+
+def _changed_totals(history: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add steps in the counts to a history of running totals, and return it from the first step on."""
+    # Both sides have one row per delivery, which one task can put in order.
+    in_order = Window.orderBy("landed_at")
+    old_steps = history.select(
+        "landed_at",
+        *((F.col(name) - F.lag(name, default=0).over(in_order)).alias(name) for name in ARM_COUNTS),
+        F.lit(False).alias("is_new"),
+    )
+    totals = old_steps.unionByName(steps.withColumn("is_new", F.lit(True))).select(
+        "landed_at",
+        *(F.sum(name).over(in_order).alias(name) for name in ARM_COUNTS),
+        F.max("is_new").over(in_order).alias("is_affected"),
+    )
+    return totals.where("is_affected").drop("is_affected").distinct()

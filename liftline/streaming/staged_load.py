@@ -32,7 +32,8 @@ class StagedLoad(LiveJob):
     def history(self) -> AppendTable:
         """One row per delivery and batch; the parts of a long delivery may fall into several batches."""
         counts = ", ".join(f"{name} BIGINT" for name in (*_COUNTS, "first_error_line"))
-        return AppendTable(self.spark, f"{self.folder}/history", f"file_name STRING, staged_at TIMESTAMP, status STRING, {counts}")
+        columns = f"file_name STRING, staged_at TIMESTAMP, status STRING, {counts}"
+        return AppendTable(self.spark, f"{self.folder}/history", columns)
 
     def read(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
         return stage.stream_stage(self.spark, landing, files_per_batch)

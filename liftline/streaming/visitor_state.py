@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import TIME, USER, VERSION, Experiment
-from liftline.operators.skew import broadcast_if_small
 from liftline.operators.visitors import views_and_clicks
 from liftline.sources.batch_tables import KeyedTable
 from liftline.streaming.job import LiveJob
@@ -39,7 +38,7 @@ class VisitorLedger:
             F.lit(False).alias("is_stored"),
         )
         with storage.cached(news):
-            stored = self.table.read(before=batch).join(broadcast_if_small(news.select(USER)), USER, "left_semi")
+            stored = self.table.read(before=batch, matching=news.select(USER))
             rows = stored.withColumn("is_stored", F.lit(True)).select(news.columns).unionByName(news)
             self.table.write(_changed_rows(rows), batch)
 

@@ -9,7 +9,6 @@ from liftline import storage
 from liftline.experiment import TIME, USER
 from liftline.functions.numbers import MINUTE, floor_div
 from liftline.operators.journeys import activity_counts
-from liftline.operators.skew import broadcast_if_small
 from liftline.sources.batch_tables import IS_REMOVED, KeyedTable
 from liftline.streaming.job import LiveJob
 
@@ -41,7 +40,7 @@ class Visits(LiveJob):
             .drop("half_hour")
         )
         with storage.cached(pieces):
-            stored = self.table.read(before=batch).join(broadcast_if_small(pieces.select(USER)), USER, "left_semi")
+            stored = self.table.read(before=batch, matching=pieces.select(USER))
             both = stored.withColumn("stored_as", F.col("started")).unionByName(pieces, allowMissingColumns=True)
             self.table.write(_changed_visits(both), batch)
 
