@@ -1,3 +1,6 @@
+"""Entry point for ``python -m liftline`` and for spark-submit."""
+
 from liftline.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -1,11 +1,15 @@
-"""The command line: ``python -m liftline <command>``, or the same through spark-submit."""
+"""The command line: ``python -m liftline <command>``, or ``liftline/__main__.py`` through spark-submit."""
 
 from __future__ import annotations
 
 import argparse
 import dataclasses
+import inspect
 import json
-from collections.abc import Sequence
+import logging
+import os
+import re
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +44,10 @@ LIVE_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command in ``argv``, by default the process's arguments, and print its first result rows."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("liftline").setLevel(logging.INFO)
     if arguments.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -52,7 +59,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
-    result = all_queries()[arguments.name](spark, arguments.data)
+    query = all_queries()[arguments.name]
+    options = {"tables_dir": arguments.tables} if arguments.tables else {}
+    if options and "tables_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} does not take --tables")
+    result = query(spark, arguments.data, **options)
     if not arguments.output:
         return result
     result.write.parquet(arguments.output)
@@ -105,16 +116,27 @@ def _experiment(arguments: argparse.Namespace) -> Experiment:
 
 
 def _stores(path: str) -> direct_etl.Stores:
+    """The four endpoints in a JSON file, each a ``format`` with its ``options``."""
     endpoints = json.loads(Path(path).read_text(encoding="utf-8"))
+    for endpoint in endpoints.values():
+        endpoint["options"] = {name: _expand(str(value)) for name, value in endpoint.get("options", {}).items()}
     return direct_etl.Stores(**{role: Endpoint(**endpoint) for role, endpoint in endpoints.items()})
 
 
+def _expand(option: str) -> str:
+    """Fill in each ``${NAME}`` from the environment, which keeps credentials out of the file."""
+    try:
+        return re.sub(r"\$\{(\w+)\}", lambda match: os.environ[match.group(1)], option)
+    except KeyError as missing:
+        raise SystemExit(f"the environment variable {missing} is not set") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftline", description="Analysis of A/B tests on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(run, *required: str, with_experiment: bool = True) -> argparse.ArgumentParser:
+    def command(run: Callable, *required: str, with_experiment: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for name in required:
@@ -128,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "--data", with_experiment=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    query.add_argument("--tables", help="the folder for the tables that the query keeps")
     command(_analyse, "--events", "--feedback", "--output")
     command(_land, "--events", "--output", with_experiment=False)
     command(_warehouse, "--csv-stage", "--json-stage", "--database", "--location")

@@ -21,6 +21,8 @@ class Experiment:
     In results, columns ending in ``_a`` describe the control and those ending in ``_b`` the
     treatment. ``start_date`` is the first ``event_date`` of the test; earlier days supply
     covariates. ``alpha`` is the significance level.
+
+    The ``is_*`` properties are conditions on a row's ``event_name``, ``test_version`` or ``event_date``.
     """
 
     view_event: str = "page_view"

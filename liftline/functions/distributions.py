@@ -22,14 +22,17 @@ def chi_squared_tail(statistic: Column, dof: Column | int = 1) -> Column:
 
 
 def normal_two_sided_tail(z: Column) -> Column:
+    """The chance that a standard normal variable lies further from 0 than ``z``."""
     return chi_squared_tail(z * z)
 
 
 def log_factorial(n: Column) -> Column:
+    """The natural logarithm of n!; null below 0."""
     return F.when(n >= 0, _special("Gamma", "logGamma", n + 1))
 
 
 def beta_cdf(x: Column, a: Column, b: Column) -> Column:
+    """The chance that a beta variable with parameters ``a`` and ``b`` is at most ``x``."""
     return F.when(x <= 0, 0.0).when(x >= 1, 1.0).when(x < 1, _special("Beta", "regularizedBeta", x, a, b))
 
 

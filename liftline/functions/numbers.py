@@ -24,6 +24,7 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
 
 
 def utc_date(micros: Column) -> Column:
+    """The UTC date of a time in epoch microseconds."""
     return F.date_from_unix_date(floor_div(micros, DAY).cast("int"))
 
 

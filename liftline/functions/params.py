@@ -22,10 +22,12 @@ _NUMBER_FIELDS = ("double_value", "float_value", "int_value")
 
 
 def string_param(key: str) -> Column:
+    """The parameter's ``string_value``; null if the key is missing or its value has another type."""
     return _first_entry(key, "string_value")
 
 
 def int_param(key: str) -> Column:
+    """The parameter's ``int_value``; null if the key is missing or its value has another type."""
     return _first_entry(key, "int_value")
 
 

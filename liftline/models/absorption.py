@@ -6,6 +6,8 @@ is a join and a grouped sum between stored tables, which adaptive execution spli
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ _TOLERANCE = 1e-13
 _MAX_SWEEPS = 1_000
 _NEGLIGIBLE = 1e-30
 
+_log = logging.getLogger(__name__)
+
 
 def absorption_chances(chain: DataFrame) -> DataFrame:
     """Each ``state``'s ``chance`` of ending in success.
@@ -84,6 +88,7 @@ def _iterate(terms: DataFrame, states: DataFrame, scratch: str) -> DataFrame:
         )
         vector = storage.stored(swept, scratch)
         largest_residual, weights = _mixing_weights(vector, depth)
+        _log.info("sweep %d leaves a residual of %.1e", sweep + 1, largest_residual)
         newest, *older = (F.col("images")[age] for age in range(depth))
         if largest_residual < _TOLERANCE:
             return vector.select("state", F.least(F.greatest(newest, F.lit(0.0)), F.lit(1.0)).alias("chance"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,8 @@ from liftline.operators.skew import splittable
 
 EDGES_PER_TASK = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 def stitch_identities(
     events: DataFrame, experiment: Experiment = DEFAULT, edges_per_task: int = EDGES_PER_TASK
@@ -90,7 +93,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     with storage.temporary_folder(edges.sparkSession, "components") as scratch:
         levels = []
         edges = storage.stored(edges.distinct(), scratch)
-        while edges.count() > edges_per_task:
+        while (remaining := edges.count()) > edges_per_task:
+            _log.info("contracting %d edges", remaining)
             levels.append(storage.stored(_merge_targets(edges, seed=len(levels)), scratch))
             edges = storage.stored(_contract(edges, levels[-1]), scratch)
         labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node string, component string")

@@ -58,28 +58,26 @@ def cross_version_users(events: DataFrame, experiment: Experiment = DEFAULT) ->
     Views are ordered by time, then version. Switches are counted within each time slot, and then
     from the last version of one slot to the first of the next.
     """
-    is_view, version = experiment.is_view, F.col(VERSION)
-    # A user's clicks become one row without time and version, in a slot of its own.
-    moments = (
-        visitors.views_and_clicks(events, experiment)
-        .select(USER, F.when(is_view, F.col(TIME)).alias(TIME), F.when(is_view, version).alias(VERSION))
-        .distinct()
-        .withColumn("slot", time_slot())
-    )
-    previous = F.lag(version).over(Window.partitionBy(USER, "slot").orderBy(TIME, version))
-    view = F.when(version.isNotNull(), F.struct(TIME, version))
+    version, same_user = F.col(VERSION), Window.partitionBy(USER)
     slots = (
-        moments.withColumn("is_switch", version != previous)
-        .groupBy(USER, "slot")
+        _version_spans(events, experiment)
+        .withColumns(
+            {
+                "is_mixed": F.min(version).over(same_user) != F.max(version).over(same_user),
+                "is_converted": F.max(version.isNull()).over(same_user),
+            }
+        )
+        .where(F.col("is_mixed") & version.isNotNull())
+        .groupBy(USER, "is_converted", "slot")
         .agg(
             F.collect_set(version).alias("versions"),
-            F.min(view).alias("first"),
-            F.max(view).alias("last"),
-            F.count_if("is_switch").alias("switches"),
+            F.min(F.struct("first_time", version)).alias("first"),
+            F.max(F.struct("last_time", version)).alias("last"),
+            F.sum("switches").alias("switches"),
         )
     )
-    previous = F.lag(F.col("last")[VERSION]).over(Window.partitionBy(USER).orderBy("slot"))
-    users = (
+    previous = F.lag(F.col("last")[VERSION]).over(same_user.orderBy("slot"))
+    return (
         slots.withColumn("is_switch", F.col("first")[VERSION] != previous)
         .groupBy(USER)
         .agg(
@@ -87,10 +85,28 @@ def cross_version_users(events: DataFrame, experiment: Experiment = DEFAULT) ->
             F.min("first")[VERSION].alias("first_version"),
             F.max("last")[VERSION].alias("last_version"),
             (F.sum("switches") + F.count_if("is_switch")).alias("switches"),
-            F.max(F.col("slot").isNull()).alias("is_converted"),
+            F.max("is_converted").alias("is_converted"),
         )
     )
-    return users.where(F.size("versions") > 1)
+
+
+def _version_spans(events: DataFrame, experiment: Experiment) -> DataFrame:
+    """Per user, time slot and version: the first and last view, and the switches to that version.
+
+    All clicks of a user become one row without slot and version.
+    """
+    moments = (
+        visitors.views_and_clicks(events, experiment)
+        .select(USER, *(F.when(experiment.is_view, F.col(name)).alias(name) for name in (TIME, VERSION)))
+        .distinct()
+        .withColumn("slot", time_slot())
+    )
+    previous = F.lag(VERSION).over(Window.partitionBy(USER, "slot").orderBy(TIME, VERSION))
+    return (
+        moments.withColumn("is_switch", F.col(VERSION) != previous)
+        .groupBy(USER, "slot", VERSION)
+        .agg(F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"), F.count_if("is_switch").alias("switches"))
+    )
 
 
 def orphan_conversions(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:

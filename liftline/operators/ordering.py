@@ -47,12 +47,15 @@ class OrderedGroups:
         return self._scan(name, value, F.sum, lambda a, b: F.coalesce(a + b, a, b), total=total)
 
     def running_max(self, name: str, value: Column) -> OrderedGroups:
+        """Add the largest value up to and including each row."""
         return self._scan(name, value, F.max, F.greatest)
 
     def min_from_here_on(self, name: str, value: Column) -> OrderedGroups:
+        """Add the smallest value from each row to the end of its group."""
         return self._scan(name, value, F.min, F.least, direction=F.desc)
 
     def to_frame(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.rows.drop("_slice", "_position")
 
     def _scan(

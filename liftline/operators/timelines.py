@@ -17,6 +17,7 @@ from liftline.functions.numbers import MINUTE, floor_div
 
 
 def time_slot(micros: str = TIME) -> Column:
+    """The number of the five-minute slot that a time falls into."""
     return floor_div(F.col(micros), 5 * MINUTE)
 
 

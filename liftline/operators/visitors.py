@@ -91,7 +91,7 @@ def round_counts(round_events: DataFrame, experiment: Experiment = DEFAULT) -> D
     return version_counts(visitor_results(known, experiment, within=["round_id"]), by=["round_id"])
 
 
-def subjects(events: DataFrame, experiment: Experiment = DEFAULT, **measures: Column) -> DataFrame:
+def subjects(events: DataFrame, experiment: Experiment = DEFAULT, /, **measures: Column) -> DataFrame:
     """One row per subject, with their version and the given aggregates over all their events.
 
     The aggregates may use each event's own ``test_version``, which is null if it has none.
@@ -110,7 +110,7 @@ def subjects(events: DataFrame, experiment: Experiment = DEFAULT, **measures: Co
 
 
 def subjects_at_first_view(
-    events: DataFrame, experiment: Experiment, attributes: Mapping[str, str], **measures: Column
+    events: DataFrame, experiment: Experiment, attributes: Mapping[str, str], /, **measures: Column
 ) -> DataFrame:
     """``subjects``, each with ``is_converted`` and the time and attributes of their first versioned view.
 

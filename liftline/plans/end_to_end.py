@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from liftline.operators import documents, feedback, significance, visitors
 from liftline.sources import csv_exports, schemas
 from liftline.sources.tables import replace_table
 
+_log = logging.getLogger(__name__)
+
 
 def analyse_experiment(
     spark: SparkSession, events_path: str, feedback_path: str, output: str, experiment: Experiment = DEFAULT
@@ -31,7 +34,10 @@ def analyse_experiment(
 
     def stage(name: str, write: Callable[[str], object]) -> str:
         folder = f"{output}/{name}"
-        if not storage.exists(spark, f"{folder}/{marker}"):
+        if storage.exists(spark, f"{folder}/{marker}"):
+            _log.info("%s is up to date", folder)
+        else:
+            _log.info("building %s", folder)
             write(folder)
             storage.touch(spark, f"{folder}/{marker}")
         return folder

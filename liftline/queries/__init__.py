@@ -1,8 +1,8 @@
 """Ready-made queries. Each takes a session and a data folder and returns a DataFrame.
 
-The data folder holds the Parquet tables listed in ``liftline.sources.tables``. A query that stores
-tables puts them in a new folder below ``spark.checkpoint.dir``; to choose the location, call the
-operator or job that the query wraps.
+The data folder holds the Parquet tables listed in ``liftline.sources.tables``. A query that keeps
+tables takes a ``tables_dir``, in which a rerun replaces or updates them; several queries may share
+one. Without it the tables go to a new folder below ``spark.checkpoint.dir``.
 
 Most queries are followed by a ``*_SQL`` constant: the same result in plain DuckDB SQL, written for
 clarity rather than for scale. The tests compare each query with it.

@@ -31,12 +31,14 @@ def converters(spark: SparkSession, data_dir: str) -> DataFrame:
 CONVERTERS_SQL = f"WITH {EVENTS} SELECT DISTINCT user_pseudo_id FROM versioned WHERE event_name = 'purchase_click'"
 
 
-def visitor_results(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
+def visitor_results(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, experiment: Experiment = DEFAULT
+) -> DataFrame:
     """Store every visitor of each version with a conversion flag, as a table and as a CSV export."""
-    output = storage.new_folder(spark, "visitor_results")
+    output = tables_dir or storage.new_folder(spark, "visitor_results")
     base = cohort.base_events(read_table(spark, data_dir, "web_events"), experiment)
-    results = replace_table(cohort.visitor_results(base, experiment), f"{output}/table")
-    export_csv(results, f"{output}/csv")
+    results = replace_table(cohort.visitor_results(base, experiment), f"{output}/visitor_results")
+    export_csv(results, f"{output}/visitor_results_csv")
     return results
 
 
@@ -90,10 +92,11 @@ FROM rates v
 LEFT JOIN (SELECT n AS m, p AS q FROM rates WHERE test_version = 'Version A') ON test_version != 'Version A'"""
 
 
-def dashboard_conversion_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_conversion_cube(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Store visitors and conversions for every combination of day, device, country and medium."""
     cube = segments.conversion_cube(read_table(spark, data_dir, "web_events"))
-    return replace_table(cube, storage.new_folder(spark, "conversion_cube"))
+    output = tables_dir or storage.new_folder(spark, "dashboard")
+    return replace_table(cube, f"{output}/conversion_cube")
 
 
 DASHBOARD_CONVERSION_CUBE_SQL = f"""WITH {VISITORS},

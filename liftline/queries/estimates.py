@@ -14,10 +14,11 @@ def approx_event_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_overview(read_table(spark, data_dir, "web_events"))
 
 
-def rolling_reach_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_reach_sketches(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Store a small summary of each version's daily audience, and answer weekly and to-date reach from it."""
     summaries = sketches.daily_audience_sketches(read_table(spark, data_dir, "web_events"))
-    return sketches.rolling_reach(replace_table(summaries, storage.new_folder(spark, "audience_sketches")))
+    output = tables_dir or storage.new_folder(spark, "reach")
+    return sketches.rolling_reach(replace_table(summaries, f"{output}/audience_sketches"))
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

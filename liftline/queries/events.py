@@ -11,9 +11,14 @@ from liftline.sources import csv_exports, daily_tables, schemas
 from liftline.sources.tables import read_checked_table, read_table, table_path
 
 
-def land_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _daily_folder(spark: SparkSession, tables_dir: str | None) -> str:
+    output = tables_dir or storage.new_folder(spark, "events")
+    return f"{output}/daily_events"
+
+
+def land_daily_events(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Land the export as one table per day, and size up each table from what was stored."""
-    folder = storage.new_folder(spark, "daily_events")
+    folder = _daily_folder(spark, tables_dir)
     daily_tables.land_days(read_checked_table(spark, data_dir, "web_events"), folder)
     return exploration.table_sizes(daily_tables.read_all_days(spark, folder))
 
@@ -25,15 +30,19 @@ SELECT 'events_' || event_date AS table_name, count(*) AS event_rows,
 FROM web_events GROUP BY ALL"""
 
 
-def events_one_day(spark: SparkSession, data_dir: str, day: str = "20250321") -> DataFrame:
+def events_one_day(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, day: str = "20250321"
+) -> DataFrame:
     """One day's events, read from that day's table alone.
 
-    If the export is not stored by day yet, that day's table is landed from it first.
+    The daily tables are the export itself if it is stored by day, else those in ``tables_dir``. A
+    day that they lack is landed from the export first.
     """
     folder = table_path(data_dir, "web_events")
     if not daily_tables.stored_days(spark, folder):
-        folder = storage.new_folder(spark, "daily_events")
-        daily_tables.land_days(read_checked_table(spark, data_dir, "web_events"), folder, days=[day])
+        folder = _daily_folder(spark, tables_dir)
+        if day not in daily_tables.stored_days(spark, folder):
+            daily_tables.land_days(read_checked_table(spark, data_dir, "web_events"), folder, days=[day])
     return exploration.event_listing(daily_tables.read_day(spark, folder, day))
 
 
@@ -68,9 +77,10 @@ def base_events(spark: SparkSession, data_dir: str) -> DataFrame:
 BASE_EVENTS_SQL = f"WITH {EVENTS} SELECT user_pseudo_id, event_name, test_version FROM versioned"
 
 
-def base_events_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_events_export(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Export the base table as gzip CSV files, and return what they hold."""
-    folder = storage.new_folder(spark, "base_export")
+    output = tables_dir or storage.new_folder(spark, "base_export")
+    folder = f"{output}/base_events_csv"
     csv_exports.export_csv(base_events(spark, data_dir), folder, compression="gzip")
     return csv_exports.read_export(spark, folder, schemas.BASE_EVENTS)
 

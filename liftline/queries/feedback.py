@@ -42,11 +42,11 @@ SELECT test_version, feedback_tag, count(*) AS tag_count,
 FROM (SELECT test_version, unnest(tags) AS feedback_tag FROM reviews) GROUP BY test_version, feedback_tag"""
 
 
-def feedback_dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_dashboard_feed(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Store the dashboard's feed, with each review once per tag, as a table and as a CSV export."""
-    output = storage.new_folder(spark, "feedback_feed")
-    feed = replace_table(tags.dashboard_feed(_exported_reviews(spark, data_dir)), f"{output}/table")
-    export_csv(feed, f"{output}/csv")
+    output = tables_dir or storage.new_folder(spark, "feedback_feed")
+    feed = replace_table(tags.dashboard_feed(_exported_reviews(spark, data_dir)), f"{output}/feedback_feed")
+    export_csv(feed, f"{output}/feedback_feed_csv")
     return feed
 
 

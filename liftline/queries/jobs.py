@@ -19,10 +19,11 @@ SELECT 'feedback' AS target, user_pseudo_id, test_version, comment_text, star_ra
 FROM comment_docs"""
 
 
-def experiment_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_end_to_end(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """The whole analysis: export, load, results table, rates, ratings and the significance test."""
     events, feedback = table_path(data_dir, "web_events"), table_path(data_dir, "feedback_lines")
-    return analyse_experiment(spark, events, feedback, storage.new_folder(spark, "experiment"))
+    output = tables_dir or storage.new_folder(spark, "analysis")
+    return analyse_experiment(spark, events, feedback, f"{output}/experiment")
 
 
 EXPERIMENT_END_TO_END_SQL = f"""WITH {VISITORS}, {REVIEWS},
@@ -38,9 +39,10 @@ SELECT test_version, coalesce(size, 0) AS total_visitors, coalesce(hits, 0) AS t
 FROM rates FULL JOIN ratings USING (test_version) WHERE test_version IS NOT NULL"""
 
 
-def direct_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_etl_job(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Run the daily job for every day of the export, and return the two tables it wrote."""
-    return direct_etl.run_daily(spark, _file_stores(spark, data_dir))
+    output = tables_dir or storage.new_folder(spark, "direct_etl")
+    return direct_etl.run_daily(spark, _file_stores(data_dir, f"{output}/daily_job"))
 
 
 DIRECT_ETL_JOB_SQL = f"""WITH {EVENTS}
@@ -55,15 +57,14 @@ def hosted_store_sync(spark: SparkSession, data_dir: str, stores: direct_etl.Sto
 
     Pass ``stores`` to reach hosted systems. Without it, all four endpoints use the Parquet connector.
     """
-    return direct_etl.sync_stores(spark, stores or _file_stores(spark, data_dir))
+    return direct_etl.sync_stores(spark, stores or _file_stores(data_dir, storage.new_folder(spark, "store_sync")))
 
 
 HOSTED_STORE_SYNC_SQL = f"""WITH {VISITORS}
 SELECT 'results' AS target, * FROM results UNION ALL BY NAME {_FEEDBACK_TARGET}"""
 
 
-def _file_stores(spark: SparkSession, data_dir: str) -> direct_etl.Stores:
-    output = storage.new_folder(spark, "direct_etl")
+def _file_stores(data_dir: str, output: str) -> direct_etl.Stores:
     return direct_etl.Stores(
         events=Endpoint.files(table_path(data_dir, "web_events")),
         documents=Endpoint.files(table_path(data_dir, "comment_docs")),
@@ -72,10 +73,13 @@ def _file_stores(spark: SparkSession, data_dir: str) -> direct_etl.Stores:
     )
 
 
-def results_incremental_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def results_incremental_merge(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Build the results table by merging the events in successive batches, in the order they landed."""
     events = read_table(spark, data_dir, "web_events")
-    results = IncrementalResults(spark, storage.new_folder(spark, "merged_results"))
+    output = tables_dir or storage.new_folder(spark, "merge")
+    results = IncrementalResults(spark, f"{output}/merged_results")
     for until in period_ends(events, "landed_at", batches):
         results.merge(events, until)
     return results.read()
@@ -88,9 +92,10 @@ FROM (SELECT user_pseudo_id, test_version, min(landed_at) AS view_at FROM views
 LEFT JOIN (SELECT user_pseudo_id, min(landed_at) AS click_at FROM clicks GROUP BY ALL) USING (user_pseudo_id)"""
 
 
-def feedback_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_upsert(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Merge the JSON exports into the stored feedback, keeping the newest state of each document."""
-    collection = FeedbackCollection(spark, storage.new_folder(spark, "feedback_collection"))
+    output = tables_dir or storage.new_folder(spark, "upsert")
+    collection = FeedbackCollection(spark, f"{output}/feedback_collection")
     collection.seed(read_table(spark, data_dir, "comment_docs"))
     collection.upsert(read_table(spark, data_dir, "feedback_lines"))
     return collection.read()

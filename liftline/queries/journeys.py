@@ -10,10 +10,11 @@ from liftline.queries.sql_parts import ACTIVITY_COUNTS, EVENTS
 from liftline.sources.tables import read_table, replace_table
 
 
-def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_facts(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Store one row per browsing session, with its version, landing page and outcome."""
     sessions = journeys.session_facts(read_table(spark, data_dir, "web_events"))
-    return replace_table(sessions, storage.new_folder(spark, "sessions"))
+    output = tables_dir or storage.new_folder(spark, "journeys")
+    return replace_table(sessions, f"{output}/sessions")
 
 
 SESSION_FACTS_SQL = f"""WITH {EVENTS}

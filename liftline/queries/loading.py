@@ -5,6 +5,8 @@ The data folder holds the files' contents as tables, so each query first lays th
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
@@ -21,12 +23,12 @@ from liftline.streaming.replay import instalments
 from liftline.streaming.staged_load import StagedLoad, load_export_once
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Build the warehouse from staged CSV and JSON files, and count each object's rows per version."""
     with storage.temporary_folder(spark, "csv_stage") as csv, storage.temporary_folder(spark, "json_stage") as json:
         stage.put_deliveries(read_table(spark, data_dir, "staged_lines"), csv)
         stage.put_exports(read_table(spark, data_dir, "feedback_lines"), json)
-        return warehouse.build_warehouse(_new_database(spark), csv, json)
+        return warehouse.build_warehouse(_database(spark, tables_dir), csv, json)
 
 
 WAREHOUSE_BUILD_SQL = f"""WITH {STAGED}, {REVIEWS},
@@ -41,11 +43,11 @@ UNION ALL SELECT 'feedback', NULL, count(*), NULL FROM documents
 UNION ALL SELECT 'feedback_parsed', test_version, count(*), NULL FROM reviews GROUP BY test_version"""
 
 
-def staged_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_csv_load(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Bulk load the staged gzip CSV files into the base table, setting bad lines aside."""
     with storage.temporary_folder(spark, "csv_stage") as folder:
         stage.put_deliveries(read_table(spark, data_dir, "staged_lines"), folder)
-        return warehouse.load_base_table(_new_database(spark), folder)
+        return warehouse.load_base_table(_database(spark, tables_dir), folder)
 
 
 STAGED_CSV_LOAD_SQL = f"WITH {STAGED} SELECT * FROM records"
@@ -92,9 +94,9 @@ SELECT test_version, count(*) AS source_rows, count(*) AS copied_rows, 0::BIGINT
 FROM ({BASE_EVENTS_SQL}) GROUP BY test_version"""
 
 
-def feedback_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def feedback_json_load(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Load the JSON exports as whole documents, and say what became of every line."""
-    return _load_exports(spark, data_dir, _new_database(spark))
+    return _load_exports(spark, data_dir, _database(spark, tables_dir))
 
 
 FEEDBACK_JSON_LOAD_SQL = f"""WITH {REVIEWS}
@@ -105,9 +107,11 @@ SELECT line_id,
 FROM json_lines l LEFT JOIN reviews USING (line_id)"""
 
 
-def feedback_parsed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def feedback_parsed(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the JSON exports and return the typed view of the stored documents."""
-    database = _new_database(spark)
+    database = _database(spark, tables_dir)
     _load_exports(spark, data_dir, database)
     return warehouse.create_review_view(database, strict)
 
@@ -116,12 +120,12 @@ FEEDBACK_PARSED_SQL = f"""WITH {REVIEWS}
 SELECT line_id, user_pseudo_id, test_version, comment_text, star_rating, time_to_convert_seconds, tags FROM reviews"""
 
 
-def report_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_csv_import(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Read the dashboard's CSV downloads back into typed rows."""
-    output = storage.new_folder(spark, "report_import")
+    output = tables_dir or storage.new_folder(spark, "report_import")
     with storage.temporary_folder(spark, "downloads") as folder:
         downloads.put_downloads(read_table(spark, data_dir, "report_files"), folder)
-        return downloads.import_downloads(spark, folder, f"{output}/reviews", f"{output}/quarantine")
+        return downloads.import_downloads(spark, folder, f"{output}/report_reviews", f"{output}/report_quarantine")
 
 
 def _load_exports(spark: SparkSession, data_dir: str, database: Database) -> DataFrame:
@@ -130,5 +134,8 @@ def _load_exports(spark: SparkSession, data_dir: str, database: Database) -> Dat
         return warehouse.load_documents(database, folder)
 
 
-def _new_database(spark: SparkSession) -> Database:
-    return Database(spark, storage.unique_name("experiment"), storage.new_folder(spark, "warehouse"))
+def _database(spark: SparkSession, tables_dir: str | None) -> Database:
+    """The warehouse in ``tables_dir``, named after its location so that two never share a name."""
+    output = tables_dir or storage.new_folder(spark, "load")
+    name = f"experiment_{hashlib.sha256(output.encode()).hexdigest()[:16]}"
+    return Database(spark, name, f"{output}/warehouse")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 
 def param(key: str, field: str) -> str:
+    """One value field of the first parameter with the key."""
     return f"list_filter(event_params, lambda p: p.key = '{key}')[1].value.{field}"
 
 
 def utc(timestamp: str) -> str:
+    """A timestamp as naive UTC."""
     return f"make_timestamp(epoch_us({timestamp}))"
 
 

@@ -7,6 +7,7 @@ is never written again.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -18,6 +19,8 @@ from liftline.operators.skew import broadcast_if_small
 
 IS_REMOVED = "is_removed"
 
+_log = logging.getLogger(__name__)
+
 
 class AppendTable:
     """A table to which each batch adds rows. ``columns`` is its schema in DDL form."""
@@ -31,13 +34,17 @@ class AppendTable:
         return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker).group(1)) for marker in markers)
 
     def has_batch(self, batch: int) -> bool:
+        """Whether the batch is complete."""
         return storage.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Add the rows as the given batch, unless that is already complete."""
-        if not self.has_batch(batch):
-            writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self._folder(batch))
+        if self.has_batch(batch):
+            _log.info("%s is already complete", self._folder(batch))
+            return
+        _log.info("writing %s", self._folder(batch))
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(batch))
 
     def write_unseen(self, rows: DataFrame, batch: int, among: Column | None = None) -> None:
         """Add the distinct rows that no earlier batch holds. ``among`` narrows the stored rows to compare with.
@@ -55,6 +62,7 @@ class AppendTable:
         return self.read_batches([batch for batch in self.batches() if before is None or batch < before])
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of the given complete batches."""
         if not batches:
             return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.columns}>>)) LIMIT 0")
         return self.spark.read.schema(self.columns).parquet(*map(self._folder, batches))
@@ -81,12 +89,15 @@ class KeyedTable:
         self._keys, self._compact_every = list(keys), compact_every
 
     def batches(self) -> list[int]:
+        """The numbers of the applied batches, in order."""
         return self._changes.batches()
 
     def has_batch(self, batch: int) -> bool:
+        """Whether the batch has been applied."""
         return self._changes.has_batch(batch)
 
     def next_batch(self) -> int:
+        """The number after that of the last applied batch."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, changes: DataFrame, batch: int) -> None:

@@ -6,27 +6,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftline import storage
+
 
 class Database:
-    """Opens the database ``name``, creating it at ``location`` if it is missing."""
+    """Opens the database ``name``, creating it at ``location`` if it is missing.
+
+    Each table is an external one in a folder below ``location``. A later session therefore finds
+    its rows again, with or without a metastore that remembers the table.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
-        self.spark, self.name = spark, name
-        literal = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION '{literal}'")
+        self.spark, self.name, self.location = spark, name, storage.qualified(spark, location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION {_literal(self.location)}")
 
     def create_table(self, table: str, columns: str, *, replace: bool = False) -> None:
-        """Create an empty typed table. An existing one is kept, unless ``replace`` is set."""
+        """Create a typed table. Rows that it already has are kept, unless ``replace`` is set."""
+        name, folder = self._qualify(table), self._folder(table)
         if replace:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualify(table)}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._qualify(table)} ({columns}) USING parquet")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_literal(folder)}")
+        if replace and storage.exists(self.spark, folder):
+            self.spark.createDataFrame([], columns).coalesce(1).write.insertInto(name, overwrite=True)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, taking from them the table's columns by name."""
         rows.select(self.read(table).columns).write.insertInto(self._qualify(table))
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        rows.write.format("parquet").mode("overwrite").saveAsTable(self._qualify(table))
+        """Create or replace a table from a query."""
+        rows.write.saveAsTable(self._qualify(table), format="parquet", mode="overwrite", path=self._folder(table))
 
     def replace_view(self, view: str, table: str, expressions: Sequence[str]) -> None:
         """Define a view over a table. It is computed when read, so it shows later rows too."""
@@ -34,11 +43,19 @@ class Database:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualify(view)} AS {query}")
 
     def read(self, name: str) -> DataFrame:
+        """A table or view of this database."""
         return self.spark.table(self._qualify(name))
 
     def _qualify(self, name: str) -> str:
         return f"{_quote(self.name)}.{_quote(name)}"
 
+    def _folder(self, table: str) -> str:
+        return f"{self.location}/{table}"
+
 
 def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

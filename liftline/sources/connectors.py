@@ -35,6 +35,7 @@ class Endpoint:
 
     @classmethod
     def files(cls, path: str, file_format: str = "parquet") -> Endpoint:
+        """A table that is a file or a folder of files."""
         return cls(file_format, {"path": path})
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:

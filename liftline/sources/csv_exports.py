@@ -28,6 +28,7 @@ def export_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of all files of an export."""
     return spark.read.schema(schema).options(**_read_options()).csv(folder)
 
 

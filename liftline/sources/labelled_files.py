@@ -15,6 +15,7 @@ _PIECE = 240
 
 
 def encoded_length(label: Column) -> Column:
+    """The number of characters that the label takes in a path."""
     return F.length(_encode(label))
 
 

@@ -16,6 +16,7 @@ def _struct(**fields: T.DataType) -> T.StructType:
 
 
 def only(schema: T.StructType, *names: str) -> T.StructType:
+    """The named fields of a schema."""
     return T.StructType([schema[name] for name in names])
 
 

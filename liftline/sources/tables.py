@@ -20,6 +20,7 @@ INPUT_TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder holds the named table, as one file or as a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

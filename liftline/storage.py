@@ -28,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def unique_name(label: str) -> str:
+    """The label with a random suffix."""
     return f"{label}_{uuid.uuid4().hex}"
 
 
@@ -77,7 +78,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its file system's scheme."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 
@@ -89,6 +97,7 @@ def touch(spark: SparkSession, location: str) -> None:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
     file_system, path = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 

@@ -17,6 +17,7 @@ class BaseIngest(LiveJob):
 
     @property
     def table(self) -> AppendTable:
+        """The base table, with the event time that tells a repeated delivery from a repeated action."""
         columns = "user_pseudo_id STRING, event_timestamp BIGINT, event_name STRING, test_version STRING"
         return AppendTable(self.spark, f"{self.folder}/base", columns)
 

@@ -25,11 +25,13 @@ class ClickAttribution(LiveJob):
 
     @property
     def views(self) -> AppendTable:
+        """All versioned views, kept for clicks that land after them."""
         columns = "user_pseudo_id STRING, event_timestamp BIGINT, test_version STRING"
         return AppendTable(self.spark, f"{self.folder}/views", columns)
 
     @property
     def clicks(self) -> KeyedTable:
+        """Each click with the best view known so far."""
         columns = "user_pseudo_id STRING, click_time BIGINT, view_time BIGINT, view_version STRING"
         return KeyedTable(self.spark, f"{self.folder}/clicks", columns, [USER, "click_time"])
 

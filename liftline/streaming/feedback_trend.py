@@ -33,15 +33,18 @@ class FeedbackTrend(LiveJob):
 
     @property
     def quarantine(self) -> AppendTable:
+        """The lines that are not JSON objects."""
         return AppendTable(self.spark, f"{self.folder}/quarantine", "line_id BIGINT, status STRING, line_text STRING")
 
     @property
     def counted(self) -> AppendTable:
+        """One row for each distinct review line so far."""
         columns = "digest BINARY, review_day DATE, test_version STRING, star_rating INT"
         return AppendTable(self.spark, f"{self.folder}/counted", columns)
 
     @property
     def trend(self) -> KeyedTable:
+        """The sums per day and version; ``stars`` adds up the valid ratings."""
         columns = "review_day DATE, test_version STRING, " + ", ".join(f"{name} BIGINT" for name in _SUMS)
         return KeyedTable(self.spark, f"{self.folder}/trend", columns, _DAY)
 

@@ -23,6 +23,7 @@ class HourlyActivity(LiveJob):
 
     @property
     def table(self) -> KeyedTable:
+        """The counts per hour and version."""
         counts = "event_rows BIGINT, page_views BIGINT, purchase_clicks BIGINT"
         columns = f"hour_start TIMESTAMP, test_version STRING, {counts}"
         return KeyedTable(self.spark, f"{self.folder}/hours", columns, ["hour_start", VERSION])

@@ -25,10 +25,12 @@ class SignificanceMonitor(LiveJob):
 
     @property
     def ledger(self) -> VisitorLedger:
+        """The visitors, timed by when their events landed."""
         return VisitorLedger(self.spark, f"{self.folder}/visitors", self.experiment)
 
     @property
     def history(self) -> KeyedTable:
+        """The counts and the test after each delivery."""
         counts = ", ".join(f"{name} BIGINT" for name in ARM_COUNTS)
         columns = f"landed_at TIMESTAMP, {counts}, chi2 DOUBLE, p_value DOUBLE"
         return KeyedTable(self.spark, f"{self.folder}/history", columns, ["landed_at"])

@@ -22,10 +22,12 @@ class StagedLoad(LiveJob):
 
     @property
     def base(self) -> AppendTable:
+        """The accepted records of all loaded files."""
         return AppendTable(self.spark, f"{self.folder}/base", staged_records.RECORD_COLUMNS)
 
     @property
     def quarantine(self) -> AppendTable:
+        """The rejected lines of all loaded files."""
         return AppendTable(self.spark, f"{self.folder}/quarantine", staged_records.REJECT_COLUMNS)
 
     @property

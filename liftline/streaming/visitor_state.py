@@ -81,6 +81,7 @@ class VisitorResults(LiveJob):
 
     @property
     def ledger(self) -> VisitorLedger:
+        """The visitors, timed by when their events happened."""
         return VisitorLedger(self.spark, f"{self.folder}/visitors", self.experiment)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ class Visits(LiveJob):
 
     @property
     def table(self) -> KeyedTable:
+        """The visits, keyed by user and start."""
         columns = "user_pseudo_id STRING, " + ", ".join(f"{name} BIGINT" for name in ("started", "ended", *_COUNTS))
         return KeyedTable(self.spark, f"{self.folder}/visits", columns, [USER, "started"])
 

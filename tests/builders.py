@@ -33,9 +33,11 @@ def param(key: str | None, value: object) -> dict:
     return {"key": key, "value": {field: value} if field else value}
 
 
-def event(user: str | None, name: str, version: str | None = None, time: int = 0, params: Mapping = {}, **columns) -> dict:
+def event(
+    user: str | None, name: str, version: str | None = None, time: int = 0, params: Mapping | None = None, **columns
+) -> dict:
     """A nested event, ``time`` microseconds after the test began."""
-    entries = {**({} if version is None else {"test_version": version}), **params}
+    entries = {**({} if version is None else {"test_version": version}), **(params or {})}
     return {
         "event_date": on_day(time // DAY).strftime("%Y%m%d"),
         "event_timestamp": T0 + time,
@@ -74,7 +76,11 @@ def delivery(file_name: str, day: float, lines: Iterable[str]) -> list[dict]:
 def export(texts: Iterable[str | dict], day: float = 0, first_id: int = 1) -> list[dict]:
     """The lines of one feedback export; a dictionary is written as JSON."""
     return [
-        {"line_id": number, "exported_at": on_day(day), "line_text": text if isinstance(text, str) else json.dumps(text)}
+        {
+            "line_id": number,
+            "exported_at": on_day(day),
+            "line_text": text if isinstance(text, str) else json.dumps(text),
+        }
         for number, text in enumerate(texts, first_id)
     ]
 
@@ -85,14 +91,18 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
     tags = ["fast", "slow", "Fast", " fast\n", "tidy", "plain", "ünknown", "\U0001f600", "ｂ", "", None]
 
     def review() -> dict:
-        words = draw.choices(["Quick", "quick", "slow,", "très", "好", "it's", "42", '"so"\n', "a\\b"], k=draw.randrange(5))
+        words = draw.choices(
+            ["Quick", "quick", "slow,", "très", "好", "it's", "42", '"so"\n', "a\\b"], k=draw.randrange(5)
+        )
         return {
             "user_pseudo_id": draw.choice(["author-1", "author-2", None]),
             "test_version": draw.choice(_VERSIONS),
             "comment_text": draw.choice([" ".join(words)] * 5 + [None]),
             "star_rating": draw.choice([1, 2, 3, 4, 5, 5, 0, -1, 11, None]),
             "tags": draw.choice([draw.choices(tags, k=draw.randrange(6))] * 5 + [None]),
-            "time_to_convert_seconds": draw.choice([0.0, -0.0, -2.5, 3.0, 3.0, 1e9, None, draw.random(), draw.random()]),
+            "time_to_convert_seconds": draw.choice(
+                [0.0, -0.0, -2.5, 3.0, 3.0, 1e9, None, draw.random(), draw.random()]
+            ),
         }
 
     def stored(number: int) -> dict:
@@ -111,23 +121,39 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
             "extra": [None, False, {"a": 1}, "x"],
             "Star_Rating": [1],
         }
-        document = {"_id": {"$oid": f"doc{draw.randrange(160)}"}, **review(), "timestamp": draw.choice([1.7e9, 1.8e9, 1.75e9])}
+        document = {
+            "_id": {"$oid": f"doc{draw.randrange(160)}"},
+            **review(),
+            "timestamp": draw.choice([1.7e9, 1.8e9, 1.75e9]),
+        }
         document.update({name: draw.choice(odd[name]) for name in draw.sample(list(odd), draw.choice([0, 0, 1, 2]))})
         document.pop(draw.choice([*document, *[""] * 20]), None)
         text = json.dumps(document, ensure_ascii=draw.random() < 0.5)
-        return draw.choice([text] * 30 + [f" {text}\t", f"\n{text}\r\n", text[:40], text + "x", text * 2, f"[{text}]", "", " ", "7"])
+        return draw.choice(
+            [text] * 30 + [f" {text}\t", f"\n{text}\r\n", text[:40], text + "x", text * 2, f"[{text}]", "", " ", "7"]
+        )
 
     def csv_line() -> str:
         user = draw.choice([f"u{draw.randrange(25)}", f'"u{draw.randrange(25)}"', "", '""', " u1"])
         version = draw.choice([A, B, f'"{A}"', '"B, ""new"""', "", '""', "é\\", '"two\nlines"'])
         line = f"{user},{draw.choice([VIEW, VIEW, CLICK, 'scroll'])},{version}"
-        return draw.choice([line] * 15 + ["", line + ",x", line + '"', '"' + line, "a,b", "\ufeff" + line, "\x1e" + line])
+        return draw.choice(
+            [line] * 15 + ["", line + ",x", line + '"', '"' + line, "a,b", "\ufeff" + line, "\x1e" + line]
+        )
 
     lines = [exported() for _ in range(200)]
     lines += draw.choices(lines, k=30)
     staged = [
         line
-        for name, day in [("a.csv.gz", 1), ("a.csv.gz", 3), ("A.csv.gz", 1), ("in/b c%+é~=.gz", 2), ("007", 4), ("", 2), ("007", 0)]
+        for name, day in [
+            ("a.csv.gz", 1),
+            ("a.csv.gz", 3),
+            ("A.csv.gz", 1),
+            ("in/b c%+é~=.gz", 2),
+            ("007", 4),
+            ("", 2),
+            ("007", 0),
+        ]
         for line in delivery(name, day, [csv_line() for _ in range(draw.randrange(60))])
         if draw.random() > 0.02
     ]
@@ -163,7 +189,13 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "tag_catalog": [
             {"tag_name": name, "polarity": polarity}
-            for name, polarity in {"fast": "positive", "slow": "negative", "tidy": "neutral", "plain": None, "": "positive"}.items()
+            for name, polarity in {
+                "fast": "positive",
+                "slow": "negative",
+                "tidy": "neutral",
+                "plain": None,
+                "": "positive",
+            }.items()
         ],
     }
 
@@ -175,16 +207,23 @@ def unruly_events(draw: random.Random, size: int = 2500) -> list[dict]:
         number = int(draw.random() ** 2 * 220)
         user = draw.choice([f"u{number}"] * 18 + ["monitor"] * 10 + [None, "", "ｂ", "\U0001f600"])
         version = [A, B][number % 2] if user != "monitor" and draw.random() < 0.85 else draw.choice(_VERSIONS)
-        name = draw.choice([VIEW] * 9 + ["scroll"] * 4 + ["user_engagement"] * 3 + [CLICK, CLICK, "gallery_open", "Page_View"])
+        name = draw.choice(
+            [VIEW] * 9 + ["scroll"] * 4 + ["user_engagement"] * 3 + [CLICK, CLICK, "gallery_open", "Page_View"]
+        )
         day = draw.choice([-2, 0, 0, 0, 1, 11])
         time = day * DAY + draw.choice([0, 0, 1, 5, 30, 31, 60, 90, 150]) * MINUTE + draw.choice([-1, 0, 0, 1])
         entries = [
             param("test_version", version),
             param("ga_session_id", draw.choice([1, 1, 2, 3, "1", None])),
-            param("page_location", draw.choice(["/a", "/a?x=1#y", "/b#z?q", "/b", "?only", f"/p{draw.randrange(25)}", None])),
+            param(
+                "page_location",
+                draw.choice(["/a", "/a?x=1#y", "/b#z?q", "/b", "?only", f"/p{draw.randrange(25)}", None]),
+            ),
             param("engagement_time_msec", draw.choice([0, -5, draw.randrange(10**6), None])),
             param("value", draw.choice([7, 19.99, 250.5, float("nan"), {"float_value": 1.5}, "3", None])),
-            *draw.sample([param("test_version", B), param("Test_Version", A), param(None, "x"), param("k", {}), None], 2),
+            *draw.sample(
+                [param("test_version", B), param("Test_Version", A), param(None, "x"), param("k", {}), None], 2
+            ),
         ]
         entries = draw.sample(entries, len(entries)) if draw.random() < 0.1 else entries[:5]
         rows.append(
@@ -193,10 +232,14 @@ def unruly_events(draw: random.Random, size: int = 2500) -> list[dict]:
                 name,
                 time=time,
                 event_params=draw.choice([entries] * 25 + [[], None]),
-                user_id=draw.choice([None] * 20 + ["", "u1", f"login{draw.randrange(90)}", f"login{draw.randrange(90)}"]),
+                user_id=draw.choice(
+                    [None] * 20 + ["", "u1", f"login{draw.randrange(90)}", f"login{draw.randrange(90)}"]
+                ),
                 device=draw.choice([{"category": "mobile"}] + [{"category": "desktop"}] * 6 + [{}, None]),
                 geo=draw.choice([{"country": "Côte, d'Or"}, {"country": ""}, {}, None]),
-                traffic_source=draw.choice([{"medium": "cpc"}, {"medium": "email"}] + [{"medium": "organic"}] * 9 + [None]),
+                traffic_source=draw.choice(
+                    [{"medium": "cpc"}, {"medium": "email"}] + [{"medium": "organic"}] * 9 + [None]
+                ),
                 landed_at=on_day(day + draw.choice([1, 1, 1, 2, 14])),
             )
         )

@@ -27,7 +27,9 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    ]
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
@@ -35,7 +37,9 @@ def assert_rows(actual: DataFrame | pa.Table | list, expected: Iterable[Sequence
     found = sorted(actual if isinstance(actual, list) else rows_of(actual), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for left, right in zip(found, wanted):
-        assert len(left) == len(right) and all(_same(a, b, tolerance) for a, b in zip(left, right)), f"{left} != {right}"
+        assert len(left) == len(right) and all(
+            _same(a, b, tolerance) for a, b in zip(left, right)
+        ), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 

@@ -17,13 +17,17 @@ QUERIES = all_queries()
 def data_dir(request, tmp_path_factory) -> str:
     if request.param == "sample":
         return str(request.getfixturevalue("data_root") / "sf0.01")
-    return write_tables(tmp_path_factory.mktemp(request.param), **(unruly_tables(1) if request.param == "unruly" else {}))
+    return write_tables(
+        tmp_path_factory.mktemp(request.param), **(unruly_tables(1) if request.param == "unruly" else {})
+    )
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries' results as futures. Small queries leave most cores idle, so several run at once."""
-    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+    )
     with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in selected}
         pool.shutdown(cancel_futures=True)

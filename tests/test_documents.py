@@ -29,9 +29,10 @@ def status_by_python(text: str) -> str:
 
 def test_line_status_agrees_with_pythons_parser(spark):
     draw = random.Random(0)
-    pieces = ['{"a":1}', '{"a":', "{", "}", "[", "]", ",", ":", '"a"', '"', "1", "-", "0", ".5", "e3", "null", "NaN", " ", "\n", "\\"]
+    pieces = ['{"a":1}', '{"a":', *"{}[],:", '"a"', '"', *"1-0", ".5", "e3", "null", "NaN", " ", "\n", "\\"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(6000)]
-    texts += ['{"a":1,"a":{"b":1,"b":2}}', "{'a':1}", '{"a":1,}', '{"a":"\t"}', "\ufeff{}", "\x0c", "{} // note", '{"":1e999}']
+    texts += ['{"a":1,"a":{"b":1,"b":2}}', "{'a':1}", '{"a":1,}', '{"a":"\t"}']
+    texts += ["\ufeff{}", "\x0c", "{} // note", '{"":1e999}']
     found = documents.parse_lines(lines_of(spark, texts)).select("line_text", "status")
     assert_rows(found, [(text, status_by_python(text)) for text in texts])
 

@@ -13,16 +13,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from liftline.functions.numbers import DAY
 from liftline.operators import quality, staged_records, tags
 from liftline.queries import loading
 from liftline.sources import csv_exports, daily_tables, downloads, stage
 from liftline.sources.schemas import BASE_EVENTS, SchemaMismatch
-from liftline.functions.numbers import DAY
 from tests.builders import VIEW, A, B, delivery, event, frame, on_day, write_tables
 from tests.comparison import assert_rows, rows_of, session_settings
 
 # Made-up text, built from everything that a CSV reader or writer could trip over.
-TROUBLE = ['"', '""', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "\ufeff", "\x00", "é", "\U0001f600", "a", "null", "\\N"]
+TROUBLE = ['"', '""', *",\n\r", "\r\n", *" \t\\#'\ufeff\x00é\U0001f600a", "null", "\\N"]
 
 
 def troubled_text(draw: random.Random) -> str:
@@ -119,7 +119,10 @@ def test_staging_keeps_any_name_number_and_text(spark, tmp_path):
 def test_files_dropped_by_another_system_are_numbered_across_splits(spark, tmp_path):
     texts = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
     (tmp_path / "day=1").mkdir()
-    files = {tmp_path / "plain a+b.csv": "\r\n".join(texts).encode(), tmp_path / "day=1/z.gz": gzip.compress("\n".join(texts).encode())}
+    files = {
+        tmp_path / "plain a+b.csv": "\r\n".join(texts).encode(),
+        tmp_path / "day=1/z.gz": gzip.compress("\n".join(texts).encode()),
+    }
     for path, content in files.items():
         path.write_bytes(content)
         os.utime(path, (0, on_day(2).timestamp()))
@@ -154,13 +157,17 @@ def parse_strictly(line: str) -> list[str | None] | None:
 def test_staged_lines_are_parsed_strictly(spark):
     draw = random.Random(2)
     pieces = [",", ",", ",", '"', '""', '"a,b"', "a", " ", "\\", "\n", "é"]
-    texts = ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(4000)] + ['a,b,"' + '""x' * 100_000 + '"']
+    texts = [
+        "".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(4000)
+    ] + ['a,b,"' + '""x' * 100_000 + '"']
     lines = frame(spark, "staged_lines", delivery("f", 0, texts))
     parsed = {number: parse_strictly(text) or [] for number, text in enumerate(texts, 2)}
     good = [("f", number, *fields) for number, fields in parsed.items() if len(fields) == 3]
     assert len(good) > 100
     assert_rows(staged_records.accepted(lines), good)
-    assert_rows(staged_records.rejected(lines), [("f", n, texts[n - 2]) for n, fields in parsed.items() if len(fields) != 3])
+    assert_rows(
+        staged_records.rejected(lines), [("f", n, texts[n - 2]) for n, fields in parsed.items() if len(fields) != 3]
+    )
 
 
 def import_with_python(files: list[dict]) -> list[tuple]:
@@ -185,7 +192,8 @@ def test_sample_downloads_equal_pythons_reading(spark, data_root):
 
 def test_troubled_downloads_equal_pythons_reading(spark, tmp_path):
     draw = random.Random(3)
-    numbers = ["4", "-0", "007", "2147483648", "-2147483648", "4.5", "-1.25", "4.", ".5", "+4", " 4", "4\n", "1e3", "NaN", "٤", "", "9" * 400]
+    numbers = ["4", "-0", "007", "2147483648", "-2147483648", "4.5", "-1.25", "4.", ".5"]
+    numbers += ["+4", " 4", "4\n", "1e3", "NaN", "٤", "", "9" * 400]
     files = []
     for number, name in enumerate(["007", "", "a b/c%+=ü.csv", "_x", "A", "a", "long" * 100, "header only"]):
         text = io.StringIO(newline="")
@@ -200,7 +208,9 @@ def test_troubled_downloads_equal_pythons_reading(spark, tmp_path):
 
 def test_downloads_in_a_plain_folder_quarantine_short_records(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/march report.csv").write_bytes(f'\ufeff{HEADER}u,{A},"a\r\nb",4,1.5,"\n fast"\r\nExport cut short\r\n'.encode())
+    (tmp_path / "in/march report.csv").write_bytes(
+        f'\ufeff{HEADER}u,{A},"a\r\nb",4,1.5,"\n fast"\r\nExport cut short\r\n'.encode()
+    )
     table = downloads.import_downloads(spark, *(str(tmp_path / name) for name in ("in", "table", "quarantine")))
     assert_rows(table, [("march report.csv", "u", A, "a\r\nb", 4, 1.5, "fast")])
     assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [("march report.csv", "Export cut short")])

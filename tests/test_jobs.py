@@ -2,27 +2,44 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from liftline import Experiment, cli, storage
+from liftline import Experiment, storage
 from liftline.functions.numbers import DAY
 from liftline.plans import direct_etl, end_to_end, warehouse
 from liftline.plans.feedback_collection import FeedbackCollection
 from liftline.plans.incremental_results import IncrementalResults
 from liftline.queries import jobs
+from liftline.queries.catalogue import all_queries
 from liftline.sources import daily_tables, stage
 from liftline.sources.catalog import Database
 from liftline.sources.connectors import Endpoint
 from liftline.sources.schemas import SchemaMismatch
 from liftline.sources.tables import read_table, table_path
-from tests.builders import CLICK, T0, VIEW, A, B, delivery, event, export, frame, unruly_events, unruly_tables, write_tables
+from tests.builders import (
+    CLICK,
+    T0,
+    VIEW,
+    A,
+    B,
+    delivery,
+    event,
+    export,
+    frame,
+    unruly_events,
+    unruly_tables,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 EVENTS = [event("u1", VIEW, A), event("u1", CLICK, A, DAY), event("u2", VIEW, B, DAY), event("u2", CLICK, B, DAY)]
@@ -60,7 +77,9 @@ def test_analysis_stopped_at_every_stage_leaves_the_same_tables(spark, tmp_path)
     exported = sorted((output / "export").iterdir())
     assert_matches_sql(analyse(spark, data_dir, output), jobs.EXPERIMENT_END_TO_END_SQL, data_dir)
     assert sorted((output / "export").iterdir()) == exported
-    sizes = {name: spark.read.parquet(str(output / name)).count() for name in ("base", "results", "feedback", "quarantine")}
+    sizes = {
+        name: spark.read.parquet(str(output / name)).count() for name in ("base", "results", "feedback", "quarantine")
+    }
     assert sizes == {"base": 8, "results": 2, "feedback": 2, "quarantine": 1}
 
 
@@ -74,6 +93,29 @@ def test_analysis_is_redone_when_inputs_or_settings_change(spark, tmp_path):
     assert_rows(visitors(None, Experiment(view_event="scroll")), [(B, 1)])
 
 
+def test_analysis_reads_daily_tables_by_wildcard(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", web_events=EVENTS, feedback_lines=LINES)
+    for day in ("20250310", "20250311"):
+        rows = frame(spark, "web_events", [row for row in EVENTS if row["event_date"] == day])
+        rows.write.parquet(str(tmp_path / f"events_{day}"))
+    paths = str(tmp_path / "events_*"), table_path(data_dir, "feedback_lines"), str(tmp_path / "out")
+    assert_matches_sql(end_to_end.analyse_experiment(spark, *paths), jobs.EXPERIMENT_END_TO_END_SQL, data_dir)
+
+
+def test_queries_that_keep_tables_can_share_a_folder_and_run_twice(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **unruly_tables(9))
+    keepers = [query for query in all_queries().values() if "tables_dir" in inspect.signature(query).parameters]
+
+    def run_twice(queries):
+        for query in queries:
+            first, second = (query(spark, data_dir, tables_dir=str(tmp_path / "tables")).toArrow() for _ in range(2))
+            assert_rows(second, rows_of(first))
+
+    # Queries of one module may use the same tables, so only modules run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(run_twice, [list(queries) for _, queries in groupby(keepers, inspect.getmodule)]))
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     return Database(spark, storage.unique_name("test"), str(tmp_path / "warehouse's files"))
@@ -99,6 +141,17 @@ def test_warehouse_built_twice_is_the_same_and_quarantines_bad_lines(spark, tmp_
     assert_rows(database.read(warehouse.FEEDBACK_QUARANTINE).drop("file_name"), [(2, "cut {", "malformed")])
 
 
+def test_a_catalog_that_forgot_the_warehouse_finds_its_tables_again(spark, tmp_path, database):
+    stages = str(tmp_path / "csv"), str(tmp_path / "json")
+    stage.put_deliveries(frame(spark, "staged_lines", delivery("f.gz", 1, [f"u1,{VIEW},{A}"])), stages[0])
+    stage.put_exports(frame(spark, "feedback_lines", LINES), stages[1])
+    built = rows_of(warehouse.build_warehouse(database, *stages))
+    first, second = (Database(spark, storage.unique_name("reopened"), database.location) for _ in range(2))
+    assert_rows(warehouse.build_warehouse(first, *stages), built)
+    stage.put_exports(frame(spark, "feedback_lines", export(["{}"], day=1, first_id=4)), str(tmp_path / "later"))
+    assert_rows(warehouse.load_documents(second, str(tmp_path / "later")).select("line_id"), [(1,), (2,), (3,), (4,)])
+
+
 def test_documents_load_once_and_the_view_shows_later_ones(spark, tmp_path, database):
     folder = tmp_path / "exports"
     folder.mkdir()
@@ -119,7 +172,9 @@ def test_documents_load_once_and_the_view_shows_later_ones(spark, tmp_path, data
 def stores_in(spark, folder: Path, events) -> direct_etl.Stores:
     """Events stored by day, documents as JSON, and sinks in two further formats."""
     daily_tables.land_days(frame(spark, "web_events", events), str(folder / "events"))
-    (folder / "documents.json").write_text(json.dumps({"_id": "d1", "test_version": A, "star_rating": 4, "tags": ["fast"]}))
+    (folder / "documents.json").write_text(
+        json.dumps({"_id": "d1", "test_version": A, "star_rating": 4, "tags": ["fast"]})
+    )
     formats = {"events": "parquet", "documents.json": "json", "results": "orc", "feedback": "json"}
     return direct_etl.Stores(*(Endpoint.files(str(folder / name), kind) for name, kind in formats.items()))
 
@@ -178,22 +233,3 @@ def test_exports_may_be_upserted_twice_and_in_any_order(spark, tmp_path):
     set_aside = rows_of(collection.quarantine.read())
     assert {reason for _, reason, _ in set_aside} == {"blank", "malformed", "not_object", "no_document_id"}
     assert len(set_aside) == len(set(set_aside))
-
-
-def test_command_line_runs_queries_and_jobs(spark, tmp_path, capsys):
-    def run(*arguments) -> str:
-        cli.main([str(argument) for argument in arguments], spark)
-        return capsys.readouterr().out
-
-    data_dir = write_tables(tmp_path / "data", web_events=EVENTS, feedback_lines=LINES)
-    assert "conversion_rates: " in run("list")
-    assert "conversion_rate" in run("query", "conversion_rates", "--data", data_dir, "--output", tmp_path / "rates")
-    assert_rows(spark.read.parquet(str(tmp_path / "rates")), [(A, 1, 1, 1.0), (B, 1, 1, 1.0)])
-    run("land", "--events", table_path(data_dir, "web_events"), "--output", tmp_path / "days")
-    run("merge", "--events", tmp_path / "days", "--output", tmp_path / "merged", "--conversion-event", "none")
-    assert_rows(IncrementalResults(spark, str(tmp_path / "merged")).read().select("is_converted"), [(False,), (False,)])
-    paths = {"events": tmp_path / "days", "documents": table_path(data_dir, "comment_docs")}
-    paths |= {"results": tmp_path / "results", "feedback": tmp_path / "feedback"}
-    stores = tmp_path / "stores.json"
-    stores.write_text(json.dumps({role: {"format": "parquet", "options": {"path": str(path)}} for role, path in paths.items()}))
-    assert "u2" in run("sync", "--stores", stores, "--preview")

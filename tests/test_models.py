@@ -13,7 +13,17 @@ import pandas as pd
 import pytest
 
 from liftline.functions.numbers import DAY
-from liftline.models import bootstrap, clustering, comments, conversion, covariates, identity, page_chain, shrinkage, themes
+from liftline.models import (
+    bootstrap,
+    clustering,
+    comments,
+    conversion,
+    covariates,
+    identity,
+    page_chain,
+    shrinkage,
+    themes,
+)
 from liftline.models.absorption import absorption_chances
 from liftline.models.cells import LOCAL_CELLS, Cells
 from liftline.queries.models import IDENTITY_STITCHING_SQL
@@ -39,7 +49,8 @@ def events(spark, unruly):
 def test_adjusted_effect_is_the_maximum_over_single_subjects(events, unruly, local_limit):
     statement = f"""WITH {SUBJECTS}
         SELECT 1, arm = 'Version B', count(*) FILTER (device.category = 'mobile') > 0,
-               count(*) FILTER (traffic_source.medium = 'email') > 0, count(*) FILTER (traffic_source.medium = 'cpc') > 0,
+               count(*) FILTER (traffic_source.medium = 'email') > 0,
+               count(*) FILTER (traffic_source.medium = 'cpc') > 0,
                ln(1 + count(*) FILTER (event_name = 'page_view' AND event_date < '20250310')),
                count(test_version) FILTER (event_name = 'purchase_click') > 0
         FROM subjects JOIN flat USING (user_pseudo_id) GROUP BY user_pseudo_id, arm"""
@@ -108,13 +119,17 @@ def test_page_rates_are_counted_exactly_and_shrunk_with_one_prior_per_arm(events
         (a, b), (residual,), *_ = np.linalg.lstsq(design, arm.shrunk_rate * arm.viewers - arm.clickers)
         pages = Counter(zip(arm.viewers, arm.clickers))
         assert residual < 1e-12
-        assert beta_binomial_likelihood(pages, a, b) > max(beta_binomial_likelihood(pages, a + d, b - d) for d in (a / 99, -a / 99))
+        assert beta_binomial_likelihood(pages, a, b) > max(
+            beta_binomial_likelihood(pages, a + d, b - d) for d in (a / 99, -a / 99)
+        )
 
 
 def test_rates_stay_at_zero_or_one_if_nobody_or_everybody_clicks(spark):
     page = {"page_location": "/p?ref=1"}
     rows = [event("u1", VIEW, A, params=page), event("u2", VIEW, B, params=page), event("u2", CLICK, B, params=page)]
-    assert_rows(shrinkage.shrunk_page_rates(frame(spark, "web_events", rows)), [(A, "/p", 1, 0, 0.0), (B, "/p", 1, 1, 1.0)])
+    assert_rows(
+        shrinkage.shrunk_page_rates(frame(spark, "web_events", rows)), [(A, "/p", 1, 0, 0.0), (B, "/p", 1, 1, 1.0)]
+    )
 
 
 @pytest.mark.parametrize("dense_pages", [page_chain.DENSE_PAGES, 0], ids=["direct", "distributed"])
@@ -138,12 +153,29 @@ def test_page_chances_satisfy_the_equations_of_the_walked_paths(events, unruly,
 
 def test_distributed_chain_handles_corridors_and_traps(spark):
     corridor = [(f"c{n}", f"c{n + 1}", False, 1) for n in range(300)] + [("c300", "x", False, 1)]
-    ring = [("x", "y", False, 10**6), ("y", "x", False, 10**6), ("x", None, True, 1), ("x", None, False, 3), ("y", "y", False, 9)]
+    ring = [
+        ("x", "y", False, 10**6),
+        ("y", "x", False, 10**6),
+        ("x", None, True, 1),
+        ("x", None, False, 3),
+        ("y", "y", False, 9),
+    ]
     clique = [(a, b, False, 10**4) for a in "pqr" for b in "pqr"] + [("p", "c0", False, 1), ("p", None, True, 1)]
     chain = spark.createDataFrame(
-        [*corridor, *ring, *clique, ("dead end", None, False, 1)], "state string, next_state string, is_success boolean, weight long"
+        [
+            *corridor,
+            *ring,
+            *clique,
+            ("dead end", None, False, 1),
+        ], "state string, next_state string, is_success boolean, weight long"
     )
-    expected = {**{f"c{n}": 0.25 for n in range(301)}, "x": 0.25, "y": 0.25, **dict.fromkeys("pqr", 0.625), "dead end": 0.0}
+    expected = {
+        **{f"c{n}": 0.25 for n in range(301)},
+        "x": 0.25,
+        "y": 0.25,
+        **dict.fromkeys("pqr", 0.625),
+        "dead end": 0.0,
+    }
     assert_rows(absorption_chances(chain), expected.items(), tolerance=1e-7)
 
 
@@ -153,7 +185,8 @@ def test_contraction_finds_the_same_persons(events, unruly):
 
 @pytest.mark.parametrize("edges_per_task", [identity.EDGES_PER_TASK, 300])
 def test_long_chains_and_wide_stars_are_components(spark, edges_per_task):
-    edges = [(f"c{n}", f"c{n + 1}") for n in range(5000)] + [("s", f"s{n}") for n in range(5000)] + [("p", "p1")] * 2 + [("q", "q")]
+    edges = [(f"c{n}", f"c{n + 1}") for n in range(5000)] + [("s", f"s{n}") for n in range(5000)]
+    edges += [("p", "p1")] * 2 + [("q", "q")]
     labels = rows_of(identity.connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task))
     assert all(node[0] == component[0] for node, component in labels)
     assert sorted(Counter(component for _, component in labels).values()) == [1, 2, 5001, 5001]
@@ -163,7 +196,8 @@ def test_long_chains_and_wide_stars_are_components(spark, edges_per_task):
 def test_segments_are_a_fixed_point_of_k_means(events, unruly, local_limit):
     segments = clustering.visitor_segments(events, local_limit=local_limit)
     statement = """SELECT user_pseudo_id, count(*) FILTER (event_name = 'page_view') AS page_views,
-        count(*) FILTER (event_name = 'scroll') AS scrolls, count(*) FILTER (event_name = 'gallery_open') AS gallery_opens,
+        count(*) FILTER (event_name = 'scroll') AS scrolls,
+        count(*) FILTER (event_name = 'gallery_open') AS gallery_opens,
         count(DISTINCT event_date) AS active_days FROM web_events WHERE user_pseudo_id IS NOT NULL GROUP BY ALL"""
     assert_matches_sql(segments.drop("segment_no"), statement, unruly)
     table = np.array([row[1:] for row in rows_of(segments)])
@@ -190,7 +224,8 @@ def test_bootstrap_agrees_with_resampling_all_subjects(events, unruly, buyers_pe
     draw = np.random.default_rng(0)
     exact = {arm: (len(values), values.mean()) for arm, values in revenue.items()}
     means = {arm: draw.choice(values, (20_000, len(values))).mean(axis=1) for arm, values in revenue.items()}
-    exact["difference"], means["difference"] = (exact[A][0] + exact[B][0], exact[B][1] - exact[A][1]), means[B] - means[A]
+    exact["difference"] = exact[A][0] + exact[B][0], exact[B][1] - exact[A][1]
+    means["difference"] = means[B] - means[A]
     found = rows_of(bootstrap.revenue_intervals(events, buyers_per_block=buyers_per_block))
     assert_rows([row[:3] for row in found], [(name, size, float(mean)) for name, (size, mean) in exact.items()])
     for name, _, _, low, high in found:
@@ -264,7 +299,9 @@ def test_first_suggested_tag_is_mostly_right_on_held_out_comments(spark, data_ro
     names = {row.tag_name for row in catalog.collect()}
     found = comments.suggest_tags(docs, catalog).join(docs, "doc_id").collect()
     assert len({(row.doc_id, row.suggested_tag) for row in found}) == 3 * docs.where("comment_text IS NOT NULL").count()
-    firsts = [row for row in found if row.is_holdout and row.suggestion_rank == 1 and names.intersection(row.tags or ())]
+    firsts = [
+        row for row in found if row.is_holdout and row.suggestion_rank == 1 and names.intersection(row.tags or ())
+    ]
     assert np.mean([row.suggested_tag in row.tags for row in firsts]) > 0.6
 
 
@@ -279,7 +316,8 @@ def test_comment_models_see_only_text_and_no_held_out_labels(spark):
             for rows in (docs, altered)
         )
         assert_rows(second, first)
-        assert len({(texts[doc_id], *rest) for doc_id, *rest in first}) * len(texts) == len(set(texts.values())) * len(first)
+        answers_by_text = {(texts[doc_id], *rest) for doc_id, *rest in first}
+        assert len(answers_by_text) * len(texts) == len(set(texts.values())) * len(first)
 
 
 @pytest.mark.parametrize("rating, tags, stars, ranking", [(None, None, 3.0, "ab"), (5, ["b"], 5.0, "ba")])
@@ -299,8 +337,18 @@ def test_planted_themes_are_found_and_the_untagged_one_stands_out(spark):
         version = [A, B][number % 2]
         topic = "shipping" if draw.random() < (0.7 if version == A else 0.3) else "price"
         text = "The " + " ".join(draw.sample(topics[topic], 3)) + "!"
-        docs.append({"doc_id": str(number), "test_version": version, "comment_text": text, "tags": ["cost"] * (topic == "price")})
-    found = {frozenset(row.top_terms): row for row in themes.comment_themes(frame(spark, "comment_docs", docs), themes=2).collect()}
+        docs.append(
+            {
+                "doc_id": str(number),
+                "test_version": version,
+                "comment_text": text,
+                "tags": ["cost"] * (topic == "price"),
+            }
+        )
+    found = {
+        frozenset(row.top_terms): row
+        for row in themes.comment_themes(frame(spark, "comment_docs", docs), themes=2).collect()
+    }
     shipping, price = (found[frozenset(words)] for words in topics.values())
     assert (shipping.closest_tag, shipping.tag_coverage, price.closest_tag, price.tag_coverage) == (None, 0, "cost", 1)
     assert shipping.reviews_a + price.reviews_a == shipping.reviews_b + price.reviews_b == 300

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline import storage
-from liftline.operators import skew
+from liftline.models import page_chain
+from liftline.operators import segments, sketches, skew, strata
 from liftline.operators.ordering import OrderedGroups
 from liftline.queries.catalogue import all_queries
+from liftline.sources.batch_tables import KeyedTable
+from liftline.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of, session_settings
 
 AS_ON_LARGE_DATA = {
@@ -44,8 +47,8 @@ def lopsided(spark):
 def test_conversion_rates_scan_once_and_only_what_they_need(spark, data_root):
     plan = executed_plan(all_queries()["conversion_rates"](spark, str(data_root / "sf0.001")))
     (read_schema,) = re.findall(r"ReadSchema: (\S+)", plan)
-    needed = "event_name:string,event_params:array<struct<key:string,value:struct<string_value:string>>>,user_pseudo_id:string"
-    assert read_schema == f"struct<{needed}>"
+    needed_params = "array<struct<key:string,value:struct<string_value:string>>>"
+    assert read_schema == f"struct<event_name:string,event_params:{needed_params},user_pseudo_id:string>"
     assert "In(event_name, [page_view,purchase_click])" in plan
     assert "Join" not in plan and "lambda" not in plan
 
@@ -74,6 +77,38 @@ def test_query_reads_its_table_once_and_stays_in_the_jvm(spark, data_root, name)
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|InArrow", plan)
 
 
+def test_the_version_is_looked_up_once_per_event(spark, data_root):
+    assert executed_plan(all_queries()["base_events"](spark, str(data_root / "sf0.001"))).count("array_position") == 1
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [segments.conversion_cube, sketches.engagement_quantiles, strata.stratum_counts, page_chain.transitions],
+)
+def test_unused_nested_fields_are_not_read(spark, data_root, operator):
+    plan = executed_plan(operator(read_table(spark, data_root / "sf0.001", "web_events")))
+    read_schemas = " ".join(re.findall(r"ReadSchema: (\S+)", plan))
+    assert "string_value" in read_schemas
+    assert not re.search("double_value|operating_system|[<,]source:", read_schemas)
+
+
+def test_a_keyed_table_drops_unwanted_rows_before_its_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, value INT", ["id"])
+    for batch in range(2):
+        table.write(spark.range(1000).withColumn("value", F.lit(batch)), batch)
+    wanted = table.read(matching=spark.range(7, 8))
+    plan = executed_plan(wanted)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin") < plan.index("FileScan")
+    assert_rows(wanted, [(7, 1)])
+
+
+def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark, tmp_path):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = storage.stored(rows.join(rows, "id"), str(tmp_path))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_each_json_line_is_parsed_once(spark, data_root):
     assert executed_plan(all_queries()["feedback_ratings"](spark, str(data_root / "sf0.001"))).count("parseJson") == 1
 
@@ -82,7 +117,8 @@ def test_sliced_scans_equal_window_functions(lopsided):
     value, order = F.col("value"), [F.desc(F.col("id") % 5), F.asc("id")]
     ordered = OrderedGroups.sorted(lopsided, ["key"], order)
     assert ordered.rows.where("key = 'hot'").select("_slice").distinct().count() > 1
-    scanned = ordered.row_number("n").running_sum("sum", value, "total").running_max("max", value).min_from_here_on("min", value)
+    summed = ordered.row_number("n").running_sum("sum", value, "total")
+    scanned = summed.running_max("max", value).min_from_here_on("min", value)
     window = Window.partitionBy("key").orderBy(*order)
     expected = lopsided.withColumns(
         {
@@ -108,7 +144,9 @@ def test_a_join_with_an_aggregate_is_split_at_its_hot_key(spark, lopsided):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
     }
     with session_settings(spark, eager_to_split):
-        assert "skew=true" in executed_plan(lopsided.join(skew.splittable(lopsided.groupBy("key").count()), "key", "left"))
+        assert "skew=true" in executed_plan(
+            lopsided.join(skew.splittable(lopsided.groupBy("key").count()), "key", "left")
+        )
 
 
 def test_only_a_side_counted_small_is_broadcast(spark, lopsided):
@@ -119,9 +157,12 @@ def test_only_a_side_counted_small_is_broadcast(spark, lopsided):
 
 def test_working_space_is_the_configured_folder_and_never_local_on_a_cluster():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
-    assert storage.new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/liftline/x_")
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert storage.new_folder(configured, "x").startswith("hdfs:///shared/liftline/x_")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.new_folder(cluster({}), "x")
 

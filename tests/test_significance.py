@@ -38,14 +38,22 @@ def test_report_of_a_worked_example(spark):
     results = results_with(spark, a=(184, 11), b=(154, 8))
     expected = (184, 11, 173, "5.98%", 154, 8, 146, "5.19%", 0.0055, 0.9407, "not significant")
     assert_rows(significance.significance_report(results), [expected])
-    assert_rows(significance.conversion_test(results).select("chi2", "p_value"), [(0.00552822373999109, 0.9407302809550816)])
-    cells = significance.contingency_table(visitors.version_counts(results)).withColumn("expected", F.round("expected", 4))
-    assert_rows(cells, [(A, True, 11, 10.3432), (A, False, 173, 173.6568), (B, True, 8, 8.6568), (B, False, 146, 145.3432)])
+    assert_rows(
+        significance.conversion_test(results).select("chi2", "p_value"), [(0.00552822373999109, 0.9407302809550816)]
+    )
+    cells = significance.contingency_table(visitors.version_counts(results)).withColumn(
+        "expected", F.round("expected", 4)
+    )
+    assert_rows(
+        cells, [(A, True, 11, 10.3432), (A, False, 173, 173.6568), (B, True, 8, 8.6568), (B, False, 146, 145.3432)]
+    )
 
 
 def test_the_verdict_follows_the_significance_level(spark):
     results = results_with(spark, a=(200, 20), b=(200, 36))
-    verdicts = [significance.significance_report(results, Experiment(alpha=alpha)).first().verdict for alpha in (0.05, 0.01)]
+    verdicts = [
+        significance.significance_report(results, Experiment(alpha=alpha)).first().verdict for alpha in (0.05, 0.01)
+    ]
     assert verdicts == ["significant", "not significant"]
 
 
@@ -68,7 +76,9 @@ def test_chi_squared_test_agrees_with_mllib_when_uncorrected(spark):
     tests = {"two": [(60, 9), (45, 14)], "three": [(60, 9), (45, 14), (30, 2)]}
     found = significance.chi_squared_test(counts_of(spark, tests), by=["test"], correction=False)
     for row in found.collect():
-        people = [(float(n < hits), Vectors.dense(v)) for v, (size, hits) in enumerate(tests[row.test]) for n in range(size)]
+        people = [
+            (float(n < hits), Vectors.dense(v)) for v, (size, hits) in enumerate(tests[row.test]) for n in range(size)
+        ]
         expected = ChiSquareTest.test(spark.createDataFrame(people, ["label", "features"]), "features", "label").first()
         assert (row.chi2, row.p_value) == pytest.approx((expected.statistics[0], expected.pValues[0]), abs=1e-6)
 
@@ -76,7 +86,9 @@ def test_chi_squared_test_agrees_with_mllib_when_uncorrected(spark):
 def test_chi_squared_test_is_null_where_undefined(spark):
     tests = {"one version": [(9, 3)], "nobody": [(9, 0), (4, 0)], "everybody": [(9, 9), (4, 4), (1, 1)]}
     found = significance.chi_squared_test(counts_of(spark, tests), by=["test"])
-    assert_rows(found.select("test", "chi2", "p_value", "is_significant"), [(name, None, None, False) for name in tests])
+    assert_rows(
+        found.select("test", "chi2", "p_value", "is_significant"), [(name, None, None, False) for name in tests]
+    )
 
 
 def test_tests_hold_up_with_billions_of_visitors(spark):
@@ -90,7 +102,12 @@ def test_tests_hold_up_with_billions_of_visitors(spark):
 
 
 def test_permutation_test_equals_trying_every_relabelling(spark):
-    tests = {"tied": [(6, 1), (6, 4)], "uneven": [(9, 1), (4, 3)], "nobody": [(3, 0), (2, 0)], "single": [(1, 1), (1, 0)]}
+    tests = {
+        "tied": [(6, 1), (6, 4)],
+        "uneven": [(9, 1), (4, 3)],
+        "nobody": [(3, 0), (2, 0)],
+        "single": [(1, 1), (1, 0)],
+    }
     expected = []
     for name, ((size_a, hits_a), (size_b, hits_b)) in tests.items():
         hits = hits_a + hits_b

@@ -52,7 +52,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
         WHERE event_name = 'user_engagement' AND engagement_time_msec IS NOT NULL GROUP BY ALL"""
     groups = {row[:2]: np.array(row[2]) for row in rows_of(run_sql(statement, data_dir))}
     found = rows_of(estimates.approx_engagement_quantiles(spark, data_dir))
-    assert Counter(row[:3] for row in found) == Counter((*group, point) for group in groups for point in (25, 50, 90, 99))
+    assert Counter(row[:3] for row in found) == Counter(
+        (*group, point) for group in groups for point in (25, 50, 90, 99)
+    )
     for version, device, point, count, value in found:
         values = groups[version, device]
         assert count == len(values) and value in values

@@ -24,7 +24,21 @@ from liftline.streaming.significance_monitor import SignificanceMonitor
 from liftline.streaming.staged_load import StagedLoad, load_export_once
 from liftline.streaming.visitor_state import VisitorResults
 from liftline.streaming.visits import Visits
-from tests.builders import CLICK, T0, VIEW, A, B, arrow_table, delivery, event, export, frame, on_day, unruly_tables, write_tables
+from tests.builders import (
+    CLICK,
+    T0,
+    VIEW,
+    A,
+    B,
+    arrow_table,
+    delivery,
+    event,
+    export,
+    frame,
+    on_day,
+    unruly_tables,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 JOBS = {
@@ -79,12 +93,16 @@ def test_a_late_click_publishes_all_its_users_rows_and_no_others(spark, tmp_path
     job, landing = VisitorResults(spark, str(tmp_path / "job")), Landing(tmp_path / "landing")
     job.catch_up(landing.add([event("u1", VIEW, A, 5), event("u1", VIEW, B, 6), event("u2", VIEW, A, 7)]))
     job.catch_up(landing.add([event("u1", CLICK, B, 1), event("u3", CLICK, A, 2)]))
-    assert_rows(job.published(1).select("user_pseudo_id", "test_version", "is_converted"), [("u1", A, True), ("u1", B, True)])
+    assert_rows(
+        job.published(1).select("user_pseudo_id", "test_version", "is_converted"), [("u1", A, True), ("u1", B, True)]
+    )
 
 
 def test_a_late_event_joins_two_visits(spark, tmp_path):
     job, landing = Visits(spark, str(tmp_path / "job")), Landing(tmp_path / "landing")
-    job.catch_up(landing.add([event("u", VIEW), event("u", CLICK, time=60 * MINUTE), event("u", VIEW, time=90 * MINUTE + 1)]))
+    job.catch_up(
+        landing.add([event("u", VIEW), event("u", CLICK, time=60 * MINUTE), event("u", VIEW, time=90 * MINUTE + 1)])
+    )
     assert job.result().count() == 3
     job.catch_up(landing.add([event("u", "scroll", time=30 * MINUTE)]))
     last = T0 + 90 * MINUTE + 1

@@ -35,7 +35,14 @@ def base(spark):
 
 
 def test_a_click_converts_every_version_its_user_saw(base):
-    expected = [(None, "A", False), (None, "C", False), ("u1", "A", True), ("u1", "B", True), ("u2", "B", False), ("u4", None, False)]
+    expected = [
+        (None, "A", False),
+        (None, "C", False),
+        ("u1", "A", True),
+        ("u1", "B", True),
+        ("u2", "B", False),
+        ("u4", None, False),
+    ]
     assert_rows(visitors.visitor_results(base), expected)
 
 
@@ -84,13 +91,19 @@ def test_the_first_entry_with_the_exact_key_decides(spark):
         "other type first": ([param("k", 3), param("k", "second")], None),
         "after null entries": ([None, param(None, "x"), param("k", "")], ""),
     }
-    events = frame(spark, "web_events", [event(name, VIEW, event_params=entries) for name, (entries, _) in cases.items()])
-    assert_rows(events.select("user_pseudo_id", params.string_param("k")), [(name, value) for name, (_, value) in cases.items()])
+    events = frame(
+        spark, "web_events", [event(name, VIEW, event_params=entries) for name, (entries, _) in cases.items()]
+    )
+    assert_rows(
+        events.select("user_pseudo_id", params.string_param("k")), [(name, value) for name, (_, value) in cases.items()]
+    )
 
 
 def test_a_subject_viewed_exactly_one_arm(spark):
     seen = {"a": [A, A, None], "b": [B], "both": [A, B], "odd": [A, ""], "none": [None], None: [A]}
-    rows = [event(user, VIEW, version) for user, versions in seen.items() for version in versions] + [event("a", CLICK, B)]
+    rows = [
+        event(user, VIEW, version) for user, versions in seen.items() for version in versions
+    ] + [event("a", CLICK, B)]
     assert_rows(visitors.subjects(frame(spark, "web_events", rows)), [("a", A), ("b", B)])
 
 
@@ -108,7 +121,9 @@ def audience(spark, size):
 
 
 def test_hash_assignment_follows_salt_and_weights(spark):
-    assigned = rows_of(assignment.assign_by_hash(audience(spark, 600), "spring", {"old": 7, "off": 0, "new": 2, "bold": 1}))
+    assigned = rows_of(
+        assignment.assign_by_hash(audience(spark, 600), "spring", {"old": 7, "off": 0, "new": 2, "bold": 1})
+    )
     for user, bucket, version in assigned:
         assert bucket == int(hashlib.md5(f"{user}:spring".encode()).hexdigest()[:8], 16) % 100
         assert version == ("old" if bucket < 70 else "new" if bucket < 90 else "bold")
