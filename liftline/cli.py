@@ -60,10 +60,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
     query = all_queries()[arguments.name]
-    options = {"tables_dir": arguments.tables} if arguments.tables else {}
-    if options and "tables_dir" not in inspect.signature(query).parameters:
+    accepted = inspect.signature(query).parameters
+    if arguments.tables and "tables_dir" not in accepted:
         raise SystemExit(f"{arguments.name} does not take --tables")
-    result = query(spark, arguments.data, **options)
+    options = {"experiment": _experiment(arguments), "tables_dir": arguments.tables}
+    result = query(spark, arguments.data, **{name: value for name, value in options.items() if name in accepted})
     if not arguments.output:
         return result
     result.write.parquet(arguments.output)
@@ -147,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, type=type(field.default), default=field.default, help="default: %(default)s")
         return sub
 
-    query = command(_query, "--data", with_experiment=False)
+    query = command(_query, "--data")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     query.add_argument("--tables", help="the folder for the tables that the query keeps")

@@ -1,4 +1,8 @@
-"""Behavioural segments of users, by k-means."""
+"""Behavioural segments of users, by k-means on weighted points.
+
+MLlib's k-means ignores weights when it picks its first centres. It then spends them on the few
+crawlers and monitors, the more so the larger the audience.
+"""
 
 from __future__ import annotations
 

@@ -15,8 +15,9 @@ from liftline.models.absorption import absorption_chances
 from liftline.operators.timelines import time_slot
 from liftline.operators.visitors import views_and_clicks
 
-# The dense system for this many pages takes 134 MB.
+# The dense system for this many pages takes 134 MB, and the moves it is built from may take as much.
 DENSE_PAGES = 4096
+_DENSE_MOVE_BYTES = 128 << 20
 
 
 def conversion_chances(
@@ -24,12 +25,13 @@ def conversion_chances(
 ) -> DataFrame:
     """For each arm and page, the chance that browsing on from there ends in a purchase click.
 
-    If no arm has more than ``dense_pages`` pages, each arm's equations are solved directly in a
-    task. A larger site is solved by distributed iteration.
+    Spark reduces the events to counted moves between pages. If those are small and no arm has more
+    than ``dense_pages`` pages, each arm's equations are solved directly in a task. A larger site is
+    solved by distributed iteration.
     """
     moves = storage.checkpoint(transitions(events, experiment))
     pages = moves.groupBy(VERSION, "page").agg(F.sum("steps").alias("step_count"))
-    if pages.groupBy(VERSION).count().where(F.col("count") > dense_pages).isEmpty():
+    if _fit_one_task_per_arm(moves, dense_pages):
         columns = "test_version string, page string, step_count long, conversion_probability double"
         return moves.groupBy(VERSION).applyInArrow(_solve_directly, columns)
     state, next_state = F.struct(VERSION, "page"), F.struct(VERSION, F.col("next_page").alias("page"))
@@ -90,6 +92,12 @@ def transitions(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFram
     )
 
 
+def _fit_one_task_per_arm(moves: DataFrame, dense_pages: int) -> bool:
+    row_bytes = F.octet_length(F.concat_ws("", VERSION, "page", "next_page")) + 24
+    fits = (F.count_distinct("page") <= dense_pages) & (F.sum(row_bytes) <= _DENSE_MOVE_BYTES)
+    return moves.groupBy(VERSION).agg(fits.alias("fits")).where("NOT fits").isEmpty()
+
+
 def _solve_directly(moves: pa.Table) -> pa.Table:
     pages = pc.unique(moves["page"])
     source = pc.index_in(moves["page"], pages).to_numpy()

@@ -7,8 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# For the narrow rows it is used on, a broadcast of some tens of megabytes.
+from liftline import storage
+
+# Either is a broadcast of some tens of megabytes: rows with a file's path, or 8-byte hashes.
 BROADCAST_ROWS = 200_000
+BROADCAST_HASHES = 2_000_000
 SALTS = 1024
 
 
@@ -21,6 +24,17 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, limit: int = BROADCAST_HASHES) -> DataFrame:
+    """The rows that match one of ``wanted`` in its columns, nulls being equal, and very rarely another.
+
+    This spares a later exact step most of a large table. Values are compared by hash, so that what
+    is broadcast has a known size however long they are.
+    """
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = storage.checkpoint(wanted.select(key_hash.alias("wanted_hash")).distinct())
+    return rows.join(broadcast_if_small(hashes, limit), key_hash == F.col("wanted_hash"), "left_semi")
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join, on its own keys, with rows that may have a hot key.
 

@@ -1,5 +1,7 @@
 """Ready-made queries. Each takes a session and a data folder and returns a DataFrame.
 
+A query that depends on the names of events or versions also takes an ``experiment``.
+
 The data folder holds the Parquet tables listed in ``liftline.sources.tables``. A query that keeps
 tables takes a ``tables_dir``, in which a rerun replaces or updates them; several queries may share
 one. Without it the tables go to a new folder below ``spark.checkpoint.dir``.

@@ -15,24 +15,26 @@ from liftline.sources.csv_exports import export_csv
 from liftline.sources.tables import read_table, replace_table
 
 
-def visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitors(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The distinct pairs of user and version with a page view."""
-    return cohort.visitors(cohort.base_events(read_table(spark, data_dir, "web_events")))
+    events = read_table(spark, data_dir, "web_events")
+    return cohort.visitors(cohort.base_events(events, experiment), experiment)
 
 
 VISITORS_SQL = f"WITH {VISITORS} SELECT user_pseudo_id, test_version FROM results"
 
 
-def converters(spark: SparkSession, data_dir: str) -> DataFrame:
+def converters(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The distinct users with a versioned purchase click."""
-    return cohort.converters(cohort.base_events(read_table(spark, data_dir, "web_events")))
+    events = read_table(spark, data_dir, "web_events")
+    return cohort.converters(cohort.base_events(events, experiment), experiment)
 
 
 CONVERTERS_SQL = f"WITH {EVENTS} SELECT DISTINCT user_pseudo_id FROM versioned WHERE event_name = 'purchase_click'"
 
 
 def visitor_results(
-    spark: SparkSession, data_dir: str, tables_dir: str | None = None, experiment: Experiment = DEFAULT
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
 ) -> DataFrame:
     """Store every visitor of each version with a conversion flag, as a table and as a CSV export."""
     output = tables_dir or storage.new_folder(spark, "visitor_results")
@@ -45,10 +47,10 @@ def visitor_results(
 VISITOR_RESULTS_SQL = f"WITH {VISITORS} SELECT * FROM results"
 
 
-def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_rates(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Visitors, conversions and conversion rate of each version."""
-    base = cohort.base_events(read_table(spark, data_dir, "web_events"))
-    return cohort.conversion_rates(cohort.visitor_results(base))
+    base = cohort.base_events(read_table(spark, data_dir, "web_events"), experiment)
+    return cohort.conversion_rates(cohort.visitor_results(base, experiment))
 
 
 CONVERSION_RATES_SQL = f"""WITH {VISITORS}
@@ -72,10 +74,10 @@ SELECT visitors_a, conversions_a, visitors_a - conversions_a AS non_conversions_
 FROM ({two_by_two("arms")})"""
 
 
-def conversion_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_lift_intervals(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Each version's conversion rate and its lift over the control, with 95% confidence intervals."""
-    results = cohort.known_visitors(read_table(spark, data_dir, "web_events"))
-    return significance.lift_intervals(cohort.version_counts(results))
+    results = cohort.known_visitors(read_table(spark, data_dir, "web_events"), experiment)
+    return significance.lift_intervals(cohort.version_counts(results), experiment)
 
 
 CONVERSION_LIFT_INTERVALS_SQL = f"""WITH {VISITORS},
@@ -92,9 +94,11 @@ FROM rates v
 LEFT JOIN (SELECT n AS m, p AS q FROM rates WHERE test_version = 'Version A') ON test_version != 'Version A'"""
 
 
-def dashboard_conversion_cube(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+def dashboard_conversion_cube(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
+) -> DataFrame:
     """Store visitors and conversions for every combination of day, device, country and medium."""
-    cube = segments.conversion_cube(read_table(spark, data_dir, "web_events"))
+    cube = segments.conversion_cube(read_table(spark, data_dir, "web_events"), experiment)
     output = tables_dir or storage.new_folder(spark, "dashboard")
     return replace_table(cube, f"{output}/conversion_cube")
 
@@ -109,9 +113,9 @@ SELECT test_version, grouping(event_date, device_category, country, medium)::INT
 FROM placed GROUP BY test_version, CUBE (event_date, device_category, country, medium)"""
 
 
-def segment_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_significance(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The test within every device, country, medium and page, with false discoveries controlled."""
-    return segments.segment_tests(read_table(spark, data_dir, "web_events"))
+    return segments.segment_tests(read_table(spark, data_dir, "web_events"), experiment)
 
 
 SEGMENT_SIGNIFICANCE_SQL = f"""WITH {VISITORS},
@@ -129,9 +133,9 @@ SELECT * EXCLUDE (p, q), round(p, 6) AS p_value,
 FROM scaled"""
 
 
-def sequential_daily_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequential_daily_test(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The experiment day by day, with a p-value that may be looked at every day."""
-    return sequential.sequential_test(read_table(spark, data_dir, "web_events"))
+    return sequential.sequential_test(read_table(spark, data_dir, "web_events"), experiment)
 
 
 SEQUENTIAL_DAILY_TEST_SQL = f"""WITH {EVENTS},
@@ -151,9 +155,9 @@ SELECT event_date, visitors_a, conversions_a, visitors_b, conversions_b,
 FROM (SELECT *, least(1, min(1 / evidence) OVER (ORDER BY event_date)) AS p FROM days)"""
 
 
-def sample_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_size_plan(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """How large and how long a follow-up test must be to detect lifts of 1% to 50%."""
-    return sequential.sample_size_plan(read_table(spark, data_dir, "web_events"))
+    return sequential.sample_size_plan(read_table(spark, data_dir, "web_events"), experiment)
 
 
 SAMPLE_SIZE_PLAN_SQL = f"""WITH {VISITORS},
@@ -172,9 +176,9 @@ SELECT lift_percent, p AS baseline_rate,
 FROM lifts"""
 
 
-def click_through_rate_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_through_rate_test(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Clicks per page view in both arms, with errors that allow for repeated views by one user."""
-    return subject_metrics.click_through_test(read_table(spark, data_dir, "web_events"))
+    return subject_metrics.click_through_test(read_table(spark, data_dir, "web_events"), experiment)
 
 
 CLICK_THROUGH_RATE_TEST_SQL = f"""WITH {SUBJECTS},
@@ -191,9 +195,9 @@ scored AS (
 SELECT *, round({chi_squared_tail("(z * z)")}, 6) AS p_value FROM scored"""
 
 
-def engagement_variance_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_variance_reduction(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Engagement time in both arms, sharpened by each subject's engagement before the test."""
-    return subject_metrics.engagement_with_reduced_variance(read_table(spark, data_dir, "web_events"))
+    return subject_metrics.engagement_with_reduced_variance(read_table(spark, data_dir, "web_events"), experiment)
 
 
 ENGAGEMENT_VARIANCE_REDUCTION_SQL = f"""WITH {SUBJECTS},

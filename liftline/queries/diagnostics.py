@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftline.experiment import DEFAULT, Experiment
 from liftline.operators import diagnostics
 from liftline.operators.visitors import known_visitors
 from liftline.queries.sql_parts import EVENTS, VISITORS, two_by_two
 from liftline.sources.tables import read_table
 
 
-def cross_version_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_version_users(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The users who saw more than one version, and so blur the comparison."""
-    return diagnostics.cross_version_users(read_table(spark, data_dir, "web_events"))
+    return diagnostics.cross_version_users(read_table(spark, data_dir, "web_events"), experiment)
 
 
 CROSS_VERSION_USERS_SQL = f"""WITH {EVENTS},
@@ -26,9 +27,9 @@ SELECT user_pseudo_id, list_sort(list_distinct(sequence)) AS versions,
 FROM seen WHERE list_unique(sequence) > 1"""
 
 
-def orphan_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_conversions(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The purchases that no earlier view of the same version explains."""
-    return diagnostics.orphan_conversions(read_table(spark, data_dir, "web_events"))
+    return diagnostics.orphan_conversions(read_table(spark, data_dir, "web_events"), experiment)
 
 
 ORPHAN_CONVERSIONS_SQL = f"""WITH {EVENTS}
@@ -41,9 +42,9 @@ LEFT JOIN (SELECT user_pseudo_id, test_version, min(event_timestamp) AS first_vi
 WHERE first_view IS NULL OR first_view > first_click"""
 
 
-def heavy_user_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_user_sensitivity(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """How the most active 1% of users bear on each version's traffic and conversion."""
-    return diagnostics.heavy_user_sensitivity(read_table(spark, data_dir, "web_events"))
+    return diagnostics.heavy_user_sensitivity(read_table(spark, data_dir, "web_events"), experiment)
 
 
 HEAVY_USER_SENSITIVITY_SQL = f"""WITH {VISITORS},
@@ -59,9 +60,10 @@ JOIN (SELECT user_pseudo_id, test_version, count(*) AS view_rows FROM views GROU
 GROUP BY ALL"""
 
 
-def aa_split_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def aa_split_calibration(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The test's false alarms when the control group is split against itself 64 times."""
-    return diagnostics.aa_calibration(known_visitors(read_table(spark, data_dir, "web_events")))
+    events = read_table(spark, data_dir, "web_events")
+    return diagnostics.aa_calibration(known_visitors(events, experiment), experiment)
 
 
 AA_SPLIT_CALIBRATION_SQL = f"""WITH {VISITORS},
@@ -78,10 +80,10 @@ SELECT * EXCLUDE (p), round(p, 6) AS p_value, coalesce(p < 0.05, false) AS false
 FROM ({two_by_two("counts", "visitors_left conversions_left visitors_right conversions_right")})"""
 
 
-def round_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_carryover(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Conversion in the running test by the version that users last met in an earlier one."""
-    results = known_visitors(read_table(spark, data_dir, "web_events"))
-    return diagnostics.carryover(results, read_table(spark, data_dir, "round_events"))
+    results = known_visitors(read_table(spark, data_dir, "web_events"), experiment)
+    return diagnostics.carryover(results, read_table(spark, data_dir, "round_events"), experiment)
 
 
 ROUND_CARRYOVER_SQL = f"""WITH {VISITORS},
@@ -93,9 +95,9 @@ SELECT previous_version, test_version, count(*) AS visitors, count(*) FILTER (is
 FROM visitors LEFT JOIN earlier USING (user_pseudo_id) GROUP BY ALL"""
 
 
-def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_comparison(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Each version's conversions under four ways of crediting a purchase."""
-    return diagnostics.attribution_comparison(read_table(spark, data_dir, "web_events"))
+    return diagnostics.attribution_comparison(read_table(spark, data_dir, "web_events"), experiment)
 
 
 ATTRIBUTION_COMPARISON_SQL = f"""WITH {VISITORS},

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
+from liftline.experiment import DEFAULT, Experiment
 from liftline.operators import sketches
 from liftline.sources.tables import read_table, replace_table
 
@@ -14,16 +15,18 @@ def approx_event_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_overview(read_table(spark, data_dir, "web_events"))
 
 
-def rolling_reach_sketches(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+def rolling_reach_sketches(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
+) -> DataFrame:
     """Store a small summary of each version's daily audience, and answer weekly and to-date reach from it."""
-    summaries = sketches.daily_audience_sketches(read_table(spark, data_dir, "web_events"))
+    summaries = sketches.daily_audience_sketches(read_table(spark, data_dir, "web_events"), experiment)
     output = tables_dir or storage.new_folder(spark, "reach")
     return sketches.rolling_reach(replace_table(summaries, f"{output}/audience_sketches"))
 
 
-def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_engagement_quantiles(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The estimated median and tail of engagement time per version and device."""
-    return sketches.engagement_quantiles(read_table(spark, data_dir, "web_events"))
+    return sketches.engagement_quantiles(read_table(spark, data_dir, "web_events"), experiment)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
+from liftline.experiment import DEFAULT, Experiment
 from liftline.operators import exploration, quality, visitors
 from liftline.queries.sql_parts import EVENTS, IS_ARM, param, utc
 from liftline.sources import csv_exports, daily_tables, schemas
@@ -31,7 +32,7 @@ FROM web_events GROUP BY ALL"""
 
 
 def events_one_day(
-    spark: SparkSession, data_dir: str, tables_dir: str | None = None, day: str = "20250321"
+    spark: SparkSession, data_dir: str, day: str = "20250321", tables_dir: str | None = None
 ) -> DataFrame:
     """One day's events, read from that day's table alone.
 
@@ -57,9 +58,9 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.preview(read_table(spark, data_dir, "web_events"))
 
 
-def event_params_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_params_flatten(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """All events, with their key-value parameters as typed columns."""
-    return exploration.flatten_params(read_table(spark, data_dir, "web_events"))
+    return exploration.flatten_params(read_table(spark, data_dir, "web_events"), experiment)
 
 
 EVENT_PARAMS_FLATTEN_SQL = f"""WITH {EVENTS}
@@ -69,19 +70,21 @@ SELECT event_timestamp, event_name, user_pseudo_id, test_version, page_location,
 FROM flat"""
 
 
-def base_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_events(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The three-column base table: user, event name and version of every versioned event."""
-    return visitors.base_events(read_table(spark, data_dir, "web_events"))
+    return visitors.base_events(read_table(spark, data_dir, "web_events"), experiment)
 
 
 BASE_EVENTS_SQL = f"WITH {EVENTS} SELECT user_pseudo_id, event_name, test_version FROM versioned"
 
 
-def base_events_export(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+def base_events_export(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
+) -> DataFrame:
     """Export the base table as gzip CSV files, and return what they hold."""
     output = tables_dir or storage.new_folder(spark, "base_export")
     folder = f"{output}/base_events_csv"
-    csv_exports.export_csv(base_events(spark, data_dir), folder, compression="gzip")
+    csv_exports.export_csv(base_events(spark, data_dir, experiment), folder, compression="gzip")
     return csv_exports.read_export(spark, folder, schemas.BASE_EVENTS)
 
 
@@ -111,9 +114,9 @@ SELECT event_date, event_name, count(*) AS event_count,
 FROM web_events GROUP BY event_date, event_name"""
 
 
-def users_by_version_event(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_by_version_event(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The distinct users behind each version and event type in each daily table."""
-    return exploration.users_by_version_event(read_table(spark, data_dir, "web_events"))
+    return exploration.users_by_version_event(read_table(spark, data_dir, "web_events"), experiment)
 
 
 USERS_BY_VERSION_EVENT_SQL = f"""WITH {EVENTS}
@@ -123,9 +126,9 @@ SELECT event_date, test_version, event_name, count(DISTINCT user_pseudo_id) AS u
 FROM versioned GROUP BY event_date, test_version, event_name"""
 
 
-def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_quality_report(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The tracking faults in each daily table. Fails if the export's schema is not the expected one."""
-    return quality.quality_report(read_checked_table(spark, data_dir, "web_events"))
+    return quality.quality_report(read_checked_table(spark, data_dir, "web_events"), experiment)
 
 
 EVENT_QUALITY_REPORT_SQL = f"""WITH {EVENTS}
@@ -161,9 +164,9 @@ SELECT event_name, param_key, count(*) AS entries, count(DISTINCT event_no) AS e
 FROM entries WHERE param_key IS NOT NULL GROUP BY ALL"""
 
 
-def export_delay_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_delay_restatement(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """How each day's figures grew as late deliveries landed."""
-    return quality.delay_restatement(read_table(spark, data_dir, "web_events"))
+    return quality.delay_restatement(read_table(spark, data_dir, "web_events"), experiment)
 
 
 EXPORT_DELAY_RESTATEMENT_SQL = f"""

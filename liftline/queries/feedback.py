@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
+from liftline.experiment import DEFAULT, Experiment
 from liftline.operators import documents, feedback, tags
 from liftline.queries.sql_parts import IS_ARM, REVIEWS, WHITE_SPACE, chi_squared_tail, two_by_two, utc
 from liftline.sources.csv_exports import export_csv
@@ -83,9 +84,9 @@ SELECT test_version, star_rating, count(*) AS reviews,
 FROM comment_docs GROUP BY test_version, star_rating"""
 
 
-def rating_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_significance(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Whether star ratings and times to convert differ between the two arms."""
-    return feedback.rating_significance(read_table(spark, data_dir, "comment_docs"))
+    return feedback.rating_significance(read_table(spark, data_dir, "comment_docs"), experiment)
 
 
 RATING_SIGNIFICANCE_SQL = f"""
@@ -109,9 +110,9 @@ sums AS (
 SELECT *, round({chi_squared_tail("(z * z)")}, 6) AS p_value FROM sums"""
 
 
-def tag_version_association(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_version_association(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Which tags are more common under one arm than under the other."""
-    return tags.tag_association(read_table(spark, data_dir, "comment_docs"))
+    return tags.tag_association(read_table(spark, data_dir, "comment_docs"), experiment)
 
 
 TAG_VERSION_ASSOCIATION_SQL = f"""
@@ -144,9 +145,9 @@ SELECT test_version, count(DISTINCT doc_id) AS reviews,
 FROM comment_docs LEFT JOIN mentions USING (doc_id) WHERE test_version IS NOT NULL GROUP BY test_version"""
 
 
-def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_tag_sets(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The tags that each arm's authors tend to give together."""
-    return tags.frequent_tag_sets(read_table(spark, data_dir, "comment_docs"))
+    return tags.frequent_tag_sets(read_table(spark, data_dir, "comment_docs"), experiment)
 
 
 FREQUENT_TAG_SETS_SQL = f"""
@@ -163,9 +164,9 @@ SELECT test_version, tag_set, count(*) AS reviews, reviews / size AS support, su
 FROM subsets GROUP BY test_version, tag_set, size HAVING reviews >= 3 AND reviews * 500 >= size"""
 
 
-def comment_terms_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_terms_by_version(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The words that set one arm's comments apart from the other's."""
-    return tags.distinctive_terms(read_table(spark, data_dir, "comment_docs"))
+    return tags.distinctive_terms(read_table(spark, data_dir, "comment_docs"), experiment)
 
 
 COMMENT_TERMS_BY_VERSION_SQL = rf"""

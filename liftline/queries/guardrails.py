@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftline.experiment import DEFAULT, Experiment
 from liftline.operators import scorecard, strata
 from liftline.queries.sql_parts import ARM_COUNTS, SUBJECTS, chi_squared_tail, param
 from liftline.sources.tables import read_table
@@ -57,9 +58,10 @@ SELECT metric, subjects_a, subjects_b, mean_a, mean_b, difference,
 FROM (SELECT *, CASE WHEN p IS NOT NULL THEN least(max(step) OVER (ORDER BY p), 1) END AS holm FROM scaled)"""
 
 
-def metric_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_scorecard(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Conversion, revenue and activity per subject in both arms, to see what a gain in one costs in the others."""
-    return scorecard.compare_means(read_table(spark, data_dir, "web_events"), scorecard.outcome_metrics())
+    events = read_table(spark, data_dir, "web_events")
+    return scorecard.compare_means(events, scorecard.outcome_metrics(experiment), experiment)
 
 
 METRIC_SCORECARD_SQL = _means_compared(
@@ -69,9 +71,10 @@ METRIC_SCORECARD_SQL = _means_compared(
 )
 
 
-def pre_test_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def pre_test_balance(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Whether the arms already behaved differently before the test, which would point to unfair assignment."""
-    return scorecard.compare_means(read_table(spark, data_dir, "web_events"), scorecard.pre_test_metrics())
+    events = read_table(spark, data_dir, "web_events")
+    return scorecard.compare_means(events, scorecard.pre_test_metrics(experiment), experiment)
 
 
 PRE_TEST_BALANCE_SQL = _means_compared(
@@ -81,9 +84,10 @@ PRE_TEST_BALANCE_SQL = _means_compared(
 )
 
 
-def stratum_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratum_ratio_check(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Whether the running test is split evenly on every day, device, browser, country and medium."""
-    return strata.ratio_check(strata.stratum_counts(read_table(spark, data_dir, "web_events")))
+    events = read_table(spark, data_dir, "web_events")
+    return strata.ratio_check(strata.stratum_counts(events, experiment), experiment)
 
 
 STRATUM_RATIO_CHECK_SQL = f"""WITH {_STRATA},
@@ -97,9 +101,10 @@ SELECT dimension, stratum, visitors_a, visitors_b, visitors_b / n AS share_b, ch
 FROM (SELECT *, min(step) OVER (PARTITION BY dimension ORDER BY p DESC) AS q FROM scaled)"""
 
 
-def effect_heterogeneity(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_heterogeneity(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Whether the treatment's effect really varies by day of arrival, device, browser, country or medium."""
-    return strata.effect_heterogeneity(strata.stratum_counts(read_table(spark, data_dir, "web_events")))
+    events = read_table(spark, data_dir, "web_events")
+    return strata.effect_heterogeneity(strata.stratum_counts(events, experiment), experiment)
 
 
 EFFECT_HETEROGENEITY_SQL = f"""WITH {_STRATA},

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
+from liftline.experiment import DEFAULT, Experiment
 from liftline.plans import direct_etl
 from liftline.plans.end_to_end import analyse_experiment
 from liftline.plans.feedback_collection import FeedbackCollection
@@ -19,11 +20,13 @@ SELECT 'feedback' AS target, user_pseudo_id, test_version, comment_text, star_ra
 FROM comment_docs"""
 
 
-def experiment_end_to_end(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+def experiment_end_to_end(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
+) -> DataFrame:
     """The whole analysis: export, load, results table, rates, ratings and the significance test."""
     events, feedback = table_path(data_dir, "web_events"), table_path(data_dir, "feedback_lines")
     output = tables_dir or storage.new_folder(spark, "analysis")
-    return analyse_experiment(spark, events, feedback, f"{output}/experiment")
+    return analyse_experiment(spark, events, feedback, f"{output}/experiment", experiment)
 
 
 EXPERIMENT_END_TO_END_SQL = f"""WITH {VISITORS}, {REVIEWS},
@@ -39,10 +42,12 @@ SELECT test_version, coalesce(size, 0) AS total_visitors, coalesce(hits, 0) AS t
 FROM rates FULL JOIN ratings USING (test_version) WHERE test_version IS NOT NULL"""
 
 
-def direct_etl_job(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+def direct_etl_job(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
+) -> DataFrame:
     """Run the daily job for every day of the export, and return the two tables it wrote."""
     output = tables_dir or storage.new_folder(spark, "direct_etl")
-    return direct_etl.run_daily(spark, _file_stores(data_dir, f"{output}/daily_job"))
+    return direct_etl.run_daily(spark, _file_stores(data_dir, f"{output}/daily_job"), experiment=experiment)
 
 
 DIRECT_ETL_JOB_SQL = f"""WITH {EVENTS}
@@ -52,12 +57,15 @@ FROM versioned v WHERE event_name = 'page_view'
 UNION ALL BY NAME {_FEEDBACK_TARGET}"""
 
 
-def hosted_store_sync(spark: SparkSession, data_dir: str, stores: direct_etl.Stores | None = None) -> DataFrame:
+def hosted_store_sync(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, stores: direct_etl.Stores | None = None
+) -> DataFrame:
     """Overwrite the experiment's results and feedback tables through connectors, and return both.
 
     Pass ``stores`` to reach hosted systems. Without it, all four endpoints use the Parquet connector.
     """
-    return direct_etl.sync_stores(spark, stores or _file_stores(data_dir, storage.new_folder(spark, "store_sync")))
+    stores = stores or _file_stores(data_dir, storage.new_folder(spark, "store_sync"))
+    return direct_etl.sync_stores(spark, stores, experiment)
 
 
 HOSTED_STORE_SYNC_SQL = f"""WITH {VISITORS}
@@ -74,12 +82,16 @@ def _file_stores(data_dir: str, output: str) -> direct_etl.Stores:
 
 
 def results_incremental_merge(
-    spark: SparkSession, data_dir: str, tables_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    experiment: Experiment = DEFAULT,
+    batches: int = 3,
+    tables_dir: str | None = None,
 ) -> DataFrame:
     """Build the results table by merging the events in successive batches, in the order they landed."""
     events = read_table(spark, data_dir, "web_events")
     output = tables_dir or storage.new_folder(spark, "merge")
-    results = IncrementalResults(spark, f"{output}/merged_results")
+    results = IncrementalResults(spark, f"{output}/merged_results", experiment)
     for until in period_ends(events, "landed_at", batches):
         results.merge(events, until)
     return results.read()

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
+from liftline.experiment import DEFAULT, Experiment
 from liftline.operators import journeys
 from liftline.queries.sql_parts import ACTIVITY_COUNTS, EVENTS
 from liftline.sources.tables import read_table, replace_table
 
 
-def session_facts(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+def session_facts(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
+) -> DataFrame:
     """Store one row per browsing session, with its version, landing page and outcome."""
-    sessions = journeys.session_facts(read_table(spark, data_dir, "web_events"))
+    sessions = journeys.session_facts(read_table(spark, data_dir, "web_events"), experiment)
     output = tables_dir or storage.new_folder(spark, "journeys")
     return replace_table(sessions, f"{output}/sessions")
 
@@ -26,9 +29,9 @@ SELECT user_pseudo_id, ga_session_id, min(event_timestamp) AS started, max(event
 FROM flat WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL GROUP BY ALL"""
 
 
-def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_funnel(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Where each version loses users between viewing, scrolling and the purchase click."""
-    return journeys.conversion_funnel(read_table(spark, data_dir, "web_events"))
+    return journeys.conversion_funnel(read_table(spark, data_dir, "web_events"), experiment)
 
 
 CONVERSION_FUNNEL_SQL = f"""WITH {EVENTS},
@@ -50,9 +53,9 @@ SELECT *, users_reached / first(users_reached) OVER funnel AS share_of_first,
 FROM steps WINDOW funnel AS (PARTITION BY test_version ORDER BY step_no)"""
 
 
-def time_to_convert_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_convert_survival(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """How fast each version's visitors convert, allowing for those who could not be followed for long."""
-    return journeys.time_to_convert(read_table(spark, data_dir, "web_events"))
+    return journeys.time_to_convert(read_table(spark, data_dir, "web_events"), experiment)
 
 
 TIME_TO_CONVERT_SURVIVAL_SQL = f"""WITH {EVENTS},
@@ -75,9 +78,9 @@ SELECT *, 1 - product(1 - conversions / at_risk)
 FROM curve WHERE conversions > 0"""
 
 
-def exposure_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_cohort_retention(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Return visits and purchases by days since first seeing a version."""
-    return journeys.cohort_retention(read_table(spark, data_dir, "web_events"))
+    return journeys.cohort_retention(read_table(spark, data_dir, "web_events"), experiment)
 
 
 EXPOSURE_COHORT_RETENTION_SQL = f"""WITH {EVENTS},

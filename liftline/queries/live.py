@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
+from liftline.experiment import DEFAULT, Experiment
 from liftline.queries.sql_parts import ACTIVITY_COUNTS, ARM_COUNTS, EVENTS, REVIEWS, two_by_two, utc
 from liftline.sources.tables import read_table
 from liftline.streaming.base_ingest import BaseIngest
@@ -18,22 +19,25 @@ from liftline.streaming.visitor_state import VisitorResults
 from liftline.streaming.visits import Visits
 
 
-def _replay(job: type[LiveJob], spark: SparkSession, data_dir: str, table: str = "web_events") -> DataFrame:
-    return replay(job(spark, storage.new_folder(spark, job.__name__)), read_table(spark, data_dir, table))
+def _replay(
+    kind: type[LiveJob], spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, table: str = "web_events"
+) -> DataFrame:
+    job = kind(spark, storage.new_folder(spark, kind.__name__), experiment)
+    return replay(job, read_table(spark, data_dir, table))
 
 
-def stream_base_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_base_ingest(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Flatten events into the base table as they land, dropping repeated deliveries."""
-    return _replay(BaseIngest, spark, data_dir)
+    return _replay(BaseIngest, spark, data_dir, experiment)
 
 
 STREAM_BASE_INGEST_SQL = f"""WITH {EVENTS}
 SELECT DISTINCT user_pseudo_id, event_timestamp, event_name, test_version FROM versioned"""
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Keep hourly counts of views and purchase clicks per version."""
-    return _replay(HourlyActivity, spark, data_dir)
+    return _replay(HourlyActivity, spark, data_dir, experiment)
 
 
 STREAM_HOURLY_ACTIVITY_SQL = f"""WITH {EVENTS}
@@ -42,9 +46,9 @@ SELECT date_trunc('hour', make_timestamp(event_timestamp)) AS hour_start, test_v
 FROM flat GROUP BY 1, 2"""
 
 
-def stream_visitor_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_visitor_results(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Keep each visitor's exposure and conversion current as events arrive out of order."""
-    return _replay(VisitorResults, spark, data_dir)
+    return _replay(VisitorResults, spark, data_dir, experiment)
 
 
 STREAM_VISITOR_RESULTS_SQL = f"""WITH {EVENTS}
@@ -56,9 +60,9 @@ LEFT JOIN (SELECT user_pseudo_id, min(event_timestamp) AS first_click FROM click
     USING (user_pseudo_id)"""
 
 
-def stream_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_attribution(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Match each purchase click to the page view that led to it, whichever of them lands first."""
-    return _replay(ClickAttribution, spark, data_dir)
+    return _replay(ClickAttribution, spark, data_dir, experiment)
 
 
 STREAM_CLICK_ATTRIBUTION_SQL = f"""WITH {EVENTS}
@@ -70,9 +74,9 @@ WHERE c.event_name = 'purchase_click' AND c.user_pseudo_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY c.user_pseudo_id, click_time ORDER BY view_time DESC, view_version) = 1"""
 
 
-def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gap_sessions(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Group events into visits that end after 30 quiet minutes."""
-    return _replay(Visits, spark, data_dir)
+    return _replay(Visits, spark, data_dir, experiment)
 
 
 STREAM_GAP_SESSIONS_SQL = f"""
@@ -86,9 +90,9 @@ SELECT user_pseudo_id, min(event_timestamp) AS started, max(event_timestamp) AS
 FROM numbered GROUP BY user_pseudo_id, visit"""
 
 
-def stream_significance_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_significance_monitor(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Repeat the significance test after every delivery, and keep the history."""
-    return _replay(SignificanceMonitor, spark, data_dir)
+    return _replay(SignificanceMonitor, spark, data_dir, experiment)
 
 
 STREAM_SIGNIFICANCE_MONITOR_SQL = f"""WITH {EVENTS},
@@ -104,7 +108,7 @@ SELECT * EXCLUDE (p), round(p, 6) AS p_value FROM ({two_by_two("arms")})"""
 
 def stream_feedback_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow daily review counts and ratings per version as JSON exports arrive."""
-    return _replay(FeedbackTrend, spark, data_dir, "feedback_lines")
+    return _replay(FeedbackTrend, spark, data_dir, table="feedback_lines")
 
 
 STREAM_FEEDBACK_TREND_SQL = f"""WITH {REVIEWS}

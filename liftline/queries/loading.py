@@ -10,7 +10,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
-from liftline.experiment import VERSION
+from liftline.experiment import DEFAULT, VERSION, Experiment
 from liftline.operators import visitors
 from liftline.operators.reconciliation import reconcile
 from liftline.plans import warehouse
@@ -23,12 +23,14 @@ from liftline.streaming.replay import instalments
 from liftline.streaming.staged_load import StagedLoad, load_export_once
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
+) -> DataFrame:
     """Build the warehouse from staged CSV and JSON files, and count each object's rows per version."""
     with storage.temporary_folder(spark, "csv_stage") as csv, storage.temporary_folder(spark, "json_stage") as json:
         stage.put_deliveries(read_table(spark, data_dir, "staged_lines"), csv)
         stage.put_exports(read_table(spark, data_dir, "feedback_lines"), json)
-        return warehouse.build_warehouse(_database(spark, tables_dir), csv, json)
+        return warehouse.build_warehouse(_database(spark, tables_dir), csv, json, experiment)
 
 
 WAREHOUSE_BUILD_SQL = f"""WITH {STAGED}, {REVIEWS},
@@ -72,20 +74,21 @@ SELECT file_name, {utc("staged_at")} AS staged_at, if(is_first, 'loaded', 'skipp
 FROM staged GROUP BY ALL"""
 
 
-def load_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_once(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Export the base table as gzip CSV and load it with the loader that takes each file only once."""
     with storage.temporary_folder(spark, "base_export") as export:
-        csv_exports.export_csv(visitors.base_events(read_table(spark, data_dir, "web_events")), export, "gzip")
+        events = read_table(spark, data_dir, "web_events")
+        csv_exports.export_csv(visitors.base_events(events, experiment), export, "gzip")
         return load_export_once(spark, export, storage.new_folder(spark, "base_load"))
 
 
 LOAD_ONCE_SQL = BASE_EVENTS_SQL
 
 
-def base_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_load_reconciliation(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Export and load the base table, then count per version the rows that were lost, added or changed."""
-    source = visitors.base_events(read_table(spark, data_dir, "web_events"))
-    return reconcile(source, load_once(spark, data_dir), by=[VERSION])
+    source = visitors.base_events(read_table(spark, data_dir, "web_events"), experiment)
+    return reconcile(source, load_once(spark, data_dir, experiment), by=[VERSION])
 
 
 BASE_LOAD_RECONCILIATION_SQL = f"""
@@ -108,7 +111,7 @@ FROM json_lines l LEFT JOIN reviews USING (line_id)"""
 
 
 def feedback_parsed(
-    spark: SparkSession, data_dir: str, tables_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, strict: bool = False, tables_dir: str | None = None
 ) -> DataFrame:
     """Load the JSON exports and return the typed view of the stored documents."""
     database = _database(spark, tables_dir)

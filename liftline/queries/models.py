@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftline.experiment import DEFAULT, Experiment
 from liftline.models import (
     bootstrap,
     clustering,
@@ -34,23 +35,25 @@ persons AS (
     FROM members JOIN flat USING (user_pseudo_id) GROUP BY person_id)"""
 
 
-def bootstrap_revenue_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def bootstrap_revenue_interval(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, seed: int = 0
+) -> DataFrame:
     """Confidence intervals for clicked purchase value per subject, by resampling subjects."""
-    return bootstrap.revenue_intervals(read_table(spark, data_dir, "web_events"), seed=seed)
+    return bootstrap.revenue_intervals(read_table(spark, data_dir, "web_events"), experiment, seed=seed)
 
 
-def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_stitching(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Browsers linked into persons by shared logins, to reveal who met several versions."""
-    return identity.stitch_identities(read_table(spark, data_dir, "web_events"))
+    return identity.stitch_identities(read_table(spark, data_dir, "web_events"), experiment)
 
 
 IDENTITY_STITCHING_SQL = f"""WITH RECURSIVE {_PERSONS}
 SELECT * EXCLUDE (only_version) FROM members JOIN persons USING (person_id)"""
 
 
-def person_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_conversion_test(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The conversion test with persons in place of browsers, leaving out those who met both arms."""
-    return identity.person_conversion_test(read_table(spark, data_dir, "web_events"))
+    return identity.person_conversion_test(read_table(spark, data_dir, "web_events"), experiment)
 
 
 PERSON_CONVERSION_TEST_SQL = f"""WITH RECURSIVE {_PERSONS},
@@ -65,29 +68,29 @@ SELECT * EXCLUDE (p), round(p, 6) AS p_value, coalesce(p < 0.05, false) AS is_si
 FROM ({two_by_two("arms", "persons_a conversions_a persons_b conversions_b")})"""
 
 
-def page_conversion_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_conversion_chain(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """For each arm and page, the chance that browsing on from there ends in a purchase click."""
-    return page_chain.conversion_chances(read_table(spark, data_dir, "web_events"))
+    return page_chain.conversion_chances(read_table(spark, data_dir, "web_events"), experiment)
 
 
-def covariate_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def covariate_adjusted_effect(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The version's effect on conversion, allowing for device, traffic medium and earlier activity."""
-    return covariates.adjusted_effect(read_table(spark, data_dir, "web_events"))
+    return covariates.adjusted_effect(read_table(spark, data_dir, "web_events"), experiment)
 
 
-def page_rate_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_rate_shrinkage(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Click rates of little-visited pages, steadied by all pages of their arm."""
-    return shrinkage.shrunk_page_rates(read_table(spark, data_dir, "web_events"))
+    return shrinkage.shrunk_page_rates(read_table(spark, data_dir, "web_events"), experiment)
 
 
-def conversion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_propensity(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """How likely each subject is to convert, from what is known at their first view."""
-    return conversion.conversion_propensity(read_table(spark, data_dir, "web_events"))
+    return conversion.conversion_propensity(read_table(spark, data_dir, "web_events"), experiment)
 
 
-def version_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_uplift_model(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Which subjects convert better under which arm."""
-    return conversion.version_uplift(read_table(spark, data_dir, "web_events"))
+    return conversion.version_uplift(read_table(spark, data_dir, "web_events"), experiment)
 
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +109,6 @@ def comment_tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments.suggest_tags(docs, catalog)
 
 
-def comment_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_themes(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The themes in free-text comments, their weight in each arm, and how well a tag covers each."""
-    return themes.comment_themes(read_table(spark, data_dir, "comment_docs"))
+    return themes.comment_themes(read_table(spark, data_dir, "comment_docs"), experiment)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftline.experiment import DEFAULT, Experiment
 from liftline.models import bayesian
 from liftline.operators import diagnostics, significance, visitors
 from liftline.queries.sql_parts import ARM_COUNTS, ROUND_VISITORS, chi_squared_tail, two_by_two
@@ -25,21 +26,21 @@ arms AS (
     FROM round_visitors GROUP BY round_id HAVING visitors_a > 0 AND visitors_b > 0)"""
 
 
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visitors.round_counts(read_table(spark, data_dir, "round_events"))
+def _counts(spark: SparkSession, data_dir: str, experiment: Experiment) -> DataFrame:
+    return visitors.round_counts(read_table(spark, data_dir, "round_events"), experiment)
 
 
-def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def contingency_table(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Each test's observed and expected visitors by version, converted and not."""
-    return significance.contingency_table(_counts(spark, data_dir), _EACH_TEST)
+    return significance.contingency_table(_counts(spark, data_dir, experiment), _EACH_TEST)
 
 
 CONTINGENCY_TABLE_SQL = f"WITH {_CELLS} SELECT * FROM cells"
 
 
-def chi_squared_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def chi_squared_test(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """For each test, whether conversion depends on the version."""
-    return significance.chi_squared_test(_counts(spark, data_dir), by=_EACH_TEST)
+    return significance.chi_squared_test(_counts(spark, data_dir, experiment), experiment, by=_EACH_TEST)
 
 
 CHI_SQUARED_TEST_SQL = f"""WITH {_CELLS},
@@ -53,10 +54,10 @@ SELECT * EXCLUDE (p), round(p, 6) AS p_value, coalesce(p < 0.05, false) AS is_si
 FROM (SELECT *, {chi_squared_tail("chi2", "dof")} AS p FROM tests)"""
 
 
-def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_ratio_check(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Whether each test's visitors were split across its versions as planned."""
     events, plan = read_table(spark, data_dir, "round_events"), read_table(spark, data_dir, "round_plan")
-    return diagnostics.sample_ratio_check(events, plan)
+    return diagnostics.sample_ratio_check(events, plan, experiment)
 
 
 SAMPLE_RATIO_CHECK_SQL = f"""
@@ -74,9 +75,9 @@ SELECT * EXCLUDE (p, dof), round(p, 6) AS p_value, coalesce(p < 0.05, false) AS
 FROM (SELECT *, {chi_squared_tail("chi2", "dof")} AS p FROM tests)"""
 
 
-def pairwise_version_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairwise_version_tests(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Which two versions of a test differ, allowing for the number of comparisons."""
-    return significance.pairwise_tests(_counts(spark, data_dir), _EACH_TEST)
+    return significance.pairwise_tests(_counts(spark, data_dir, experiment), _EACH_TEST, experiment)
 
 
 PAIRWISE_VERSION_TESTS_SQL = f"""WITH {ROUND_VISITORS},
@@ -97,9 +98,9 @@ SELECT round_id, version_x, version_y, ky / ny - kx / nx AS difference, chi2, ro
 FROM adjusted"""
 
 
-def rounds_pooled_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def rounds_pooled_test(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """One verdict on the two arms from all earlier tests, each as its own stratum."""
-    return significance.pooled_test(_counts(spark, data_dir), _EACH_TEST)
+    return significance.pooled_test(_counts(spark, data_dir, experiment), _EACH_TEST, experiment)
 
 
 ROUNDS_POOLED_TEST_SQL = f"""WITH {_BOTH_ARMS},
@@ -115,9 +116,9 @@ pooled AS (
 SELECT *, round({chi_squared_tail("chi2")}, 6) AS p_value FROM pooled"""
 
 
-def permutation_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_conversion_test(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """An exact permutation test of each test's two arms, which is valid also with few conversions."""
-    return significance.permutation_test(_counts(spark, data_dir), _EACH_TEST)
+    return significance.permutation_test(_counts(spark, data_dir, experiment), _EACH_TEST, experiment)
 
 
 PERMUTATION_CONVERSION_TEST_SQL = f"""WITH {_BOTH_ARMS},
@@ -131,6 +132,6 @@ SELECT round_id, visitors_a, conversions_a, visitors_b, conversions_b,
 FROM outcomes GROUP BY ALL"""
 
 
-def probability_best_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_best_version(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """Each version's chance of being the best of its test, and the expected loss from choosing it."""
-    return bayesian.probability_best(_counts(spark, data_dir), _EACH_TEST)
+    return bayesian.probability_best(_counts(spark, data_dir, experiment), _EACH_TEST)

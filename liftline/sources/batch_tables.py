@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftline import storage
-from liftline.operators.skew import broadcast_if_small
+from liftline.operators.skew import narrowed_to
 
 IS_REMOVED = "is_removed"
 
@@ -47,12 +47,16 @@ class AppendTable:
         writer.parquet(self._folder(batch))
 
     def write_unseen(self, rows: DataFrame, batch: int, among: Column | None = None) -> None:
-        """Add the distinct rows that no earlier batch holds. ``among`` narrows the stored rows to compare with.
+        """Add the distinct rows that no earlier batch holds. ``rows`` is read twice, so cache it.
 
-        Grouping both sides takes one shuffle and folds copies before it, which an anti join does not.
+        ``among`` is a filter that every stored copy of them meets. Grouping both sides folds copies
+        before the shuffle, which an anti join does not.
         """
-        stored = self.read(before=batch)
-        marked = (stored if among is None else stored.where(among)).withColumn("is_stored", F.lit(True))
+        earlier = [done for done in self.batches() if done < batch]
+        stored = self.read_batches(earlier)
+        if earlier:
+            stored = narrowed_to(stored if among is None else stored.where(among), rows)
+        marked = stored.withColumn("is_stored", F.lit(True))
         both = marked.unionByName(rows.withColumn("is_stored", F.lit(False)))
         seen = both.groupBy(*stored.columns).agg(F.max("is_stored").alias("is_stored"))
         self.write(seen.where("NOT is_stored").drop("is_stored"), batch)
@@ -117,16 +121,15 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the given batch.
 
-        ``matching`` holds wanted values of some or all key columns. Other rows are dropped before
-        versions are merged, so a small batch shuffles only its own share of a large table.
+        ``matching`` holds wanted values of some or all key columns. Nearly all other rows are
+        dropped before the merge, so a small batch shuffles only its own share of a large table.
         """
         snapshot, unmerged = self._live_batches(before)
         rows = self._changes.read_batches(unmerged)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
         if matching is not None and snapshot + unmerged:
-            wanted = broadcast_if_small(storage.checkpoint(matching.distinct()))
-            rows = rows.join(wanted, matching.columns, "left_semi").select(rows.columns)
+            rows = narrowed_to(rows, matching)
         if len(snapshot + unmerged) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("changed_in"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")

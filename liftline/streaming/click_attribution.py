@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftline import storage
 from liftline.experiment import TIME, USER, VERSION
 from liftline.functions.numbers import MINUTE, SECOND, floor_div
-from liftline.operators.skew import broadcast_if_small, splittable
+from liftline.operators.skew import narrowed_to
 from liftline.sources.batch_tables import AppendTable, KeyedTable
 from liftline.streaming.job import LiveJob
 
@@ -73,8 +73,7 @@ def _changed_clicks(clicks: DataFrame, views: DataFrame) -> DataFrame:
     """The clicks that are new or have found a better view."""
     place = [USER, "period"]
     candidates = (
-        views.withColumn("period", floor_div(F.col(TIME), LOOKBACK))
-        .join(broadcast_if_small(splittable(clicks.select(place).distinct())), place, "left_semi")
+        narrowed_to(views.withColumn("period", floor_div(F.col(TIME), LOOKBACK)), clicks.select(place))
         .distinct()
         # The least of these is the latest view, and among equally late ones that of the smallest version.
         .select(*place, TIME, F.struct((-F.col(TIME)).alias("negated_time"), VERSION).alias("view"))

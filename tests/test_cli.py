@@ -37,6 +37,11 @@ def test_queries_are_listed_run_and_saved(spark, run, data_dir, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "rates")), [(A, 1, 1, 1.0), (B, 1, 1, 1.0)])
 
 
+def test_a_query_follows_the_experiment_options(run, data_dir):
+    assert "u1" in run("query", "converters", "--data", data_dir)
+    assert "u1" not in run("query", "converters", "--data", data_dir, "--conversion-event", "subscribe")
+
+
 def test_tables_are_kept_where_asked(run, data_dir, tmp_path):
     run("query", "visitor_results", "--data", data_dir, "--tables", tmp_path / "kept")
     assert {path.name for path in (tmp_path / "kept").iterdir()} == {"visitor_results", "visitor_results_csv"}

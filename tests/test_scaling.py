@@ -155,6 +155,13 @@ def test_only_a_side_counted_small_is_broadcast(spark, lopsided):
     assert "Broadcast" not in executed_plan(lopsided.join(skew.broadcast_if_small(lookup, limit=9), "id"))
 
 
+@pytest.mark.parametrize("limit, join", [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_narrowing_keeps_all_matches_with_or_without_a_broadcast(spark, lopsided, limit, join):
+    narrowed = skew.narrowed_to(lopsided, spark.createDataFrame([("hot",), ("hot",), (None,)], "key string"), limit)
+    assert join in executed_plan(narrowed)
+    assert_rows(narrowed, rows_of(lopsided.where("key = 'hot' OR key IS NULL")))
+
+
 def test_working_space_is_the_configured_folder_and_never_local_on_a_cluster():
     def cluster(settings):
         return SimpleNamespace(
