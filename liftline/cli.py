@@ -79,8 +79,13 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Store a delivery of nested events as daily tables."""
-    daily_tables.land_days(spark.read.parquet(arguments.events), arguments.output)
+    """Store an export of nested events as daily tables. It must hold all rows of the days it replaces."""
+    events = spark.read.parquet(arguments.events)
+    if not arguments.allow_fewer_rows:
+        shrinking = ", ".join(daily_tables.shrinking_days(events, arguments.output, arguments.days))
+        if shrinking:
+            raise SystemExit(f"the export has fewer rows than are stored for {shrinking}; see --allow-fewer-rows")
+    daily_tables.land_days(events, arguments.output, arguments.days)
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -153,10 +158,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     query.add_argument("--tables", help="the folder for the tables that the query keeps")
     command(_analyse, "--events", "--feedback", "--output")
-    command(_land, "--events", "--output", with_experiment=False)
+    land = command(_land, "--events", "--output", with_experiment=False)
+    land.add_argument("--allow-fewer-rows", action="store_true", help="let a day shrink when it is replaced")
     command(_warehouse, "--csv-stage", "--json-stage", "--database", "--location")
     daily, sync = command(_daily, "--stores"), command(_sync, "--stores")
-    daily.add_argument("--days", nargs="+", metavar="YYYYMMDD", help="default: all")
+    for sub in (land, daily):
+        sub.add_argument("--days", nargs="+", metavar="YYYYMMDD", help="default: all")
     for sub in (daily, sync):
         sub.add_argument("--preview", action="store_true", help="print five rows of each table")
     command(_merge, "--events", "--output")

@@ -15,18 +15,15 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 def is_record(line: Column, width: int) -> Column:
     """Whether the line is exactly ``width`` well-formed fields."""
-    return line.rlike(_record_pattern(width))
+    return line.rlike(r"\A" + ",".join([_FIELD] * width) + r"\z")
 
 
-def record_fields(line: Column, width: int) -> list[Column]:
-    """The fields of a well-formed line. A bare empty field is null, an enclosed one is empty."""
-    return [_unquote(F.regexp_extract(line, _record_pattern(width), group + 1)) for group in range(width)]
+def raw_fields(line: Column) -> Column:
+    """The fields of a well-formed line as they are written, in an array."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
 
 
-def _record_pattern(width: int) -> str:
-    return r"\A" + ",".join([_FIELD] * width) + r"\z"
-
-
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """A raw field's value. A bare empty field is null, an enclosed one is the empty string."""
     enclosed = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), enclosed).when(field != "", field)

@@ -43,10 +43,11 @@ def absorption_chances(chain: DataFrame) -> DataFrame:
 
 
 def _skip_corridors(terms: DataFrame, scratch: str) -> DataFrame:
-    """Substitute the equations of states with at most one successor into those that lead to them.
+    """Substitute the equations of states with one successor into those that lead to them.
 
     A crawler leaves long corridors of pages that nobody else visits. Iteration would cross one page
-    per sweep; this halves a corridor each time. A term with a null ``next_state`` is the reward.
+    per sweep; this halves every corridor until none is longer than a page. A term with a null
+    ``next_state`` is the reward.
     """
     while True:
         corridors = terms.groupBy("state").agg(
@@ -56,7 +57,7 @@ def _skip_corridors(terms: DataFrame, scratch: str) -> DataFrame:
             sum_if(F.col("next_state").isNull(), "factor").alias("reward"),
         )
         lookup = storage.stored(corridors.where("successors = 1").withColumnRenamed("state", "next_state"), scratch)
-        if terms.join(lookup, "next_state", "left_semi").isEmpty():
+        if lookup.select(F.col("beyond").alias("next_state")).join(lookup, "next_state", "left_semi").isEmpty():
             return terms
         onward = F.struct(F.coalesce("beyond", "next_state"), F.col("factor") * F.coalesce("passes", F.lit(1.0)))
         rewarded = F.struct(F.lit(None), F.col("factor") * F.col("reward"))

@@ -25,36 +25,58 @@ from liftline.operators.tags import compare_shares, reviews_per_arm, tag_set
 VOCABULARY_SIZE = 1_000
 _MIN_SENTENCES = 3
 _TOP_TERMS = 8
+# A tag stands for a theme if its share there exceeds its share of all reviews by this much.
+_MIN_TAG_EXCESS = 0.1
 _SENTENCE_END = r"[.!?\n。！？]+"
 
 
 def comment_themes(docs: DataFrame, experiment: Experiment = DEFAULT, themes: int = 16) -> DataFrame:
     """One row per theme: its words, the share of each arm's comments that raise it, and a test of the two.
 
-    Every sentence goes to the theme that its words load on most. ``closest_tag`` is the tag that
-    the theme's reviews carry most often and ``tag_coverage`` their share with it, so a low coverage
-    marks a theme that the feedback form has no tag for.
+    Every sentence goes to the theme that its words load on most. ``closest_tag`` is the tag whose
+    share of the theme's reviews, ``tag_coverage``, lies furthest above its share of all reviews. If
+    no tag stands out in this way, the theme ``is_missed_by_tags``.
     """
     comments = docs.where(experiment.is_arm & F.col("comment_text").isNotNull())
     lexicon = _learn_lexicon(_sentences(comments).select(computed_once(_words()).alias("words")), themes)
-    tag_counts = (
-        _themes_raised(comments, lexicon)
-        .withColumn("tag", F.explode(F.array_append(tag_set(), F.lit(None))))
-        .groupBy("theme_no", "tag")
-        .agg(*reviews_per_arm(experiment), F.avg(valid_rating()).alias("average_star_rating"))
+    strongest_first = F.sort_array(F.collect_list(F.struct("loading", "word")), asc=False)["word"]
+    names = lexicon.groupBy("theme_no").agg(F.slice(strongest_first, 1, _TOP_TERMS).alias("top_terms"))
+    profiles = _theme_profiles(_themes_raised(comments, lexicon), comments, experiment)
+    return compare_shares(names.join(profiles, "theme_no"), comments, experiment)
+
+
+def _theme_profiles(raised: DataFrame, comments: DataFrame, experiment: Experiment) -> DataFrame:
+    """Each theme's closest tag, mean rating and reviews per arm."""
+    base_rates = (
+        comments.select(F.explode(tag_set()).alias("tag"))
+        .groupBy("tag")
+        .agg((F.count("*") / comments.agg(F.count("*")).scalar()).alias("base_rate"))
     )
     # The rows with a null tag count all reviews of their theme.
-    is_total, size = F.col("tag").isNull(), F.col("reviews_a") + F.col("reviews_b")
-    closest = F.min(F.when(~is_total, F.struct((-size).alias("negated_size"), "tag")))
-    totals = ("average_star_rating", "reviews_a", "reviews_b")
-    per_theme = tag_counts.groupBy("theme_no").agg(
-        closest["tag"].alias("closest_tag"),
-        (F.coalesce(-closest["negated_size"], F.lit(0)) / F.max(size)).alias("tag_coverage"),
-        *(F.max(F.when(is_total, F.col(name))).alias(name) for name in totals),
+    counts = storage.checkpoint(
+        raised.withColumn("tag", F.explode(F.array_append(tag_set(), F.lit(None))))
+        .groupBy("theme_no", "tag")
+        .agg(
+            F.count("*").alias("size"), F.avg(valid_rating()).alias("average_star_rating"), *reviews_per_arm(experiment)
+        )
+    )
+    totals = counts.where(F.col("tag").isNull()).withColumnRenamed("size", "theme_size")
+    coverage = (F.col("size") / F.col("theme_size")).alias("coverage")
+    closest = (
+        counts.join(base_rates, "tag")
+        .join(totals.select("theme_no", "theme_size"), "theme_no")
+        .groupBy("theme_no")
+        .agg(F.max(F.struct((coverage - F.col("base_rate")).alias("excess"), "tag", coverage)).alias("closest"))
+    )
+    return totals.join(closest, "theme_no", "left").select(
+        "theme_no",
+        F.col("closest.tag").alias("closest_tag"),
+        F.coalesce("closest.coverage", F.lit(0.0)).alias("tag_coverage"),
+        F.coalesce(F.col("closest.excess") < _MIN_TAG_EXCESS, F.lit(True)).alias("is_missed_by_tags"),
+        "average_star_rating",
+        "reviews_a",
+        "reviews_b",
     )
-    strongest_first = F.sort_array(F.collect_list(F.struct("loading", "word")), asc=False)["word"]
-    names = lexicon.groupBy("theme_no").agg(F.slice(strongest_first, 1, _TOP_TERMS).alias("top_terms"))
-    return compare_shares(names.join(per_theme, "theme_no"), comments, experiment)
 
 
 def _sentences(comments: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.functions import csv_fields
+from liftline.functions.reuse import computed_once
 from liftline.sources.schemas import BASE_EVENTS
 
 DELIVERY = ["file_name", "staged_at"]
@@ -25,10 +26,10 @@ def is_well_formed() -> Column:
 
 def accepted(lines: DataFrame) -> DataFrame:
     """The records of well-formed lines, with the file and line that each came from."""
-    fields = csv_fields.record_fields(F.col("line_text"), len(BASE_EVENTS))
-    return lines.where(is_data_line() & is_well_formed()).select(
-        "file_name", "line_no", *(field.alias(name) for field, name in zip(fields, BASE_EVENTS.names))
-    )
+    records = lines.where(is_data_line() & is_well_formed())
+    split = records.withColumn("fields", computed_once(csv_fields.raw_fields(F.col("line_text"))))
+    values = [csv_fields.unquote(F.get("fields", index)).alias(name) for index, name in enumerate(BASE_EVENTS.names)]
+    return split.select("file_name", "line_no", *values)
 
 
 def rejected(lines: DataFrame) -> DataFrame:

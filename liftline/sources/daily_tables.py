@@ -14,16 +14,25 @@ from liftline.sources.schemas import WEB_EVENTS, require_schema
 def land_days(events: DataFrame, folder: str, days: Sequence[str] | None = None) -> None:
     """Store events, or those of the given days, unchanged under their day.
 
-    The days that are written are replaced; others stay. Rebalancing splits a busy day over many
-    tasks and keeps a quiet one from scattering into small files.
+    The days that are written are replaced, so ``events`` must hold all their rows, late ones
+    included. Other days stay. Rebalancing splits a busy day over many tasks and keeps a quiet one
+    from scattering into small files.
     """
-    events = require_schema(events, WEB_EVENTS)
-    if days is not None:
-        events = events.where(F.col("event_date").isin(list(days)))
-    writer = events.hint("rebalance", "event_date").write.partitionBy("event_date")
+    writer = _of_days(events, days).hint("rebalance", "event_date").write.partitionBy("event_date")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
+def shrinking_days(events: DataFrame, folder: str, days: Sequence[str] | None = None) -> list[str]:
+    """The stored days that ``land_days`` would leave with fewer rows, as a delivery of late rows alone does."""
+    spark = events.sparkSession
+    replacing = _of_days(events, days).where(F.col("event_date").isin(stored_days(spark, folder)))
+    new_sizes = dict(replacing.groupBy("event_date").count().collect())
+    if not new_sizes:
+        return []
+    replaced = _of_days(read_all_days(spark, folder), list(new_sizes))
+    return sorted(day for day, size in replaced.groupBy("event_date").count().collect() if new_sizes[day] < size)
+
+
 def stored_days(spark: SparkSession, folder: str) -> set[str]:
     """The days (YYYYMMDD) that have a table in the folder."""
     return {path.rpartition("=")[2] for path in storage.glob(spark, f"{folder}/event_date=*")}
@@ -38,3 +47,8 @@ def read_all_days(spark: SparkSession, folder: str) -> DataFrame:
 def read_day(spark: SparkSession, folder: str, day: str) -> DataFrame:
     """One day (YYYYMMDD). The other days' files are not opened; an absent day has no rows."""
     return read_all_days(spark, folder).where(F.col("event_date") == day)
+
+
+def _of_days(events: DataFrame, days: Sequence[str] | None) -> DataFrame:
+    events = require_schema(events, WEB_EVENTS)
+    return events if days is None else events.where(F.col("event_date").isin(list(days)))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftline import storage
@@ -22,7 +22,7 @@ from liftline.functions.numbers import floor_div
 from liftline.operators.skew import broadcast_if_small
 from liftline.sources.labelled_files import encoded_length, label_of, name_of, write_labelled
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 100_000
 
 # A line that its position in the file cannot convey (it follows a gap in the numbering, or holds a
 # line break) is written as this record separator and a JSON object, as in RFC 7464.
@@ -87,16 +87,20 @@ def numbered_lines(scanned: DataFrame, *, skip_redeliveries: bool = False) -> It
     with storage.cached(scanned.withColumn("serial", F.monotonically_increasing_id())) as lines:
         blocks = storage.checkpoint(_blocks(lines, skip_redeliveries))
         located = lines.join(broadcast_if_small(blocks), ["path", "block_start"])
-        value = F.col("value")
-        escaped = F.when(value.startswith(_ESCAPE), F.from_json(F.substr(value, F.lit(2)), "MAP<STRING, STRING>"))
         yield located.select(
             "file_name",
             "staged_at",
-            F.coalesce(escaped["line_no"].cast("long"), F.col("serial") + F.col("shift")).alias("line_no"),
-            F.coalesce(escaped["line_text"], value).alias("line_text"),
+            F.coalesce(_escaped("line_no").cast("long"), F.col("serial") + F.col("shift")).alias("line_no"),
+            F.coalesce(_escaped("line_text"), "value").alias("line_text"),
         )
 
 
+def _escaped(field: str) -> Column:
+    """A field of an escaped line; null for a plain line."""
+    value = F.col("value")
+    return F.when(value.startswith(_ESCAPE), F.get_json_object(F.substr(value, F.lit(2)), f"$.{field}"))
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         "value",

@@ -61,6 +61,19 @@ def test_landed_days_are_merged_with_the_given_settings(spark, run, data_dir, tm
     assert_rows(merged.select("is_converted"), [(False,), (False,)])
 
 
+def test_late_rows_alone_do_not_replace_their_day(spark, run, data_dir, tmp_path):
+    def land(folder: str, *options: str) -> int:
+        run("land", "--events", table_path(folder, "web_events"), "--output", tmp_path / "days", *options)
+        return spark.read.parquet(str(tmp_path / "days")).count()
+
+    late = write_tables(tmp_path / "late", web_events=[event("u3", VIEW, A, DAY), event("u3", VIEW, A, 2 * DAY)])
+    assert land(data_dir) == 4
+    with pytest.raises(SystemExit, match="stored for 20250311;"):
+        land(late)
+    assert land(late, "--days", "20250312") == 5
+    assert land(late, "--allow-fewer-rows") == 3
+
+
 def test_store_options_are_filled_in_from_the_environment(run, data_dir, tmp_path, monkeypatch):
     run("land", "--events", table_path(data_dir, "web_events"), "--output", tmp_path / "days")
     paths = {"events": str(tmp_path / "days"), "documents": table_path(data_dir, "comment_docs")}

@@ -351,5 +351,6 @@ def test_planted_themes_are_found_and_the_untagged_one_stands_out(spark):
     }
     shipping, price = (found[frozenset(words)] for words in topics.values())
     assert (shipping.closest_tag, shipping.tag_coverage, price.closest_tag, price.tag_coverage) == (None, 0, "cost", 1)
+    assert shipping.is_missed_by_tags and not price.is_missed_by_tags
     assert shipping.reviews_a + price.reviews_a == shipping.reviews_b + price.reviews_b == 300
     assert shipping.share_a > 2 * shipping.share_b and shipping.p_value < 0.001
