@@ -25,17 +25,21 @@ def spans_around_first(events: DataFrame, keys: Sequence[str], kinds: Sequence[s
     """Condense each key's events into spans that lie wholly before, at or after its anchor.
 
     The ``anchor`` is the time of the key's first event that meets ``is_anchor``, a condition on
-    the ``kinds`` columns; it is null without one. A span has the keys and kinds of its events,
-    their ``first_time`` and ``last_time``, and their number as ``event_rows``. "The last view
-    before the first click" is then a plain aggregate over spans.
+    the ``kinds`` columns; it is null without one. Of such events only the first of each kind is
+    kept. A span has the keys and kinds of its events, and their ``first_time`` and ``last_time``.
+    "The last view before the first click" is then a plain aggregate over spans.
     """
     time = F.col(TIME)
-    moments = events.groupBy(*keys, *kinds, time).count().withColumn("slot", time_slot())
+    moments = (
+        events.groupBy(*keys, *kinds, F.when(~is_anchor, time).alias("instant"))
+        .agg(F.min(time).alias(TIME))
+        .withColumn("slot", time_slot())
+    )
     slot_anchor = F.min(F.when(is_anchor, time)).over(Window.partitionBy(*keys, "slot"))
     spans = (
         moments.withColumn("side", F.signum(time - slot_anchor).cast("int"))
         .groupBy(*keys, *kinds, "slot", "side")
-        .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.sum("count").alias("event_rows"))
+        .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"))
     )
     anchor = F.min(F.when(is_anchor, F.col("first_time"))).over(Window.partitionBy(*keys))
     return spans.drop("slot", "side").withColumn("anchor", anchor)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
-from liftline.experiment import DEFAULT, Experiment
+from liftline.experiment import DEFAULT, VERSION, Experiment
 from liftline.operators import exploration, quality, visitors
 from liftline.queries.sql_parts import EVENTS, IS_ARM, param, utc
 from liftline.sources import csv_exports, daily_tables, schemas
@@ -105,7 +105,7 @@ FROM flat GROUP BY ALL"""
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event types of each daily table, counted and ranked."""
-    return exploration.event_counts(read_table(spark, data_dir, "web_events"))
+    return exploration.event_counts(read_table(spark, data_dir, "web_events")).orderBy("event_date", "count_rank")
 
 
 EVENT_COUNTS_SQL = """
@@ -116,7 +116,8 @@ FROM web_events GROUP BY event_date, event_name"""
 
 def users_by_version_event(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The distinct users behind each version and event type in each daily table."""
-    return exploration.users_by_version_event(read_table(spark, data_dir, "web_events"), experiment)
+    ranked = exploration.users_by_version_event(read_table(spark, data_dir, "web_events"), experiment)
+    return ranked.orderBy("event_date", VERSION, "count_rank")
 
 
 USERS_BY_VERSION_EVENT_SQL = f"""WITH {EVENTS}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
-from liftline.experiment import DEFAULT, Experiment
+from liftline.experiment import DEFAULT, VERSION, Experiment
 from liftline.operators import documents, feedback, tags
 from liftline.queries.sql_parts import IS_ARM, REVIEWS, WHITE_SPACE, chi_squared_tail, two_by_two, utc
 from liftline.sources.csv_exports import export_csv
@@ -34,7 +34,7 @@ FROM reviews GROUP BY ALL"""
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version's feedback tags, counted and ranked."""
-    return tags.tag_counts(_exported_reviews(spark, data_dir))
+    return tags.tag_counts(_exported_reviews(spark, data_dir)).orderBy(VERSION, "tag_rank")
 
 
 TAG_COUNTS_SQL = f"""WITH {REVIEWS}

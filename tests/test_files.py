@@ -72,6 +72,13 @@ def test_reading_one_day_opens_no_other(spark, tmp_path):
     assert daily_tables.read_day(spark, str(tmp_path), "20990101").isEmpty()
 
 
+def test_landed_days_can_be_skipped_by_their_time_of_arrival(spark, tmp_path):
+    daily_tables.land_days(frame(spark, "web_events", [event("u1", VIEW)]), str(tmp_path))
+    columns = pq.read_metadata(next(tmp_path.glob("*/*.parquet"))).row_group(0).to_dict()["columns"]
+    (landed_at,) = (column for column in columns if column["path_in_schema"] == "landed_at")
+    assert landed_at["statistics"]["max"] == on_day(1)
+
+
 def test_schema_faults_are_all_named(spark, tmp_path):
     events = frame(spark, "web_events", [event("u1", VIEW)])
     faulty = events.drop("user_id").withColumns(
@@ -132,6 +139,17 @@ def test_files_dropped_by_another_system_are_numbered_across_splits(spark, tmp_p
     assert_rows(found, [(path.name, staged_at, number, text) for path in files for number, text in enumerate(texts, 1)])
 
 
+def test_line_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path):
+    table = frame(spark, "staged_lines", delivery("base.csv.gz", 1, [f"u{n},{VIEW},{A}" for n in range(200)]))
+    stage.put_deliveries(table, str(tmp_path), lines_per_part=10)
+    with stage.numbered_lines(stage.scan_stage(spark, str(tmp_path))) as lines:
+        cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert cached
+        for blocks in cached:
+            blocks.unpersist(True)
+        assert_rows(lines, rows_of(table))
+
+
 def parse_strictly(line: str) -> list[str | None] | None:
     """The fields of a CSV line, read character by character; None if it is not well formed."""
     fields, rest = [], line
