@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftline import storage
-from liftline.sources.daily_tables import stored_days
+from liftline.sources.daily_tables import restore_blank_day, stored_days
 from liftline.sources.schemas import only, require_schema
 
 _FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
@@ -52,7 +52,8 @@ class Endpoint:
         reader = spark.read.format(self.format).options(**self.options)
         if self.schemaless or self.format in _FILE_FORMATS:
             reader = reader.schema(schema)
-        return require_schema(reader.load(), schema).select(schema.names)
+        rows = require_schema(reader.load(), schema).select(schema.names)
+        return restore_blank_day(rows) if "event_date" in schema.names and self._day_folders(spark) else rows
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -84,7 +85,7 @@ class Endpoint:
             self._writer(rows.drop("event_date").limit(0)).option("path", folder).save()
 
     def _day_folders(self, spark: SparkSession) -> set[str]:
-        return stored_days(spark, self.options["path"])
+        return stored_days(spark, self.options["path"]) if self.format in _FILE_FORMATS else set()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).options(**self.options).mode("overwrite")

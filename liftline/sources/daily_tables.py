@@ -40,7 +40,7 @@ def stored_days(spark: SparkSession, folder: str) -> set[str]:
 
 def read_all_days(spark: SparkSession, folder: str) -> DataFrame:
     """All daily tables as one, with the ``table_name`` that each row came from."""
-    events = spark.read.schema(WEB_EVENTS).parquet(folder)
+    events = restore_blank_day(spark.read.schema(WEB_EVENTS).parquet(folder))
     return events.select(F.concat(F.lit("events_"), "event_date").alias("table_name"), *WEB_EVENTS.names)
 
 
@@ -49,6 +49,11 @@ def read_day(spark: SparkSession, folder: str, day: str) -> DataFrame:
     return read_all_days(spark, folder).where(F.col("event_date") == day)
 
 
+def restore_blank_day(rows: DataFrame) -> DataFrame:
+    """Rows read from day folders. Spark stores an empty ``event_date`` as it would a null one."""
+    return rows.fillna("", "event_date")
+
+
 def _of_days(events: DataFrame, days: Sequence[str] | None) -> DataFrame:
     events = require_schema(events, WEB_EVENTS)
     return events if days is None else events.where(F.col("event_date").isin(list(days)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftline import storage
 from liftline.functions.text import strip
 from liftline.sources.csv_exports import QUOTING
-from liftline.sources.labelled_files import encoded_length, label_of, name_of, write_labelled
+from liftline.sources.labelled_files import depth_of, encoded_length, label_of, name_of, write_labelled
 from liftline.sources.tables import replace_table
 
 _FIELDS = ["user_pseudo_id", "test_version", "comment_text", "star_rating", "time_to_convert_seconds", "feedback_tag"]
@@ -44,7 +44,8 @@ def import_downloads(spark: SparkSession, folder: str, table: str, quarantine: s
     """
     records = spark.read.schema(_SCHEMA).options(**_DIALECT).csv(folder, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
-    named = records.select(F.coalesce(label_of(path), name_of(path)).alias("file_name"), *_FIELDS, "bad_record")
+    file_name = F.coalesce(label_of(path), name_of(path, F.lit(depth_of(spark, folder))))
+    named = records.select(file_name.alias("file_name"), *_FIELDS, "bad_record")
     is_bad = F.col("bad_record").isNotNull()
     with storage.cached(named) as parsed:
         replace_table(parsed.where(is_bad).select("file_name", "bad_record"), quarantine)

@@ -6,12 +6,18 @@ Spark chooses the names of the files it writes, so a label can only go into the
 from __future__ import annotations
 
 import math
+import re
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftline import storage
+
 # File systems allow 255 bytes per name. A longer label continues in folders below.
 _PIECE = 240
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?/?"
+_WILDCARD = r"[*?\[{]"
 
 
 def encoded_length(label: Column) -> Column:
@@ -38,9 +44,17 @@ def label_of(path: Column) -> Column:
     return F.when(F.size(pieces) > 0, F.url_decode(F.translate(F.array_join(pieces, ""), "~", "%")))
 
 
-def name_of(path: Column) -> Column:
-    """A file's own name, from the URI that Spark reports as its path."""
-    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+def depth_of(spark: SparkSession, folder: str) -> int:
+    """The number of levels in a folder's absolute path, up to the first with a wildcard."""
+    levels = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, folder)).split("/")
+    return len(list(takewhile(lambda level: level and not re.search(_WILDCARD, level), levels)))
+
+
+def name_of(path: Column, depth: Column) -> Column:
+    """A file's path below a folder of the given ``depth_of``, from the URI that Spark reports for it."""
+    levels = F.split(F.regexp_replace(path, _SCHEME_AND_HOST, ""), "/")
+    below = F.slice(levels, F.least(depth + 1, F.size(levels)), F.size(levels))
+    return F.url_decode(F.replace(F.array_join(below, "/"), F.lit("+"), F.lit("%2B")))
 
 
 def _encode(label: Column) -> Column:

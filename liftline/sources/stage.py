@@ -3,8 +3,8 @@
 Reading a stage gives ``file_name``, ``staged_at``, ``line_no`` and ``line_text``; a name and a time
 together are one *delivery* of a file. Files may get there in two ways:
 
-* Another system drops them into the folder or any folder below it. A file's modification time is
-  then its ``staged_at``.
+* Another system drops them into the folder or any folder below it. A file's path below the stage is
+  then its ``file_name``, and its modification time its ``staged_at``.
 * ``put_deliveries`` writes them from a table of lines. Gzip cannot be split, so it cuts long
   deliveries into parts, each in a folder that names the delivery and the part's first line.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from liftline import storage
 from liftline.functions.numbers import floor_div
 from liftline.operators.skew import broadcast_if_small
-from liftline.sources.labelled_files import encoded_length, label_of, name_of, write_labelled
+from liftline.sources.labelled_files import depth_of, encoded_length, label_of, name_of, write_labelled
 
 LINES_PER_PART = 100_000
 
@@ -65,7 +65,7 @@ def put_exports(lines: DataFrame, stage: str) -> None:
 
 def scan_stage(spark: SparkSession, stage: str) -> DataFrame:
     """The raw lines of all staged files, to be passed to ``numbered_lines``."""
-    return _with_origin(spark.read.option("recursiveFileLookup", True).text(stage))
+    return _with_origin(spark.read.option("recursiveFileLookup", True).text(stage), stage)
 
 
 def stream_stage(spark: SparkSession, stage: str, files_per_batch: int | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_stage(spark: SparkSession, stage: str, files_per_batch: int | None =
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(stage))
+    return _with_origin(reader.text(stage), stage)
 
 
 @contextmanager
@@ -101,9 +101,10 @@ def _escaped(field: str) -> Column:
     return F.when(value.startswith(_ESCAPE), F.get_json_object(F.substr(value, F.lit(2)), f"$.{field}"))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, stage: str) -> DataFrame:
     return text.select(
         "value",
+        F.lit(depth_of(text.sparkSession, stage)).alias("stage_depth"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -116,10 +117,10 @@ def _blocks(lines: DataFrame, skip_redeliveries: bool) -> DataFrame:
     origin = {
         "staged_at": F.coalesce(F.timestamp_micros(label[0].cast("long")), "modified_at"),
         "first_line": F.coalesce(label[1].cast("long"), F.lit(1)),
-        "file_name": F.coalesce(label[2], name_of(F.col("path"))),
+        "file_name": F.coalesce(label[2], name_of(F.col("path"), F.col("stage_depth"))),
     }
     blocks = (
-        lines.groupBy("path", "block_start", "modified_at")
+        lines.groupBy("path", "block_start", "modified_at", "stage_depth")
         .agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
         .withColumns(origin)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from liftline import storage
 from liftline.experiment import TIME, USER, VERSION
 from liftline.functions.numbers import MINUTE, SECOND, floor_div
+from liftline.functions.reuse import computed_once
 from liftline.operators.skew import narrowed_to
 from liftline.sources.batch_tables import AppendTable, KeyedTable
 from liftline.streaming.job import LiveJob
@@ -40,7 +41,7 @@ class ClickAttribution(LiveJob):
         experiment = self.experiment
         return (
             arrivals.where(experiment.is_view_or_click & F.col(USER).isNotNull())
-            .withColumn(VERSION, F.when(experiment.is_view, experiment.version))
+            .withColumn(VERSION, computed_once(F.when(experiment.is_view, experiment.version)))
             .where(experiment.is_click | F.col(VERSION).isNotNull())
             .select(USER, TIME, VERSION)
         )

@@ -244,3 +244,29 @@ def unruly_events(draw: random.Random, size: int = 2500) -> list[dict]:
             )
         )
     return rows + [{**row, "landed_at": on_day(draw.choice([1, 12, 30]))} for row in draw.choices(rows, k=size // 10)]
+
+
+def hollow_tables(seed: int) -> dict[str, list[dict]]:
+    """A few rows of every table, null in each column that may be null."""
+    filled = {
+        "web_events": ["event_date", "event_timestamp", "event_name", "landed_at"],
+        "round_events": ["round_id"],
+        "comment_docs": ["doc_id"],
+        "tag_catalog": ["tag_name"],
+    }
+    tables = {
+        name: [{column: row[column] for column in filled.get(name, row)} for row in rows[:40]]
+        for name, rows in unruly_tables(seed).items()
+    }
+    return tables | {"feedback_lines": export(["{}", ""]), "report_files": [{"file_name": "", "file_text": ""}]}
+
+
+def one_armed_tables(seed: int) -> dict[str, list[dict]]:
+    """Tables without the control, whose events each land alone and carry days and times that make no sense."""
+    draw = random.Random(seed)
+    tables = {name: [row for row in rows if A not in repr(row)] for name, rows in unruly_tables(seed).items()}
+    for row in tables["web_events"]:
+        row["landed_at"] += timedelta(microseconds=draw.randrange(10**9))
+        row["event_timestamp"] = draw.choice([row["event_timestamp"]] * 6 + [0, -1, -DAY - 1, 4 * 10**15])
+        row["event_date"] = draw.choice([row["event_date"]] * 9 + ["2025-03-21", "020250321", "n/a é", ""])
+    return tables

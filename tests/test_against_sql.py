@@ -7,19 +7,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from liftline.queries.catalogue import all_queries, statement
-from tests.builders import unruly_tables, write_tables
+from tests.builders import hollow_tables, one_armed_tables, unruly_tables, write_tables
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
+BUILT_TABLES = {"unruly": unruly_tables(1), "hollow": hollow_tables(1), "one_armed": one_armed_tables(1), "empty": {}}
 
 
-@pytest.fixture(scope="module", params=["sample", "unruly", "empty"])
+@pytest.fixture(scope="module", params=["sample", *BUILT_TABLES])
 def data_dir(request, tmp_path_factory) -> str:
     if request.param == "sample":
         return str(request.getfixturevalue("data_root") / "sf0.01")
-    return write_tables(
-        tmp_path_factory.mktemp(request.param), **(unruly_tables(1) if request.param == "unruly" else {})
-    )
+    return write_tables(tmp_path_factory.mktemp(request.param), **BUILT_TABLES[request.param])
 
 
 @pytest.fixture(scope="module")

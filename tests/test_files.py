@@ -136,7 +136,19 @@ def test_files_dropped_by_another_system_are_numbered_across_splits(spark, tmp_p
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         found = read_stage(spark, tmp_path)
     staged_at = on_day(2).replace(tzinfo=None)
-    assert_rows(found, [(path.name, staged_at, number, text) for path in files for number, text in enumerate(texts, 1)])
+    names = ["plain a+b.csv", "day=1/z.gz"]
+    assert_rows(found, [(name, staged_at, number, text) for name in names for number, text in enumerate(texts, 1)])
+
+
+@pytest.mark.parametrize("pattern", ["", "/day=*"])
+def test_namesakes_in_different_folders_are_not_redeliveries(spark, tmp_path, pattern):
+    for day in (1, 2):
+        path = tmp_path / f"day={day}/part.csv"
+        path.parent.mkdir()
+        path.write_text("header")
+        os.utime(path, (0, on_day(day).timestamp()))
+    with stage.numbered_lines(stage.scan_stage(spark, f"{tmp_path}{pattern}"), skip_redeliveries=True) as lines:
+        assert_rows(lines.select("file_name"), [("day=1/part.csv",), ("day=2/part.csv",)])
 
 
 def test_line_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path):

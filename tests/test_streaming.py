@@ -89,6 +89,18 @@ def test_any_order_and_a_crash_give_the_same_table(spark, tmp_path, kind):
     assert_matches_sql(job.result(), JOBS[kind], write_tables(tmp_path / "data", **{table: rows}))
 
 
+def test_a_running_job_takes_files_as_they_land(spark, tmp_path):
+    job, landing = HourlyActivity(spark, str(tmp_path / "job")), Landing(tmp_path / "landing")
+    query = job.start(str(landing.folder), interval="1 second")
+    try:
+        for expected_rows, name in enumerate((VIEW, CLICK), 1):
+            frame(spark, "web_events", [event("u1", name, A)]).write.mode("append").parquet(str(landing.folder))
+            query.processAllAvailable()
+            assert_rows(job.result().select("event_rows"), [(expected_rows,)])
+    finally:
+        query.stop()
+
+
 def test_a_late_click_publishes_all_its_users_rows_and_no_others(spark, tmp_path):
     job, landing = VisitorResults(spark, str(tmp_path / "job")), Landing(tmp_path / "landing")
     job.catch_up(landing.add([event("u1", VIEW, A, 5), event("u1", VIEW, B, 6), event("u2", VIEW, A, 7)]))
