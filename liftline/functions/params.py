@@ -47,6 +47,15 @@ def param_count() -> Column:
     return F.coalesce(F.array_size("event_params.key"), F.lit(0))
 
 
+def has_repeated_key() -> Column:
+    """True if some non-null key occurs more than once."""
+    keys = F.col("event_params.key")
+    # Null keys sort first. Counting them this way needs no lambda, which would leave generated code.
+    named = F.array_size(keys) - (F.array_position(F.sort_array(keys), F.array_min(keys)) - 1)
+    distinct_named = F.array_size(F.array_except(keys, F.array(F.lit(None))))
+    return (distinct_named < F.array_size(keys)) & (distinct_named < named)
+
+
 def only_param(key: str) -> Column:
     """The list cut down to the one entry that decides the key; null if it has none."""
     return F.when(_position(key) > 0, F.slice("event_params", _position(key), 1))

@@ -18,11 +18,10 @@ def quality_report(events: DataFrame, experiment: Experiment = DEFAULT) -> DataF
     so the shuffle carries 32 bytes in place of each nested event.
     """
     require_schema(events, WEB_EVENTS)
-    keys = F.array_compact("event_params.key")
     faults = {
         "null_user_rows": F.col(USER).isNull(),
         "no_params_rows": params.param_count() == 0,
-        "repeated_key_rows": F.array_size(F.array_distinct(keys)) < F.array_size(keys),
+        "repeated_key_rows": params.has_repeated_key(),
         "no_session_rows": params.int_param(params.SESSION_KEY).isNull(),
         "unversioned_rows": experiment.is_view_or_click & experiment.version.isNull(),
         "unknown_version_rows": ~experiment.version.isin(experiment.arms),

@@ -26,7 +26,7 @@ def replay(job: LiveJob, history: DataFrame, runs: int = 2) -> DataFrame:
 
 
 def instalments(history: DataFrame, arrival_column: str, count: int) -> list[DataFrame]:
-    """Cut rows into up to ``count`` consecutive periods of arrival, of about equal size."""
+    """Cut rows into up to ``count`` consecutive periods of arrival, with about equally many deliveries."""
     arrival = F.col(arrival_column)
     ends = [F.timestamp_micros(F.lit(end)) for end in period_ends(history, arrival_column, count)]
     begun = [F.lit(True), *(arrival > end for end in ends)]
@@ -35,7 +35,7 @@ def instalments(history: DataFrame, arrival_column: str, count: int) -> list[Dat
 
 def period_ends(history: DataFrame, arrival_column: str, count: int) -> list[int]:
     """The last arrival, in epoch microseconds, of each of those periods."""
-    arrival = F.unix_micros(arrival_column)
+    deliveries = history.select(F.unix_micros(arrival_column).alias("arrival")).distinct()
     shares = [(period + 1) / count for period in range(count)]
-    cuts, last = history.agg(F.percentile_approx(arrival, shares, 100), F.max(arrival)).first()
+    cuts, last = deliveries.agg(F.percentile_approx("arrival", shares), F.max("arrival")).first()
     return [] if last is None else sorted({*cuts[:-1], last})

@@ -15,8 +15,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain nothing from the optimising compiler, which would take cores from them.
+        # The tests are thousands of tiny jobs: compile quickly, keep what is compiled, and write no checksum files.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and off the full hour, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

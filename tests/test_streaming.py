@@ -20,6 +20,7 @@ from liftline.streaming.base_ingest import BaseIngest
 from liftline.streaming.click_attribution import ClickAttribution
 from liftline.streaming.feedback_trend import FeedbackTrend
 from liftline.streaming.hourly_activity import HourlyActivity
+from liftline.streaming.replay import instalments
 from liftline.streaming.significance_monitor import SignificanceMonitor
 from liftline.streaming.staged_load import StagedLoad, load_export_once
 from liftline.streaming.visitor_state import VisitorResults
@@ -101,6 +102,11 @@ def test_a_running_job_takes_files_as_they_land(spark, tmp_path):
         query.stop()
 
 
+def test_a_dominant_delivery_does_not_reduce_the_number_of_instalments(spark):
+    rows = [event("u", VIEW, landed_at=on_day(day)) for day in [1, *[2] * 50, 3]]
+    assert [part.count() for part in instalments(frame(spark, "web_events", rows), "landed_at", 3)] == [1, 50, 1]
+
+
 def test_a_late_click_publishes_all_its_users_rows_and_no_others(spark, tmp_path):
     job, landing = VisitorResults(spark, str(tmp_path / "job")), Landing(tmp_path / "landing")
     job.catch_up(landing.add([event("u1", VIEW, A, 5), event("u1", VIEW, B, 6), event("u2", VIEW, A, 7)]))

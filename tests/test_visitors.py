@@ -99,6 +99,19 @@ def test_the_first_entry_with_the_exact_key_decides(spark):
     )
 
 
+def test_only_named_keys_count_as_repeated(spark):
+    lists = {
+        "a,b": "ab",
+        "a,b,a": "aba",
+        "nulls": [None, None],
+        "nulls,a": [None, "a", None],
+        "null,a,a": ["a", None, "a"],
+    }
+    rows = [event(name, VIEW, event_params=[param(key, 1) for key in keys]) for name, keys in lists.items()]
+    repeating = frame(spark, "web_events", rows).where(params.has_repeated_key())
+    assert_rows(repeating.select("user_pseudo_id"), [("a,b,a",), ("null,a,a",)])
+
+
 def test_a_subject_viewed_exactly_one_arm(spark):
     seen = {"a": [A, A, None], "b": [B], "both": [A, B], "odd": [A, ""], "none": [None], None: [A]}
     rows = [
