@@ -22,7 +22,7 @@ _NEUTRAL_RATING = 3.0
 # The ridge penalty, as the number of neutral comments that each word is assumed to have been in.
 _PRIOR_COMMENTS = 3.0
 # A feedback form offers dozens of tags. The model for this many takes 66 MB.
-MAX_CATALOG_TAGS = 500
+MAX_LEARNED_TAGS = 500
 
 
 def predict_ratings(docs: DataFrame) -> DataFrame:
@@ -46,14 +46,13 @@ def suggest_tags(docs: DataFrame, tag_catalog: DataFrame, suggestions: int = 3)
 
     Tags that no training review carries rank last, in alphabetical order.
     """
-    names = sorted(row.tag_name for row in tag_catalog.select("tag_name").take(MAX_CATALOG_TAGS + 1))
-    if len(names) > MAX_CATALOG_TAGS:
-        raise ValueError(f"the tag catalogue has more than {MAX_CATALOG_TAGS} tags")
     comments = _with_words(_comments(docs))
-    examples = comments.where("NOT is_holdout").withColumn("tag", F.explode(F.array_intersect("tags", _texts(names))))
-    learned = sorted(row.tag for row in examples.select("tag").distinct().collect())
-    ranking = _texts([name for name in names if name not in learned])
+    training = comments.where("NOT is_holdout")
+    learned = _tags_in_use(training, tag_catalog)
+    unused = tag_catalog.where(~F.col("tag_name").isin(learned)).orderBy("tag_name")
+    ranking = _texts([row.tag_name for row in unused.take(suggestions)])
     if learned:
+        examples = training.withColumn("tag", F.explode(F.array_intersect("tags", _texts(learned))))
         labelled = examples.withColumn("label", F.array_position(_texts(learned), F.col("tag")) - 1)
         model = NaiveBayes(featuresCol="words", smoothing=0.05, probabilityCol="", predictionCol="").fit(labelled)
         comments = model.transform(comments).withColumn("scores", vector_to_array("rawPrediction"))
@@ -65,6 +64,15 @@ def suggest_tags(docs: DataFrame, tag_catalog: DataFrame, suggestions: int = 3)
     )
 
 
+def _tags_in_use(docs: DataFrame, tag_catalog: DataFrame) -> list[str]:
+    """The catalogue tags that some document carries. They are the model's classes."""
+    carried = docs.select(F.explode("tags").alias("tag_name")).distinct()
+    in_use = carried.join(tag_catalog, "tag_name", "left_semi").take(MAX_LEARNED_TAGS + 1)
+    if len(in_use) > MAX_LEARNED_TAGS:
+        raise ValueError(f"more than {MAX_LEARNED_TAGS} catalogue tags are in use")
+    return sorted(row.tag_name for row in in_use)
+
+
 def _comments(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("comment_text").isNotNull()).withColumn("is_holdout", is_holdout("doc_id"))
 

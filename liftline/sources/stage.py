@@ -80,9 +80,9 @@ def stream_stage(spark: SparkSession, stage: str, files_per_batch: int | None =
 def numbered_lines(scanned: DataFrame, *, skip_redeliveries: bool = False) -> Iterator[DataFrame]:
     """Give scanned lines their delivery and line number, for the length of a ``with`` block.
 
-    The files are read once and the lines are not shuffled: a task numbers the lines of each file
-    block as it reads them, and a table with one row per block turns that into line numbers. With
-    ``skip_redeliveries``, only the earliest delivery of each file name is kept.
+    The files are read once. A task numbers the lines of each file block as it reads them, and a
+    table with one row per block turns that into line numbers; lines are shuffled only if that table
+    is too large to broadcast. With ``skip_redeliveries``, only each file's earliest delivery is kept.
     """
     with storage.cached(scanned.withColumn("serial", F.monotonically_increasing_id())) as lines:
         blocks = storage.checkpoint(_blocks(lines, skip_redeliveries))

@@ -328,6 +328,13 @@ def test_comment_models_with_little_or_nothing_to_learn_from(spark, rating, tags
     assert_rows(suggested, [("d1", rank, False, tag) for rank, tag in enumerate(ranking, 1)])
 
 
+def test_a_large_catalogue_is_fine_while_few_of_its_tags_are_used(spark):
+    docs = frame(spark, "comment_docs", [{"doc_id": "d1", "comment_text": "quick", "tags": ["t0700", "typed"]}])
+    catalog = frame(spark, "tag_catalog", [{"tag_name": f"t{n:04}"} for n in range(2 * comments.MAX_LEARNED_TAGS)])
+    suggested = comments.suggest_tags(docs, catalog).select("suggestion_rank", "suggested_tag")
+    assert_rows(suggested, [(1, "t0700"), (2, "t0000"), (3, "t0001")])
+
+
 def test_planted_themes_are_found_and_the_untagged_one_stands_out(spark):
     draw = random.Random(0)
     topics = {"shipping": ["parcel", "courier", "late", "delivery"], "price": ["price", "voucher", "cheap", "discount"]}
