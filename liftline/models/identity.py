@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import DEFAULT, USER, VERSION, Experiment
+from liftline.operators.components import connected_components
 from liftline.operators.significance import with_two_by_two_test, with_verdict
 from liftline.operators.skew import splittable
 
-EDGES_PER_TASK = 100_000
-
-_log = logging.getLogger(__name__)
 
-
-def stitch_identities(
-    events: DataFrame, experiment: Experiment = DEFAULT, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def stitch_identities(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
     """One row per browser, with its person's id, size, versions seen and conversion.
 
     A person is named after their smallest browser id.
     """
-    browsers = _browsers(events, experiment, edges_per_task)
+    browsers = _browsers(events, experiment)
     persons = _persons(browsers).select(
         "component", "person_id", "browsers", F.size("versions").alias("versions_seen"), "person_converted"
     )
@@ -40,7 +30,7 @@ def person_conversion_test(events: DataFrame, experiment: Experiment = DEFAULT)
     Browsers of one person are not independent, and a person who met several versions belongs to
     neither arm. ``mixed_persons`` counts those.
     """
-    persons = _persons(_browsers(events, experiment, EDGES_PER_TASK))
+    persons = _persons(_browsers(events, experiment))
     in_a, in_b = (F.col("versions") == F.lit([version]) for version in experiment.arms)
     tallies = {
         "persons_a": in_a,
@@ -55,7 +45,7 @@ def person_conversion_test(events: DataFrame, experiment: Experiment = DEFAULT)
     return with_verdict(with_two_by_two_test(counts, list(tallies)), experiment)
 
 
-def _browsers(events: DataFrame, experiment: Experiment, edges_per_task: int) -> DataFrame:
+def _browsers(events: DataFrame, experiment: Experiment) -> DataFrame:
     """Each browser with the ``versions`` it viewed, whether it ``clicked``, and its ``component``."""
     login = F.nullif("user_id", F.lit(""))
     sightings = storage.checkpoint(
@@ -68,7 +58,7 @@ def _browsers(events: DataFrame, experiment: Experiment, edges_per_task: int) ->
     return (
         sightings.groupBy(USER)
         .agg(F.collect_set(VERSION).alias("versions"), F.max("clicked").alias("clicked"))
-        .join(connected_components(links, edges_per_task), browser_node == F.col("node"), "left")
+        .join(connected_components(links), browser_node == F.col("node"), "left")
         .withColumn("component", F.coalesce("component", browser_node))
     )
 
@@ -81,53 +71,3 @@ def _persons(browsers: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set("versions"))).alias("versions"),
         F.max("clicked").alias("person_converted"),
     )
-
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` of the undirected text edges (``a``, ``b``) with a node of its ``component``.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each level merges nodes into
-    a random neighbour and so removes a constant share of them, whether they form chains or stars.
-    What is left once it has been counted to fit one task is finished there.
-    """
-    with storage.temporary_folder(edges.sparkSession, "components") as scratch:
-        levels = []
-        edges = storage.stored(edges.distinct(), scratch)
-        while (remaining := edges.count()) > edges_per_task:
-            _log.info("contracting %d edges", remaining)
-            levels.append(storage.stored(_merge_targets(edges, seed=len(levels)), scratch))
-            edges = storage.stored(_contract(edges, levels[-1]), scratch)
-        labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node string, component string")
-        for merges in reversed(levels):
-            coarser = storage.stored(labels.withColumnRenamed("node", "target"), scratch)
-            inherited = merges.join(coarser, "target", "left")
-            labels = inherited.select("node", F.coalesce("component", "target").alias("component"))
-        return storage.checkpoint(labels)
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that draws the lowest number."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("target")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lowest"))
-    return ends.groupBy("node").agg(F.min("lowest")["target"].alias("target"))
-
-
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    # Both sides of each join come straight from a shuffle, so adaptive execution can split a hub.
-    for end in "ab":
-        edges = edges.join(merges.toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
-    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})

@@ -6,7 +6,9 @@ Paths are resolved by Hadoop, so they may be local, HDFS or object-store locatio
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="liftline-"))
+    own_folder = tempfile.mkdtemp(prefix="liftline-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -68,6 +72,11 @@ def stored(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def kept(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``stored``, in a new shared folder that stays, for a table that a returned DataFrame reads."""
+    return stored(rows, new_folder(rows.sparkSession, label))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while several outputs are written from them. Lost blocks are recomputed."""

@@ -26,6 +26,7 @@ from liftline.models import (
 )
 from liftline.models.absorption import absorption_chances
 from liftline.models.cells import LOCAL_CELLS, Cells
+from liftline.operators.components import connected_components
 from liftline.queries.models import IDENTITY_STITCHING_SQL
 from liftline.queries.sql_parts import EVENTS, IS_ARM, SUBJECTS, param
 from liftline.sources.tables import read_table
@@ -180,16 +181,15 @@ def test_distributed_chain_handles_corridors_and_traps(spark):
 
 
 def test_contraction_finds_the_same_persons(events, unruly):
-    assert_matches_sql(identity.stitch_identities(events, edges_per_task=0), IDENTITY_STITCHING_SQL, unruly)
+    assert_matches_sql(identity.stitch_identities(events), IDENTITY_STITCHING_SQL, unruly)
 
 
-@pytest.mark.parametrize("edges_per_task", [identity.EDGES_PER_TASK, 300])
-def test_long_chains_and_wide_stars_are_components(spark, edges_per_task):
+def test_long_chains_and_wide_stars_are_components(spark):
     edges = [(f"c{n}", f"c{n + 1}") for n in range(5000)] + [("s", f"s{n}") for n in range(5000)]
-    edges += [("p", "p1")] * 2 + [("q", "q")]
-    labels = rows_of(identity.connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task))
+    edges += [("p", "p1")] * 2 + [("q", "q"), ("r", None)]
+    labels = rows_of(connected_components(spark.createDataFrame(edges, "a string, b string")))
     assert all(node[0] == component[0] for node, component in labels)
-    assert sorted(Counter(component for _, component in labels).values()) == [1, 2, 5001, 5001]
+    assert Counter(component for _, component in labels) == {"c0": 5001, "s": 5001, "p": 2}
 
 
 @BOTH_WAYS
