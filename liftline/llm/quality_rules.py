@@ -92,8 +92,7 @@ def learn_rules(
     with storage.temporary_folder(documents.sparkSession, "rules") as scratch:
         tasks = math.ceil(max_training_rows / _TRAINING_ROWS_PER_TASK)
         uncovered = storage.stored(sample.repartition(tasks), scratch)
-        thresholds = _candidate_thresholds(uncovered)
-        while len(rules) < max_rules and (grown := _grow(uncovered.where("grows"), thresholds, max_conditions)):
+        while len(rules) < max_rules and (grown := _grow(uncovered.where("grows"), max_conditions)):
             if not (rule := _prune(uncovered, grown, min_precision, min_support)):
                 break
             rules.append(rule)
@@ -196,7 +195,7 @@ def _candidate_thresholds(sample: DataFrame) -> dict[str, list[float]]:
     """For each statistic, the midpoints between its quantiles, rounded as a rule shows them."""
     names = list(_rule_statistics())
     shares = [step / _THRESHOLDS_PER_STATISTIC for step in range(_THRESHOLDS_PER_STATISTIC + 1)]
-    quantiles = sample.agg(*(F.percentile(name, shares) for name in names)).first()
+    quantiles = sample.agg(*(F.percentile_approx(name, shares, 10**6) for name in names)).first()
     return {
         name: sorted({float(f"{(low + high) / 2:.4g}") for low, high in zip(values, values[1:]) if low < high})
         for name, values in zip(names, quantiles)
@@ -204,9 +203,10 @@ def _candidate_thresholds(sample: DataFrame) -> dict[str, list[float]]:
     }
 
 
-def _grow(rows: DataFrame, thresholds: Mapping[str, Sequence[float]], max_conditions: int) -> Rule:
+def _grow(rows: DataFrame, max_conditions: int) -> Rule:
     """Add the condition with the highest FOIL gain for as long as there is one that gains."""
     rule: Rule = ()
+    thresholds = _candidate_thresholds(rows)
     while thresholds and len(rule) < max_conditions:
         gain, condition, good_left = max(_gains(rows.where(_matches(rule)), thresholds), key=lambda option: option[0])
         if gain <= 0:
@@ -228,7 +228,7 @@ def _gains(rows: DataFrame, thresholds: Mapping[str, Sequence[float]]) -> list[t
     options = []
     for number, (name, cuts) in enumerate(thresholds.items()):
         (*bad_below, all_bad), (*good_below, all_good) = (
-            accumulate(counts[number, step, label] for step in range(len(cuts) + 1)) for label in (True, False)
+            accumulate([counts[number, step, label] for step in range(len(cuts) + 1)]) for label in (True, False)
         )
         for cut, low_bad, low_good in zip(cuts, bad_below, good_below):
             for above, bad, good in ((True, all_bad - low_bad, all_good - low_good), (False, low_bad, low_good)):

@@ -9,12 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftline.llm import bpe, packing, quality_rules, substring_dedup
-from liftline.llm.corpus import read_table, text_or_empty, tokenizer_path
+from liftline.llm import (
+    bpe,
+    context_tree,
+    embedding_dedup,
+    html_extraction,
+    minhash,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    substring_dedup,
+)
+from liftline.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, in_fold, read_table, text_or_empty, tokenizer_path
+from liftline.llm.secret_examples import starter_model
 from liftline.llm.words import SPACE
 
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-WORD_TOKENIZER = "word_bpe_49k.json"
+MIN_QUALITY_SCORE = 0.3
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -45,3 +56,40 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     left = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace(text_or_empty(), SPACE, " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials, by position and score, and its text with them masked."""
+    documents = read_table(spark, data_dir, "documents")
+    scanned = secret_scan.scan(documents, starter_model(documents))
+    n_secrets = F.size("secrets").cast("long").alias("n_secrets")
+    return scanned.select("doc_id", "n_candidates", n_secrets, "secrets", "redacted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of the corpus. A fifth is held out from learning."""
+    return context_tree.score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(1))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return minhash.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good. The labels of a fifth are held out from learning."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0)
+    network = quality_classifier.train(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return quality_classifier.score(documents, network).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates under its label, its component, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
