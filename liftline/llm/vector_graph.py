@@ -51,21 +51,28 @@ def range_search(
     """The pairs of query and node within the radius that a search from each query's ``entries`` reaches.
 
     A greedy search first homes in on the query. The beam then grows by every node that is found in
-    range, and all of those are expanded in turn, so a query can have any number of results.
+    range, and all of those are expanded in turn, so a query can have any number of results. This
+    follows edges both ways, because in a tight group many nodes point to the same few.
     """
+    sources, places = np.nonzero(graph >= 0)
+    ends = np.stack([sources, graph[sources, places]])
+    sources, neighbours = np.divmod(distinct((ends * len(graph) + ends[::-1]).ravel()), len(graph))
+    first, degrees = np.searchsorted(sources, np.arange(len(graph))), np.bincount(sources, minlength=len(graph))
+
     found = np.zeros((len(queries), len(vectors)), bool)
     for part in _parts(len(queries)):
         asked = queries[part]
-        tried = np.zeros((len(asked), len(vectors) + 1), bool)
-        query, reached = np.arange(len(asked)), _greedy(vectors, graph, asked, entries[part], beam)
-        while len(query):
-            fresh = ~tried
-            tried[query[:, None], reached] = True
-            query, node = np.nonzero((tried & fresh)[:, :-1])
+        tried, reached = np.zeros((2, len(asked), len(vectors) + 1), bool)
+        np.put_along_axis(reached, _greedy(vectors, graph, asked, entries[part], beam), True, axis=1)
+        while (fresh := (reached & ~tried)[:, :-1]).any():
+            tried |= reached
+            query, node = np.nonzero(fresh)
             within = 1 - dots(asked, query, vectors, node) <= radius
             query, node = query[within], node[within]
             found[part][query, node] = True
-            reached = graph.astype(np.min_scalar_type(-len(vectors)))[node]
+            for some in _parts(len(node), _PAIRS_AT_ONCE):
+                onward = degrees[node[some]]
+                reached[np.repeat(query[some], onward), neighbours[ranges(first[node[some]], onward)]] = True
     return np.nonzero(found)
 
 
