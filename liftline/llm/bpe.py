@@ -52,7 +52,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in sized_slices(texts, _BATCH_BYTES):
-                yield _encode_texts(texts[part], vocabulary)
+                yield encode_texts(texts[part], vocabulary)
 
     encoded = documents.withColumn("ids", token_ids("text"))
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / ID.itemsize).cast("long"))
@@ -159,7 +159,7 @@ class _WordSplitter:
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         special = "|".join(map(regex.escape, specials)) or "(?!)"
         self._special = regex.compile(f"({special})")
-        self._beyond_latin = regex.compile(rf"[^\x00-ɏ]|{special}")
+        self._beyond_latin = regex.compile(rf"[^\x00-\u024f]|{special}")
         self._lowercase = _LOWERCASE in normalizing
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
 
@@ -231,7 +231,8 @@ class _PairIndex:
             self._positions.setdefault(rank, []).append(positions[start:end])
 
 
-def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.BinaryArray:
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.BinaryArray:
+    """The packed ids of one batch of texts, as a task computes them."""
     stretches, stretch_offsets = _stretches(texts)
     stretches = stretches.dictionary_encode()
     split = pa.array(map(vocabulary.splitter, stretches.dictionary.to_pylist()), pa.list_(pa.binary()))

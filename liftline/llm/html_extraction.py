@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
         for html, packed in batches:
             for part in sized_slices(html):
                 pairs = zip(html[part].to_pylist(), packed[part].to_pylist())
-                yield pa.array([_article(page or "", wrapper and load(wrapper)) for page, wrapper in pairs], pa.string())
+                yield pa.array([article_of(page, wrapper and load(wrapper)) for page, wrapper in pairs], pa.string())
 
     if host_wrappers is None:
         host_wrappers = storage.kept(infer_wrappers(pages), "wrappers")
@@ -67,6 +67,12 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def article_of(html: str | None, wrapper: wrappers.Node | None) -> str:
+    """One page's article, as a task extracts it."""
+    page, texts = wrappers.parse(html or "", numbered=True)
+    return "\n\n".join(texts[block] for block in main_blocks(wrappers.generalise(wrapper, page) if wrapper else page))
+
+
 def expression(wrapper: bytes) -> str:
     """A stored wrapper as text, such as ``<ul>(<li>#text</li>)+</ul>``."""
     return str(_loaded(wrapper))
@@ -107,8 +113,3 @@ def _stored(by_host: Iterable[tuple[str, wrappers.Node]]) -> Iterator[pa.RecordB
 
 def _loaded(wrapper: bytes) -> wrappers.Node:
     return wrappers.restored(json.loads(zlib.decompress(wrapper)))
-
-
-def _article(html: str, wrapper: wrappers.Node | None) -> str:
-    page, texts = wrappers.parse(html, numbered=True)
-    return "\n\n".join(texts[block] for block in main_blocks(wrappers.generalise(wrapper, page) if wrapper else page))

@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole table of a data folder, with its production parameters.
 
 Texts and token ids are reported as digests, so that two runs can be compared at a glance. Call the
-operators themselves for the full outputs.
+operators themselves for the full outputs. Where SQL can state a result, a ``*_SQL`` constant does so for
+DuckDB, and the tests compare the two.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from liftline.llm import (
 )
 from liftline.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER, in_fold, read_table, text_or_empty, tokenizer_path
 from liftline.llm.secret_examples import starter_model
-from liftline.llm.words import SPACE
+from liftline.llm.words import SPACE, WORD
 
 MIN_QUALITY_SCORE = 0.3
 
+_WORD_LISTS = f"""texts AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents)"""
+
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
@@ -51,6 +55,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality_rules.BASE_STATISTICS, "base_failed", "kept", "rejected_by")
 
 
+BASE_STATISTICS_SQL = f"""WITH {_WORD_LISTS},
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS three
+    FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place + step) AS covered
+    FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1), range(3) r(step)
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '{SPACE}', '', 'g')) AS word_chars,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM (SELECT *, list_filter(split(text, chr(10)), lambda line: regexp_matches(line, '{WORD}')) AS lines FROM texts)
+LEFT JOIN repeats USING (doc_id)"""
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, with a digest of the words that stay."""
     left = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -58,6 +78,18 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGE_REMOVAL_SQL = f"""WITH {_WORD_LISTS},
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size FROM texts),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
+        AS passage FROM placed),
+counted AS (SELECT *, place + 34 <= size AND count(*) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
+judged AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone FROM counted)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials, by position and score, and its text with them masked."""
     documents = read_table(spark, data_dir, "documents")
