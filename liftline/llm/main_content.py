@@ -23,10 +23,11 @@ _RECORD_WEIGHT = 0.2
 
 
 class _Region(NamedTuple):
-    """A node without its furniture: how much changing prose it holds, and what marks it as the article."""
+    """A node without its furniture: the page's texts in it, all pages' changing prose, and signs of the article."""
 
     node: Node
     parts: list[_Region]
+    blocks: list[int]
     prose: float
     has_headline: bool
     has_article: bool
@@ -39,29 +40,32 @@ def main_blocks(wrapper: Node) -> list[int]:
     the search then follows the marked article, or else the container with most of the prose, for as
     long as that leaves no running text behind. A headline that it passes on the way is kept.
     """
-    region, passed = _region(wrapper, GROUP, False), []
+    region, passed = _region(wrapper, GROUP, False, ()), []
     while region.node.tag != "article" and (inner := _dominant(region)):
         passed += region.parts[: region.parts.index(inner)]
         region = inner
-    headlines = [] if region.has_headline else [part for part in passed if part.has_headline][-1:]
-    return sorted(_blocks(region) + [block for part in headlines for block in _blocks(_headline(part))])
+    headlines = [] if region.has_headline else [part for part in passed if part.has_headline and part.blocks][-1:]
+    return sorted(region.blocks + [block for part in headlines for block in _headline(part).blocks])
 
 
-def _region(node: Node, parent_tag: str, in_article: bool) -> _Region | None:
+def _region(node: Node, parent_tag: str, in_article: bool, template: tuple[int, ...]) -> _Region | None:
+    template = () if parent_tag == "h1" else (*template, *node.template)
     if texts := node.texts:
-        prose = max(texts.characters - texts.linked, 0)
-        is_menu = texts.linked > _MAX_LINKED_SHARE * texts.characters
-        exempt = parent_tag == "h1" or (in_article and parent_tag in _RUNNING_TEXT)
-        return _Region(node, [], prose, False, False) if exempt or not (texts.is_template or is_menu) else None
+        may_link = parent_tag == "h1" or (in_article and parent_tag in _RUNNING_TEXT)
+        if (template and node.template) or (texts.linked > _MAX_LINKED_SHARE * texts.characters and not may_link):
+            return None
+        blocks = [number for number, digest in texts.blocks if digest not in template]
+        return _Region(node, [], blocks, texts.characters - texts.linked, False, False)
 
     tag, *names = node.label.split(" ")
     inner_tag, inside = parent_tag if tag == GROUP else tag, in_article or tag == "article"
-    parts = [part for child in node.children if (part := _region(child, inner_tag, inside))]
+    parts = [part for child in node.children if (part := _region(child, inner_tag, inside, template))]
     has_headline = tag == "h1" or any(part.has_headline for part in parts)
     has_article = (tag == "article" and not node.repeated) or any(part.has_article for part in parts)
     prose = sum(part.prose for part in parts)
     is_record = node.repeated and len(node.children) > 1 and tag not in (GROUP, "section") and not has_headline
-    region = _Region(node, parts, prose * (_RECORD_WEIGHT if is_record else 1), has_headline, has_article)
+    blocks = [block for part in parts for block in part.blocks]
+    region = _Region(node, parts, blocks, prose * (_RECORD_WEIGHT if is_record else 1), has_headline, has_article)
     if tag in _FURNITURE or not _FURNITURE.isdisjoint(names):
         # A layout class such as "with-sidebar" wraps the headline and the article; a title bar, the headline alone.
         if not has_headline:
@@ -72,7 +76,7 @@ def _region(node: Node, parent_tag: str, in_article: bool) -> _Region | None:
 
 
 def _dominant(region: _Region) -> _Region | None:
-    parts = [part for part in region.parts if _blocks(part)]
+    parts = [part for part in region.parts if part.blocks]
     marked = [part for part in parts if part.has_article and (part.has_headline or 5 * part.prose >= region.prose)]
     if marked:
         return max(marked, key=lambda part: (part.has_headline, part.prose))
@@ -85,7 +89,3 @@ def _dominant(region: _Region) -> _Region | None:
 
 def _headline(region: _Region) -> _Region:
     return region if region.node.tag == "h1" else _headline(next(part for part in region.parts if part.has_headline))
-
-
-def _blocks(region: _Region) -> list[int]:
-    return [*region.node.texts.blocks] if region.node.texts else [b for part in region.parts for b in _blocks(part)]

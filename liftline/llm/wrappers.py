@@ -12,32 +12,34 @@ import zlib
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 from liftline.llm.html_tokens import OPEN, TEXT, tokens
 
 SLOT, GROUP = "#text", "#group"
 
-# A slot is part of the template once it held the same text on this many different pages.
+# A text is part of the template once a node held it every time, on at least this many different pages.
 _WITNESSES = 4
-_VARIES = -1
+# An element with several children watches this many texts at either end, as they may share a repeated slot.
+_WATCHED = 2
 _MAX_DEPTH = 100
 _MAX_GROUP = 4
 
 
 class Texts(NamedTuple):
-    """What a slot has matched. ``blocks`` numbers the texts of the one page that is being extracted."""
+    """What a slot has matched. ``blocks`` has the number and digest of each text of a page being extracted."""
 
     characters: int
     linked: int
-    digest: int
-    witnesses: tuple[int, ...]
-    blocks: tuple[int, ...]
+    blocks: tuple[tuple[int, int], ...] = ()
 
-    @property
-    def is_template(self) -> bool:
-        """Whether the text never changed, although the pages did."""
-        return len(self.witnesses) == _WITNESSES
+
+class Constants(NamedTuple):
+    """Digests of the texts that a node has held every time, and of some of the pages on which it did."""
+
+    digests: Sequence[int]
+    witnesses: Sequence[int]
 
 
 class Node(NamedTuple):
@@ -46,6 +48,7 @@ class Node(NamedTuple):
     label: str
     children: tuple[Node, ...] = ()
     texts: Texts | None = None
+    constants: Constants | None = None
     seen: int = 1
     optional: bool = False
     repeated: bool = False
@@ -61,6 +64,11 @@ class Node(NamedTuple):
         """The element's name."""
         return self.label.partition(" ")[0]
 
+    @property
+    def template(self) -> Sequence[int]:
+        """The digests of the texts that never changed although the pages did."""
+        return self.constants.digests if self.constants and len(self.constants.witnesses) == _WITNESSES else ()
+
     def walk(self) -> Iterator[Node]:
         """This node and all below it."""
         waiting = [self]
@@ -73,33 +81,40 @@ class Node(NamedTuple):
 def parse(page: str, numbered: bool = False) -> tuple[Node, list[str]]:
     """The page's own expression and its texts. Elements nested beyond a depth of 100 count as their ancestor."""
     stream = list(tokens(page))
-    texts = [value for kind, value, _ in stream if kind is TEXT]
+    texts = [value for kind, value, _ in stream if kind == TEXT]
     witnesses = (zlib.crc32(max(texts, key=len, default="").encode()),)
-    path: list[tuple[str, list[Node]]] = [(GROUP, [])]
-    block = 0
+    path: list[tuple[str, list[Node], int]] = [(GROUP, [], 0)]
+    digests: list[int] = []
+
+    def element(label: str, children: list[Node], first: int) -> Node:
+        if len(children) < 2:
+            return Node(label, tuple(children))
+        watched = digests[first : first + _WATCHED] + digests[-_WATCHED:]
+        return Node(label, tuple(children), None, Constants(watched, witnesses))
+
     for kind, value, linked in stream:
-        if kind is TEXT:
-            matched = Texts(len(value), linked, zlib.crc32(value.encode()), witnesses, (block,) * numbered)
-            path[min(len(path) - 1, _MAX_DEPTH)][1].append(Node(SLOT, (), matched))
-            block += 1
-        elif kind is OPEN:
-            path.append((value, []))
-        else:
-            label, children = path.pop()
-            if children:
-                path[-1][1].append(Node(label, tuple(children)))
-    return Node(GROUP, tuple(path[0][1])), texts
+        if kind == TEXT:
+            digest = zlib.crc32(value.encode())
+            matched = Texts(len(value), linked, ((len(digests), digest),) * numbered)
+            path[min(len(path) - 1, _MAX_DEPTH)][1].append(Node(SLOT, (), matched, Constants((digest,), witnesses)))
+            digests.append(digest)
+        elif kind == OPEN:
+            path.append((value, [], len(digests)))
+        elif (closed := path.pop())[1]:
+            path[-1][1].append(element(*closed))
+    return element(*path[0]), texts
 
 
 def generalise(a: Node, b: Node) -> Node:
     """An expression that matches all that either of two nodes with one label matches."""
     if a.texts:
-        children, texts = (), _pooled(a.texts, b.texts)
+        children, texts = (), Texts._make(map(add, a.texts, b.texts))
     elif len(a.children) == len(b.children) and all(x.label == y.label for x, y in zip(a.children, b.children)):
         children, texts = tuple(map(generalise, a.children, b.children)), None
     else:
         children, texts = _resolved(a.children, b.children), None
-    return Node(a.label, children, texts, a.seen + b.seen, a.optional or b.optional, a.repeated or b.repeated)
+    constants, seen = a.constants and b.constants and _shared(a.constants, b.constants), a.seen + b.seen
+    return Node(a.label, children, texts, constants, seen, a.optional or b.optional, a.repeated or b.repeated)
 
 
 def pruned(wrapper: Node, max_nodes: int) -> Node:
@@ -114,15 +129,14 @@ def pruned(wrapper: Node, max_nodes: int) -> Node:
 
 def restored(fields: Sequence) -> Node:
     """A node from the nested lists that JSON makes of it."""
-    label, children, texts, *rest = fields
-    return Node(label, tuple(map(restored, children)), texts and Texts(*texts[:3], tuple(texts[3]), ()), *rest)
+    label, children, texts, constants, *rest = fields
+    children = tuple(map(restored, children))
+    return Node(label, children, texts and Texts(*texts[:2]), constants and Constants(*constants), *rest)
 
 
-def _pooled(a: Texts, b: Texts) -> Texts:
-    constant = a.digest == b.digest != _VARIES
-    witnesses = tuple(sorted({*a.witnesses, *b.witnesses})[:_WITNESSES]) if constant else ()
-    digest = a.digest if constant else _VARIES
-    return Texts(a.characters + b.characters, a.linked + b.linked, digest, witnesses, a.blocks + b.blocks)
+def _shared(a: Constants, b: Constants) -> Constants | None:
+    digests = [digest for digest in a.digests if digest in b.digests]
+    return Constants(digests, sorted({*a.witnesses, *b.witnesses})[:_WITNESSES]) if digests else None
 
 
 def _resolved(a: Sequence[Node], b: Sequence[Node]) -> tuple[Node, ...]:
@@ -154,7 +168,7 @@ def _with_group(nodes: Sequence[Node], group: Node) -> list[Node]:
     for node in nodes:
         grouped.append(node)
         if 1 < size <= len(grouped) and all(map(_alike, grouped[-size:], group.children)):
-            grouped[-size:] = [Node(GROUP, tuple(grouped[-size:]), None, node.seen)]
+            grouped[-size:] = [Node(GROUP, tuple(grouped[-size:]), seen=node.seen)]
     return _with_runs_folded(grouped)
 
 
