@@ -51,11 +51,13 @@ def range_search(
     """The pairs of query and node within the radius that a search from each query's ``entries`` reaches.
 
     A greedy search first homes in on the query. The beam then grows by every node that is found in
-    range, and all of those are expanded in turn, so a query can have any number of results. This
-    follows edges both ways, because in a tight group many nodes point to the same few.
+    range, and all of those are expanded in turn, so a query can have any number of results. Edges
+    are followed both ways, because in a tight group many nodes point to the same few.
     """
     sources, places = np.nonzero(graph >= 0)
     ends = np.stack([sources, graph[sources, places]])
+    one_way = (graph[ends[1]] != sources[:, None]).all(axis=1)
+    walked = np.hstack([graph, from_edges(len(graph), *ends[::-1, one_way])[:, : graph.shape[1]]])
     sources, neighbours = np.divmod(distinct((ends * len(graph) + ends[::-1]).ravel()), len(graph))
     first, degrees = np.searchsorted(sources, np.arange(len(graph))), np.bincount(sources, minlength=len(graph))
 
@@ -63,7 +65,7 @@ def range_search(
     for part in _parts(len(queries)):
         asked = queries[part]
         tried, reached = np.zeros((2, len(asked), len(vectors) + 1), bool)
-        np.put_along_axis(reached, _greedy(vectors, graph, asked, entries[part], beam), True, axis=1)
+        np.put_along_axis(reached, _greedy(vectors, walked, asked, entries[part], beam), True, axis=1)
         while (fresh := (reached & ~tried)[:, :-1]).any():
             tried |= reached
             query, node = np.nonzero(fresh)

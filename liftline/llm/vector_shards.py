@@ -52,7 +52,8 @@ def _halves(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     values, offsets = from_lists(column)
     folded = np.zeros((len(column), _ROUTING_SIZE))
     places = ranges(np.zeros(len(column), np.int64), np.diff(offsets)) % _ROUTING_SIZE
-    np.add.at(folded, (rows_of(offsets), places), values)
+    rows = rows_of(offsets)
+    np.add.at(folded, (rows, places), values / np.maximum.reduceat(np.abs(values), offsets[:-1])[rows])
     folded /= np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), np.finfo(float).tiny)
     return [folded[:, 0::2], folded[:, 1::2]]
 
