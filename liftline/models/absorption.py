@@ -1,12 +1,13 @@
 """The chance of success in an absorbing Markov chain that is too large for one machine.
 
-The chances x solve x = reward + P x. Both the matrix and the vectors stay distributed; each step
-is a join and a grouped sum between stored tables, which adaptive execution splits at popular states.
+The chances x solve x = reward + P x. Both the matrix and the vectors stay distributed; the matrix
+is partitioned once, with popular states salted, and each sweep shuffles only the vector and partial sums.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.functions.numbers import sum_if
-from liftline.operators.skew import with_group_totals
+from liftline.operators.skew import splittable, with_group_totals
 
 _MEMORY = 8
 _TOLERANCE = 1e-13
 _MAX_SWEEPS = 1_000
 _NEGLIGIBLE = 1e-30
+_TERMS_PER_SALT = 100_000
+_TERMS_PER_TASK = 1_000_000
 
 _log = logging.getLogger(__name__)
 
@@ -39,7 +42,18 @@ def absorption_chances(chain: DataFrame) -> DataFrame:
     )
     with storage.temporary_folder(chain.sparkSession, "chain") as scratch:
         shortened = _skip_corridors(storage.stored(terms, scratch), scratch)
-        return storage.checkpoint(_iterate(shortened, chain.select("state").distinct(), scratch))
+        salts = shortened.groupBy("next_state").agg(F.ceil(F.count("*") / _TERMS_PER_SALT).alias("salts"))
+        rewards = shortened.where(F.col("next_state").isNull()).groupBy("state").agg(F.sum("factor").alias("reward"))
+        states = chain.select("state").distinct().join(salts.toDF("state", "salts"), "state", "left")
+        states = states.join(rewards, "state", "left").fillna({"salts": 1, "reward": 0.0})
+        matrix = (
+            shortened.join(splittable(salts), "next_state")
+            .select("next_state", F.pmod(F.xxhash64("state"), "salts").alias("salt"), "state", "factor")
+            .repartition(math.ceil(shortened.count() / _TERMS_PER_TASK) or 1, "next_state", "salt")
+            .sortWithinPartitions("next_state", "salt")
+        )
+        with storage.cached(matrix):
+            return storage.checkpoint(_iterate(matrix, storage.stored(states, scratch), scratch))
 
 
 def _skip_corridors(terms: DataFrame, scratch: str) -> DataFrame:
@@ -71,7 +85,7 @@ def _skip_corridors(terms: DataFrame, scratch: str) -> DataFrame:
         terms = storage.stored(substituted, scratch)
 
 
-def _iterate(terms: DataFrame, states: DataFrame, scratch: str) -> DataFrame:
+def _iterate(matrix: DataFrame, states: DataFrame, scratch: str) -> DataFrame:
     """Fixed-point iteration with Anderson acceleration.
 
     Each state carries the images and residuals of the last few guesses, newest first. The next
@@ -81,9 +95,9 @@ def _iterate(terms: DataFrame, states: DataFrame, scratch: str) -> DataFrame:
     vector = states.withColumns({"guess": F.lit(0.0), "images": none_yet, "residuals": none_yet})
     for sweep in range(_MAX_SWEEPS):
         depth = min(sweep + 1, _MEMORY)
-        image = F.coalesce("image", F.lit(0.0))
-        swept = vector.join(_apply(terms, vector), "state", "left").select(
-            "state",
+        image = F.col("reward") + F.coalesce("onward", F.lit(0.0))
+        swept = vector.join(_apply(matrix, vector), "state", "left").select(
+            *states.columns,
             F.slice(F.array_prepend("images", image), 1, depth).alias("images"),
             F.slice(F.array_prepend("residuals", image - F.col("guess")), 1, depth).alias("residuals"),
         )
@@ -98,11 +112,10 @@ def _iterate(terms: DataFrame, states: DataFrame, scratch: str) -> DataFrame:
     raise RuntimeError(f"the chain did not settle within {_MAX_SWEEPS} sweeps")
 
 
-def _apply(terms: DataFrame, vector: DataFrame) -> DataFrame:
-    guesses = vector.select(F.col("state").alias("next_state"), "guess")
-    onward = terms.join(guesses, "next_state").select("state", (F.col("factor") * F.col("guess")).alias("factor"))
-    rewards = terms.where(F.col("next_state").isNull()).select("state", "factor")
-    return onward.unionByName(rewards).groupBy("state").agg(F.sum("factor").alias("image"))
+def _apply(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+    guesses = vector.selectExpr("state AS next_state", "explode(sequence(0, salts - 1)) AS salt", "guess")
+    products = matrix.join(guesses, ["next_state", "salt"]).groupBy("state")
+    return products.agg(F.sum(F.col("factor") * F.col("guess")).alias("onward"))
 
 
 def _mixing_weights(vector: DataFrame, depth: int) -> tuple[float, list[float]]:

@@ -5,40 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
 
-# A few megabytes of doubles.
-LOCAL_CELLS = 100_000
-
 
 class Cells:
     """A numeric table, usually a histogram, computed once and then summed over many times.
 
-    Up to ``local_limit`` rows are fetched, which saves a Spark job per iteration. A larger table
-    stays on the executors, and only the sums come back.
+    The cells stay on the executors and only the sums come back. Each sum is a Spark job, so a fit
+    should ask for all that it can use at once.
     """
 
-    def __init__(self, table: DataFrame, local_limit: int = LOCAL_CELLS) -> None:
+    def __init__(self, table: DataFrame) -> None:
         self.table = storage.checkpoint(table.select(*(F.col(name).cast("double") for name in table.columns)))
-        self._local = None
-        if self.table.count() <= local_limit:
-            self._local = np.array(sorted(self.table.collect()), dtype=float).reshape(-1, len(table.columns))
 
     def sum(self, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Add up ``statistic``, a function from a matrix of cells to an array of fixed shape."""
-        if self._local is not None:
-            return statistic(self._local)
 
-        def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values = statistic(batch.to_numpy()).ravel()
-                yield pd.DataFrame({"position": np.arange(values.size), "value": values})
+                values = statistic(np.column_stack(batch.columns)).ravel()
+                yield pa.record_batch({"position": np.arange(values.size), "value": values})
 
-        partial = self.table.mapInPandas(partial_sums, "position long, value double")
+        partial = self.table.mapInArrow(partial_sums, "position long, value double")
         total = np.zeros_like(statistic(np.empty((0, len(self.table.columns)))))
         for position, value in partial.groupBy("position").sum("value").collect():
             total.flat[position] = value

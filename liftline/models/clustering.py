@@ -6,24 +6,26 @@ crawlers and monitors, the more so the larger the audience.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import USER
-from liftline.models.cells import LOCAL_CELLS, Cells
+from liftline.models.cells import Cells
 
 COUNTED_EVENTS = {"page_views": "page_view", "scrolls": "scroll", "gallery_opens": "gallery_open"}
-_SEED_POINTS = 1_000
-_SEED_TRIALS = 8
+_TRIALS = 8
+_TRIAL_ITERATIONS = 4
 _MAX_ITERATIONS = 200
 
+_log = logging.getLogger(__name__)
 
-def visitor_segments(events: DataFrame, segments: int = 5, seed: int = 0, local_limit: int = LOCAL_CELLS) -> DataFrame:
+
+def visitor_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each user's activity counts and ``segment_no``, which rises with the segment's activity.
 
     Users are clustered on the logarithms of their counts. Equal users are one weighted point, so
@@ -37,55 +39,68 @@ def visitor_segments(events: DataFrame, segments: int = 5, seed: int = 0, local_
     totals = [F.sum(name).alias(name) for name in COUNTED_EVENTS]
     users = storage.checkpoint(user_days.groupBy(USER).agg(*totals, F.count("*").alias("active_days")))
     features = [*COUNTED_EVENTS, "active_days"]
-    points = Cells(users.groupBy(*(F.log1p(name).alias(name) for name in features)).count(), local_limit)
-    commonest = np.array(points.table.orderBy(F.desc("count"), *features).take(max(_SEED_POINTS, segments)))
-    if not len(commonest):
+    points = Cells(users.groupBy(*(F.log1p(name).alias(name) for name in features)).count())
+    if points.table.isEmpty():
         return users.withColumn("segment_no", F.lit(0))
-    centres, _ = _settle(points.sum, _starting_centres(commonest, segments, seed), commonest)
-    distances = F.array(
-        *(
-            sum(F.pow(F.log1p(name) - value, 2) for name, value in zip(features, centre))
-            for centre in sorted(centres.tolist(), key=sum)
-        )
-    )
+    centres = sorted(_settle(points, _seeds(points, segments, seed)).tolist(), key=sum)
+    distances = F.array(*(_distance([f"log1p({name})" for name in features], [centre]) for centre in centres))
     return users.withColumn("segment_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
-def _starting_centres(commonest: np.ndarray, segments: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ runs on the commonest points."""
-    random = np.random.default_rng(seed)
-    points, weights = commonest[:, :-1], commonest[:, -1]
-    trials = []
-    for _ in range(_SEED_TRIALS):
-        centres = random.choice(points, 1, p=weights / weights.sum())
-        while len(centres) < min(segments, len(points)):
-            pull = weights * _squared_distances(points, centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        trials.append(_settle(lambda statistic: statistic(commonest), centres, commonest))
-    return min(trials, key=lambda trial: trial[1])[0]
-
-
-def _settle(sum_over_points: Callable, centres: np.ndarray, spares: np.ndarray) -> tuple[np.ndarray, float]:
-    """Lloyd's iteration until no centre moves. An empty cluster restarts at the farthest spare point."""
-    for _ in range(_MAX_ITERATIONS):
-        sums = sum_over_points(partial(_cluster_sums, centres))
-        sizes, cost = sums[:, -2], sums[:, -1].sum()
-        moved = sums[sizes > 0, :-2] / sizes[sizes > 0, None]
-        while len(moved) < len(centres):
-            moved = np.vstack([moved, spares[_squared_distances(spares[:, :-1], moved).min(axis=1).argmax(), :-1]])
-        if np.allclose(moved, centres, rtol=0, atol=1e-9):
-            break
-        centres = moved
-    return centres, cost
-
-
-def _cluster_sums(centres: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: weighted coordinates, weight and squared distance."""
-    points, weights = cells[:, :-1], cells[:, -1]
-    distances = _squared_distances(points, centres)
-    membership = np.eye(len(centres))[distances.argmin(axis=1)].T * weights
-    return membership @ np.column_stack([points, np.ones(len(points)), distances.min(axis=1)])
+def _seeds(points: Cells, segments: int, seed: int) -> np.ndarray:
+    """Weighted k-means++ over all points, for several trials at once. Few points give fewer centres.
 
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres) ** 2).sum(axis=2)
+    Each point draws an exponential waiting time whose rate is its pull, and the first one wins.
+    """
+    features, trials = points.table.columns[:-1], [[] for _ in range(_TRIALS)]
+    for step in range(segments):
+        winners = []
+        for trial, centres in enumerate(trials):
+            uniform = (F.shiftrightunsigned(F.xxhash64(F.lit([seed, trial, step]), *features), 12) + 0.5) / 2**52
+            pull = F.col("count") * (_distance(features, centres) if centres else 1)
+            winners.append(F.min_by(F.array(*features), F.try_divide(-F.log(uniform), pull)))
+        drawn = points.table.agg(*winners).first()
+        if None in tuple(drawn):
+            break
+        trials = [[*centres, point] for centres, point in zip(trials, drawn)]
+    return np.array(trials)
+
+
+def _settle(points: Cells, trials: np.ndarray) -> np.ndarray:
+    """Lloyd's iteration: a few steps for all trials, then for the best one until no centre moves."""
+    for iteration in range(1, _MAX_ITERATIONS + 1):
+        sums = points.sum(partial(_cluster_sums, trials))
+        if iteration == _TRIAL_ITERATIONS:
+            best = [sums[:, :, -1].sum(axis=1).argmin()]
+            trials, sums = trials[best], sums[best]
+        former, trials = trials, np.array([_moved(points, own) for own in sums])
+        if iteration >= _TRIAL_ITERATIONS and np.allclose(trials, former, rtol=0, atol=1e-9):
+            break
+    else:
+        _log.warning("the segments were still moving after %d iterations", _MAX_ITERATIONS)
+    return trials[0]
+
+
+def _moved(points: Cells, sums: np.ndarray) -> list[list[float]]:
+    """The clusters' means. An empty cluster restarts at the point that is farthest from all others."""
+    features = points.table.columns[:-1]
+    centres = [(own[:-2] / own[-2]).tolist() for own in sums if own[-2]]
+    while len(centres) < len(sums):
+        centres.append(points.table.agg(F.max_by(F.array(*features), _distance(features, centres))).first()[0])
+    return centres
+
+
+def _distance(coordinates: list[str], centres: list[list[float]]) -> Column:
+    """The squared distance to the nearest of the centres."""
+    to_each = (" + ".join(f"pow({x} - {value!r}D, 2)" for x, value in zip(coordinates, centre)) for centre in centres)
+    return F.expr(f"array_min(array({', '.join(to_each)}))")
+
+
+def _cluster_sums(trials: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Per trial and centre, over the points nearest to it: weighted coordinates, weight and squared distance."""
+    points, weights, sums = cells[:, :-1], cells[:, -1], []
+    for centres in trials:
+        distances = ((points[:, None, :] - centres) ** 2).sum(axis=2)
+        membership = np.eye(len(centres))[distances.argmin(axis=1)].T * weights
+        sums.append(membership @ np.column_stack([points, np.ones(len(points)), distances.min(axis=1)]))
+    return np.array(sums)

@@ -1,32 +1,31 @@
-"""Models that read ratings and tags from comment text, for reviews whose authors gave none.
-
-Words are hashed, so the models have a fixed size and need no vocabulary.
-"""
+"""Models that read ratings and tags from comment text, for reviews whose authors gave none."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftline import storage
 from liftline.experiment import VERSION
 from liftline.functions.text import tokens
 from liftline.models.holdout import is_holdout
 from liftline.operators.feedback import valid_rating
+from liftline.operators.ordering import first_per_group
+from liftline.operators.skew import splittable
+from liftline.operators.tags import tag_set
 
 _HASH_BUCKETS = 1 << 14
 _NEUTRAL_RATING = 3.0
 # The ridge penalty, as the number of neutral comments that each word is assumed to have been in.
 _PRIOR_COMMENTS = 3.0
-# A feedback form offers dozens of tags. The model for this many takes 66 MB.
-MAX_LEARNED_TAGS = 500
+# A tag's word frequencies are mixed with this share of those of all tags.
+_BACKGROUND = 0.1
 
 
 def predict_ratings(docs: DataFrame) -> DataFrame:
-    """A rating from 1 to 5 for every comment, by ridge regression on its words."""
+    """A rating from 1 to 5 for every comment, by ridge regression on its hashed words."""
     comments = _comments(docs)
     is_training = ~F.col("is_holdout") & valid_rating().isNotNull()
     size = comments.where(is_training).count()
@@ -44,33 +43,41 @@ def predict_ratings(docs: DataFrame) -> DataFrame:
 def suggest_tags(docs: DataFrame, tag_catalog: DataFrame, suggestions: int = 3) -> DataFrame:
     """The likeliest catalogue tags for every comment, by naive Bayes on its words.
 
-    Tags that no training review carries rank last, in alphabetical order.
+    The model is a table with a row for each word and tag that occur together, so there may be any
+    number of either. A tag that shares no word with a comment scores its prior alone, and only the
+    commonest tags can win that way. Tags that no training review carries rank last, alphabetically.
     """
-    comments = _with_words(_comments(docs))
-    training = comments.where("NOT is_holdout")
-    learned = _tags_in_use(training, tag_catalog)
-    unused = tag_catalog.where(~F.col("tag_name").isin(learned)).orderBy("tag_name")
-    ranking = _texts([row.tag_name for row in unused.take(suggestions)])
-    if learned:
-        examples = training.withColumn("tag", F.explode(F.array_intersect("tags", _texts(learned))))
-        labelled = examples.withColumn("label", F.array_position(_texts(learned), F.col("tag")) - 1)
-        model = NaiveBayes(featuresCol="words", smoothing=0.05, probabilityCol="", predictionCol="").fit(labelled)
-        comments = model.transform(comments).withColumn("scores", vector_to_array("rawPrediction"))
-        best_first = F.sort_array(F.arrays_zip("scores", _texts(learned).alias("tag")), asc=False)
-        ranking = F.concat(best_first["tag"], ranking)
-    ranked = comments.select("doc_id", "is_holdout", F.posexplode(F.slice(ranking, 1, suggestions)))
-    return ranked.select(
-        "doc_id", (F.col("pos") + 1).alias("suggestion_rank"), "is_holdout", F.col("col").alias("suggested_tag")
+    comments = _comments(docs).withColumn("text_id", F.md5("comment_text"))
+    words = F.explode(F.array_distinct(tokens(F.col("comment_text")))).alias("word")
+    examples = comments.where("NOT is_holdout").select("comment_text", F.explode(tag_set()).alias("tag_name"))
+    usage = tag_catalog.join(examples.groupBy("tag_name").count(), "tag_name", "left")
+    priors = storage.checkpoint(usage.select("tag_name", F.log("count").alias("prior")))
+    evidence = _evidence(examples.select("tag_name", words).groupBy("tag_name", "word").count().join(priors, "tag_name"))
+
+    texts = comments.select("text_id", "comment_text").distinct()
+    commonest = priors.orderBy(F.desc("prior"), "tag_name").limit(suggestions)
+    defaults = texts.withColumn("tags", commonest.agg(F.collect_list(F.struct("tag_name", "prior"))).scalar())
+    scores = (
+        texts.select("text_id", words)
+        .join(evidence, "word")
+        .unionByName(defaults.select("text_id", F.inline("tags"), F.lit(0.0).alias("weight")), allowMissingColumns=True)
+        .groupBy("text_id", "tag_name")
+        .agg(F.round(F.max("prior") + F.sum("weight"), 9).alias("score"))
+    )
+    best = first_per_group(scores, ["text_id"], [F.desc("score"), "tag_name"], suggestions)
+    return comments.join(splittable(best), "text_id").select(
+        "doc_id", F.col("rank").alias("suggestion_rank"), "is_holdout", F.col("tag_name").alias("suggested_tag")
     )
 
 
-def _tags_in_use(docs: DataFrame, tag_catalog: DataFrame) -> list[str]:
-    """The catalogue tags that some document carries. They are the model's classes."""
-    carried = docs.select(F.explode("tags").alias("tag_name")).distinct()
-    in_use = carried.join(tag_catalog, "tag_name", "left_semi").take(MAX_LEARNED_TAGS + 1)
-    if len(in_use) > MAX_LEARNED_TAGS:
-        raise ValueError(f"more than {MAX_LEARNED_TAGS} catalogue tags are in use")
-    return sorted(row.tag_name for row in in_use)
+def _evidence(counts: DataFrame) -> DataFrame:
+    """The log of how much likelier a word is under a tag than under one that it never came with."""
+    counts = storage.checkpoint(counts)
+    per_tag, per_word = (counts.groupBy(key).agg(F.sum("count").alias(f"of_{key}")) for key in ("tag_name", "word"))
+    lift = F.col("count") / F.col("of_tag_name") / (F.col("of_word") / counts.agg(F.sum("count")).scalar())
+    joined = counts.join(splittable(per_tag), "tag_name").join(splittable(per_word), "word")
+    weight = F.log1p(lift * (1 - _BACKGROUND) / _BACKGROUND).alias("weight")
+    return storage.kept(joined.select("word", "tag_name", "prior", weight), "tag_model")
 
 
 def _comments(docs: DataFrame) -> DataFrame:
@@ -80,7 +87,3 @@ def _comments(docs: DataFrame) -> DataFrame:
 def _with_words(comments: DataFrame) -> DataFrame:
     hasher = HashingTF(inputCol="tokens", outputCol="words", numFeatures=_HASH_BUCKETS, binary=True)
     return hasher.transform(comments.withColumn("tokens", tokens(F.col("comment_text"))))
-
-
-def _texts(values: list[str]) -> Column:
-    return F.lit(values).cast("array<string>")

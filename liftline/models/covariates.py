@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.experiment import DEFAULT, VERSION, Experiment
-from liftline.models.cells import LOCAL_CELLS, Cells
+from liftline.models.cells import Cells
 from liftline.operators.visitors import subjects
 
 _MAX_STEPS = 60
 _MAX_STEP_LENGTH = 2.0
 
 
-def adjusted_effect(events: DataFrame, experiment: Experiment = DEFAULT, local_limit: int = LOCAL_CELLS) -> DataFrame:
+def adjusted_effect(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
     """Unpenalised logistic regression of conversion over subjects: one row per term.
 
     Subjects with equal covariates are counted into one cell before the fit. Coefficients and
@@ -47,7 +47,7 @@ def adjusted_effect(events: DataFrame, experiment: Experiment = DEFAULT, local_l
     table = per_subject.groupBy(*(value.alias(name) for name, value in terms.items())).agg(
         F.count("*").alias("subjects"), F.count_if("is_converted").alias("conversions")
     )
-    estimates = fit_logistic(Cells(table, local_limit), len(terms)) or [(None, None)] * len(terms)
+    estimates = fit_logistic(Cells(table), len(terms)) or [(None, None)] * len(terms)
     rows = F.array(*(F.struct(*map(F.lit, (term, *estimate))) for term, estimate in zip(terms, estimates)))
     typed = rows.cast("array<struct<term: string, coefficient: double, std_error: double>>")
     return events.sparkSession.range(1, numPartitions=1).select(F.inline(typed))

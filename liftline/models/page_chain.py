@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,25 +12,14 @@ from liftline.models.absorption import absorption_chances
 from liftline.operators.timelines import time_slot
 from liftline.operators.visitors import views_and_clicks
 
-# The dense system for this many pages takes 134 MB, and the moves it is built from may take as much.
-DENSE_PAGES = 4096
-_DENSE_MOVE_BYTES = 128 << 20
 
-
-def conversion_chances(
-    events: DataFrame, experiment: Experiment = DEFAULT, dense_pages: int = DENSE_PAGES
-) -> DataFrame:
+def conversion_chances(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
     """For each arm and page, the chance that browsing on from there ends in a purchase click.
 
-    Spark reduces the events to counted moves between pages. If those are small and no arm has more
-    than ``dense_pages`` pages, each arm's equations are solved directly in a task. A larger site is
-    solved by distributed iteration.
+    The events are reduced to counted moves between pages, whose equations are solved by distributed iteration.
     """
     moves = storage.checkpoint(transitions(events, experiment))
     pages = moves.groupBy(VERSION, "page").agg(F.sum("steps").alias("step_count"))
-    if _fit_one_task_per_arm(moves, dense_pages):
-        columns = "test_version string, page string, step_count long, conversion_probability double"
-        return moves.groupBy(VERSION).applyInArrow(_solve_directly, columns)
     state, next_state = F.struct(VERSION, "page"), F.struct(VERSION, F.col("next_page").alias("page"))
     chain = moves.select(
         state.alias("state"),
@@ -90,28 +76,3 @@ def transitions(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFram
         )
         .agg(F.count("*").alias("steps"))
     )
-
-
-def _fit_one_task_per_arm(moves: DataFrame, dense_pages: int) -> bool:
-    row_bytes = F.octet_length(F.concat_ws("", VERSION, "page", "next_page")) + 24
-    fits = (F.count_distinct("page") <= dense_pages) & (F.sum(row_bytes) <= _DENSE_MOVE_BYTES)
-    return moves.groupBy(VERSION).agg(fits.alias("fits")).where("NOT fits").isEmpty()
-
-
-def _solve_directly(moves: pa.Table) -> pa.Table:
-    pages = pc.unique(moves["page"])
-    source = pc.index_in(moves["page"], pages).to_numpy()
-    target = pc.index_in(moves["next_page"], pages).fill_null(-1).to_numpy()
-    steps, goes_on = moves["steps"].to_numpy(), target >= 0
-    step_count = np.bincount(source, steps)
-    system = np.diag(step_count)
-    system[source[goes_on], target[goes_on]] -= steps[goes_on]
-    chances = np.linalg.solve(system, np.bincount(source, steps * moves["to_purchase"].to_numpy()))
-    return pa.table(
-        {
-            "test_version": pa.repeat(moves["test_version"][0], len(pages)),
-            "page": pages,
-            "step_count": step_count.astype("int64"),
-            "conversion_probability": np.clip(chances, 0, 1) + 0.0,
-        }
-    )

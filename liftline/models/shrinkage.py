@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 from liftline import storage
 from liftline.experiment import DEFAULT, USER, VERSION, Experiment
 from liftline.functions import params
-from liftline.models.cells import LOCAL_CELLS, Cells
+from liftline.models.cells import Cells
 from liftline.operators.visitors import views_and_clicks
 
 # The prior is worth between this few and this many viewers.
@@ -20,7 +18,7 @@ _GRID_POINTS = 33
 _REFINEMENTS = 7
 
 
-def shrunk_page_rates(events: DataFrame, experiment: Experiment = DEFAULT, local_limit: int = LOCAL_CELLS) -> DataFrame:
+def shrunk_page_rates(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
     """Each page's share of viewers who click, pulled towards a beta prior fitted to its arm's pages."""
     pages = storage.checkpoint(
         views_and_clicks(events.withColumn("page", params.page()), experiment)
@@ -31,38 +29,47 @@ def shrunk_page_rates(events: DataFrame, experiment: Experiment = DEFAULT, local
         .groupBy(VERSION, "page")
         .agg(F.count("*").alias("viewers"), F.count_if("clicked").alias("clickers"))
     )
-    cells = Cells(pages.groupBy(experiment.is_treatment.alias("arm"), "viewers", "clickers").count(), local_limit)
-    control, treatment = (
-        (F.col("clickers") + a) / (F.col("viewers") + (a + b)) for a, b in (fit_prior(cells, arm) for arm in (0, 1))
-    )
+    cells = Cells(pages.groupBy(experiment.is_treatment.alias("arm"), "viewers", "clickers").count())
+    control, treatment = ((F.col("clickers") + a) / (F.col("viewers") + (a + b)) for a, b in fit_priors(cells))
     return pages.withColumn("shrunk_rate", F.when(experiment.is_control, control).otherwise(treatment))
 
 
-def fit_prior(cells: Cells, arm: int) -> tuple[float, float]:
-    """The a and b that maximise the beta-binomial likelihood of cells (arm, viewers, clickers, pages).
+def fit_priors(cells: Cells, arms: int = 2) -> list[tuple[float, float]]:
+    """Each arm's a and b that maximise the beta-binomial likelihood of cells (arm, viewers, clickers, pages).
 
     For a given strength a+b the likelihood is concave in the mean. It need not be in the strength,
-    so that is searched on a grid, which is then narrowed to where the slope changes sign. If
-    nobody or everybody clicks there is nothing to borrow, and the prior is (0, 0).
+    so that is searched on a grid, which is then narrowed to where the slope changes sign. Every pass
+    over the cells serves all arms. If nobody or everybody clicks there is nothing to borrow, and the
+    prior is (0, 0).
     """
-    viewers, clickers = cells.sum(lambda rows: (rows[:, 3] * (rows[:, 0] == arm)) @ rows[:, 1:3])
-    if clickers in (0, viewers):
-        return 0.0, 0.0
-    strengths = np.geomspace(*STRENGTH_RANGE, _GRID_POINTS)
-    means, likelihoods, _ = _profile(cells, arm, strengths, clickers / viewers)
-    best = int(np.argmax(likelihoods))
+    viewers, clickers = cells.sum(lambda rows: rows[:, 1:3].T @ (rows[:, 3:] * (rows[:, :1] == np.arange(arms))))
+    priors, fitted = [(0.0, 0.0)] * arms, np.flatnonzero((0 < clickers) & (clickers < viewers))
+    if not len(fitted):
+        return priors
+    rows = np.arange(len(fitted))
+    strengths = np.tile(np.geomspace(*STRENGTH_RANGE, _GRID_POINTS), (len(fitted), 1))
+    pooled = np.broadcast_to((clickers[fitted] / viewers[fitted])[:, None], strengths.shape)
+    means, likelihoods, _ = _profile(cells, fitted, strengths, pooled)
+    best = likelihoods.argmax(axis=1)
     for _ in range(_REFINEMENTS):
-        strengths = np.geomspace(strengths[max(best - 1, 0)], strengths[min(best + 1, _GRID_POINTS - 1)], _GRID_POINTS)
-        means, _, slopes = _profile(cells, arm, strengths, means[best])
-        best = int(np.argmax(np.append(slopes[:-1] <= 0, True)))
-    return float(means[best] * strengths[best]), float((1 - means[best]) * strengths[best])
+        low, high = strengths[rows, np.maximum(best - 1, 0)], strengths[rows, np.minimum(best + 1, _GRID_POINTS - 1)]
+        narrower = np.geomspace(low, high, _GRID_POINTS, axis=1)
+        means, _, slopes = _profile(cells, fitted, narrower, np.array(list(map(np.interp, narrower, strengths, means))))
+        slopes[:, -1] = 0
+        strengths, best = narrower, np.argmax(slopes <= 0, axis=1)
+    for arm, mean, strength in zip(fitted, means[rows, best].tolist(), strengths[rows, best].tolist()):
+        priors[arm] = mean * strength, (1 - mean) * strength
+    return priors
+
+
+def _profile(cells: Cells, arms: np.ndarray, strengths: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each arm and strength: the best mean, the log likelihood there, and its slope in the strength."""
 
+    def terms(rows: np.ndarray) -> np.ndarray:
+        return np.stack([_likelihood_terms(*own, rows) for own in zip(arms, strengths, means)], axis=1)
 
-def _profile(cells: Cells, arm: int, strengths: np.ndarray, start: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each strength: the best mean, the log likelihood there, and its slope in the strength."""
-    means = np.full(len(strengths), start)
     for _ in range(100):
-        likelihood, by_mean, curvature, by_strength = cells.sum(partial(_likelihood_terms, arm, strengths, means))
+        likelihood, by_mean, curvature, by_strength = cells.sum(terms)
         # A Newton step that goes at most nine tenths of the way to 0 or 1.
         moved = np.clip(means - by_mean / curvature, means / 10, 1 - (1 - means) / 10)
         if np.allclose(moved, means, rtol=1e-11, atol=0):

@@ -1,51 +1,149 @@
-"""Themes in free-text comments: groups of words that tend to share a sentence.
+"""Themes in free-text comments: communities of words that tend to share a sentence.
 
-Sentences are too short for per-document topic models such as LDA. The correlations between words,
-summed over all sentences in one pass, are factorised instead (Yan et al., "Learning Topics in Short
-Texts by Non-negative Matrix Factorization on Term Correlation Matrix", 2013).
+Sentences are too short for per-document topic models such as LDA. Instead, every pair of words that
+meets more often than chance is an edge, and the graph is contracted level by level: words into
+phrases, phrases into themes. All words take part, and the number of themes follows from the data, so a
+rare complaint in words of its own is found as surely as a common one.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import DEFAULT, VERSION, Experiment
 from liftline.functions.reuse import computed_once
 from liftline.functions.text import tokens
+from liftline.operators.components import connected_components
 from liftline.operators.feedback import valid_rating
+from liftline.operators.ordering import first_per_group
 from liftline.operators.tags import compare_shares, reviews_per_arm, tag_set
 
-# Themes are made of the commonest words. Their correlation matrix takes 8 MB.
-VOCABULARY_SIZE = 1_000
-_MIN_SENTENCES = 3
+LANGUAGES = ("english", "french", "german", "italian", "portuguese", "russian", "spanish")
+
+_SENTENCE_END = r"[.!?\n。！？]+"
+# A word is paired with this many of the next ones, so that an endless sentence costs no more than its length.
+_REACH = 8
+# Two words are related if they meet this often, this many standard deviations above chance, and so correlated.
+_MIN_MEETINGS, _MIN_DEVIATIONS, _MIN_CORRELATION = 3, 4, 0.06
+# Two groups of words merge only if this share of their weight lies between them.
+_MIN_SHARED_WEIGHT = 0.05
+# Unlike a greeting or a turn of phrase, a theme is at times all that a comment says.
+_MIN_SOLE_COMMENTS, _MIN_SOLE_SHARE = 3, 0.03
 _TOP_TERMS = 8
 # A tag stands for a theme if its share there exceeds its share of all reviews by this much.
 _MIN_TAG_EXCESS = 0.1
-_SENTENCE_END = r"[.!?\n。！？]+"
 
 
-def comment_themes(docs: DataFrame, experiment: Experiment = DEFAULT, themes: int = 16) -> DataFrame:
+def comment_themes(
+    docs: DataFrame, experiment: Experiment = DEFAULT, languages: Sequence[str] = LANGUAGES
+) -> DataFrame:
     """One row per theme: its words, the share of each arm's comments that raise it, and a test of the two.
 
-    Every sentence goes to the theme that its words load on most. ``closest_tag`` is the tag whose
+    A ``theme`` is named after its commonest word; the stop words of the ``languages`` belong to none.
+    Every sentence goes to the theme that has most of its words. ``closest_tag`` is the tag whose
     share of the theme's reviews, ``tag_coverage``, lies furthest above its share of all reviews. If
     no tag stands out in this way, the theme ``is_missed_by_tags``.
     """
     comments = docs.where(experiment.is_arm & F.col("comment_text").isNotNull())
-    lexicon = _learn_lexicon(_sentences(comments).select(computed_once(_words()).alias("words")), themes)
-    strongest_first = F.sort_array(F.collect_list(F.struct("loading", "word")), asc=False)["word"]
-    names = lexicon.groupBy("theme_no").agg(F.slice(strongest_first, 1, _TOP_TERMS).alias("top_terms"))
-    profiles = _theme_profiles(_themes_raised(comments, lexicon), comments, experiment)
-    return compare_shares(names.join(profiles, "theme_no"), comments, experiment)
+    with storage.temporary_folder(docs.sparkSession, "themes") as scratch:
+        sentences = storage.stored(_sentences(comments, languages), scratch)
+        groups = _communities(_related_words(sentences, scratch), scratch)
+        words = sentences.select("doc_id", "sentence_no", F.explode("words").alias("word"))
+        mentions = storage.stored(words.join(groups, "word"), scratch)
+        mentions = mentions.join(storage.stored(_standing_alone(mentions), scratch), "group")
+        raised = _groups_raised(mentions).join(comments, "doc_id")
+        themes = _names(mentions).join(_profiles(raised, comments, experiment), "group").drop("group")
+        return storage.checkpoint(compare_shares(themes, comments, experiment))
+
+
+def _sentences(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """The distinct content ``words`` of each sentence, in order."""
+    stop_words = " ".join(word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language))
+    remover = StopWordsRemover(inputCol="tokens", outputCol="content", stopWords=stop_words.replace("'", " ").split())
+    split = comments.select("doc_id", F.posexplode(F.split("comment_text", _SENTENCE_END)).alias("sentence_no", "text"))
+    content = remover.transform(split.withColumn("tokens", F.array_distinct(tokens(F.col("text")))))
+    return content.select("doc_id", "sentence_no", computed_once(F.col("content")).alias("words")).where("size(words) > 0")
+
+
+def _related_words(sentences: DataFrame, scratch: str) -> DataFrame:
+    """Edges in both directions, weighted by the meetings beyond chance. A word's loop weighs as its sentences."""
+    placed = sentences.select("words", F.posexplode("words").alias("place", "word"))
+    pairs = placed.select("word", F.explode(F.slice("words", F.col("place") + 1, _REACH + 1)).alias("other"))
+    pairs = pairs.groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b")).count()
+    pairs = storage.stored(pairs, scratch)
+    usage = pairs.where("a = b").select("a", F.col("count").cast("double"))
+    both = F.col("uses_a") * F.col("uses_b")
+    expected = both / max(sentences.count(), 1)
+    excess = F.col("count") - expected
+    is_related = (excess > _MIN_DEVIATIONS * F.sqrt(expected)) & (excess > _MIN_CORRELATION * F.sqrt(both))
+    return (
+        pairs.where(F.col("count") >= _MIN_MEETINGS)
+        .join(usage.toDF("a", "uses_a"), "a")
+        .join(usage.toDF("b", "uses_b"), "b")
+        .withColumn("weight", F.when(F.col("a") == F.col("b"), F.col("count")).when(is_related, F.ceil(excess)))
+        .where(F.col("weight").isNotNull())
+        .selectExpr("inline(array_distinct(array((a, b), (b AS a, a AS b))))", "weight")
+    )
+
+
+def _communities(edges: DataFrame, scratch: str) -> DataFrame:
+    """Each ``word``'s ``group``. Every group joins its closest neighbour for as long as that raises modularity."""
+    edges = storage.stored(edges, scratch)
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+    groups = edges.where("a = b").select(F.col("a").alias("word"), F.col("b").alias("group"))
+    both = F.col("volume_a") * F.col("volume_b")
+    shared = F.col("weight") / F.sqrt(both)
+    while True:
+        volumes = storage.stored(edges.groupBy("a").agg(F.sum("weight").cast("double").alias("volume")), scratch)
+        closest = (
+            edges.where("a != b")
+            .join(volumes.toDF("a", "volume_a"), "a")
+            .join(volumes.toDF("b", "volume_b"), "b")
+            .where((F.col("weight") > both / total) & (shared >= _MIN_SHARED_WEIGHT))
+            .groupBy("a")
+            .agg(F.max(F.struct(shared, "b"))["b"].alias("b"))
+        )
+        merges = connected_components(closest)
+        if merges.isEmpty():
+            return groups
+        groups = _merged(groups, "group", merges)
+        contracted = _merged(_merged(edges, "a", merges), "b", merges).groupBy("a", "b")
+        edges = storage.stored(contracted.agg(F.sum("weight").alias("weight")), scratch)
+
+
+def _merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    joined = rows.join(merges.toDF(column, "component"), column, "left")
+    return joined.withColumn(column, F.coalesce("component", column)).drop("component")
+
+
+def _standing_alone(mentions: DataFrame) -> DataFrame:
+    """The groups that are themes rather than stock phrases."""
+    per_comment = mentions.groupBy("doc_id").agg(F.collect_set("group").alias("groups"))
+    needed = F.greatest(F.count("*") * _MIN_SOLE_SHARE, F.lit(_MIN_SOLE_COMMENTS))
+    judged = per_comment.withColumn("group", F.explode("groups")).groupBy("group")
+    return judged.agg((F.count_if(F.size("groups") == 1) >= needed).alias("is_theme")).where("is_theme").select("group")
+
+
+def _groups_raised(mentions: DataFrame) -> DataFrame:
+    """One row per review and theme of any of its sentences."""
+    # Partitioned by document once, the groupings need no further shuffle.
+    counts = mentions.repartition("doc_id").groupBy("doc_id", "sentence_no", "group").count()
+    best = counts.groupBy("doc_id", "sentence_no").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
+    return best.drop("sentence_no").distinct()
+
 
+def _names(mentions: DataFrame) -> DataFrame:
+    commonest = first_per_group(mentions.groupBy("group", "word").count(), ["group"], [F.desc("count"), "word"], _TOP_TERMS)
+    terms = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return commonest.groupBy("group").agg(terms[0].alias("theme"), terms.alias("top_terms"))
 
-def _theme_profiles(raised: DataFrame, comments: DataFrame, experiment: Experiment) -> DataFrame:
+
+def _profiles(raised: DataFrame, comments: DataFrame, experiment: Experiment) -> DataFrame:
     """Each theme's closest tag, mean rating and reviews per arm."""
     base_rates = (
         comments.select(F.explode(tag_set()).alias("tag"))
@@ -55,7 +153,7 @@ def _theme_profiles(raised: DataFrame, comments: DataFrame, experiment: Experime
     # The rows with a null tag count all reviews of their theme.
     counts = storage.checkpoint(
         raised.withColumn("tag", F.explode(F.array_append(tag_set(), F.lit(None))))
-        .groupBy("theme_no", "tag")
+        .groupBy("group", "tag")
         .agg(
             F.count("*").alias("size"), F.avg(valid_rating()).alias("average_star_rating"), *reviews_per_arm(experiment)
         )
@@ -64,12 +162,12 @@ def _theme_profiles(raised: DataFrame, comments: DataFrame, experiment: Experime
     coverage = (F.col("size") / F.col("theme_size")).alias("coverage")
     closest = (
         counts.join(base_rates, "tag")
-        .join(totals.select("theme_no", "theme_size"), "theme_no")
-        .groupBy("theme_no")
+        .join(totals.select("group", "theme_size"), "group")
+        .groupBy("group")
         .agg(F.max(F.struct((coverage - F.col("base_rate")).alias("excess"), "tag", coverage)).alias("closest"))
     )
-    return totals.join(closest, "theme_no", "left").select(
-        "theme_no",
+    return totals.join(closest, "group", "left").select(
+        "group",
         F.col("closest.tag").alias("closest_tag"),
         F.coalesce("closest.coverage", F.lit(0.0)).alias("tag_coverage"),
         F.coalesce(F.col("closest.excess") < _MIN_TAG_EXCESS, F.lit(True)).alias("is_missed_by_tags"),
@@ -77,65 +175,3 @@ def _theme_profiles(raised: DataFrame, comments: DataFrame, experiment: Experime
         "reviews_a",
         "reviews_b",
     )
-
-
-def _sentences(comments: DataFrame) -> DataFrame:
-    """Repeat each comment for every ``sentence``."""
-    return comments.select("*", F.posexplode(F.split("comment_text", _SENTENCE_END)).alias("sentence_no", "sentence"))
-
-
-def _words() -> Column:
-    return F.array_distinct(tokens(F.col("sentence")))
-
-
-def _commonest_content_words(sentences: DataFrame) -> dict[str, int]:
-    """The vocabulary, with the number of sentences that use each word."""
-    stop_words = {part for word in StopWordsRemover.loadDefaultStopWords("english") for part in word.split("'")}
-    usage = sentences.select(F.explode("words").alias("word")).groupBy("word").count()
-    content = usage.where((F.col("count") >= _MIN_SENTENCES) & ~F.col("word").isin(sorted(stop_words)))
-    return dict(content.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE))
-
-
-def _learn_lexicon(sentences: DataFrame, themes: int) -> DataFrame:
-    """Each vocabulary ``word`` that belongs to a theme, with its ``theme_no`` and ``loading``."""
-    with storage.cached(sentences.where(F.size("words") > 0)) as worded:
-        usage = _commonest_content_words(worded)
-        vocabulary, loadings = list(usage), np.zeros((len(usage), 1))
-        if len(vocabulary) > 1:
-            vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "vector").transform(worded)
-            correlations = Correlation.corr(vectors, "vector").first()[0].toArray()
-            loadings = _factorise(correlations, np.fromiter(usage.values(), float), worded.count(), themes)
-    lexicon = pd.DataFrame({"word": vocabulary, "theme_no": loadings.argmax(axis=1), "loading": loadings.max(axis=1)})
-    lexicon = lexicon[lexicon["loading"] > 1e-6]
-    numbered = lexicon.assign(theme_no=pd.factorize(lexicon["theme_no"])[0] + 1)
-    return sentences.sparkSession.createDataFrame(numbered, "word string, theme_no int, loading double")
-
-
-def _factorise(correlations: np.ndarray, counts: np.ndarray, sentences: int, themes: int) -> np.ndarray:
-    """Non-negative loadings H, one column per theme, for which H H' is close to the words' affinities."""
-    beyond_chance = np.clip(np.nan_to_num(correlations) - 3 / np.sqrt(sentences), 0, None)
-    affinity = beyond_chance * np.sqrt(np.outer(counts, counts))
-    np.fill_diagonal(affinity, 0)
-    # Adding the mean degree keeps a rare stock phrase from claiming a theme of its own.
-    degree = affinity.sum(axis=1) + affinity.sum(axis=1).mean() + 1e-12
-    affinity /= np.sqrt(np.outer(degree, degree))
-    loadings = 0.3 * np.abs(np.linalg.eigh(affinity).eigenvectors[:, -themes:]) + 1e-3
-    for _ in range(300):
-        loadings *= 0.5 + 0.5 * (affinity @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
-    return loadings
-
-
-def _themes_raised(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per review and theme of any of its sentences."""
-    review = ["doc_id", VERSION, "star_rating", "tags"]
-    # Partitioned by document before words are split off, the groupings below need no shuffle.
-    words = _sentences(comments.repartition("doc_id")).withColumn("word", F.explode(_words()))
-    return (
-        words.join(F.broadcast(lexicon), "word")
-        .groupBy(*review, "sentence_no", "theme_no")
-        .agg(F.sum("loading").alias("weight"))
-        .groupBy(*review, "sentence_no")
-        .agg(F.max_by("theme_no", "weight").alias("theme_no"))
-        .drop("sentence_no")
-        .distinct()
-    )

@@ -83,6 +83,13 @@ class OrderedGroups:
         return OrderedGroups(self.rows.join(carried, "_slice").withColumn(name, running).drop("_carried"), self.keys)
 
 
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``rank``. Spark drops the others before the shuffle."""
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
+        F.col("rank") <= count
+    )
+
+
 def _placed(rows: DataFrame, keys: Sequence[str], number: Column, position: Column) -> DataFrame:
     # As fields of a struct, null keys join like any other value.
     group = F.struct(*keys) if keys else F.lit(0)
