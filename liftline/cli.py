@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline.experiment import Experiment
-from liftline.plans import direct_etl, end_to_end, warehouse
+from liftline.plans import direct_etl, end_to_end, recommendation, warehouse
 from liftline.plans.incremental_results import IncrementalResults
 from liftline.queries.catalogue import all_queries
 from liftline.session import get_session
@@ -78,6 +78,12 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     )
 
 
+def _recommend(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Recommend a design from raw events and a file or folder of JSON lines."""
+    inputs = arguments.events, arguments.feedback, arguments.tag_catalog
+    return recommendation.recommend_design(spark, *inputs, arguments.output, _experiment(arguments))
+
+
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store an export of nested events as daily tables. It must hold all rows of the days it replaces."""
     events = spark.read.parquet(arguments.events)
@@ -85,7 +91,7 @@ def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
         shrinking = ", ".join(daily_tables.shrinking_days(events, arguments.output, arguments.days))
         if shrinking:
             raise SystemExit(f"the export has fewer rows than are stored for {shrinking}; see --allow-fewer-rows")
-    daily_tables.land_days(events, arguments.output, arguments.days)
+    daily_tables.land_days(events, arguments.output, arguments.days, arguments.by_day)
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -158,8 +164,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     query.add_argument("--tables", help="the folder for the tables that the query keeps")
     command(_analyse, "--events", "--feedback", "--output")
+    command(_recommend, "--events", "--feedback", "--tag-catalog", "--output")
     land = command(_land, "--events", "--output", with_experiment=False)
     land.add_argument("--allow-fewer-rows", action="store_true", help="let a day shrink when it is replaced")
+    land.add_argument("--by-day", action="store_true", help="each file holds one day, so no shuffle is needed")
     command(_warehouse, "--csv-stage", "--json-stage", "--database", "--location")
     daily, sync = command(_daily, "--stores"), command(_sync, "--stores")
     for sub in (land, daily):

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def is_record(line: Column, width: int) -> Column:
-    """Whether the line is exactly ``width`` well-formed fields."""
-    return line.rlike(r"\A" + ",".join([_FIELD] * width) + r"\z")
+def raw_fields(line: Column, width: int) -> Column:
+    """The line's fields as they are written, found in one pass; null unless it is ``width`` well-formed ones."""
 
+    def if_whole(fields: Column) -> Column:
+        return F.when((F.size(fields) == width) & (F.array_join(fields, ",") == line), fields)
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a well-formed line as they are written, in an array."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{_FIELD},"), 1)
+    return F.transform(F.array(fields), if_whole)[0]
 
 
 def unquote(field: Column) -> Column:

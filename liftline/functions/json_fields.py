@@ -11,6 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _JSON_NUMBER = r"r'\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z'"
+_EXTREME = r"-?(?:0\.000\d++|\d{8,}+\.\d++|[\d.]++[eE][+-]?\d{3,}+)(?![eE])"
+_EXTREME_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_EXTREME})[\d.eE+-]++)*+)({_EXTREME})'
+# A noncharacter, which Unicode reserves for a program's own use.
+_MARK = "\ufdd0"
 
 
 def json_type(value: Column) -> Column:
@@ -23,17 +27,28 @@ def json_type(value: Column) -> Column:
 
 def as_text(name: str) -> str:
     """A string as it is, any other value as compact JSON text."""
-    return f"IF({_type(name)} NOT IN ('STRING', 'VOID'), {_as_written(name)}, {_get(name, 'string')})"
+    return f"IF({needs_line_text(name)}, {_unmarked(_as_written(name))}, {_get(name, 'string')})"
 
 
 def as_text_array(name: str) -> str:
     """An array's elements, each read like ``as_text``; null for anything but an array."""
+    elements = f"transform(from_json({_as_written(name)}, 'array<string>'), element -> {_unmarked('element')})"
     return (
         f"CASE WHEN {_type(name)} IN ('ARRAY<STRING>', 'ARRAY<VOID>') THEN {_get(name, 'array<string>')} "
-        f"WHEN startswith({_type(name)}, 'ARRAY') THEN from_json({_as_written(name)}, 'array<string>') END"
+        f"WHEN startswith({_type(name)}, 'ARRAY') THEN {elements} END"
     )
 
 
+def needs_line_text(name: str) -> str:
+    """Whether ``as_text`` reads the field from the ``line_text``, and not from the variant alone."""
+    return f"{_type(name)} NOT IN ('STRING', 'VOID')"
+
+
+def array_needs_line_text(name: str) -> str:
+    """The same for ``as_text_array``."""
+    return f"startswith({_type(name)}, 'ARRAY') AND {_type(name)} NOT IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+
+
 def as_double(path: str) -> str:
     """A number, or a string holding nothing but one; null otherwise or if it overflows."""
     text = _get(path, "string")
@@ -75,5 +90,11 @@ def _type(path: str) -> str:
 
 
 def _as_written(name: str) -> str:
-    # A variant sorts object keys and turns 4.0 into 4, so these rare values come from the text.
-    return f"from_json(line_text, '{name} STRING').{name}"
+    # A variant sorts object keys and turns 4.0 into 4, so these rare values come from the text. Numbers
+    # that the parser would respell, such as 0.0001 or 1e400, pass through it as marked strings.
+    protected = rf"""regexp_replace(line_text, r'{_EXTREME_NUMBER}', '$1"{_MARK}$2"')"""
+    return f"from_json({protected}, '{name} STRING').{name}"
+
+
+def _unmarked(value: str) -> str:
+    return rf"""regexp_replace({value}, r'\A{_MARK}|"{_MARK}([^"]*)"', '$1')"""

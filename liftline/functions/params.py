@@ -56,11 +56,6 @@ def has_repeated_key() -> Column:
     return (distinct_named < F.array_size(keys)) & (distinct_named < named)
 
 
-def only_param(key: str) -> Column:
-    """The list cut down to the one entry that decides the key; null if it has none."""
-    return F.when(_position(key) > 0, F.slice("event_params", _position(key), 1))
-
-
 def _first_entry(key: str, field: str) -> Column:
     return F.get(f"event_params.value.{field}", _position(key) - 1)
 

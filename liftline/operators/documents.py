@@ -11,6 +11,7 @@ from liftline.functions.reuse import computed_once
 from liftline.functions.text import WHITE_SPACE
 
 LOADED = "loaded"
+_TEXT_FIELDS = ("user_pseudo_id", "test_version", "comment_text")
 
 # SQL for two fields that the review view leaves out: the store's key and the epoch seconds of writing.
 DOC_ID = json_fields.only_string('_id["$oid"]')
@@ -47,6 +48,12 @@ def loaded(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == LOADED).drop("status")
 
 
+def compact(parsed: DataFrame) -> DataFrame:
+    """Parsed lines, with a null ``line_text`` wherever the ``data`` holds all that a review needs."""
+    needs = [*map(json_fields.needs_line_text, _TEXT_FIELDS), json_fields.array_needs_line_text("tags")]
+    return parsed.withColumn("line_text", F.expr(f"IF(data IS NULL OR {' OR '.join(needs)}, line_text, NULL)"))
+
+
 def set_aside(parsed: DataFrame) -> DataFrame:
     """All other parsed lines, with their ``status``."""
     return parsed.where(F.col("status") != LOADED).drop("data")
@@ -55,9 +62,7 @@ def set_aside(parsed: DataFrame) -> DataFrame:
 def review_columns(strict: bool = False) -> list[str]:
     """SQL for the typed fields of a review. Unreadable values are null, or errors if ``strict``."""
     readers = {
-        "user_pseudo_id": json_fields.as_text,
-        "test_version": json_fields.as_text,
-        "comment_text": json_fields.as_text,
+        **dict.fromkeys(_TEXT_FIELDS, json_fields.as_text),
         "star_rating": json_fields.as_int,
         "time_to_convert_seconds": json_fields.as_double,
         "tags": json_fields.as_text_array,

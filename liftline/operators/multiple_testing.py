@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline.operators.ordering import OrderedGroups
@@ -19,6 +19,14 @@ def holm(tests: DataFrame, family: Sequence[str]) -> DataFrame:
     return _capped(_ranked(tests, family).running_max("p_adjusted", scaled), "p_adjusted")
 
 
+def holm_among_few(tests: DataFrame) -> DataFrame:
+    """``holm`` for one family whose members the caller has listed, such as a handful of metrics."""
+    remaining = F.count("p_value").over(Window.orderBy(F.desc("p_value")))
+    scaled = tests.withColumn("p_adjusted", F.col("p_value") * remaining)
+    adjusted = F.least(F.max("p_adjusted").over(Window.orderBy("p_value")), F.lit(1.0))
+    return scaled.withColumn("p_adjusted", F.when(F.col("p_value").isNotNull(), adjusted))
+
+
 def benjamini_hochberg(tests: DataFrame, family: Sequence[str]) -> DataFrame:
     """Add ``q_value``, which bounds the expected share of false findings in the family."""
     scaled = F.try_divide(F.col("p_value") * F.col("family_size"), F.col("p_rank"))

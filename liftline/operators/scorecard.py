@@ -17,7 +17,7 @@ from liftline.functions import params
 from liftline.functions.distributions import normal_two_sided_tail
 from liftline.functions.numbers import sum_if
 from liftline.operators.journeys import SCROLL_EVENT
-from liftline.operators.multiple_testing import holm
+from liftline.operators.multiple_testing import holm_among_few
 from liftline.operators.significance import rounded
 from liftline.operators.visitors import subjects
 
@@ -75,7 +75,7 @@ def compare_means(events: DataFrame, metrics: Mapping[str, Column], experiment:
         F.try_divide(difference, spread).alias("standardised_difference"),
         normal_two_sided_tail(F.try_divide(difference, std_error)).alias("p_value"),
     )
-    return holm(tested, family=[]).withColumns(
+    return holm_among_few(tested).withColumns(
         {
             "p_value": rounded("p_value"),
             "p_adjusted": rounded("p_adjusted"),

@@ -19,19 +19,22 @@ def is_data_line() -> Column:
     return F.col("line_no") != 1
 
 
-def is_well_formed() -> Column:
-    """Whether the line is exactly the base table's three fields."""
-    return csv_fields.is_record(F.col("line_text"), len(BASE_EVENTS))
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's raw ``fields``, which are null unless it is exactly the base table's three."""
+    return lines.withColumn("fields", computed_once(csv_fields.raw_fields(F.col("line_text"), len(BASE_EVENTS))))
+
+
+def is_rejected() -> Column:
+    """Whether a line ``with_fields`` is a data line that is not well formed."""
+    return is_data_line() & F.col("fields").isNull()
 
 
 def accepted(lines: DataFrame) -> DataFrame:
     """The records of well-formed lines, with the file and line that each came from."""
-    records = lines.where(is_data_line() & is_well_formed())
-    split = records.withColumn("fields", computed_once(csv_fields.raw_fields(F.col("line_text"))))
     values = [csv_fields.unquote(F.get("fields", index)).alias(name) for index, name in enumerate(BASE_EVENTS.names)]
-    return split.select("file_name", "line_no", *values)
+    return with_fields(lines).where(is_data_line() & ~is_rejected()).select("file_name", "line_no", *values)
 
 
 def rejected(lines: DataFrame) -> DataFrame:
     """All other data lines, blank ones included, as they were written."""
-    return lines.where(is_data_line() & ~is_well_formed()).select("file_name", "line_no", "line_text")
+    return with_fields(lines).where(is_rejected()).select("file_name", "line_no", "line_text")

@@ -36,6 +36,13 @@ def stratum_counts(
     return side_by_side(version_counts(memberships, by=stratum), experiment, by=stratum)
 
 
+def planned_treatment_share(plan: DataFrame, experiment: Experiment = DEFAULT) -> float:
+    """The treatment's share of the two arms' ``planned_weight``; a half unless both have a positive one."""
+    served = plan.where(experiment.is_arm & (F.col("planned_weight") > 0))
+    weights = dict(served.groupBy(VERSION).max("planned_weight").collect())
+    return weights[experiment.treatment] / sum(weights.values()) if len(weights) == 2 else 0.5
+
+
 def ratio_check(counts: DataFrame, experiment: Experiment = DEFAULT, treatment_share: float = 0.5) -> DataFrame:
     """Test every stratum's split against the planned share, controlling false alarms per dimension.
 

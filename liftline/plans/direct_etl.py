@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ _EVENTS = schemas.only(schemas.WEB_EVENTS, "event_date", *schemas.VERSIONED_EVEN
 _FEEDBACK = schemas.only(
     schemas.COMMENT_DOCS, USER, VERSION, "comment_text", "star_rating", "tags", "time_to_convert_seconds"
 )
+_SCALAR_FIELDS = [name for name in _FEEDBACK.names if name != "tags"]
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,7 @@ def run_daily(
     if days is not None:
         events = events.where(F.col("event_date").isin(list(days)))
     results = visitors.visitor_results(visitors.versioned_events(events, experiment), experiment, within=["event_date"])
-    stores.results.overwrite_days(results, days)
-    return _finish(spark, stores, results, preview)
+    return _finish(spark, stores, stores.results.overwrite_days(results, days), preview)
 
 
 def sync_stores(
@@ -57,17 +57,21 @@ def sync_stores(
     Returns both tables as stored, told apart by ``target``.
     """
     base = visitors.base_events(stores.events.read(spark, schemas.VERSIONED_EVENTS), experiment)
-    results = visitors.visitor_results(base, experiment)
-    stores.results.overwrite(results)
-    return _finish(spark, stores, results, preview)
+    return _finish(spark, stores, stores.results.overwrite(visitors.visitor_results(base, experiment)), preview)
+
+
+def export_feedback(docs: DataFrame, sink: Endpoint) -> DataFrame:
+    """Overwrite a table that has no array columns with the documents, and return it as read back.
+
+    The tags are stored as the JSON text ``tags_json``, from which ``tags`` is restored.
+    """
+    sink, rows = replace(sink, arrays_as_json=True), docs.select("doc_id", *_SCALAR_FIELDS, "tags")
+    sink.overwrite(rows)
+    return sink.read_stored(docs.sparkSession, rows.schema)
 
 
 def _finish(spark: SparkSession, stores: Stores, results: DataFrame, preview: bool) -> DataFrame:
-    stores.feedback.overwrite(stores.documents.read(spark, _FEEDBACK))
-    written = {
-        "results": stores.results.read_back(spark, results.schema),
-        "feedback": stores.feedback.read_back(spark, _FEEDBACK),
-    }
+    written = {"results": results, "feedback": stores.feedback.overwrite(stores.documents.read(spark, _FEEDBACK))}
     if preview:
         for table in written.values():
             table.show(PREVIEW_ROWS)

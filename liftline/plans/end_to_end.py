@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 from liftline import storage
 from liftline.experiment import DEFAULT, VERSION, Experiment
 from liftline.operators import documents, feedback, significance, visitors
-from liftline.sources import csv_exports, schemas
-from liftline.sources.tables import replace_table
+from liftline.sources import csv_exports, schemas, stage
+from liftline.sources.tables import published_build, replace_table
 
 _log = logging.getLogger(__name__)
 
@@ -23,36 +22,36 @@ def analyse_experiment(
 ) -> DataFrame:
     """Build all of the experiment's tables below ``output`` and return its summary.
 
-    The inputs are Parquet tables of nested events and of JSON lines. Each stage replaces one
-    folder: ``export`` (gzip CSV), ``base``, ``results``, ``feedback``, ``quarantine`` and
-    ``summary``. It then marks the folder with a fingerprint of the inputs and settings, so a
-    restart skips finished stages and changed inputs rebuild them all.
+    The events are a Parquet table. The feedback is a file of JSON lines, a folder of such files, or a
+    Parquet table of ``line_text``. The stages replace ``export`` (gzip CSV) and the tables ``base``,
+    ``results``, ``feedback``, ``quarantine`` and ``summary``. Each is marked with a fingerprint of what
+    it was made from, so a restart skips finished stages, and new feedback leaves those of the events alone.
     """
     events = schemas.require_schema(spark.read.parquet(events_path), schemas.VERSIONED_EVENTS)
-    lines = schemas.require_schema(spark.read.parquet(feedback_path), schemas.FEEDBACK_LINES)
-    marker = f"_built_from_{_fingerprint(spark, [events_path, feedback_path], experiment)}"
-
-    def stage(name: str, write: Callable[[str], object]) -> str:
-        folder = f"{output}/{name}"
-        if storage.exists(spark, f"{folder}/{marker}"):
-            _log.info("%s is up to date", folder)
-        else:
-            _log.info("building %s", folder)
-            write(folder)
-            storage.touch(spark, f"{folder}/{marker}")
-        return folder
-
-    def table(name: str, rows: DataFrame) -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(stage(name, lambda folder: replace_table(rows, folder)))
-
-    flat = visitors.base_events(events, experiment)
-    export = stage("export", lambda folder: csv_exports.export_csv(flat, folder, compression="gzip"))
-    base = table("base", csv_exports.read_export(spark, export, schemas.BASE_EVENTS))
-    results = table("results", visitors.visitor_results(base, experiment))
-    with storage.cached(documents.parse_lines(lines)) as parsed:
-        stored = table("feedback", documents.loaded(parsed))
-        table("quarantine", documents.set_aside(parsed))
-    return table("summary", summary(results, stored.selectExpr(*documents.review_columns()), experiment))
+    of_events, of_feedback = _fingerprint(spark, events_path, experiment), _fingerprint(spark, feedback_path)
+
+    def is_current(folder: str | None, fingerprint: str) -> bool:
+        return folder is not None and storage.exists(spark, f"{folder}/_built_from_{fingerprint}")
+
+    def table(name: str, rows: DataFrame, fingerprint: str) -> DataFrame:
+        path = f"{output}/{name}"
+        if not is_current(published_build(spark, path), fingerprint):
+            _log.info("building %s", path)
+            replace_table(rows, path)
+            storage.touch(spark, f"{published_build(spark, path)}/_built_from_{fingerprint}")
+        return spark.read.schema(rows.schema).parquet(published_build(spark, path))
+
+    export = f"{output}/export"
+    if not is_current(export, of_events):
+        csv_exports.export_csv(visitors.base_events(events, experiment), export, compression="gzip")
+        storage.touch(spark, f"{export}/_built_from_{of_events}")
+    base = table("base", csv_exports.read_export(spark, export, schemas.BASE_EVENTS), of_events)
+    results = table("results", visitors.visitor_results(base, experiment), of_events)
+    with storage.cached(documents.compact(documents.parse_lines(_feedback_lines(spark, feedback_path)))) as parsed:
+        stored = table("feedback", documents.loaded(parsed), of_feedback)
+        table("quarantine", documents.set_aside(parsed), of_feedback)
+    reviews = stored.selectExpr(*documents.review_columns())
+    return table("summary", summary(results, reviews, experiment), of_events + of_feedback)
 
 
 def summary(results: DataFrame, reviews: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
@@ -73,8 +72,17 @@ def summary(results: DataFrame, reviews: DataFrame, experiment: Experiment = DEF
     )
 
 
-def _fingerprint(spark: SparkSession, paths: list[str], experiment: Experiment) -> str:
-    """A digest of the settings and of the names, sizes and ages of all input files. No file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+def _feedback_lines(spark: SparkSession, path: str) -> DataFrame:
+    if _files(spark, path).where(F.col("path").endswith(".parquet")).isEmpty():
+        return stage.plain_lines(spark, path)
+    return schemas.require_schema(spark.read.parquet(path), schemas.only(schemas.FEEDBACK_LINES, "line_text"))
+
+
+def _fingerprint(spark: SparkSession, path: str, experiment: Experiment | None = None) -> str:
+    """A digest of the settings and of the names, sizes and ages of an input's files. No file is opened."""
+    listing = _files(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return hashlib.sha256(repr((tuple(listing), experiment)).encode()).hexdigest()[:16]
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftline import storage
 from liftline.experiment import DEFAULT, USER, VERSION, Experiment
 from liftline.operators.visitors import views_and_clicks
 from liftline.streaming.visitor_state import VisitorLedger, conversion_time
@@ -13,32 +14,31 @@ from liftline.streaming.visitor_state import VisitorLedger, conversion_time
 class IncrementalResults:
     """Visitor results stored at ``path``, which remember up to which ``landed_at`` they are merged.
 
-    That mark is the number of the last complete batch, so it cannot disagree with the table: a
-    merge that stops halfway leaves both as they were.
+    Every published column is a minimum, so merging an event twice changes nothing. The mark is set
+    only after its merge is complete, and the marked delivery is read again in case more of it has come.
     """
 
     def __init__(self, spark: SparkSession, path: str, experiment: Experiment = DEFAULT) -> None:
         self._ledger = VisitorLedger(spark, path, experiment)
-        self._experiment = experiment
+        self._spark, self._marks, self._experiment = spark, f"{path}/merged_until", experiment
 
     def merged_until(self) -> int | None:
         """The mark in epoch microseconds, None before the first merge."""
-        return max(self._ledger.table.batches(), default=None)
+        marks = storage.glob(self._spark, f"{self._marks}/*")
+        return max((int(mark.rpartition("/")[2]) for mark in marks), default=None)
 
     def merge(self, events: DataFrame, until: int | None = None) -> None:
-        """Merge the events that landed after the mark and up to ``until`` (epoch microseconds).
-
-        Every delivery up to ``until`` must be complete. By default it is the latest in ``events``.
-        """
+        """Merge the events that landed from the mark up to ``until`` (epoch microseconds), by default all."""
         landed_at, mark = F.col("landed_at"), self.merged_until()
         if mark is not None:
-            events = events.where(landed_at > F.timestamp_micros(F.lit(mark)))
+            events = events.where(landed_at >= F.timestamp_micros(F.lit(mark)))
         if until is None:
             until = events.agg(F.unix_micros(F.max(landed_at))).first()[0]
-        if until is None or (mark is not None and until <= mark):
+        if until is None or (mark is not None and until < mark):
             return
         due = views_and_clicks(events.where(landed_at <= F.timestamp_micros(F.lit(until))), self._experiment)
-        self._ledger.merge(due, F.unix_micros(landed_at), batch=until)
+        self._ledger.merge(due, F.unix_micros(landed_at), self._ledger.table.next_batch())
+        storage.touch(self._spark, f"{self._marks}/{until}")
 
     def read(self) -> DataFrame:
         """One row per visitor, with the deliveries that inserted and converted it."""

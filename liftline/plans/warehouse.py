@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from liftline import storage
 from liftline.experiment import DEFAULT, VERSION, Experiment
 from liftline.operators import documents, staged_records, visitors
+from liftline.operators.skew import narrowed_to
 from liftline.sources import stage
 from liftline.sources.catalog import Database
 
@@ -18,9 +19,11 @@ BASE_QUARANTINE = "base_data_quarantine"
 RESULTS = "results"
 FEEDBACK = "feedback"
 FEEDBACK_QUARANTINE = "feedback_quarantine"
+FEEDBACK_FILES = "feedback_files"
 FEEDBACK_PARSED = "feedback_parsed"
 
-_LINE_COLUMNS = "file_name STRING, line_id BIGINT, line_text STRING"
+_LINE_COLUMNS = "file_name STRING, line_id BIGINT, line_digest BIGINT, line_text STRING"
+_LINE_KEY = ["file_name", "line_id", "line_digest"]
 
 
 def build_warehouse(database: Database, csv_stage: str, json_stage: str, experiment: Experiment = DEFAULT) -> DataFrame:
@@ -33,32 +36,41 @@ def build_warehouse(database: Database, csv_stage: str, json_stage: str, experim
 
 
 def load_base_table(database: Database, csv_stage: str) -> DataFrame:
-    """Create the base table anew and bulk load the first delivery of every staged CSV file.
+    """Replace the base table by the records in the first delivery of every staged CSV file.
 
-    Lines that are not three well-formed fields go to the quarantine table.
+    Later deliveries are not read. Lines that are not three well-formed fields go to the quarantine table.
     """
-    database.create_table(BASE, staged_records.RECORD_COLUMNS, replace=True)
-    database.create_table(BASE_QUARANTINE, staged_records.REJECT_COLUMNS, replace=True)
-    with stage.numbered_lines(stage.scan_stage(database.spark, csv_stage), skip_redeliveries=True) as lines:
-        database.append(BASE, staged_records.accepted(lines))
-        database.append(BASE_QUARANTINE, staged_records.rejected(lines))
+    with stage.numbered_lines(csv_stage, stage.first_deliveries(stage.list_files(database.spark, csv_stage))) as lines:
+        database.replace_table(BASE, staged_records.accepted(lines))
+        database.replace_table(BASE_QUARANTINE, staged_records.rejected(lines))
     return database.read(BASE)
 
 
 def load_documents(database: Database, json_stage: str, *, replace: bool = False) -> DataFrame:
-    """Load the staged JSON lines that neither table holds yet, and account for all lines so far.
+    """Load the staged JSON lines that are new, or with ``replace`` start afresh, and account for all lines.
 
-    Objects are stored whole in a variant column, next to the line they came from. Other lines go
-    to the quarantine table with their status.
+    Objects are stored whole in a variant column; other lines go to the quarantine table with their
+    status. Only files that no earlier run has loaded are opened. A line is known by its file's name,
+    its number and its content, so an export that is replaced under its name adds the lines that differ.
     """
-    database.create_table(FEEDBACK, f"{_LINE_COLUMNS}, data VARIANT", replace=replace)
-    database.create_table(FEEDBACK_QUARANTINE, f"{_LINE_COLUMNS}, status STRING", replace=replace)
-    with (
-        stage.numbered_lines(stage.scan_stage(database.spark, json_stage)) as lines,
-        storage.cached(documents.parse_lines(lines.withColumnRenamed("line_no", "line_id"))) as parsed,
-    ):
-        for table, rows in ((FEEDBACK, documents.loaded(parsed)), (FEEDBACK_QUARANTINE, documents.set_aside(parsed))):
-            database.append(table, rows.join(database.read(table), ["file_name", "line_id"], "left_anti"))
+    files = stage.list_files(database.spark, json_stage)
+    if not replace:
+        database.create_table(FEEDBACK, f"{_LINE_COLUMNS}, data VARIANT")
+        database.create_table(FEEDBACK_QUARANTINE, f"{_LINE_COLUMNS}, status STRING")
+        database.create_table(FEEDBACK_FILES, stage.FILE_COLUMNS)
+        files = stage.new_files(files, database.read(FEEDBACK_FILES))
+    files = storage.checkpoint(files)
+    with stage.numbered_lines(json_stage, files) as lines:
+        keyed = lines.select("file_name", "line_no", F.xxhash64("line_text"), "line_text").toDF(*_LINE_KEY, "line_text")
+        with storage.cached(documents.compact(documents.parse_lines(keyed))) as parsed:
+            tables = {FEEDBACK: documents.loaded(parsed), FEEDBACK_QUARANTINE: documents.set_aside(parsed)}
+            for table, rows in tables.items():
+                if replace:
+                    database.replace_table(table, rows)
+                else:
+                    known = narrowed_to(database.read(table).select(_LINE_KEY), files.select("file_name"))
+                    database.append(table, rows.join(known, _LINE_KEY, "left_anti"))
+    (database.replace_table if replace else database.append)(FEEDBACK_FILES, files)
     return documents.load_report(database.read(FEEDBACK), database.read(FEEDBACK_QUARANTINE))
 
 

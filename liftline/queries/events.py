@@ -36,14 +36,13 @@ def events_one_day(
 ) -> DataFrame:
     """One day's events, read from that day's table alone.
 
-    The daily tables are the export itself if it is stored by day, else those in ``tables_dir``. A
-    day that they lack is landed from the export first.
+    The daily tables are the export itself if it is stored by day, else all its days are landed
+    in ``tables_dir`` first, so that rows that came late are there too.
     """
     folder = table_path(data_dir, "web_events")
     if not daily_tables.stored_days(spark, folder):
         folder = _daily_folder(spark, tables_dir)
-        if day not in daily_tables.stored_days(spark, folder):
-            daily_tables.land_days(read_checked_table(spark, data_dir, "web_events"), folder, days=[day])
+        daily_tables.land_days(read_checked_table(spark, data_dir, "web_events"), folder)
     return exploration.event_listing(daily_tables.read_day(spark, folder, day))
 
 

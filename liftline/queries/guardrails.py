@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from liftline.experiment import DEFAULT, Experiment
 from liftline.operators import scorecard, strata
-from liftline.queries.sql_parts import ARM_COUNTS, SUBJECTS, chi_squared_tail, param
+from liftline.queries.sql_parts import ARM_COUNTS, IS_ARM, SUBJECTS, chi_squared_tail, param
 from liftline.sources.tables import read_table
 
 _CLICKED_VALUE = f"""list_filter(
@@ -85,14 +85,20 @@ PRE_TEST_BALANCE_SQL = _means_compared(
 
 
 def stratum_ratio_check(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
-    """Whether the running test is split evenly on every day, device, browser, country and medium."""
+    """Whether the running test is split as planned on every day, device, browser, country and medium."""
     events = read_table(spark, data_dir, "web_events")
-    return strata.ratio_check(strata.stratum_counts(events, experiment), experiment)
+    share = strata.planned_treatment_share(read_table(spark, data_dir, "live_plan"), experiment)
+    return strata.ratio_check(strata.stratum_counts(events, experiment), experiment, share)
 
 
 STRATUM_RATIO_CHECK_SQL = f"""WITH {_STRATA},
+plan AS (
+    SELECT if(count(*) = 2, sum(planned_weight) FILTER (test_version = 'Version B') / sum(planned_weight), 0.5) AS b
+    FROM live_plan WHERE {IS_ARM} AND planned_weight > 0),
 tested AS (
-    SELECT *, {chi_squared_tail("chi2")} AS p FROM (SELECT *, (visitors_a - visitors_b) ^ 2 / n AS chi2 FROM counts)),
+    SELECT *, {chi_squared_tail("chi2")} AS p
+    FROM (SELECT *, (visitors_b - n * b) ^ 2 / (n * b) + (visitors_a - n * (1 - b)) ^ 2 / (n * (1 - b)) AS chi2
+          FROM counts, plan)),
 scaled AS (
     SELECT *, p * count(*) OVER (PARTITION BY dimension) / count(*) OVER (PARTITION BY dimension ORDER BY p) AS step
     FROM tested)

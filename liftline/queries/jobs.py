@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import DEFAULT, Experiment
@@ -10,8 +11,10 @@ from liftline.plans import direct_etl
 from liftline.plans.end_to_end import analyse_experiment
 from liftline.plans.feedback_collection import FeedbackCollection
 from liftline.plans.incremental_results import IncrementalResults
+from liftline.plans.recommendation import recommend_design
 from liftline.queries.sql_parts import ARM_COUNTS, EVENTS, REVIEWS, VISITORS, two_by_two, utc
 from liftline.sources.connectors import Endpoint
+from liftline.sources.csv_exports import lossless_options
 from liftline.sources.tables import read_table, table_path
 from liftline.streaming.replay import period_ends
 
@@ -42,6 +45,51 @@ SELECT test_version, coalesce(size, 0) AS total_visitors, coalesce(hits, 0) AS t
 FROM rates FULL JOIN ratings USING (test_version) WHERE test_version IS NOT NULL"""
 
 
+def launch_recommendation(
+    spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
+) -> DataFrame:
+    """Which design to adopt and on what evidence, from raw events and the exports laid out as text files."""
+    output = tables_dir or storage.new_folder(spark, "launch")
+    events, tag_catalog = table_path(data_dir, "web_events"), table_path(data_dir, "tag_catalog")
+    lines = read_table(spark, data_dir, "feedback_lines").select(F.unix_micros("exported_at").alias("export"), "line_text")
+    with storage.temporary_folder(spark, "exports") as exports:
+        lines.hint("rebalance", "export").write.mode("append").partitionBy("export").text(exports)
+        return recommend_design(spark, events, exports, tag_catalog, f"{output}/launch", experiment)
+
+
+LAUNCH_RECOMMENDATION_SQL = f"""WITH
+feedback_lines AS (SELECT line_id, unnest(regexp_split_to_array(line_text, '[\\r\\n]')) AS line_text FROM main.feedback_lines),
+{VISITORS}, {REVIEWS},
+arms AS (SELECT {ARM_COUNTS} FROM visitors),
+mentions AS (
+    SELECT test_version, tag_name, count(*) AS n FROM (SELECT test_version, unnest(tags) AS tag_name FROM reviews)
+    WHERE tag_name IS NOT NULL GROUP BY ALL),
+evidence AS (
+    SELECT test_version, coalesce(size, 0) AS total_visitors, conversion_rate, coalesce(reviews, 0) AS total_reviews,
+           stars AS average_star_rating, (SELECT p FROM ({two_by_two("arms")})) AS p_value,
+           coalesce(positive, 0)::BIGINT AS positive_mentions, coalesce(negative, 0)::BIGINT AS negative_mentions,
+           top_tag, positive_mentions / nullif(positive_mentions + negative_mentions, 0) AS praise
+    FROM (VALUES ('Version A'), ('Version B')) arm(test_version)
+    LEFT JOIN (SELECT test_version, count(*) AS size, avg(is_converted::INT) AS conversion_rate
+               FROM visitors GROUP BY ALL) USING (test_version)
+    LEFT JOIN (SELECT test_version, count(*) AS reviews, avg(star_rating) AS stars FROM reviews GROUP BY ALL)
+        USING (test_version)
+    LEFT JOIN (SELECT test_version, sum(n) FILTER (polarity = 'positive') AS positive,
+                      sum(n) FILTER (polarity = 'negative') AS negative,
+                      first(tag_name ORDER BY n DESC, tag_name) AS top_tag
+               FROM mentions LEFT JOIN tag_catalog USING (tag_name) GROUP BY ALL) USING (test_version)),
+leads AS (
+    SELECT own.test_version,
+           CASE WHEN own.p_value < 0.05 THEN if(own.conversion_rate > other.conversion_rate, 'conversion', NULL)
+                WHEN own.average_star_rating > other.average_star_rating AND own.praise > other.praise
+                THEN 'feedback' END AS basis
+    FROM evidence own JOIN evidence other ON own.test_version != other.test_version)
+SELECT * EXCLUDE (praise) REPLACE (round(p_value, 6) AS p_value),
+       (SELECT test_version FROM leads WHERE basis IS NOT NULL) AS recommended_version,
+       (SELECT coalesce(max(basis), 'inconclusive') FROM leads) AS basis
+FROM evidence"""
+
+
 def direct_etl_job(
     spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT, tables_dir: str | None = None
 ) -> DataFrame:
@@ -72,6 +120,15 @@ HOSTED_STORE_SYNC_SQL = f"""WITH {VISITORS}
 SELECT 'results' AS target, * FROM results UNION ALL BY NAME {_FEEDBACK_TARGET}"""
 
 
+def feedback_warehouse_export(spark: SparkSession, data_dir: str, sink: Endpoint | None = None) -> DataFrame:
+    """Write the feedback to a warehouse without array columns, and read it back with its tags restored.
+
+    Pass ``sink`` to reach a hosted one. Without it the table is CSV, which takes no arrays either.
+    """
+    sink = sink or Endpoint("csv", {"path": storage.new_folder(spark, "feedback_export"), **lossless_options()})
+    return direct_etl.export_feedback(read_table(spark, data_dir, "comment_docs"), sink)
+
+
 def _file_stores(data_dir: str, output: str) -> direct_etl.Stores:
     return direct_etl.Stores(
         events=Endpoint.files(table_path(data_dir, "web_events")),

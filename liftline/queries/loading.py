@@ -6,6 +6,8 @@ The data folder holds the files' contents as tables, so each query first lays th
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +32,8 @@ def warehouse_build(
     with storage.temporary_folder(spark, "csv_stage") as csv, storage.temporary_folder(spark, "json_stage") as json:
         stage.put_deliveries(read_table(spark, data_dir, "staged_lines"), csv)
         stage.put_exports(read_table(spark, data_dir, "feedback_lines"), json)
-        return warehouse.build_warehouse(_database(spark, tables_dir), csv, json, experiment)
+        with _database(spark, tables_dir) as database:
+            return warehouse.build_warehouse(database, csv, json, experiment)
 
 
 WAREHOUSE_BUILD_SQL = f"""WITH {STAGED}, {REVIEWS},
@@ -47,9 +50,9 @@ UNION ALL SELECT 'feedback_parsed', test_version, count(*), NULL FROM reviews GR
 
 def staged_csv_load(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Bulk load the staged gzip CSV files into the base table, setting bad lines aside."""
-    with storage.temporary_folder(spark, "csv_stage") as folder:
+    with storage.temporary_folder(spark, "csv_stage") as folder, _database(spark, tables_dir) as database:
         stage.put_deliveries(read_table(spark, data_dir, "staged_lines"), folder)
-        return warehouse.load_base_table(_database(spark, tables_dir), folder)
+        return warehouse.load_base_table(database, folder)
 
 
 STAGED_CSV_LOAD_SQL = f"WITH {STAGED} SELECT * FROM records"
@@ -99,7 +102,8 @@ FROM ({BASE_EVENTS_SQL}) GROUP BY test_version"""
 
 def feedback_json_load(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Load the JSON exports as whole documents, and say what became of every line."""
-    return _load_exports(spark, data_dir, _database(spark, tables_dir))
+    with _database(spark, tables_dir) as database:
+        return _load_exports(spark, data_dir, database)
 
 
 FEEDBACK_JSON_LOAD_SQL = f"""WITH {REVIEWS}
@@ -114,9 +118,9 @@ def feedback_parsed(
     spark: SparkSession, data_dir: str, strict: bool = False, tables_dir: str | None = None
 ) -> DataFrame:
     """Load the JSON exports and return the typed view of the stored documents."""
-    database = _database(spark, tables_dir)
-    _load_exports(spark, data_dir, database)
-    return warehouse.create_review_view(database, strict)
+    with _database(spark, tables_dir) as database:
+        _load_exports(spark, data_dir, database)
+        return warehouse.create_review_view(database, strict)
 
 
 FEEDBACK_PARSED_SQL = f"""WITH {REVIEWS}
@@ -137,8 +141,14 @@ def _load_exports(spark: SparkSession, data_dir: str, database: Database) -> Dat
         return warehouse.load_documents(database, folder)
 
 
-def _database(spark: SparkSession, tables_dir: str | None) -> Database:
-    """The warehouse in ``tables_dir``, named after its location so that two never share a name."""
+@contextmanager
+def _database(spark: SparkSession, tables_dir: str | None) -> Iterator[Database]:
+    """The warehouse in ``tables_dir``, named after its location. Without one, it leaves the catalog again."""
     output = tables_dir or storage.new_folder(spark, "load")
-    name = f"experiment_{hashlib.sha256(output.encode()).hexdigest()[:16]}"
-    return Database(spark, name, f"{output}/warehouse")
+    database = Database(spark, f"experiment_{hashlib.sha256(output.encode()).hexdigest()[:16]}", f"{output}/warehouse")
+    try:
+        yield database
+    finally:
+        if not tables_dir:
+            # Its tables are external, so their files stay and the returned DataFrames still read them.
+            spark.sql(f"DROP DATABASE {database.name} CASCADE")

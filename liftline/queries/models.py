@@ -13,6 +13,7 @@ from liftline.models import (
     covariates,
     identity,
     page_chain,
+    rating_gap,
     shrinkage,
     themes,
 )
@@ -109,6 +110,12 @@ def comment_tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments.suggest_tags(docs, catalog)
 
 
+def rating_gap_drivers(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
+    """How much of the gap in star ratings between the arms goes with each catalogue tag, and how much with none."""
+    docs, catalog = read_table(spark, data_dir, "comment_docs"), read_table(spark, data_dir, "tag_catalog")
+    return rating_gap.rating_gap_drivers(docs, catalog, experiment)
+
+
 def comment_themes(spark: SparkSession, data_dir: str, experiment: Experiment = DEFAULT) -> DataFrame:
     """The themes in free-text comments, their weight in each arm, and how well a tag covers each."""
     return themes.comment_themes(read_table(spark, data_dir, "comment_docs"), experiment)

@@ -3,30 +3,42 @@
 A batch counts once Spark has left its ``_SUCCESS`` marker. Readers therefore see the last complete
 table whenever a job stops, a half-written batch is overwritten by its retry, and a finished batch
 is never written again.
+
+State is divided into *parts*, by day or by a hash of its key, each a folder within the batch's. A new
+batch opens only the parts that it touches, so its cost does not grow with the history.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftline import storage
-from liftline.operators.skew import narrowed_to
+from liftline.functions.numbers import DAY, floor_div
+from liftline.operators import skew
 
 IS_REMOVED = "is_removed"
+PART = "part"
 
 _log = logging.getLogger(__name__)
 
 
+def day_of(micros: Column) -> Column:
+    """The part for a time in epoch microseconds."""
+    return floor_div(micros, DAY)
+
+
 class AppendTable:
-    """A table to which each batch adds rows. ``columns`` is its schema in DDL form."""
+    """A table to which each batch adds rows. ``columns`` is its schema in DDL form; ``part`` is a whole number."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
-        self.spark, self.path, self.columns = spark, path, columns
+    def __init__(self, spark: SparkSession, path: str, columns: str, part: Column | None = None) -> None:
+        self.spark, self.path, self.columns, self._part = spark, path, columns, part
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
@@ -35,62 +47,97 @@ class AppendTable:
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch is complete."""
-        return storage.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+        return storage.exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
+
+    def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
+        return max(self.batches(), default=-1) + 1
+
+    def folder(self, batch: int, part: int | None = None) -> str:
+        """Where a batch, or one part of it, is stored."""
+        return f"{self.path}/batch={batch}" + ("" if part is None else f"/{PART}={part}")
+
+    def batches_by_part(self, parts: Iterable[int] | None = None, before: int | None = None) -> dict[int, list[int]]:
+        """For the given parts, or all, the complete batches that hold rows of them."""
+        complete = {batch for batch in self.batches() if before is None or batch < before}
+        names = "*" if parts is None else "{" + ",".join(map(str, parts)) + "}"
+        found = defaultdict(list)
+        for folder in storage.glob(self.spark, f"{self.path}/batch=*/{PART}={names}") if complete else ():
+            batch, part = (int(name.partition("=")[2]) for name in folder.split("/")[-2:])
+            if batch in complete:
+                found[part].append(batch)
+        return found
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Add the rows as the given batch, unless that is already complete."""
         if self.has_batch(batch):
-            _log.info("%s is already complete", self._folder(batch))
+            _log.info("%s is already complete", self.folder(batch))
             return
-        _log.info("writing %s", self._folder(batch))
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(batch))
+        _log.info("writing %s", self.folder(batch))
+        writer = rows.write
+        if self._part is not None:
+            writer = rows.withColumn(PART, self._part).hint("rebalance", PART).write.partitionBy(PART)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+        writer.mode("overwrite").options(**options).parquet(self.folder(batch))
 
-    def write_unseen(self, rows: DataFrame, batch: int, among: Column | None = None) -> None:
-        """Add the distinct rows that no earlier batch holds. ``rows`` is read twice, so cache it.
+    def write_unseen(self, rows: DataFrame, batch: int) -> None:
+        """Add to a table with parts the distinct rows that no earlier batch holds. Cache ``rows`` first.
 
-        ``among`` is a filter that every stored copy of them meets. Grouping both sides folds copies
-        before the shuffle, which an anti join does not.
+        Grouping both sides folds copies before the shuffle, which an anti join does not.
         """
-        earlier = [done for done in self.batches() if done < batch]
-        stored = self.read_batches(earlier)
-        if earlier:
-            stored = narrowed_to(stored if among is None else stored.where(among), rows)
+        stored = self.read_folders([])
+        if any(done < batch for done in self.batches()):
+            stored = looked_up(lambda parts: self.read(batch, parts), rows.withColumn(PART, self._part))
         marked = stored.withColumn("is_stored", F.lit(True))
         both = marked.unionByName(rows.withColumn("is_stored", F.lit(False)))
         seen = both.groupBy(*stored.columns).agg(F.max("is_stored").alias("is_stored"))
         self.write(seen.where("NOT is_stored").drop("is_stored"), batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or only those of the batches before the given one."""
-        return self.read_batches([batch for batch in self.batches() if before is None or batch < before])
+    def read(self, before: int | None = None, parts: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or only those of the batches before the given one and of the given parts."""
+        if parts is None:
+            return self.read_batches([batch for batch in self.batches() if before is None or batch < before])
+        by_part = self.batches_by_part(parts, before)
+        return self.read_folders([self.folder(batch, part) for part, batches in by_part.items() for batch in batches])
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given complete batches."""
-        if not batches:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.columns}>>)) LIMIT 0")
-        return self.spark.read.schema(self.columns).parquet(*map(self._folder, batches))
+        return self.read_folders([self.folder(batch) for batch in batches])
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.columns}>>)) LIMIT 0")
+        return self.spark.read.schema(self.columns).parquet(*folders, recursiveFileLookup=True)
 
 
 class KeyedTable:
     """A table in which each batch inserts, updates or removes rows by key.
 
-    A batch stores only the rows it changes, and reading keeps each key's latest row. After every
-    ``compact_every`` batches the whole table is saved as a snapshot, so that a read never merges
-    more than that many. Folders older than the last but one snapshot are not read again and may be
-    expired.
+    A batch stores only the rows it changes, and reading keeps each key's latest row. ``part`` must
+    depend on the key alone. By default it is a hash bucket of the first key; their number is that of
+    the cluster's cores when the table is first written.
+
+    A part that has changed ``compact_every`` times is saved whole as a snapshot. What its previous
+    snapshot superseded then expires, which leaves readers that long to finish. A job removes only the
+    folders that it wrote itself; ``superseded`` names those that earlier runs left behind.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        keys: Sequence[str],
+        part: Column | None = None,
+        compact_every: int = 16,
     ) -> None:
+        self.spark, self.path = spark, path
+        self._keys, self._given_part, self._compact_every = list(keys), part, compact_every
         stored = f"{columns}, {IS_REMOVED} BOOLEAN, changed_in BIGINT"
-        self._changes = AppendTable(spark, f"{path}/changes", stored)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
-        self._keys, self._compact_every = list(keys), compact_every
+        self._changes = AppendTable(spark, f"{path}/changes", stored, F.col(PART))
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, F.col(PART))
+        self._own_folders = storage.OwnFolders(spark)
 
     def batches(self) -> list[int]:
         """The numbers of the applied batches, in order."""
@@ -102,35 +149,39 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number after that of the last applied batch."""
-        return max(self.batches(), default=-1) + 1
+        return self._changes.next_batch()
 
     def write(self, changes: DataFrame, batch: int) -> None:
         """Apply one row per changed key; a true ``is_removed`` column removes the key."""
         if self.has_batch(batch):
             return
-        snapshot, unmerged = self._live_batches(before=None)
-        if any(done > batch for done in snapshot + unmerged):
+        if any(done > batch for done in self.batches()):
             raise ValueError(f"batch {batch} comes after a later batch; numbers must increase")
         if IS_REMOVED not in changes.columns:
             changes = changes.withColumn(IS_REMOVED, F.lit(False))
-        stamp = {"changed_in": F.lit(batch).cast("long")}
-        self._changes.write(changes.withColumns(stamp), batch)
-        if len(unmerged) + 1 >= self._compact_every:
-            self._snapshots.write(self.read().withColumns({IS_REMOVED: F.lit(False), **stamp}), batch)
+        self._store(self._changes, changes, batch)
+        if len(self.batches()) >= self._compact_every:
+            self._compact(batch)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the given batch.
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, parts: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as they stood before the given batch; of all parts or the given ones.
 
-        ``matching`` holds wanted values of some or all key columns. Nearly all other rows are
-        dropped before the merge, so a small batch shuffles only its own share of a large table.
+        ``matching`` holds wanted values of some or all key columns, and their ``part`` unless that
+        follows from them. Only those parts are opened, and nearly all other rows are dropped before
+        the merge.
         """
-        snapshot, unmerged = self._live_batches(before)
-        rows = self._changes.read_batches(unmerged)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_batches(snapshot))
-        if matching is not None and snapshot + unmerged:
-            rows = narrowed_to(rows, matching)
-        if len(snapshot + unmerged) > 1:
+
+        def live_rows(some: Iterable[int] | None) -> DataFrame:
+            return self._changes.read_folders([name for own in self._live(some, before).values() for name in own])
+
+        n_batches = sum(before is None or batch < before for batch in self.batches())
+        if matching is not None and n_batches:
+            rows = looked_up(live_rows, matching if PART in matching.columns else matching.withColumn(PART, self._part))
+        else:
+            rows = live_rows(parts)
+        if n_batches > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("changed_in"))
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
         return rows.where(~F.col(IS_REMOVED)).drop(IS_REMOVED, "changed_in")
@@ -139,9 +190,68 @@ class KeyedTable:
         """What one batch published, with the ``is_removed`` flag."""
         return self._changes.read_batches([batch]).drop("changed_in")
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches after it."""
-        limit = float("inf") if before is None else before
-        snapshot = [batch for batch in self._snapshots.batches() if batch < limit][-1:]
-        floor = max(snapshot, default=float("-inf"))
-        return snapshot, [batch for batch in self.batches() if floor < batch < limit]
+    def parts(self, before: int | None = None) -> list[int]:
+        """The parts that have rows, in order."""
+        return sorted(self._live(None, before))
+
+    def superseded(self, parts: Iterable[int] | None = None) -> list[str]:
+        """The folders that each part's last snapshot but one has replaced. Nothing reads them any more."""
+        changes, folders = self._changes.batches_by_part(parts), []
+        for part, snapshots in self._snapshots.batches_by_part(parts).items():
+            *older, _ = sorted(snapshots)
+            folders += [self._snapshots.folder(batch, part) for batch in older[:-1]]
+            folders += [self._changes.folder(batch, part) for batch in changes[part] if older and batch <= older[-1]]
+        return folders
+
+    @cached_property
+    def _part(self) -> Column:
+        if self._given_part is not None:
+            return self._given_part
+        marker = f"{self.path}/_buckets="
+        if not storage.glob(self.spark, f"{marker}*"):
+            storage.touch(self.spark, f"{marker}{self.spark.sparkContext.defaultParallelism}")
+        buckets = int(storage.glob(self.spark, f"{marker}*")[0].rpartition("=")[2])
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(buckets))
+
+    def _live(self, parts: Iterable[int] | None, before: int | None) -> dict[int, list[str]]:
+        """The folders of each part's latest snapshot, if it has one, and of its changes since."""
+        snapshots = {part: max(batches) for part, batches in self._snapshots.batches_by_part(parts, before).items()}
+        live = defaultdict(list, {part: [self._snapshots.folder(batch, part)] for part, batch in snapshots.items()})
+        for part, batches in self._changes.batches_by_part(parts, before).items():
+            unmerged = [batch for batch in batches if part not in snapshots or batch > snapshots[part]]
+            live[part] += [self._changes.folder(batch, part) for batch in unmerged]
+        return live
+
+    def _store(self, table: AppendTable, rows: DataFrame, batch: int) -> None:
+        table.write(rows.withColumns({"changed_in": F.lit(batch).cast("long"), PART: self._part}), batch)
+        self._own_folders.add(table.folder(batch))
+
+    def _compact(self, batch: int) -> None:
+        written = storage.glob(self.spark, f"{self._changes.folder(batch)}/{PART}=*")
+        live = self._live([int(folder.rpartition("=")[2]) for folder in written], before=None)
+        unmerged = {part: sum(name.startswith(self._changes.path) for name in own) for part, own in live.items()}
+        if due := [part for part, count in unmerged.items() if count >= self._compact_every]:
+            self._store(self._snapshots, self.read(parts=due).withColumn(IS_REMOVED, F.lit(False)), batch)
+            self._own_folders.remove(self.superseded(due))
+
+
+def looked_up(read_parts: Callable[[list[int]], DataFrame], wanted: DataFrame) -> DataFrame:
+    """The stored rows that match one of ``wanted``, which names the ``part`` of each, and very rarely another.
+
+    Parts are searched in waves whose wanted keys fit a broadcast, so stored rows are not shuffled
+    even for a very large batch, unless a single part has more wanted keys than that.
+    """
+    waves: list[list[int]] = [[]]
+    room = skew.BROADCAST_HASHES
+    for part, size in sorted(wanted.groupBy(PART).count().collect()):
+        if size > room and waves[-1]:
+            waves.append([])
+            room = skew.BROADCAST_HASHES
+        waves[-1].append(part)
+        room -= size
+
+    def search(parts: list[int]) -> DataFrame:
+        return skew.narrowed_to(read_parts(parts), wanted.where(F.col(PART).isin(parts)).drop(PART))
+
+    *earlier, last = waves
+    return reduce(DataFrame.union, [storage.checkpoint(search(parts)) for parts in earlier], search(last))

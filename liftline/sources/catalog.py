@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from liftline import storage
+from liftline.sources import tables
 
 
 class Database:
@@ -18,24 +20,23 @@ class Database:
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         self.spark, self.name, self.location = spark, name, storage.qualified(spark, location)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION {_literal(self._folder('_database'))}")
 
-    def create_table(self, table: str, columns: str, *, replace: bool = False) -> None:
-        """Create a typed table. Rows that it already has are kept, unless ``replace`` is set."""
-        name, folder = self._qualify(table), self._folder(table)
-        if replace:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_literal(folder)}")
-        if replace and storage.exists(self.spark, folder):
-            self.spark.createDataFrame([], columns).coalesce(1).write.insertInto(name, overwrite=True)
+    def create_table(self, table: str, columns: str) -> None:
+        """Create a typed table. Rows that it already has are kept."""
+        if build := tables.published_build(self.spark, self._folder(table)):
+            self._point(table, StructType.fromDDL(columns), build)
+        else:
+            self.replace_table(table, self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{columns}>>))"))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, taking from them the table's columns by name."""
         rows.select(self.read(table).columns).write.insertInto(self._qualify(table))
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Create or replace a table from a query."""
-        rows.write.saveAsTable(self._qualify(table), format="parquet", mode="overwrite", path=self._folder(table))
+        """Create or replace a table from a query. The old rows stay readable until the new ones are whole."""
+        stored = tables.replace_table(rows, self._folder(table))
+        self._point(table, stored.schema, tables.published_build(self.spark, self._folder(table)))
 
     def replace_view(self, view: str, table: str, expressions: Sequence[str]) -> None:
         """Define a view over a table. It is computed when read, so it shows later rows too."""
@@ -46,6 +47,15 @@ class Database:
         """A table or view of this database."""
         return self.spark.table(self._qualify(name))
 
+    def _point(self, table: str, schema: StructType, build: str) -> None:
+        name, location = self._qualify(table), f"LOCATION {_literal(build)}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET {location}")
+            if self.read(table).schema == schema:
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {location}")
+
     def _qualify(self, name: str) -> str:
         return f"{_quote(self.name)}.{_quote(name)}"
 

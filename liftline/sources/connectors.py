@@ -6,12 +6,14 @@ class path, an ``Endpoint`` reaches them in the same way as it reaches files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from liftline import storage
 from liftline.sources.daily_tables import restore_blank_day, stored_days
@@ -26,12 +28,15 @@ class Endpoint:
     """A table behind a connector. Options may hold credentials, so they are never printed.
 
     Set ``schemaless`` for a store that would otherwise guess its schema from a sample, as document
-    stores do.
+    stores do. Set ``arrays_as_json`` for one without array columns: ``tags`` is then stored as the JSON
+    text ``tags_json``, and restored when it is read. ``table_option`` is the option that names the table.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     schemaless: bool = False
+    arrays_as_json: bool = False
+    table_option: str = "dbtable"
 
     @classmethod
     def files(cls, path: str, file_format: str = "parquet") -> Endpoint:
@@ -40,36 +45,57 @@ class Endpoint:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read the schema's columns: imposed on a schemaless store, checked against any other."""
-        reader = spark.read.format(self.format).options(**self.options)
         if self.format in _FILE_FORMATS - _SCHEMALESS_FORMATS:
             # A day in a folder name has no stored type, and Spark would take it for a number.
-            in_files = [name for name in schema.names if name != "event_date" or not self._day_folders(spark)]
-            require_schema(reader.load(), only(schema, *in_files))
+            stored = self._stored_schema(schema)
+            in_files = [name for name in stored.names if name != "event_date" or not self._day_folders(spark)]
+            require_schema(spark.read.format(self.format).options(**self.options).load(), only(stored, *in_files))
         return self.read_back(spark, schema)
 
     def read_back(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Read a table that was written with this schema. Its files are not inspected, and may be none."""
-        reader = spark.read.format(self.format).options(**self.options)
+        return self.read_stored(spark, schema).select(schema.names)
+
+    def read_stored(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Like ``read_back``, with the columns as they are stored and any restored arrays after them."""
+        reader, stored = spark.read.format(self.format).options(**self.options), self._stored_schema(schema)
         if self.schemaless or self.format in _FILE_FORMATS:
-            reader = reader.schema(schema)
-        rows = require_schema(reader.load(), schema).select(schema.names)
+            reader = reader.schema(stored)
+        rows = require_schema(reader.load(), stored).select(stored.names)
+        arrays = self._json_columns(schema).items()
+        rows = rows.withColumns({name: F.from_json(text, schema[name].dataType) for name, text in arrays})
         return restore_blank_day(rows) if "event_date" in schema.names and self._day_folders(spark) else rows
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return it as stored."""
         self._writer(rows).save()
+        return self.read_back(rows.sparkSession, rows.schema)
+
+    def overwrite_days(self, rows: DataFrame, days: Sequence[str] | None) -> DataFrame:
+        """Make ``rows`` the content of these ``event_date`` values, or of all. No other day is read or written.
 
-    def overwrite_days(self, rows: DataFrame, days: Sequence[str] | None) -> None:
-        """Make ``rows`` the table's content for these ``event_date`` values, or for all if None."""
+        Files get a folder per day, and the whole table is returned. A connector can only overwrite a
+        table whole, so there each day is a table of its own, named ``<table>_YYYYMMDD``, and the days
+        that were written are returned.
+        """
         if self.format in _FILE_FORMATS:
             self._overwrite_day_folders(rows, days)
-        elif days is None:
-            self.overwrite(rows)
-        else:
-            # A connector can only overwrite the whole table, so the other days are saved first.
-            self._writer(rows.limit(0)).mode("append").save()
-            others = self.read(rows.sparkSession, rows.schema).where(~F.col("event_date").isin(list(days)))
-            self.overwrite(storage.checkpoint(others.unionByName(rows)))
+            return self.read_back(rows.sparkSession, rows.schema)
+        with storage.temporary_folder(rows.sparkSession, "days") as scratch:
+            # Computed in full before any table is touched, and laid out so that each day is read once.
+            computed = Endpoint.files(f"{scratch}/rows").overwrite_days(rows, None)
+            days = sorted(stored_days(rows.sparkSession, f"{scratch}/rows") if days is None else set(days))
+            tables = {day: self.of_day(day) for day in days}
+            written = [table.overwrite(computed.where(F.col("event_date") == day)) for day, table in tables.items()]
+        return reduce(DataFrame.unionByName, written, rows.limit(0))
+
+    def of_day(self, day: str) -> Endpoint:
+        """The table in which a connector keeps one day."""
+        if self.table_option not in self.options:
+            raise ValueError(f"set table_option to the option that names the table; it is not {self.table_option!r}")
+        if not re.fullmatch(r"\w+", day, re.ASCII):
+            raise ValueError(f"{day!r} cannot be part of a table's name")
+        return replace(self, options={**self.options, self.table_option: f"{self.options[self.table_option]}_{day}"})
 
     def _overwrite_day_folders(self, rows: DataFrame, days: Sequence[str] | None) -> None:
         by_day = rows.hint("rebalance", "event_date")
@@ -87,5 +113,16 @@ class Endpoint:
     def _day_folders(self, spark: SparkSession) -> set[str]:
         return stored_days(spark, self.options["path"]) if self.format in _FILE_FORMATS else set()
 
+    def _json_columns(self, schema: StructType) -> dict[str, str]:
+        """The arrays that are stored as JSON text, with the names that they get."""
+        arrays = [column.name for column in schema if isinstance(column.dataType, ArrayType)]
+        return {name: f"{name}_json" for name in arrays} if self.arrays_as_json else {}
+
+    def _stored_schema(self, schema: StructType) -> StructType:
+        texts = self._json_columns(schema)
+        return StructType([StructField(texts[own.name], StringType()) if own.name in texts else own for own in schema])
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).options(**self.options).mode("overwrite")
+        texts = self._json_columns(rows.schema)
+        stored = rows.withColumns({name: F.to_json(name) for name in texts}).withColumnsRenamed(texts)
+        return stored.write.format(self.format).options(**self.options).mode("overwrite")

@@ -29,14 +29,15 @@ def export_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of all files of an export."""
-    return spark.read.schema(schema).options(**_read_options()).csv(folder)
+    return spark.read.schema(schema).options(**lossless_options()).csv(folder)
 
 
 def stream_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Like ``read_export``, as a stream that takes each file once."""
-    return spark.readStream.schema(schema).options(**_read_options()).csv(folder)
+    return spark.readStream.schema(schema).options(**lossless_options()).csv(folder)
 
 
-def _read_options() -> dict[str, str]:
+def lossless_options() -> dict[str, str]:
+    """Options under which one CSV table can be both written and read back unchanged."""
     # Spark reads "" as null too, unless the null marker is some text that no field holds.
     return {**_DIALECT, "multiLine": "true", "nullValue": storage.unique_name("null")}

@@ -11,14 +11,15 @@ from liftline import storage
 from liftline.sources.schemas import WEB_EVENTS, require_schema
 
 
-def land_days(events: DataFrame, folder: str, days: Sequence[str] | None = None) -> None:
+def land_days(events: DataFrame, folder: str, days: Sequence[str] | None = None, by_day: bool = False) -> None:
     """Store events, or those of the given days, unchanged under their day.
 
     The days that are written are replaced, so ``events`` must hold all their rows, late ones
     included. Other days stay. Rebalancing splits a busy day over many tasks and keeps a quiet one
-    from scattering into small files.
+    from scattering into small files. An export whose files already come ``by_day`` needs no such shuffle.
     """
-    writer = _of_days(events, days).hint("rebalance", "event_date").write.partitionBy("event_date")
+    events = _of_days(events, days)
+    writer = (events if by_day else events.hint("rebalance", "event_date")).write.partitionBy("event_date")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 

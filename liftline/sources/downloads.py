@@ -15,7 +15,6 @@ _FIELDS = ["user_pseudo_id", "test_version", "comment_text", "star_rating", "tim
 # Numbers are declared as text, so that only a wrong number of fields makes a record a bad one.
 _SCHEMA = ", ".join(f"{name} STRING" for name in [*_FIELDS, "bad_record"])
 _DIALECT = {
-    "header": "true",
     "multiLine": "true",
     **QUOTING,
     "lineSep": "\r\n",
@@ -42,10 +41,18 @@ def import_downloads(spark: SparkSession, folder: str, table: str, quarantine: s
     Records with a wrong number of fields go to ``quarantine``. Empty values and unreadable numbers
     become null, and tags lose their padding.
     """
-    records = spark.read.schema(_SCHEMA).options(**_DIALECT).csv(folder, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     file_name = F.coalesce(label_of(path), name_of(path, F.lit(depth_of(spark, folder))))
-    named = records.select(file_name.alias("file_name"), *_FIELDS, "bad_record")
+
+    def records(header: bool, files: Column) -> DataFrame:
+        rows = spark.read.schema(_SCHEMA).options(**_DIALECT).csv(folder, header=header, recursiveFileLookup=True)
+        return rows.where(files).select(file_name.alias("file_name"), *_FIELDS, "bad_record")
+
+    # The parser passes over a blank header, and would take the first record for one.
+    contents = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    starts_blank = F.hex(F.substring("content", 1, 5)).rlike("^(EFBBBF)?0D0A")
+    has_blank_header = path.isin([row.file_path for row in contents.where(starts_blank).select(path).collect()])
+    named = records(True, ~has_blank_header).union(records(False, has_blank_header))
     is_bad = F.col("bad_record").isNotNull()
     with storage.cached(named) as parsed:
         replace_table(parsed.where(is_bad).select("file_name", "bad_record"), quarantine)

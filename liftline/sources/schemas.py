@@ -39,6 +39,7 @@ VERSIONED_EVENTS = only(WEB_EVENTS, "user_pseudo_id", "event_name", "event_param
 BASE_EVENTS = _struct(user_pseudo_id=_TEXT, event_name=_TEXT, test_version=_TEXT)
 ROUND_EVENTS = _struct(round_id=_LONG, user_pseudo_id=_TEXT, event_name=_TEXT, test_version=_TEXT)
 ROUND_PLAN = _struct(round_id=_LONG, test_version=_TEXT, planned_weight=_INT)
+LIVE_PLAN = only(ROUND_PLAN, "test_version", "planned_weight")
 STAGED_LINES = _struct(file_name=_TEXT, staged_at=_TIME, line_no=_LONG, line_text=_TEXT)
 COMMENT_DOCS = _struct(
     doc_id=_TEXT,

@@ -23,6 +23,8 @@ from liftline.operators.skew import broadcast_if_small
 from liftline.sources.labelled_files import depth_of, encoded_length, label_of, name_of, write_labelled
 
 LINES_PER_PART = 100_000
+FILE_COLUMNS = """path STRING, modified_at TIMESTAMP, size BIGINT,
+    file_name STRING, staged_at TIMESTAMP, first_line BIGINT"""
 
 # A line that its position in the file cannot convey (it follows a gap in the numbering, or holds a
 # line break) is written as this record separator and a JSON object, as in RFC 7464.
@@ -63,29 +65,52 @@ def put_exports(lines: DataFrame, stage: str) -> None:
     put_deliveries(deliveries, stage, compression="none")
 
 
-def scan_stage(spark: SparkSession, stage: str) -> DataFrame:
-    """The raw lines of all staged files, to be passed to ``numbered_lines``."""
-    return _with_origin(spark.read.option("recursiveFileLookup", True).text(stage), stage)
+def plain_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of a text file or a folder of them, where line numbers do not matter."""
+    name = name_of(F.col("_metadata.file_path"), F.lit(depth_of(spark, location)))
+    return spark.read.text(location, recursiveFileLookup=True).select(name, "value").toDF("file_name", "line_text")
 
 
-def stream_stage(spark: SparkSession, stage: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``scan_stage``, as a stream that takes each file once, oldest first."""
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(stage), stage)
+def list_files(spark: SparkSession, stage: str) -> DataFrame:
+    """The ``FILE_COLUMNS`` of every staged file, and the delivery that it belongs to. No file is opened."""
+    path, modified_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    label = F.split(label_of(path), "_", 3)
+    return spark.read.load(stage, "binaryFile", recursiveFileLookup=True).select(
+        path.alias("path"),
+        modified_at.alias("modified_at"),
+        F.col("length").alias("size"),
+        F.coalesce(label[2], name_of(path, F.lit(depth_of(spark, stage)))).alias("file_name"),
+        F.coalesce(F.timestamp_micros(label[0].cast("long")), modified_at).alias("staged_at"),
+        F.coalesce(label[1].cast("long"), F.lit(1)).alias("first_line"),
+    )
+
+
+def first_deliveries(files: DataFrame) -> DataFrame:
+    """The listed files that belong to the earliest delivery of their name."""
+    earliest = F.min("staged_at").over(Window.partitionBy("file_name"))
+    return files.withColumn("earliest", earliest).where("staged_at = earliest").drop("earliest")
+
+
+def new_files(files: DataFrame, taken: DataFrame) -> DataFrame:
+    """The listed files that are not among the ``taken`` ones. A file that was replaced under its path is new."""
+    return files.join(taken, ["path", "modified_at", "size"], "left_anti")
 
 
 @contextmanager
-def numbered_lines(scanned: DataFrame, *, skip_redeliveries: bool = False) -> Iterator[DataFrame]:
-    """Give scanned lines their delivery and line number, for the length of a ``with`` block.
+def numbered_lines(stage: str, files: DataFrame) -> Iterator[DataFrame]:
+    """The lines of some of a stage's listed files, with delivery and number, for the length of a ``with`` block.
 
-    The files are read once. A task numbers the lines of each file block as it reads them, and a
-    table with one row per block turns that into line numbers; lines are shuffled only if that table
-    is too large to broadcast. With ``skip_redeliveries``, only each file's earliest delivery is kept.
+    These files are read once, and no other is opened. A task numbers the lines of each file block as
+    it reads them, and a table with one row per block turns that into line numbers; lines are shuffled
+    only if that table is too large to broadcast.
     """
+    files, path = storage.checkpoint(files), F.col("_metadata.file_path")
+    # To plan the scan, Spark holds all of the stage's paths in one place anyway.
+    chosen = path.isin([row.path for row in files.select("path").collect()])
+    text = files.sparkSession.read.text(stage, recursiveFileLookup=True).where(chosen)
+    scanned = text.select("value", path.alias("path"), F.col("_metadata.file_block_start").alias("block_start"))
     with storage.cached(scanned.withColumn("serial", F.monotonically_increasing_id())) as lines:
-        blocks = storage.checkpoint(_blocks(lines, skip_redeliveries))
+        blocks = storage.checkpoint(_blocks(lines, files))
         located = lines.join(broadcast_if_small(blocks), ["path", "block_start"])
         yield located.select(
             "file_name",
@@ -101,32 +126,10 @@ def _escaped(field: str) -> Column:
     return F.when(value.startswith(_ESCAPE), F.get_json_object(F.substr(value, F.lit(2)), f"$.{field}"))
 
 
-def _with_origin(text: DataFrame, stage: str) -> DataFrame:
-    return text.select(
-        "value",
-        F.lit(depth_of(text.sparkSession, stage)).alias("stage_depth"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
-
-
-def _blocks(lines: DataFrame, skip_redeliveries: bool) -> DataFrame:
+def _blocks(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each file block's delivery, and the ``shift`` from its lines' serials to their numbers."""
-    label = F.split(label_of(F.col("path")), "_", 3)
-    origin = {
-        "staged_at": F.coalesce(F.timestamp_micros(label[0].cast("long")), "modified_at"),
-        "first_line": F.coalesce(label[1].cast("long"), F.lit(1)),
-        "file_name": F.coalesce(label[2], name_of(F.col("path"), F.col("stage_depth"))),
-    }
-    blocks = (
-        lines.groupBy("path", "block_start", "modified_at", "stage_depth")
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
-        .withColumns(origin)
-    )
-    if skip_redeliveries:
-        earliest = F.min("staged_at").over(Window.partitionBy("file_name"))
-        blocks = blocks.withColumn("earliest", earliest).where("staged_at = earliest")
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name", "path").orderBy("block_start")) - F.col("lines")
+    counted = lines.groupBy("path", "block_start").agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
+    blocks = counted.join(files, "path")
+    lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("block_start")) - F.col("lines")
     shift = F.col("first_line") + lines_before - F.col("first_serial")
     return blocks.select("path", "block_start", "file_name", "staged_at", shift.alias("shift"))

@@ -1,9 +1,14 @@
-"""Whole Parquet tables: the inputs in a data folder, and outputs that a job replaces."""
+"""Whole Parquet tables: the inputs in a data folder, and outputs that a job replaces.
+
+An output is a folder of numbered builds, of which the last published one counts. A build is never
+changed by a later one, so a reader always has a whole table, even if a replacement fails.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftline import storage
 from liftline.sources import schemas
 from liftline.sources.connectors import Endpoint
 
@@ -11,12 +16,14 @@ INPUT_TABLES = {
     "web_events": schemas.WEB_EVENTS,
     "round_events": schemas.ROUND_EVENTS,
     "round_plan": schemas.ROUND_PLAN,
+    "live_plan": schemas.LIVE_PLAN,
     "staged_lines": schemas.STAGED_LINES,
     "comment_docs": schemas.COMMENT_DOCS,
     "feedback_lines": schemas.FEEDBACK_LINES,
     "report_files": schemas.REPORT_FILES,
     "tag_catalog": schemas.TAG_CATALOG,
 }
+_PUBLISHED = "_published"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,6 +42,23 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Create or replace the table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write ``rows`` as a new build of the table at ``path``, publish it once it is whole, and return it."""
+    spark = rows.sparkSession
+    numbers = [int(build.rpartition("-")[2]) for build in storage.glob(spark, f"{path}/build-*")]
+    build = f"{path}/build-{max(numbers, default=0) + 1:08}"
+    rows.write.parquet(build)
+    storage.touch(spark, f"{build}/{_PUBLISHED}")
+    return spark.read.schema(rows.schema).parquet(build)
+
+
+def published_build(spark: SparkSession, path: str) -> str | None:
+    """The folder of plain Parquet files that is the table at ``path`` now, if there is one."""
+    markers = storage.glob(spark, f"{path}/build-*/{_PUBLISHED}")
+    return max(markers).rpartition("/")[0] if markers else None
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``replace_table`` last published at ``path``."""
+    if build := published_build(spark, path):
+        return spark.read.parquet(build)
+    raise FileNotFoundError(f"no table has been published at {path}")

@@ -11,7 +11,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,24 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+class OwnFolders:
+    """Remembers the folders that a job has just written, as only those may be removed by it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._written = spark, set[str]()
+
+    def add(self, folder: str) -> None:
+        """Note a folder that was written in this run, together with the folders in it."""
+        self._written.add(folder)
+
+    def remove(self, folders: Iterable[str]) -> None:
+        """Remove those of the folders that lie directly in a noted one, and leave all others."""
+        for folder in folders:
+            if folder.rpartition("/")[0] in self._written:
+                file_system, path = _resolve(self._spark, folder)
+                file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and continue from a reliable copy in the shared folder."""
     spark = rows.sparkSession

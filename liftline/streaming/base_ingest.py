@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import TIME, USER, VERSION
 from liftline.operators.visitors import versioned_events
-from liftline.sources.batch_tables import AppendTable
+from liftline.sources.batch_tables import AppendTable, day_of
 from liftline.streaming.job import LiveJob
 
 
 class BaseIngest(LiveJob):
     """Appends each distinct versioned event once, however much later a copy of it lands."""
 
-    @property
+    @cached_property
     def table(self) -> AppendTable:
         """The base table, with the event time that tells a repeated delivery from a repeated action."""
         columns = "user_pseudo_id STRING, event_timestamp BIGINT, event_name STRING, test_version STRING"
-        return AppendTable(self.spark, f"{self.folder}/base", columns)
+        return AppendTable(self.spark, f"{self.folder}/base", columns, day_of(F.col(TIME)))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return versioned_events(arrivals, self.experiment).select(USER, TIME, "event_name", VERSION)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with storage.cached(rows):
-            # A copy has its original's time, so Parquet statistics skip all files outside the batch's span.
-            span = rows.agg(F.min(TIME), F.max(TIME)).first()
-            self.table.write_unseen(rows, batch, among=F.col(TIME).between(*span))
+            # A copy has its original's time, so only the days of the batch's own events are opened.
+            self.table.write_unseen(rows, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,7 @@ from liftline import storage
 from liftline.experiment import TIME, USER, VERSION
 from liftline.functions.numbers import MINUTE, SECOND, floor_div
 from liftline.functions.reuse import computed_once
-from liftline.operators.skew import narrowed_to
-from liftline.sources.batch_tables import AppendTable, KeyedTable
+from liftline.sources.batch_tables import PART, AppendTable, KeyedTable, day_of, looked_up
 from liftline.streaming.job import LiveJob
 
 LOOKBACK = 30 * MINUTE
@@ -24,17 +25,17 @@ class ClickAttribution(LiveJob):
     over many tasks, and the many views that lead to no click are never sorted.
     """
 
-    @property
+    @cached_property
     def views(self) -> AppendTable:
         """All versioned views, kept for clicks that land after them."""
         columns = "user_pseudo_id STRING, event_timestamp BIGINT, test_version STRING"
-        return AppendTable(self.spark, f"{self.folder}/views", columns)
+        return AppendTable(self.spark, f"{self.folder}/views", columns, day_of(F.col(TIME)))
 
-    @property
+    @cached_property
     def clicks(self) -> KeyedTable:
         """Each click with the best view known so far."""
         columns = "user_pseudo_id STRING, click_time BIGINT, view_time BIGINT, view_version STRING"
-        return KeyedTable(self.spark, f"{self.folder}/clicks", columns, [USER, "click_time"])
+        return KeyedTable(self.spark, f"{self.folder}/clicks", columns, [USER, "click_time"], day_of(F.col("click_time")))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """Views with their version, and clicks with a null one."""
@@ -50,13 +51,16 @@ class ClickAttribution(LiveJob):
         is_view = F.col(VERSION).isNotNull()
         with storage.cached(rows):
             self.views.write(rows.where(is_view), batch)
-            first, last = map(F.lit, rows.agg(F.min(TIME), F.max(TIME) + LOOKBACK).first())
-            stored = self.clicks.read(before=batch, matching=rows.select(USER))
-            open_clicks = storage.checkpoint(
-                _open_clicks(rows.where(~is_view), stored.where(F.col("click_time").between(first, last)))
-            )
-        views = self.views.read(before=batch + 1).where(F.col(TIME).between(first.cast("long") - LOOKBACK, last))
-        self.clicks.write(_changed_clicks(open_clicks, views), batch)
+            # A view can concern the clicks of its own day and, shortly before midnight, of the next.
+            days = F.array_distinct(F.array(day_of(F.col(TIME)), day_of(F.col(TIME) + LOOKBACK)))
+            stored = self.clicks.read(before=batch, matching=rows.select(USER, F.explode(days).alias(PART)))
+            clicks = storage.checkpoint(_open_clicks(rows.where(~is_view), stored))
+
+        def views_of(days: list[int]) -> DataFrame:
+            return self.views.read(batch + 1, days).withColumn("period", floor_div(F.col(TIME), LOOKBACK))
+
+        views = looked_up(views_of, clicks.select(USER, "period", day_of(F.col("period") * LOOKBACK).alias(PART)))
+        self.clicks.write(_changed_clicks(clicks, views), batch)
 
     def result(self) -> DataFrame:
         return self.clicks.read().withColumn("seconds_to_click", (F.col("click_time") - F.col("view_time")) / SECOND)
@@ -74,8 +78,7 @@ def _changed_clicks(clicks: DataFrame, views: DataFrame) -> DataFrame:
     """The clicks that are new or have found a better view."""
     place = [USER, "period"]
     candidates = (
-        narrowed_to(views.withColumn("period", floor_div(F.col(TIME), LOOKBACK)), clicks.select(place))
-        .distinct()
+        views.distinct()
         # The least of these is the latest view, and among equally late ones that of the smallest version.
         .select(*place, TIME, F.struct((-F.col(TIME)).alias("negated_time"), VERSION).alias("view"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +30,20 @@ class FeedbackTrend(LiveJob):
     """
 
     input_schema = FEEDBACK_LINES
-    input_columns = tuple(FEEDBACK_LINES.names)
     arrival_column = "exported_at"
 
-    @property
+    @cached_property
     def quarantine(self) -> AppendTable:
         """The lines that are not JSON objects."""
         return AppendTable(self.spark, f"{self.folder}/quarantine", "line_id BIGINT, status STRING, line_text STRING")
 
-    @property
+    @cached_property
     def counted(self) -> AppendTable:
         """One row for each distinct review line so far."""
         columns = "digest BINARY, review_day DATE, test_version STRING, star_rating INT"
-        return AppendTable(self.spark, f"{self.folder}/counted", columns)
+        return AppendTable(self.spark, f"{self.folder}/counted", columns, F.coalesce(F.unix_date("review_day"), F.lit(-1)))
 
-    @property
+    @cached_property
     def trend(self) -> KeyedTable:
         """The sums per day and version; ``stars`` adds up the valid ratings."""
         columns = "review_day DATE, test_version STRING, " + ", ".join(f"{name} BIGINT" for name in _SUMS)
@@ -75,7 +76,7 @@ class FeedbackTrend(LiveJob):
             F.lit(True).alias("is_changed"),
         )
         days = (
-            gains.unionByName(self.trend.read(before=batch), allowMissingColumns=True)
+            gains.unionByName(self.trend.read(batch, matching=gains.select(_DAY)), allowMissingColumns=True)
             .groupBy(*_DAY)
             .agg(*(F.sum(name).alias(name) for name in _SUMS), F.max("is_changed").alias("is_changed"))
         )

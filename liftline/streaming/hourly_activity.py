@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.experiment import TIME, VERSION
-from liftline.functions.numbers import HOUR, floor_div
+from liftline.functions.numbers import DAY, HOUR, floor_div
 from liftline.operators.journeys import activity_counts
 from liftline.sources.batch_tables import KeyedTable
 from liftline.streaming.job import LiveJob
@@ -18,15 +20,14 @@ class HourlyActivity(LiveJob):
     The counters are few enough for Spark's state store, which emits only the hours that changed.
     """
 
-    input_columns = (TIME, "event_name", "event_params")
     output_mode = "update"
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The counts per hour and version."""
         counts = "event_rows BIGINT, page_views BIGINT, purchase_clicks BIGINT"
         columns = f"hour_start TIMESTAMP, test_version STRING, {counts}"
-        return KeyedTable(self.spark, f"{self.folder}/hours", columns, ["hour_start", VERSION])
+        return KeyedTable(self.spark, f"{self.folder}/hours", columns, ["hour_start", VERSION], _week())
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         hour_start = F.timestamp_micros(floor_div(F.col(TIME), HOUR) * HOUR)
@@ -41,3 +42,7 @@ class HourlyActivity(LiveJob):
 
     def result(self) -> DataFrame:
         return self.table.read().withColumn("click_through_rate", F.try_divide("purchase_clicks", "page_views"))
+
+
+def _week() -> Column:
+    return floor_div(F.unix_micros("hour_start"), 7 * DAY)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
-from liftline.functions.params import only_param
 from liftline.streaming.job import LiveJob
 
 
@@ -14,13 +13,11 @@ def replay(job: LiveJob, history: DataFrame, runs: int = 2) -> DataFrame:
     """Land the history in ``runs`` instalments, and return the job's result.
 
     The job stops after each instalment and resumes from its checkpoint for the next, as it does
-    when it is started once a day. Only the columns and the parameter that the job reads are copied.
+    when it is started once a day. Rows are landed as they are.
     """
-    if "event_params" in job.input_columns:
-        history = history.withColumn("event_params", only_param(job.experiment.version_key))
     with storage.temporary_folder(job.spark, "landing") as landing:
         for instalment in instalments(history, job.arrival_column, runs):
-            instalment.select(*job.input_columns).write.mode("append").parquet(landing)
+            instalment.write.mode("append").parquet(landing)
             job.catch_up(landing)
     return job.result()
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import USER, VERSION
+from liftline.functions.numbers import DAY, MINUTE, floor_div
 from liftline.operators.significance import ARM_COUNTS, rounded, side_by_side, with_two_by_two_test
 from liftline.operators.visitors import versioned_events
-from liftline.sources.batch_tables import KeyedTable
+from liftline.sources.batch_tables import KeyedTable, day_of
 from liftline.streaming.job import LiveJob
 from liftline.streaming.visitor_state import VisitorLedger, conversion_time
 
@@ -21,19 +24,17 @@ class SignificanceMonitor(LiveJob):
     batch may hold several deliveries or part of one.
     """
 
-    input_columns = (USER, "event_name", "event_params", "landed_at")
-
-    @property
+    @cached_property
     def ledger(self) -> VisitorLedger:
         """The visitors, timed by when their events landed."""
         return VisitorLedger(self.spark, f"{self.folder}/visitors", self.experiment)
 
-    @property
+    @cached_property
     def history(self) -> KeyedTable:
         """The counts and the test after each delivery."""
         counts = ", ".join(f"{name} BIGINT" for name in ARM_COUNTS)
         columns = f"landed_at TIMESTAMP, {counts}, chi2 DOUBLE, p_value DOUBLE"
-        return KeyedTable(self.spark, f"{self.folder}/history", columns, ["landed_at"])
+        return KeyedTable(self.spark, f"{self.folder}/history", columns, ["landed_at"], day_of(F.unix_micros("landed_at")))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return versioned_events(arrivals, self.experiment).select(USER, VERSION, "event_name", "landed_at")
@@ -43,44 +44,59 @@ class SignificanceMonitor(LiveJob):
             counted = rows.where(self.experiment.is_view_or_click & F.col(USER).isNotNull())
             self.ledger.merge(counted, F.unix_micros("landed_at"), batch)
             gains = self._gains(batch).unionByName(rows.select("landed_at"), allowMissingColumns=True)
-            steps = side_by_side(gains, self.experiment, by=["landed_at"])
-            tested = with_two_by_two_test(_changed_totals(self.history.read(before=batch), steps))
-            self.history.write(tested.withColumn("p_value", rounded("p_value")), batch)
+            steps = storage.checkpoint(side_by_side(gains, self.experiment, by=["landed_at"]))
+        first = steps.agg(F.unix_micros(F.min("landed_at"))).first()[0]
+        if first is not None:
+            totals = _with_steps(self._history_from(first, batch), steps).where(F.unix_micros("landed_at") >= first)
+            self.history.write(with_two_by_two_test(totals).withColumn("p_value", rounded("p_value")), batch)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
+    def _history_from(self, first: int, batch: int) -> DataFrame:
+        """The stored totals from a time on, usually none, and the last ones before it. Earlier days stay closed."""
+        days, is_before = self.history.parts(before=batch), F.unix_micros("landed_at") < first
+        opened = [day for day in days if day < first // DAY][-1:] + [day for day in days if day >= first // DAY]
+        recent = self.history.read(before=batch, parts=opened)
+        return recent.where(is_before).orderBy(F.desc("landed_at")).limit(1).union(recent.where(~is_before))
+
     def _gains(self, batch: int) -> DataFrame:
-        """For each changed visitor, 1 at the times it now counts from and -1 at those it did before."""
+        """Where a visitor counts from another time than before, 1 at the new time and -1 at the former."""
+        moved = {
+            (1, 0): (F.col("first_view"), F.col("former_first_view")),
+            (0, 1): (
+                conversion_time("first_view", "first_click"),
+                conversion_time("former_first_view", "former_first_click"),
+            ),
+        }
         moves = [
             F.struct(
-                F.timestamp_micros(time).alias("landed_at"),
-                F.lit(visitors).alias("visitors"),
-                F.lit(conversions).alias("conversions"),
-            )
-            for time, visitors, conversions in (
-                (F.col("first_view"), 1, 0),
-                (F.col("former_first_view"), -1, 0),
-                (conversion_time("first_view", "first_click"), 0, 1),
-                (conversion_time("former_first_view", "former_first_click"), 0, -1),
+                F.when(~now.eqNullSafe(former), F.timestamp_micros(time)).alias("landed_at"),
+                F.lit(sign * visitors).alias("visitors"),
+                F.lit(sign * conversions).alias("conversions"),
             )
+            for (visitors, conversions), (now, former) in moved.items()
+            for time, sign in ((now, 1), (former, -1))
         ]
         changed = self.ledger.table.changes(batch)
         return changed.select(VERSION, F.inline(F.array(*moves))).where("landed_at IS NOT NULL")
 
 
-def _changed_totals(history: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add steps in the counts to a history of running totals, and return it from the first step on."""
-    # Both sides have one row per delivery, which one task can put in order.
-    in_order = Window.orderBy("landed_at")
-    old_steps = history.select(
-        "landed_at",
-        *((F.col(name) - F.lag(name, default=0).over(in_order)).alias(name) for name in ARM_COUNTS),
-        F.lit(False).alias("is_new"),
-    )
-    totals = old_steps.unionByName(steps.withColumn("is_new", F.lit(True))).select(
-        "landed_at",
-        *(F.sum(name).over(in_order).alias(name) for name in ARM_COUNTS),
-        F.max("is_new").over(in_order).alias("is_affected"),
-    )
-    return totals.where("is_affected").drop("is_affected").distinct()
+def _with_steps(history: DataFrame, steps: DataFrame) -> DataFrame:
+    """The totals at each time: the latest stored ones, which are the largest, plus all new steps so far.
+
+    Deliveries are put in order within their minute, and only the minutes' subtotals in one task.
+    """
+
+    def subtotals(window: Window | None = None) -> Column:
+        parts = {"stored": F.max("stored"), **{name: F.sum(name) for name in ARM_COUNTS}}
+        return F.struct(*((part.over(window) if window else part).alias(name) for name, part in parts.items()))
+
+    rows = history.select("landed_at", F.struct(*ARM_COUNTS).alias("stored")).unionByName(steps, allowMissingColumns=True)
+    rows = rows.withColumn("minute", floor_div(F.unix_micros("landed_at"), MINUTE))
+    minutes = rows.groupBy("minute").agg(subtotals().alias("own")).select("minute", "own.*")
+    earlier = subtotals(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
+    running = rows.withColumn("within", subtotals(Window.partitionBy("minute").orderBy("landed_at")))
+    terms = [F.greatest("earlier.stored", "within.stored"), F.col("earlier"), F.col("within")]
+    totals = [sum(F.coalesce(term[name], F.lit(0)) for term in terms).alias(name) for name in ARM_COUNTS]
+    return running.join(minutes.select("minute", earlier.alias("earlier")), "minute").select("landed_at", *totals).distinct()

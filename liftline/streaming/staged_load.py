@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from liftline import storage
 from liftline.operators import staged_records
@@ -18,36 +21,54 @@ _COUNTS = ("data_lines", "rows_loaded", "rows_rejected")
 
 
 class StagedLoad(LiveJob):
-    """Loads the first delivery of each file name in a stage, skips later ones, and keeps a history."""
+    """Loads the first delivery of each file name in a stage, skips later ones, and keeps a history.
+
+    Spark's file stream knows a file by its path alone, and would miss one that is delivered again
+    there. So each batch compares a listing of the stage with the files that earlier ones took.
+    """
 
-    @property
+    @cached_property
+    def taken(self) -> AppendTable:
+        """The files of each batch. They are fixed before any is read, so a retry reads the same ones."""
+        return AppendTable(self.spark, f"{self.folder}/files", stage.FILE_COLUMNS)
+
+    @cached_property
     def base(self) -> AppendTable:
         """The accepted records of all loaded files."""
         return AppendTable(self.spark, f"{self.folder}/base", staged_records.RECORD_COLUMNS)
 
-    @property
+    @cached_property
     def quarantine(self) -> AppendTable:
         """The rejected lines of all loaded files."""
         return AppendTable(self.spark, f"{self.folder}/quarantine", staged_records.REJECT_COLUMNS)
 
-    @property
+    @cached_property
     def history(self) -> AppendTable:
         """One row per delivery and batch; the parts of a long delivery may fall into several batches."""
         counts = ", ".join(f"{name} BIGINT" for name in (*_COUNTS, "first_error_line"))
         columns = f"file_name STRING, staged_at TIMESTAMP, status STRING, {counts}"
         return AppendTable(self.spark, f"{self.folder}/history", columns)
 
-    def read(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
-        return stage.stream_stage(self.spark, landing, files_per_batch)
+    def start(self, landing: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Look for new files at every tick of a stream, or without an ``interval`` just once."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().writeStream
+        ticks = ticks.trigger(processingTime=interval) if interval else ticks.trigger(availableNow=True)
+        ticks = ticks.option("checkpointLocation", storage.new_folder(self.spark, "ticks"))
+        return ticks.foreachBatch(lambda *_: self.catch_up(landing, files_per_batch)).start()
+
+    def catch_up(self, landing: str, files_per_batch: int | None = None) -> None:
+        staged = stage.list_files(self.spark, landing)
+        while self.taken.has_batch(batch := self.history.next_batch()) or self._take(staged, files_per_batch, batch):
+            with stage.numbered_lines(landing, self.taken.read_batches([batch])) as lines:
+                self.apply(lines, batch)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with stage.numbered_lines(rows) as lines:
-            entries = storage.checkpoint(self._history_entries(lines, batch))
-            to_load = broadcast_if_small(entries.where("status = 'loaded'").select(DELIVERY))
-            loadable = lines.join(to_load, DELIVERY, "left_semi")
-            self.base.write(staged_records.accepted(loadable), batch)
-            self.quarantine.write(staged_records.rejected(loadable), batch)
-            self.history.write(entries, batch)
+        entries = storage.checkpoint(self._history_entries(rows, batch))
+        to_load = broadcast_if_small(entries.where("status = 'loaded'").select(DELIVERY))
+        loadable = rows.join(to_load, DELIVERY, "left_semi")
+        self.base.write(staged_records.accepted(loadable), batch)
+        self.quarantine.write(staged_records.rejected(loadable), batch)
+        self.history.write(entries, batch)
 
     def result(self) -> DataFrame:
         """The load history: one row per delivery."""
@@ -57,9 +78,17 @@ class StagedLoad(LiveJob):
             .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.min("first_error_line").alias("first_error_line"))
         )
 
+    def _take(self, staged: DataFrame, limit: int | None, batch: int) -> bool:
+        """Make the oldest new files the batch's, if there are any."""
+        new = stage.new_files(staged, self.taken.read())
+        if new.isEmpty():
+            return False
+        self.taken.write(new.orderBy("staged_at", "path").limit(limit) if limit else new, batch)
+        return True
+
     def _history_entries(self, lines: DataFrame, batch: int) -> DataFrame:
-        error_line = F.when(staged_records.is_data_line() & ~staged_records.is_well_formed(), F.col("line_no"))
-        deliveries = lines.groupBy(*DELIVERY).agg(
+        error_line = F.when(staged_records.is_rejected(), F.col("line_no"))
+        deliveries = staged_records.with_fields(lines).groupBy(*DELIVERY).agg(
             F.count_if(staged_records.is_data_line()).alias("data_lines"),
             F.count(error_line).alias("errors"),
             F.min(error_line).alias("first_error"),

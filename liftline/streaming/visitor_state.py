@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def _changed_rows(rows: DataFrame) -> DataFrame:
 class VisitorResults(LiveJob):
     """Keeps the visitor results live, in whatever order views and clicks arrive."""
 
-    @property
+    @cached_property
     def ledger(self) -> VisitorLedger:
         """The visitors, timed by when their events happened."""
         return VisitorLedger(self.spark, f"{self.folder}/visitors", self.experiment)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +25,14 @@ class Visits(LiveJob):
     into one piece before the shuffle. Even a monitor then has at most 48 pieces a day.
     """
 
-    input_columns = (USER, TIME, "event_name")
-
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The visits, keyed by user and start."""
         columns = "user_pseudo_id STRING, " + ", ".join(f"{name} BIGINT" for name in ("started", "ended", *_COUNTS))
         return KeyedTable(self.spark, f"{self.folder}/visits", columns, [USER, "started"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(F.col(USER).isNotNull()).select(*self.input_columns)
+        return arrivals.where(F.col(USER).isNotNull()).select(USER, TIME, "event_name")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         pieces = (

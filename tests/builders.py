@@ -22,6 +22,12 @@ START = datetime(2025, 3, 10, tzinfo=UTC)
 T0 = int(START.timestamp()) * 1_000_000
 
 _VERSIONS = [A] * 8 + [B] * 8 + [None, None, "", "Version B ", 'Version B, "new"', "Versión \U0001f600", "Versión ｂ"]
+# Made-up text is built from everything that a CSV reader or writer could trip over.
+_TROUBLE = ['"', '""', *",\n\r", "\r\n", *" \t\\#'\ufeff\x00é\U0001f600a", "null", "\\N"]
+
+
+def troubled_text(draw: random.Random) -> str:
+    return "".join(draw.choices(_TROUBLE, k=draw.randrange(5)))
 
 
 def on_day(days: float) -> datetime:

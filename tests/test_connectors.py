@@ -1,72 +1,123 @@
-"""The daily job against a store that is reached through a connector rather than as files."""
+"""Jobs against stores that are reached through a connector rather than as files."""
 
 from __future__ import annotations
 
 import json
+import math
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 from liftline.functions.numbers import DAY
 from liftline.plans import direct_etl
+from liftline.queries import jobs
 from liftline.sources.connectors import Endpoint
+from liftline.sources.schemas import VERSIONED_EVENTS
 from liftline.sources.tables import table_path
-from tests.builders import CLICK, VIEW, A, B, event, write_tables
-from tests.comparison import assert_rows
+from tests.builders import CLICK, VIEW, A, B, event, troubled_text, write_tables
+from tests.comparison import assert_rows, rows_of
+
+EVENTS = [event("u1", VIEW, A), event("u2", VIEW, B, DAY), event("u2", CLICK, B, DAY)]
 
 
 @pytest.fixture(scope="module")
 def connector(spark) -> str:
-    """A made-up connector that, like a hosted warehouse's, can only append to or overwrite a whole table.
+    """A made-up connector. Like a hosted warehouse's, it empties a table before writing and takes no arrays.
 
+    A table is a JSON file of rows, with a schema unless it stands for a document store's collection.
     The classes are local so that they travel to the Python workers by value.
     """
 
     class Table(DataSourceReader, DataSourceWriter):
-        def __init__(self, options, schema=None, overwrite=False):
-            self.file, self.new_schema, self.overwrite = Path(options["table"]), schema, overwrite
-
-        def content(self):
-            return json.loads(self.file.read_text()) if self.file.exists() else {"rows": []}
+        def __init__(self, options, schema):
+            self.file, self.table_schema = Path(options["dbtable"]), schema
 
         def read(self, partition):
-            return map(tuple, self.content()["rows"])
+            return (tuple(map(row.get, self.table_schema.names)) for row in json.loads(self.file.read_text())["rows"])
 
         def write(self, iterator):
             message = WriterCommitMessage()
-            message.rows = [list(row) for row in iterator]
+            message.rows = [row.asDict() for row in iterator]
+            if any(row["user_pseudo_id"] == "poison" for row in message.rows):
+                raise ConnectionError("the connection was lost")
             return message
 
         def commit(self, messages):
-            rows = [] if self.overwrite else self.content()["rows"]
-            rows += [row for message in messages for row in message.rows]
-            self.file.write_text(json.dumps({"schema": self.new_schema.jsonValue(), "rows": rows}))
+            rows = [row for message in messages for row in message.rows]
+            self.file.write_text(json.dumps({"schema": self.table_schema.jsonValue(), "rows": rows}))
 
     class Hosted(DataSource):
         def schema(self):
-            return StructType.fromJson(Table(self.options).content()["schema"])
+            return StructType.fromJson(json.loads(Path(self.options["dbtable"]).read_text())["schema"])
 
         def reader(self, schema):
-            return Table(self.options)
+            return Table(self.options, schema)
 
         def writer(self, schema, overwrite):
-            return Table(self.options, schema, overwrite)
+            if "array" in schema.simpleString():
+                raise TypeError("there are no array columns here")
+            table = Table(self.options, schema)
+            table.commit([])
+            return table
 
     spark.dataSource.register(Hosted)
     return Hosted.name()
 
 
-def test_days_are_replaced_one_by_one_in_a_table_that_only_overwrites_whole(spark, tmp_path, connector):
+def test_replacing_a_day_leaves_the_others_alone_even_if_it_fails(spark, tmp_path, connector):
     def run(events, days):
         data_dir = write_tables(tmp_path / "data", web_events=events, comment_docs=[{"doc_id": "d1", "tags": ["fast"]}])
         sources = (Endpoint.files(table_path(data_dir, name)) for name in ("web_events", "comment_docs"))
-        sinks = (Endpoint(connector, {"table": str(tmp_path / name)}) for name in ("results", "feedback"))
+        sinks = Endpoint(connector, {"dbtable": str(tmp_path / "results")}), Endpoint.files(str(tmp_path / "feedback"))
         tables = direct_etl.run_daily(spark, direct_etl.Stores(*sources, *sinks), days)
         return tables.select("event_date", "user_pseudo_id", "is_converted", "tags")
 
-    events = [event("u1", VIEW, A), event("u2", VIEW, B, DAY), event("u2", CLICK, B, DAY)]
-    review, tuesday = (None, None, None, ["fast"]), ("20250311", "u2", True, None)
-    assert_rows(run(events, ["20250310", "20250311"]), [review, ("20250310", "u1", False, None), tuesday])
-    assert_rows(run([event("u3", VIEW, A)], ["20250310"]), [review, ("20250310", "u3", False, None), tuesday])
+    review, tuesday = (None, None, None, ["fast"]), tmp_path / "results_20250311"
+    assert_rows(run(EVENTS, None), [review, ("20250310", "u1", False, None), ("20250311", "u2", True, None)])
+    tuesday.write_text("corrupted for this test, to show that it is neither read nor written")
+    with pytest.raises(PySparkException, match="connection was lost"):
+        run([event("poison", VIEW, A)], ["20250310"])
+    assert_rows(run([event("u3", VIEW, A)], ["20250310"]), [review, ("20250310", "u3", False, None)])
+    assert tuesday.read_text().startswith("corrupted")
+
+
+def test_sync_from_a_warehouse_and_a_schemaless_store_to_a_sink_without_arrays(spark, tmp_path, connector):
+    events = [{name: row[name] for name in VERSIONED_EVENTS.names} for row in EVENTS]
+    (tmp_path / "events").write_text(json.dumps({"schema": VERSIONED_EVENTS.jsonValue(), "rows": events}))
+    (tmp_path / "documents").write_text(json.dumps({"rows": [{"tags": ['a "b"', None], "extra": 1}, {"star_rating": 4}]}))
+    traits = {"events": {}, "documents": {"schemaless": True}, "results": {}, "feedback": {"arrays_as_json": True}}
+    stores = {role: Endpoint(connector, {"dbtable": str(tmp_path / role)}, **own) for role, own in traits.items()}
+    tables = direct_etl.sync_stores(spark, direct_etl.Stores(**stores))
+    expected = [("u1", False, None, None), ("u2", True, None, None), (None, None, None, ['a "b"', None]), (None, None, 4, None)]
+    assert_rows(tables.select("user_pseudo_id", "is_converted", "star_rating", "tags"), expected)
+    assert {row["tags_json"] for row in json.loads((tmp_path / "feedback").read_text())["rows"]} == {r'["a \"b\"",null]', None}
+
+
+def test_a_day_that_is_no_name_never_reaches_a_connector():
+    with pytest.raises(ValueError, match="table's name"):
+        Endpoint("jdbc", {"dbtable": "results"}).of_day("1; DROP TABLE results")
+
+
+def test_exported_feedback_comes_back_without_loss(spark, tmp_path):
+    draw = random.Random(0)
+
+    def text() -> str | None:
+        return draw.choice([None, "long " * 5000, *[troubled_text(draw)] * 30])
+
+    docs = [
+        {
+            "doc_id": f"d{number}",
+            **{name: text() for name in ("user_pseudo_id", "test_version", "comment_text")},
+            "star_rating": draw.choice([None, -(2**31), 11]),
+            "time_to_convert_seconds": draw.choice([None, math.nan, math.inf, -math.inf, 5e-324, draw.random()]),
+            "tags": draw.choice([None, [], [text(), text(), None, ""]]),
+        }
+        for number in range(500)
+    ]
+    exported = jobs.feedback_warehouse_export(spark, write_tables(tmp_path, comment_docs=docs))
+    assert_rows(exported.drop("tags_json"), [doc.values() for doc in docs], tolerance=0)
+    assert all((stored and json.loads(stored)) == tags and stored != "null" for *_, stored, tags in rows_of(exported))

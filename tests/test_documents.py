@@ -83,6 +83,9 @@ FIELD_CASES = {
         '"null"': "null",
         "null": None,
         "4.0": "4.0",
+        "1e400": "1e400",
+        "-0.0001": "-0.0001",
+        '[10.0001, "0.0001 \\" 1e400", 123456789.5]': '[10.0001,"0.0001 \\" 1e400",123456789.5]',
         "false": "false",
         '{"z": 1, "a": [true, null]}': '{"z":1,"a":[true,null]}',
         '"first", "comment_text": null': None,
@@ -92,6 +95,7 @@ FIELD_CASES = {
         '["a", null, "a", ""]': ["a", None, "a", ""],
         '[404, 1.0, true, ["x"], {"k": "v"}]': ["404", "1.0", "true", '["x"]', '{"k":"v"}'],
         "[]": [],
+        "[0.0001, [1e400]]": ["0.0001", "[1e400]"],
         "[null]": [None],
         '"a,b"': None,
         '"[\\"a\\"]"': None,

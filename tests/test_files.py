@@ -11,23 +11,19 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from liftline.functions.numbers import DAY
 from liftline.operators import quality, staged_records, tags
+from liftline.queries import events as event_queries
 from liftline.queries import loading
 from liftline.sources import csv_exports, daily_tables, downloads, stage
 from liftline.sources.schemas import BASE_EVENTS, SchemaMismatch
-from tests.builders import VIEW, A, B, delivery, event, frame, on_day, write_tables
+from liftline.sources.tables import read_published, replace_table
+from tests.builders import VIEW, A, B, delivery, event, frame, on_day, troubled_text, write_tables
 from tests.comparison import assert_rows, rows_of, session_settings
 
-# Made-up text, built from everything that a CSV reader or writer could trip over.
-TROUBLE = ['"', '""', *",\n\r", "\r\n", *" \t\\#'\ufeff\x00é\U0001f600a", "null", "\\N"]
-
-
-def troubled_text(draw: random.Random) -> str:
-    return "".join(draw.choices(TROUBLE, k=draw.randrange(5)))
-
 
 def test_csv_export_round_trips_any_text(spark, tmp_path):
     draw = random.Random(0)
@@ -72,6 +68,28 @@ def test_reading_one_day_opens_no_other(spark, tmp_path):
     assert daily_tables.read_day(spark, str(tmp_path), "20990101").isEmpty()
 
 
+def test_one_day_is_read_from_a_store_of_all_days_with_its_late_rows(spark, tmp_path):
+    rows = [event("u1", VIEW), event("u2", VIEW, time=DAY)]
+    for export in (rows, [*rows, event("late", VIEW, landed_at=on_day(9))]):
+        data_dir = write_tables(tmp_path / "data", web_events=export)
+        day = event_queries.events_one_day(spark, data_dir, "20250310", tables_dir=str(tmp_path))
+    next(tmp_path.glob("daily_events/event_date=20250311/*.parquet")).write_bytes(b"corrupted for this test")
+    assert_rows(day.select("user_pseudo_id"), [("u1",), ("late",)])
+
+
+def test_readers_keep_the_whole_old_table_through_a_failed_and_a_good_replace(spark, tmp_path):
+    table, old_rows = str(tmp_path / "table"), [(n,) for n in range(5)]
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, table)
+    reading_begun_earlier = replace_table(spark.range(5), table)
+    with pytest.raises(PySparkException, match="disk full"):
+        replace_table(spark.range(100).selectExpr("if(id < 99, id, raise_error('disk full')) AS id"), table)
+    assert_rows(read_published(spark, table), old_rows)
+    replace_table(spark.range(0), table)
+    assert_rows(read_published(spark, table), [])
+    assert_rows(reading_begun_earlier, old_rows)
+
+
 def test_landed_days_can_be_skipped_by_their_time_of_arrival(spark, tmp_path):
     daily_tables.land_days(frame(spark, "web_events", [event("u1", VIEW)]), str(tmp_path))
     columns = pq.read_metadata(next(tmp_path.glob("*/*.parquet"))).row_group(0).to_dict()["columns"]
@@ -93,7 +111,7 @@ def test_schema_faults_are_all_named(spark, tmp_path):
 
 
 def read_stage(spark, folder) -> list[tuple]:
-    with stage.numbered_lines(stage.scan_stage(spark, str(folder))) as lines:
+    with stage.numbered_lines(str(folder), stage.list_files(spark, str(folder))) as lines:
         return rows_of(lines)
 
 
@@ -147,14 +165,15 @@ def test_namesakes_in_different_folders_are_not_redeliveries(spark, tmp_path, pa
         path.parent.mkdir()
         path.write_text("header")
         os.utime(path, (0, on_day(day).timestamp()))
-    with stage.numbered_lines(stage.scan_stage(spark, f"{tmp_path}{pattern}"), skip_redeliveries=True) as lines:
+    folder = f"{tmp_path}{pattern}"
+    with stage.numbered_lines(folder, stage.first_deliveries(stage.list_files(spark, folder))) as lines:
         assert_rows(lines.select("file_name"), [("day=1/part.csv",), ("day=2/part.csv",)])
 
 
 def test_line_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path):
     table = frame(spark, "staged_lines", delivery("base.csv.gz", 1, [f"u{n},{VIEW},{A}" for n in range(200)]))
     stage.put_deliveries(table, str(tmp_path), lines_per_part=10)
-    with stage.numbered_lines(stage.scan_stage(spark, str(tmp_path))) as lines:
+    with stage.numbered_lines(str(tmp_path), stage.list_files(spark, str(tmp_path))) as lines:
         cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
         assert cached
         for blocks in cached:
@@ -231,7 +250,7 @@ def test_troubled_downloads_equal_pythons_reading(spark, tmp_path):
         for _ in range(0 if name == "header only" else 400):
             record = [*(troubled_text(draw) for _ in range(3)), *draw.choices(numbers, k=2), troubled_text(draw), ""]
             writer.writerow(record[: draw.choice([6] * 12 + [0, 1, 5, 7])])
-        content = "\ufeff" * (number % 3 > 0) + HEADER + text.getvalue()
+        content = "\ufeff" * (number % 3 > 0) + ("\r\n" if name in ("_x", "A") else HEADER) + text.getvalue()
         files.append({"file_name": name, "file_text": content[:-2] if number == 1 else content})
     assert_rows(loading.report_csv_import(spark, write_tables(tmp_path, report_files=files)), import_with_python(files))
 
@@ -243,4 +262,4 @@ def test_downloads_in_a_plain_folder_quarantine_short_records(spark, tmp_path):
     )
     table = downloads.import_downloads(spark, *(str(tmp_path / name) for name in ("in", "table", "quarantine")))
     assert_rows(table, [("march report.csv", "u", A, "a\r\nb", 4, 1.5, "fast")])
-    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), [("march report.csv", "Export cut short")])
+    assert_rows(read_published(spark, str(tmp_path / "quarantine")), [("march report.csv", "Export cut short")])

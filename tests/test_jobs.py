@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from liftline import Experiment, storage
 from liftline.functions.numbers import DAY
-from liftline.plans import direct_etl, end_to_end, warehouse
+from liftline.plans import direct_etl, end_to_end, recommendation, warehouse
 from liftline.plans.feedback_collection import FeedbackCollection
 from liftline.plans.incremental_results import IncrementalResults
 from liftline.queries import jobs
@@ -25,7 +26,7 @@ from liftline.sources import daily_tables, stage
 from liftline.sources.catalog import Database
 from liftline.sources.connectors import Endpoint
 from liftline.sources.schemas import SchemaMismatch
-from liftline.sources.tables import read_table, table_path
+from liftline.sources.tables import read_published, read_table, table_path
 from tests.builders import (
     CLICK,
     T0,
@@ -55,7 +56,7 @@ def stopping_before_marker(stage_name: str):
     touch = storage.touch
 
     def stop_or_touch(spark, location):
-        if Path(location).parent.name == stage_name:
+        if stage_name in Path(location).parts[-3:]:
             raise Stopped
         touch(spark, location)
 
@@ -77,9 +78,8 @@ def test_analysis_stopped_at_every_stage_leaves_the_same_tables(spark, tmp_path)
     exported = sorted((output / "export").iterdir())
     assert_matches_sql(analyse(spark, data_dir, output), jobs.EXPERIMENT_END_TO_END_SQL, data_dir)
     assert sorted((output / "export").iterdir()) == exported
-    sizes = {
-        name: spark.read.parquet(str(output / name)).count() for name in ("base", "results", "feedback", "quarantine")
-    }
+    names = "base", "results", "feedback", "quarantine"
+    sizes = {name: read_published(spark, str(output / name)).count() for name in names}
     assert sizes == {"base": 8, "results": 2, "feedback": 2, "quarantine": 1}
 
 
@@ -102,6 +102,36 @@ def test_analysis_reads_daily_tables_by_wildcard(spark, tmp_path):
     assert_matches_sql(end_to_end.analyse_experiment(spark, *paths), jobs.EXPERIMENT_END_TO_END_SQL, data_dir)
 
 
+def test_analysis_takes_raw_exports_and_new_feedback_leaves_the_event_stages_alone(spark, tmp_path):
+    events, exports = table_path(write_tables(tmp_path / "data", web_events=EVENTS), "web_events"), tmp_path / "exports"
+    exports.mkdir()
+    for name, lines in (("monday.json", LINES[:2]), ("tuesday.json", LINES[2:])):
+        (exports / name).write_text("\n".join(line["line_text"] for line in lines))
+        summary = end_to_end.analyse_experiment(spark, events, str(exports), str(tmp_path / "out"))
+    whole = write_tables(tmp_path / "whole", web_events=EVENTS, feedback_lines=LINES)
+    assert_matches_sql(summary, jobs.EXPERIMENT_END_TO_END_SQL, whole)
+    assert [len(list(tmp_path.glob(f"out/{name}/build-*"))) for name in ("base", "results", "feedback")] == [1, 1, 2]
+
+
+def test_the_recommendation_follows_conversion_then_feedback_and_a_replaced_export(spark, tmp_path):
+    tags = [{"tag_name": "fast", "polarity": "positive"}, {"tag_name": "slow", "polarity": "negative"}]
+
+    def recommend(events, tags_of_b):
+        data_dir = write_tables(tmp_path / "data", web_events=events, tag_catalog=tags)
+        opinions = [(A, 2, ["slow", "fast"]), (B, 5, tags_of_b)]
+        lines = [json.dumps(dict(zip(("test_version", "star_rating", "tags"), opinion))) for opinion in opinions]
+        (tmp_path / "reviews.json").write_text("\r".join([*lines, "cut {"]))
+        inputs = table_path(data_dir, "web_events"), str(tmp_path / "reviews.json"), table_path(data_dir, "tag_catalog")
+        return recommendation.recommend_design(spark, *inputs, str(tmp_path / "out"))
+
+    evidence = [(A, 1, 1.0, 1, 2.0, None, 1, 1, "fast"), (B, 1, 1.0, 1, 5.0, None, 2, 0, "fast")]
+    assert_rows(recommend(EVENTS, ["fast", "fast", None]), [(*row, B, "feedback") for row in evidence])
+    assert_rows(recommend(EVENTS, ["typed"]).select("recommended_version", "basis"), [(None, "inconclusive")] * 2)
+    clear_win = [event(f"{version}{n}", name, version) for n in range(5) for version, name in ((A, VIEW), (A, CLICK), (B, VIEW))]
+    assert_rows(recommend(clear_win, ["fast"]).select("recommended_version", "basis"), [(A, "conversion")] * 2)
+    assert_rows(read_published(spark, str(tmp_path / "out/quarantine")), [("reviews.json", "cut {", "malformed")])
+
+
 def test_queries_that_keep_tables_can_share_a_folder_and_run_twice(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", **unruly_tables(9))
     keepers = [query for query in all_queries().values() if "tables_dir" in inspect.signature(query).parameters]
@@ -138,7 +168,7 @@ def test_warehouse_built_twice_is_the_same_and_quarantines_bad_lines(spark, tmp_
     for _ in range(2):
         assert_rows(warehouse.build_warehouse(database, *stages), expected)
     assert_rows(database.read(warehouse.BASE_QUARANTINE), [("f.gz", 4, 'u2,"open')])
-    assert_rows(database.read(warehouse.FEEDBACK_QUARANTINE).drop("file_name"), [(2, "cut {", "malformed")])
+    assert_rows(database.read(warehouse.FEEDBACK_QUARANTINE).drop("file_name", "line_digest"), [(2, "cut {", "malformed")])
 
 
 def test_a_catalog_that_forgot_the_warehouse_finds_its_tables_again(spark, tmp_path, database):
@@ -169,6 +199,28 @@ def test_documents_load_once_and_the_view_shows_later_ones(spark, tmp_path, data
         warehouse.create_review_view(database, strict=True).collect()
 
 
+def test_an_export_replaced_under_its_name_loses_no_line_and_loaded_files_stay_closed(spark, tmp_path, database):
+    path = tmp_path / "reviews.json"
+    for ratings in ([1, 2], [1, 4, 5]):
+        path.write_text("\n".join(json.dumps({"star_rating": stars}) for stars in ratings))
+        warehouse.load_documents(database, str(path))
+    # Corrupted for this test, keeping the size and age by which a loaded file is known.
+    known = path.stat()
+    path.write_text("x" * known.st_size)
+    os.utime(path, ns=(0, known.st_mtime_ns))
+    assert_rows(warehouse.load_documents(database, str(path)).select("status"), [("loaded",)] * 4)
+    assert_rows(warehouse.create_review_view(database).select("star_rating"), [(1,), (2,), (4,), (5,)])
+
+
+def test_a_load_that_fails_leaves_the_old_base_table(spark, tmp_path, database):
+    (tmp_path / "good.csv").write_text(f"header\nu1,{VIEW},{A}\n")
+    (tmp_path / "bad.csv.gz").write_text("corrupted for this test")
+    warehouse.load_base_table(database, str(tmp_path / "good.csv"))
+    with pytest.raises(Exception, match="bad.csv.gz"):
+        warehouse.load_base_table(database, str(tmp_path / "bad.csv.gz"))
+    assert_rows(database.read(warehouse.BASE).select("user_pseudo_id"), [("u1",)])
+
+
 def stores_in(spark, folder: Path, events) -> direct_etl.Stores:
     """Events stored by day, documents as JSON, and sinks in two further formats."""
     daily_tables.land_days(frame(spark, "web_events", events), str(folder / "events"))
@@ -209,8 +261,9 @@ def test_incremental_results_survive_replays_and_a_stop(spark, tmp_path):
     events, results = read_table(spark, data_dir, "web_events"), IncrementalResults(spark, str(tmp_path / "results"))
     results.merge(events, T0 + DAY)
     before = rows_of(results.read())
-    results.merge(events, T0 + 2 * DAY)
-    (tmp_path / f"results/changes/batch={T0 + 2 * DAY}/_SUCCESS").unlink()
+    with stopping_before_marker("merged_until"):
+        results.merge(events, T0 + 2 * DAY)
+    (tmp_path / "results/changes/batch=1/_SUCCESS").unlink()
     assert results.merged_until() == T0 + DAY
     assert_rows(results.read(), before)
     results.merge(events, T0 + DAY)
@@ -221,6 +274,14 @@ def test_incremental_results_survive_replays_and_a_stop(spark, tmp_path):
     assert_matches_sql(results.read(), jobs.RESULTS_INCREMENTAL_MERGE_SQL, data_dir)
 
 
+def test_a_delivery_may_be_split_across_two_merges(spark, tmp_path):
+    rows = [event("u1", VIEW, A), event("u1", CLICK, A), event("u2", VIEW, B)]
+    results = IncrementalResults(spark, str(tmp_path))
+    for visible in (rows[:1], rows):
+        results.merge(frame(spark, "web_events", visible))
+    assert_rows(results.read().select("user_pseudo_id", "is_converted"), [("u1", True), ("u2", False)])
+
+
 def test_exports_may_be_upserted_twice_and_in_any_order(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", **unruly_tables(2))
     lines, docs = read_table(spark, data_dir, "feedback_lines"), read_table(spark, data_dir, "comment_docs")
@@ -229,7 +290,7 @@ def test_exports_may_be_upserted_twice_and_in_any_order(spark, tmp_path):
         collection.seed(docs)
         collection.upsert(part)
     assert_matches_sql(collection.read(), jobs.FEEDBACK_UPSERT_SQL, data_dir)
-    assert spark.read.parquet(str(tmp_path / "collection/documents/changes/batch=3")).isEmpty()
+    assert [path.name for path in tmp_path.glob("collection/documents/changes/batch=3/*")] == ["_SUCCESS"]
     set_aside = rows_of(collection.quarantine.read())
     assert {reason for _, reason, _ in set_aside} == {"blank", "malformed", "not_object", "no_document_id"}
     assert len(set_aside) == len(set(set_aside))

@@ -1,4 +1,4 @@
-"""Fitted models, against brute force or held-out outcomes. Each runs both its small and its distributed way."""
+"""Fitted models, against brute force or held-out outcomes."""
 
 from __future__ import annotations
 
@@ -21,11 +21,12 @@ from liftline.models import (
     covariates,
     identity,
     page_chain,
+    rating_gap,
     shrinkage,
     themes,
 )
 from liftline.models.absorption import absorption_chances
-from liftline.models.cells import LOCAL_CELLS, Cells
+from liftline.models.cells import Cells
 from liftline.operators.components import connected_components
 from liftline.queries.models import IDENTITY_STITCHING_SQL
 from liftline.queries.sql_parts import EVENTS, IS_ARM, SUBJECTS, param
@@ -33,8 +34,6 @@ from liftline.sources.tables import read_table
 from tests.builders import CLICK, VIEW, A, B, event, frame, unruly_events, unruly_tables, write_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
-BOTH_WAYS = pytest.mark.parametrize("local_limit", [LOCAL_CELLS, 0], ids=["fetched", "distributed"])
-
 
 @pytest.fixture(scope="module")
 def unruly(tmp_path_factory) -> str:
@@ -46,8 +45,7 @@ def events(spark, unruly):
     return read_table(spark, unruly, "web_events")
 
 
-@BOTH_WAYS
-def test_adjusted_effect_is_the_maximum_over_single_subjects(events, unruly, local_limit):
+def test_adjusted_effect_is_the_maximum_over_single_subjects(events, unruly):
     statement = f"""WITH {SUBJECTS}
         SELECT 1, arm = 'Version B', count(*) FILTER (device.category = 'mobile') > 0,
                count(*) FILTER (traffic_source.medium = 'email') > 0,
@@ -57,7 +55,7 @@ def test_adjusted_effect_is_the_maximum_over_single_subjects(events, unruly, loc
         FROM subjects JOIN flat USING (user_pseudo_id) GROUP BY user_pseudo_id, arm"""
     people = np.array(rows_of(run_sql(statement, unruly)), float)
     design, converted = people[:, :-1], people[:, -1]
-    terms, coefficients, errors = zip(*rows_of(covariates.adjusted_effect(events, local_limit=local_limit)))
+    terms, coefficients, errors = zip(*rows_of(covariates.adjusted_effect(events)))
     assert terms == ("intercept", "version_b", "mobile", "email", "cpc", "prior_views")
     rate = 1 / (1 + np.exp(-design @ coefficients))
     assert (converted - rate) @ design == pytest.approx(np.zeros(6), abs=1e-9)
@@ -76,7 +74,7 @@ def test_adjusted_effect_is_the_maximum_over_single_subjects(events, unruly, loc
     ids=["nobody converts", "separated", "one rare cell", "separated but for a tie", "constant covariate"],
 )
 def test_logistic_fit_reports_that_there_is_no_maximum(spark, cells):
-    assert covariates.fit_logistic(Cells(spark.createDataFrame(cells)), 2) is None
+    assert covariates.fit_logistic(Cells(spark.createDataFrame(cells).coalesce(1)), 2) is None
 
 
 def test_logistic_fit_of_two_very_unequal_cells(spark):
@@ -98,7 +96,8 @@ def test_no_allowed_prior_is_likelier_than_the_fitted_one(spark, true_strength,
     viewers = 10 * draw.geometric(0.2, 300)
     rates = draw.beta(0.1 * true_strength, 0.9 * true_strength, 300) if true_strength else None
     pages = Counter(zip(viewers.tolist(), (draw.binomial(viewers, rates) if true_strength else viewers // 10).tolist()))
-    a, b = shrinkage.fit_prior(Cells(spark.createDataFrame([(0, *cell, count) for cell, count in pages.items()])), 0)
+    cells = [(0, *cell, count) for cell, count in pages.items()] + [(1, 10, 1, 5), (1, 10, 7, 5)]
+    (a, b), _ = shrinkage.fit_priors(Cells(spark.createDataFrame(cells).coalesce(2)))
     assert a + b == pytest.approx(bound) if bound else 15 < a + b < 60
     strengths = [*np.geomspace(1, 10_000, 30), *np.clip((a + b) * np.array([0.999, 1, 1.001]), 1, 10_000)]
     means = [*np.linspace(0.02, 0.3, 15), *(a / (a + b) * np.array([0.9999, 1, 1.0001]))]
@@ -133,8 +132,7 @@ def test_rates_stay_at_zero_or_one_if_nobody_or_everybody_clicks(spark):
     )
 
 
-@pytest.mark.parametrize("dense_pages", [page_chain.DENSE_PAGES, 0], ids=["direct", "distributed"])
-def test_page_chances_satisfy_the_equations_of_the_walked_paths(events, unruly, dense_pages):
+def test_page_chances_satisfy_the_equations_of_the_walked_paths(events, unruly):
     statement = f"""WITH {EVENTS}
         SELECT DISTINCT user_pseudo_id, ga_session_id, test_version, event_name, event_timestamp, page_location
         FROM (FROM views UNION ALL FROM clicks) WHERE {IS_ARM} AND ga_session_id IS NOT NULL"""
@@ -147,7 +145,7 @@ def test_page_chances_satisfy_the_equations_of_the_walked_paths(events, unruly,
         walk = [(version, page) for _, page in sorted(steps)]
         for here, there in zip(walk, [*walk[1:], "exit" if click == math.inf else "purchase"]):
             leads_to[here].append(there)
-    found = rows_of(page_chain.conversion_chances(events, dense_pages=dense_pages))
+    found = rows_of(page_chain.conversion_chances(events))
     worth = {row[:2]: row[3] for row in found} | {"exit": 0.0, "purchase": 1.0}
     assert_rows(found, [(*here, len(ends), sum(map(worth.get, ends)) / len(ends)) for here, ends in leads_to.items()])
 
@@ -192,9 +190,8 @@ def test_long_chains_and_wide_stars_are_components(spark):
     assert Counter(component for _, component in labels) == {"c0": 5001, "s": 5001, "p": 2}
 
 
-@BOTH_WAYS
-def test_segments_are_a_fixed_point_of_k_means(events, unruly, local_limit):
-    segments = clustering.visitor_segments(events, local_limit=local_limit)
+def test_segments_are_a_fixed_point_of_k_means(events, unruly):
+    segments = clustering.visitor_segments(events)
     statement = """SELECT user_pseudo_id, count(*) FILTER (event_name = 'page_view') AS page_views,
         count(*) FILTER (event_name = 'scroll') AS scrolls,
         count(*) FILTER (event_name = 'gallery_open') AS gallery_opens,
@@ -328,11 +325,50 @@ def test_comment_models_with_little_or_nothing_to_learn_from(spark, rating, tags
     assert_rows(suggested, [("d1", rank, False, tag) for rank, tag in enumerate(ranking, 1)])
 
 
-def test_a_large_catalogue_is_fine_while_few_of_its_tags_are_used(spark):
-    docs = frame(spark, "comment_docs", [{"doc_id": "d1", "comment_text": "quick", "tags": ["t0700", "typed"]}])
-    catalog = frame(spark, "tag_catalog", [{"tag_name": f"t{n:04}"} for n in range(2 * comments.MAX_LEARNED_TAGS)])
-    suggested = comments.suggest_tags(docs, catalog).select("suggestion_rank", "suggested_tag")
-    assert_rows(suggested, [(1, "t0700"), (2, "t0000"), (3, "t0001")])
+def test_hundreds_of_tags_are_learned_and_unused_ones_rank_last(spark):
+    docs = [{"doc_id": f"d{n}", "comment_text": f"so {made_up_word(n % 600)}", "tags": [f"t{n % 600}"]} for n in range(6000)]
+    catalog = frame(spark, "tag_catalog", [{"tag_name": f"t{n}"} for n in range(1000)])
+    firsts = comments.suggest_tags(frame(spark, "comment_docs", docs), catalog).where("suggestion_rank = 1")
+    assert_rows(firsts.select("doc_id", "suggested_tag"), [(doc["doc_id"], *doc["tags"]) for doc in docs])
+    alone = comments.suggest_tags(frame(spark, "comment_docs", [{**docs[1], "tags": ["t700", "typed"]}]), catalog)
+    assert_rows(alone.select("suggestion_rank", "suggested_tag"), [(1, "t700"), (2, "t0"), (3, "t1")])
+
+
+def test_rating_gap_drivers_solve_the_ridge_equations(spark, data_root):
+    docs, catalog = (read_table(spark, data_root / "sf0.01", name) for name in ("comment_docs", "tag_catalog"))
+    catalog = catalog.union(frame(spark, "tag_catalog", [{"tag_name": "never used"}]))
+    names = [row.tag_name for row in catalog.collect()]
+    rated = [doc for doc in docs.collect() if doc.test_version in (A, B) and doc.star_rating in range(1, 6)]
+    design = np.array([[1, doc.test_version == B, *(name in (doc.tags or ()) for name in names)] for doc in rated], float)
+    stars, in_b = np.array([doc.star_rating for doc in rated]), design[:, 1] == 1
+    _, unexplained, *effects = np.linalg.solve(design.T @ design + np.diag([0, 0, *[1] * len(names)]), design.T @ stars)
+    shares = zip(design[~in_b, 2:].mean(axis=0), design[in_b, 2:].mean(axis=0))
+    gap = stars[in_b].mean() - stars[~in_b].mean()
+    expected = [(name, a, b, effect, effect * (b - a), unexplained, gap) for name, (a, b), effect in zip(names, shares, effects)]
+    assert_rows(rating_gap.rating_gap_drivers(docs, catalog), expected)
+    assert_rows(rating_gap.rating_gap_drivers(docs.where(docs.test_version == A), catalog), [])
+
+
+@pytest.mark.parametrize("tags_of_a", [None, ["x"]], ids=["one arm's tag", "everybody's tag"])
+def test_a_tag_that_says_no_more_than_the_version_explains_nothing(spark, tags_of_a):
+    rows = [("d1", A, 1, tags_of_a), ("d2", A, 3, tags_of_a), ("d3", B, 5, ["x", "x"])]
+    docs = frame(spark, "comment_docs", [dict(zip(("doc_id", "test_version", "star_rating", "tags"), row)) for row in rows])
+    found = rating_gap.rating_gap_drivers(docs, frame(spark, "tag_catalog", [{"tag_name": "x"}]))
+    assert_rows(found, [("x", float(bool(tags_of_a)), 1.0, 0.0, 0.0, 3.0, 3.0)])
+
+
+def made_up_word(number: int) -> str:
+    return "w" + str(number).translate(str.maketrans("0123456789", "bcdfgjkqxz"))
+
+
+def test_a_rare_theme_is_found_among_a_thousand_commoner_words_and_a_greeting_is_none(spark):
+    draw, filler = random.Random(0), [made_up_word(n) for n in range(1100)]
+    # The comments are made up: unrelated words, a recurring complaint, and a closing that never stands alone.
+    texts = [" ".join(draw.sample(filler, 20)) + ". Kind regards" * (n % 5 == 0) for n in range(4000)]
+    texts += ["checkout crashes refund"] * 30
+    docs = [{"doc_id": str(n), "test_version": B, "comment_text": text} for n, text in enumerate(texts)]
+    found = themes.comment_themes(frame(spark, "comment_docs", docs)).select("top_terms", "reviews_b")
+    assert_rows(found, [(["checkout", "crashes", "refund"], 30)])
 
 
 def test_planted_themes_are_found_and_the_untagged_one_stands_out(spark):
@@ -354,7 +390,7 @@ def test_planted_themes_are_found_and_the_untagged_one_stands_out(spark):
         )
     found = {
         frozenset(row.top_terms): row
-        for row in themes.comment_themes(frame(spark, "comment_docs", docs), themes=2).collect()
+        for row in themes.comment_themes(frame(spark, "comment_docs", docs)).collect()
     }
     shipping, price = (found[frozenset(words)] for words in topics.values())
     assert (shipping.closest_tag, shipping.tag_coverage, price.closest_tag, price.tag_coverage) == (None, 0, "cost", 1)

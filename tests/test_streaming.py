@@ -12,7 +12,6 @@ import pytest
 
 from liftline.functions.numbers import MINUTE
 from liftline.queries import live
-from liftline.sources.batch_tables import AppendTable, KeyedTable
 from liftline.sources.csv_exports import export_csv
 from liftline.sources.schemas import BASE_EVENTS
 from liftline.sources.stage import put_deliveries
@@ -20,7 +19,7 @@ from liftline.streaming.base_ingest import BaseIngest
 from liftline.streaming.click_attribution import ClickAttribution
 from liftline.streaming.feedback_trend import FeedbackTrend
 from liftline.streaming.hourly_activity import HourlyActivity
-from liftline.streaming.replay import instalments
+from liftline.streaming.replay import instalments, replay
 from liftline.streaming.significance_monitor import SignificanceMonitor
 from liftline.streaming.staged_load import StagedLoad, load_export_once
 from liftline.streaming.visitor_state import VisitorResults
@@ -146,7 +145,7 @@ def test_staged_files_load_exactly_once(spark, tmp_path):
     lines = [f"u1,{VIEW},{A}", "bad", f"u2,{VIEW},{B}", "", f"u3,{VIEW},{B}"]
     put_deliveries(frame(spark, "staged_lines", delivery("a.gz", 1, lines)), str(folder), lines_per_part=3)
     job.catch_up(str(folder), files_per_batch=1)
-    forget_commit(job, 1)
+    (tmp_path / "job/history/batch=1/_SUCCESS").unlink()
     for name in ("a.gz", "b.gz"):
         (folder / name).write_bytes(gzip.compress(f"header\nu9,{VIEW},{A}\n".encode()))
     job.catch_up(str(folder))
@@ -159,6 +158,29 @@ def test_staged_files_load_exactly_once(spark, tmp_path):
     assert_rows(job.quarantine.read(), [("a.gz", 3, "bad"), ("a.gz", 5, "")])
 
 
+def test_a_file_delivered_again_at_its_path_is_recorded_as_skipped(spark, tmp_path):
+    job, path = StagedLoad(spark, str(tmp_path / "job")), tmp_path / "stage/a.csv"
+    path.parent.mkdir()
+    for day, user in enumerate(("u1", "u2")):
+        path.write_text(f"header\n{user},{VIEW},{A}\n")
+        os.utime(path, (0, on_day(day).timestamp()))
+        job.start(str(path.parent)).awaitTermination()
+    assert_rows(job.result().drop("staged_at"), [("a.csv", "loaded", 1, 1, 0, None), ("a.csv", "skipped", 1, 0, 0, None)])
+    assert_rows(job.base.read().select("user_pseudo_id"), [("u1",)])
+
+
+def test_a_replay_lands_the_rows_unchanged(spark, tmp_path):
+    landed = []
+
+    class Recording(HourlyActivity):
+        def catch_up(self, landing, files_per_batch=None):
+            landed[:] = rows_of(spark.read.parquet(landing))
+
+    history = frame(spark, "web_events", [event("u", VIEW, A, params={"page_location": "/a"}, geo={"country": "Peru"})])
+    replay(Recording(spark, str(tmp_path)), history)
+    assert_rows(history, landed)
+
+
 def test_an_export_is_loaded_once_and_a_new_file_adds_only_its_rows(spark, tmp_path):
     rows = [("u1", VIEW, ""), (None, VIEW, 'two\n"lines"')]
     export_csv(spark.createDataFrame(rows, BASE_EVENTS), str(tmp_path / "export"), "gzip")
@@ -166,29 +188,3 @@ def test_an_export_is_loaded_once_and_a_new_file_adds_only_its_rows(spark, tmp_p
         assert_rows(load_export_once(spark, str(tmp_path / "export"), str(tmp_path / "job")), rows)
     (tmp_path / "export/late.csv").write_text(f"user_pseudo_id,event_name,test_version\nu2,{VIEW},{A}\n")
     assert_rows(load_export_once(spark, str(tmp_path / "export"), str(tmp_path / "job")), [*rows, ("u2", VIEW, A)])
-
-
-def test_append_table_takes_each_batch_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id BIGINT")
-    assert table.read().isEmpty()
-    table.write(spark.range(2), 0)
-    table.write(spark.range(50), 0)
-    table.write_unseen(spark.range(4).union(spark.range(4)), 1)
-    assert_rows(table.read(), [(0,), (1,), (2,), (3,)])
-    assert_rows(table.read(before=1), [(0,), (1,)])
-
-
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key STRING, value INT", ["key"], compact_every=3)
-    draw, states = random.Random(0), [{}]
-    for batch in range(7):
-        changes = [(key, batch, draw.random() < 0.3) for key in draw.sample([None, *"abcde"], 3)]
-        table.write(spark.createDataFrame(changes, "key string, value int, is_removed boolean"), batch)
-        state = states[-1] | {key: None if removed else value for key, value, removed in changes}
-        states.append({key: value for key, value in state.items() if value is not None})
-    for batch in (2, 3, 5):
-        assert_rows(table.read(before=batch), states[batch].items())
-    assert_rows(table.read(), states[-1].items())
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=5", "batch=6"}
-    with pytest.raises(ValueError, match="numbers must increase"):
-        table.write(table.read(), -1)
