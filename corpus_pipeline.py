@@ -2,23 +2,27 @@
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but the
 last return a table with the columns of ``documents``, so stages can be left out or reordered.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftline import storage
+from liftline import get_session, storage
 from liftline.llm import bpe, minhash, packing, quality_rules, secret_scan, substring_dedup
-from liftline.llm.corpus import WORD_TOKENIZER, read_table, tokenizer_path
+from liftline.llm.corpus import WORD_TOKENIZER, carried, read_table, restored, tokenizer_path
 from liftline.llm.secret_examples import starter_model
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base checks reject, or the rules learned from the folder's ``labels``."""
     rules = quality_rules.learn_rules(docs, read_table(spark, sf_dir, "labels"))
-    return quality_rules.apply_rules(_wrapped(docs), rules).where("kept").select("document.*")
+    return quality_rules.apply_rules(_wrapped(docs), rules).where("kept").select(restored(docs, {}, "document"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +32,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 35 words or more that occurs twice. No document is dropped."""
-    return _with_text(substring_dedup.remove_repeated_passages(_wrapped(docs)), F.col("text"), docs.columns)
+    return _with_text(substring_dedup.remove_repeated_passages(_wrapped(docs)), F.col("text"), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each credential by a mask. No document is dropped."""
     scanned = secret_scan.scan(_wrapped(docs), starter_model(docs))
-    return _with_text(scanned, F.col("redacted"), docs.columns)
+    return _with_text(scanned, F.col("redacted"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +64,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Prepare the documents of a data folder, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    packing.sequences(run(get_session(), arguments.data)).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What the operators read, beside the whole ``document``, whose columns they then cannot replace."""
-    read = [name for name in ("doc_id", "text", "source") if name in docs.columns]
-    return docs.select(*read, F.struct("*").alias("document"))
+    """What the operators read, beside the document's own columns, which their results then cannot replace."""
+    return docs.select(*(name for name in ("doc_id", "text", "source") if name in docs.columns), *carried(docs, "document"))
+
+
+def _with_text(wrapped: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
+    length = {"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {}
+    return wrapped.select(restored(docs, {"text": text, **length}, "document"))
 
 
-def _with_text(wrapped: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return wrapped.select([changed.get(name, F.col("document")[name]).alias(name) for name in columns])
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ def key_of(identifier: str = "doc_id", content: str = "text") -> Column:
     return F.coalesce(F.col(identifier).cast("long"), stand_in)
 
 
+def carried(rows: DataFrame, tag: str = "carried") -> list[Column]:
+    """A table's columns under names that no working column of an operator has."""
+    return [F.col(f"`{name.replace('`', '``')}`").alias(f"_{tag}_{n}") for n, name in enumerate(rows.columns)]
+
+
+def restored(rows: DataFrame, added: Mapping[str, Column], tag: str = "carried") -> list[Column]:
+    """The ``carried`` columns under their own names again, with the added ones after them or in their place."""
+    replacing = {name.lower(): name for name in added}
+    own = {replacing.get(name.lower(), name): F.col(f"_{tag}_{n}") for n, name in enumerate(rows.columns)}
+    return [column.alias(name) for name, column in {**own, **added}.items()]
+
+
 def in_fold(number: int, folds: int = 5) -> Column:
     """Whether the ``doc_id`` falls into the numbered fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(number)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.llm import wrappers
+from liftline.llm.corpus import carried, restored
 from liftline.llm.main_content import main_blocks
 from liftline.llm.words import sized_slices
 
@@ -61,10 +62,9 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
         host_wrappers = storage.kept(infer_wrappers(pages), "wrappers")
     size = host_wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper") + 64)).first()[0] or 0
     lookup = host_wrappers.hint("broadcast" if size <= _BROADCAST_BYTES else "merge")
-    rows = pages.select(_host().alias("host"), F.struct("*").alias("row")).join(lookup, "host", "left")
-    own_columns = [F.col("row")[name].alias(name) for name in pages.drop("text", "n_chars").columns]
-    extracted = rows.select(*own_columns, article("row.html", "wrapper").alias("text"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    rows = pages.select(_host().alias("host"), "html", *carried(pages)).join(lookup, "host", "left")
+    text = article("html", "wrapper")
+    return rows.select(restored(pages, {"text": text, "n_chars": F.length(text).cast("long")}))
 
 
 def article_of(html: str | None, wrapper: wrappers.Node | None) -> str:

@@ -20,16 +20,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.llm.arrays import from_binaries
-from liftline.llm.corpus import key_of
+from liftline.llm.corpus import carried, key_of, restored
 from liftline.llm.groups import map_groups
 from liftline.llm.shingles import REGISTER, Shingles
 from liftline.llm.words import sized_batches
 from liftline.operators.components import connected_components
+from liftline.operators.ordering import first_per_group
 from liftline.operators.skew import narrowed_to, splittable
 
 _ROUNDING = 1e-9
@@ -73,16 +74,14 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
     schema = "doc_id long, key long, digest binary, shingles long, sketch binary"
     with storage.temporary_folder(documents.sparkSession, "minhash") as scratch:
         sketched = storage.stored(texts.mapInArrow(partial(_sketch, settings=settings), schema), scratch)
-        originals = sketched.groupBy("digest").agg(F.min("key").alias("original"))
-        rows = sketched.select("doc_id", "key", "digest").join(splittable(originals), "digest")
-        rows = storage.stored(rows, scratch)
-        distinct = sketched.join(originals.toDF("digest", "key"), ["digest", "key"], "left_semi").where("shingles > 0")
-        members = storage.stored(_neighbourhoods(distinct, settings), scratch)
-
-        copies = rows.select(F.col("key").alias("a"), F.col("original").alias("b"))
-        first = connected_components(copies.unionByName(_links(_own_blocks(members, settings), texts, settings)))
+        same = [F.first(name).alias(name) for name in ("shingles", "sketch")]
+        originals = storage.stored(sketched.groupBy("digest").agg(F.min("key").alias("key"), *same), scratch)
+        members = storage.stored(_neighbourhoods(originals.where("shingles > 0"), settings), scratch)
+
+        copies = sketched.selectExpr("digest", "key AS a").join(originals.selectExpr("digest", "key AS b"), "digest")
+        first = connected_components(copies.drop("digest").union(_links(_own_blocks(members, settings), texts, settings)))
         second = connected_components(_links(_block_pairs(members, first, settings, scratch), texts, settings))
-        classes = _relabelled(_relabelled(rows.withColumn("class_id", F.col("key")), first), second)
+        classes = _relabelled(_relabelled(sketched.withColumn("class_id", F.col("key")), first), second)
         kept = (F.col("key") == F.col("class_id")).alias("kept")
         return storage.kept(classes.select("doc_id", "class_id", kept), "near_duplicates")
 
@@ -90,9 +89,9 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Keep exactly one row of each class, that with the smallest id, with all its columns."""
     classes = near_duplicate_classes(documents, settings).where("kept").select(F.col("class_id").alias("key"))
-    rows = documents.select(key_of().alias("key"), F.struct("*").alias("row")).join(classes, "key", "left_semi")
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row.text")))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    rows = documents.select(key_of().alias("key"), F.xxhash64("text").alias("digest"), *carried(documents))
+    one_per_id = first_per_group(rows, ["key"], ["digest"], 1)
+    return one_per_id.join(classes, "key", "left_semi").select(restored(documents, {}))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
@@ -165,8 +164,9 @@ def _links(tiles: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """Verified links between the classes within each ``tile``. Only texts with a likely partner are fetched."""
     likely = map_groups(tiles, "tile", partial(_with_partner, settings=settings), "tile long, key long, class_id long")
     likely = storage.checkpoint(likely)
-    wanted = narrowed_to(texts.select("key", "text"), likely.select("key")).hint("merge")
-    return map_groups(likely.join(wanted, "key"), "tile", partial(_verified, settings=settings), "a long, b long")
+    wanted = narrowed_to(texts.select("key", "text"), likely.select("key")).distinct()
+    fetched = likely.join(splittable(wanted), "key")
+    return map_groups(fetched, "tile", partial(_verified, settings=settings), "a long, b long")
 
 
 def _with_partner(tile: pa.Table, settings: MinHash) -> dict[str, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.functions.reuse import computed_once
-from liftline.llm.corpus import labelled_sample, text_or_empty
+from liftline.llm.corpus import carried, labelled_sample, restored, text_or_empty
 from liftline.llm.words import SPACE, WORD
 
 MIN_WORDS = 50
@@ -82,10 +82,10 @@ def learn_rules(
     rule that matches fewer than ``min_support`` bad documents, or that falls short of
     ``min_precision`` on the documents that it was not grown on. Without labels there are no rules.
     """
-    sample = _statistics(labelled_sample(documents, labels, max_training_rows)).where("NOT base_failed")
-    sample = sample.select(
-        (~F.col("row.good")).alias("bad"),
-        (F.pmod("row.draw", F.lit(3)) > 0).alias("grows"),
+    sample = _statistics(labelled_sample(documents, labels, max_training_rows), "good", "draw")
+    sample = sample.where("NOT base_failed").select(
+        (~F.col("good")).alias("bad"),
+        (F.pmod("draw", F.lit(3)) > 0).alias("grows"),
         *(F.col(name).cast("double") for name in _rule_statistics()),
     )
     rules: list[Rule] = []
@@ -112,14 +112,14 @@ def apply_rules(documents: DataFrame, rules: DecisionList) -> DataFrame:
     the names of the new ones are replaced.
     """
     added = [*BASE_STATISTICS, "base_failed", "rejected_by", "kept"]
-    judged = _statistics(documents).withColumn("rejected_by", rules.first_match())
+    judged = _statistics(documents, *carried(documents)).withColumn("rejected_by", rules.first_match())
     judged = judged.withColumn("kept", computed_once(~F.col("base_failed") & F.col("rejected_by").isNull()))
-    return judged.select(*(F.col("row")[name].alias(name) for name in documents.drop(*added).columns), *added)
+    return judged.select(restored(documents, {name: F.col(name) for name in added}))
 
 
-def _statistics(documents: DataFrame) -> DataFrame:
-    """Each ``row`` as a struct, beside its statistics. Spark computes only those that are used."""
-    texts = documents.select(F.struct("*").alias("row"), text_or_empty().alias("text"))
+def _statistics(documents: DataFrame, *beside: Column | str) -> DataFrame:
+    """Each text's statistics, beside the given columns. Spark computes only those that are used."""
+    texts = documents.select(*beside, text_or_empty().alias("text"))
     parts = texts.withColumns(
         {
             "words": F.array_remove(F.split("text", SPACE), ""),

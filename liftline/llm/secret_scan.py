@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.functions.reuse import computed_once
-from liftline.llm.corpus import text_or_empty
+from liftline.llm.corpus import carried, restored, text_or_empty
 
 MASK = "[SECRET]"
 DICTIONARY_WORDS = 4096
@@ -100,9 +100,9 @@ def scan(documents: DataFrame, model: SecretModel, path: str = "source", thresho
     repeated. Other columns pass through, and those with the names of the new ones are replaced.
     """
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path in documents.columns else F.lit("")
-    rows = documents.select(F.struct("*").alias("row"), origin.alias("path"), text_or_empty().alias("text"))
+    rows = documents.select(*carried(documents), origin.alias("path"), "text")
     # Candidate i lies between gaps i and i + 1.
-    rows = rows.withColumn("candidates", computed_once(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)))
+    rows = rows.withColumn("candidates", computed_once(F.regexp_extract_all(text_or_empty(), F.lit(CANDIDATE), 0)))
     gaps = F.when(F.size("candidates") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
     rows = rows.withColumn("gaps", computed_once(gaps))
 
@@ -121,10 +121,9 @@ def scan(documents: DataFrame, model: SecretModel, path: str = "source", thresho
     added = {
         "n_candidates": F.size("candidates").cast("long"),
         "secrets": _located(threshold),
-        "redacted": F.when(F.col("row.text").isNotNull(), F.array_join(F.transform("gaps", masked), "")),
+        "redacted": F.when(F.col("text").isNotNull(), F.array_join(F.transform("gaps", masked), "")),
     }
-    columns = {name: F.col("row")[name] for name in documents.drop(*added).columns} | added
-    return rows.select([column.alias(name) for name, column in columns.items()])
+    return rows.select(restored(documents, added))
 
 
 def _features(candidate: Column, before: Column, after: Column, path: Column, dictionary_pattern: str) -> Column:
