@@ -75,7 +75,8 @@ def main() -> None:
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the document's own columns, which their results then cannot replace."""
-    return docs.select(*(name for name in ("doc_id", "text", "source") if name in docs.columns), *carried(docs, "document"))
+    read = [name for name in ("doc_id", "text", "source") if name in docs.columns]
+    return docs.select(*read, *carried(docs, "document"))
 
 
 def _with_text(wrapped: DataFrame, text: Column, docs: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -208,7 +207,8 @@ def _score(block: pa.Table, answers: pa.Table, depth: int, shards: int, n_ends:
 
 def _distinct_keys(block: pa.Table, depth: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's keys, ascending; the order in which they are asked for; and their shards in that order."""
-    keys = distinct(np.concatenate([distinct(_keys(batch["text"], depth)) for batch in sized_batches(block.to_batches())]))
+    per_batch = [distinct(_keys(batch["text"], depth)) for batch in sized_batches(block.to_batches())]
+    keys = distinct(np.concatenate(per_batch))
     shard = _shards(keys, shards)
     order = np.argsort(shard, kind="stable")
     return keys, order, shard[order]

@@ -204,9 +204,8 @@ def _brute_force_links(nodes: DataFrame, settings: GraphSearch) -> int:
 
 
 def _count_links(tile: pa.Table, threshold: float) -> dict[str, np.ndarray]:
-    directions, (asks, nodes, audited, copies) = _directions(tile), (
-        tile[name].to_numpy() for name in ("asks", "node", "audited", "copies")
-    )
+    directions = _directions(tile)
+    asks, nodes, audited, copies = (tile[name].to_numpy() for name in ("asks", "node", "audited", "copies"))
     close = (directions[asks] @ directions[~asks].T >= threshold) & (nodes[asks][:, None] != nodes[~asks])
     query, other = np.nonzero(close)
     return {"links": np.array([audited[asks][query] @ copies[~asks][other]])}

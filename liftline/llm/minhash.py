@@ -79,7 +79,8 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
         members = storage.stored(_neighbourhoods(originals.where("shingles > 0"), settings), scratch)
 
         copies = sketched.selectExpr("digest", "key AS a").join(originals.selectExpr("digest", "key AS b"), "digest")
-        first = connected_components(copies.drop("digest").union(_links(_own_blocks(members, settings), texts, settings)))
+        near_copies = _links(_own_blocks(members, settings), texts, settings)
+        first = connected_components(copies.select("a", "b").union(near_copies))
         second = connected_components(_links(_block_pairs(members, first, settings, scratch), texts, settings))
         classes = _relabelled(_relabelled(sketched.withColumn("class_id", F.col("key")), first), second)
         kept = (F.col("key") == F.col("class_id")).alias("kept")

@@ -48,8 +48,15 @@ class Network(NamedTuple):
         def layer(*shape: int) -> np.ndarray:
             return random.normal(0, shape[0] ** -0.5, shape)
 
-        heads = [layer(_ENCODING_SIZE, _ATTENTION_SIZE), layer(_ENCODING_SIZE, _ATTENTION_SIZE), layer(_ATTENTION_SIZE)]
-        return cls(layer(features, _ENCODING_SIZE), np.zeros(_ENCODING_SIZE), *heads, np.zeros(_ENCODING_SIZE), np.zeros(1))
+        return cls(
+            encoder=layer(features, _ENCODING_SIZE),
+            encoder_bias=np.zeros(_ENCODING_SIZE),
+            content=layer(_ENCODING_SIZE, _ATTENTION_SIZE),
+            gate=layer(_ENCODING_SIZE, _ATTENTION_SIZE),
+            attention=layer(_ATTENTION_SIZE),
+            output=np.zeros(_ENCODING_SIZE),
+            output_bias=np.zeros(1),
+        )
 
     def forward(self, features: np.ndarray, offsets: np.ndarray) -> _Activations:
         """Score each bag, keeping what the gradient needs."""
@@ -70,7 +77,8 @@ class Network(NamedTuple):
         by_relevance = weights * by_logit[bag] * ((encoded - pooled[bag]) @ self.output)
         by_product = np.outer(by_relevance, self.attention)
         by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
-        by_encoded = np.outer(weights * by_logit[bag], self.output) + by_content @ self.content.T + by_gate @ self.gate.T
+        by_encoded = np.outer(weights * by_logit[bag], self.output)
+        by_encoded += by_content @ self.content.T + by_gate @ self.gate.T
         by_input = by_encoded * (1 - encoded**2)
         return Network(
             encoder=features.T @ by_input,

@@ -29,12 +29,12 @@ def with_clusters(vectors: DataFrame, cluster_size: int, overlap: int) -> DataFr
     """Add the ``overlap`` nearest ``clusters`` of each ``vector``, ascending.
 
     Each ``group`` gets enough clusters for about ``cluster_size`` members each. The centres are fitted
-    on a sample of 20 vectors per centre, 2,000 at least, which is chosen by the hash of the ``node``.
+    on a sample of 20 vectors per centre, 2,000 at least, which is chosen by the hash of the ``key``.
     """
     side = F.least(F.ceil(F.sqrt(F.count("*") * overlap / cluster_size)), F.lit(MAX_CENTRES))
     sides = vectors.groupBy("group").agg(side.alias("side"))
     most = sides.agg(F.max("side")).first()[0] or 1
-    sample = vectors.orderBy(F.xxhash64("node")).limit(max(most * _SAMPLE_PER_CENTRE, _MIN_SAMPLE)).select("vector")
+    sample = vectors.orderBy(F.xxhash64("key")).limit(max(most * _SAMPLE_PER_CENTRE, _MIN_SAMPLE)).select("vector")
     centres = [_k_means(half, most) for half in _halves(sample.toArrow()["vector"])]
 
     @F.arrow_udf("array<long>")

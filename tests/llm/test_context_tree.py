@@ -7,7 +7,6 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import pytest
 from pyspark.sql import functions as F
 
 from liftline.llm import queries
@@ -71,7 +70,9 @@ def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
 
 def test_the_score_query_finds_held_out_junk_harder_to_predict(spark, data_root):
     data_dir = data_root / "sf0.01"
-    scored = queries.language_model_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id").toPandas()
+    scored = queries.language_model_scores(spark, data_dir).join(
+        read_table(spark, data_dir, "labels"), "doc_id"
+    ).toPandas()
     assert all(scored.held_out == scored.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1))
     bits = scored[scored.held_out].groupby("quality").bits_per_byte.mean()
     assert bits[1] < 2.5 and bits[0] > bits[1]

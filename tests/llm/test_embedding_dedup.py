@@ -58,7 +58,9 @@ def test_chains_copies_and_unusable_vectors(spark):
     # A cosine of 0.98 is an angle of 11.478 degrees.
     linked = [(3, at(0, 1e300), 1), (2, at(11.47), 1), (2, at(11.47), 1), (None, at(22.94, 1e-300), 1)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
-    alone = [(at(34.43), 1), (at(0), 2), (at(0), None), (at(0), None), ([1.0, 0.0, 0.0], 1), *((v, 1) for v in unusable * 2)]
+    alone = [
+        (at(34.43), 1), (at(0), 2), (at(0), None), (at(0), None), ([1.0, 0.0, 0.0], 1), *((v, 1) for v in unusable * 2)
+    ]
     rows = embeddings(spark, linked + [(n, *row) for n, row in enumerate(alone, 10)])
     expected = [(3, 2, 2, False), (2, 3, 2, True), (2, 3, 2, True), (None, 2, 2, False)]
     found = near_duplicate_vectors(with_extras(rows, "vector", "kept", "group")).drop("audited_recall")

@@ -24,7 +24,8 @@ LAYOUTS = {
         <aside>{noise}</aside><section id="comments">{comments}</section></main><footer>{noise}</footer>""",
     "nameless classes": """<div class="q1"><div class="zx">{menu}</div><div class="kk"><p>We use cookies to make this
         site work, and to count visits.</p></div><div class="mm"><div class="tt"><h1>{title}</h1>{body}
-        <p>Like this? Tell a friend.</p></div><div class="uu">{comments}</div></div><div class="ww">{noise}</div></div>""",
+        <p>Like this? Tell a friend.</p></div><div class="uu">{comments}</div></div>
+        <div class="ww">{noise}</div></div>""",
     "bare divs": """<div>{menu}</div><div><h1>{title}</h1><div>{body}</div></div><div>{comments}</div>
         <div><p>All rights reserved.</p></div>""",
     "table": """<table><tr><td colspan=2>{menu}<tr><td><p>{noise}<td><h1>{title}</h1>{body}<tr><td>Imprint</table>""",
@@ -39,7 +40,9 @@ def page_and_article(layout: str, number: int) -> tuple[str, str]:
     blocks = [("p", line(100 * number + n, 40)) for n in range(2 + number % 4)]
     if number % 3 == 0:
         blocks.insert(1, ("h2", line(number, 3)))
-    comments = "".join(f"<div><div>{line(n, 2)}</div><p>{line(n + 7 * number, 25)}</p></div>" for n in range(number % 4))
+    comments = "".join(
+        f"<div><div>{line(n, 2)}</div><p>{line(n + 7 * number, 25)}</p></div>" for n in range(number % 4)
+    )
     body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
     title, noise = line(number + 5000, 5), line(number + 9000, 12)
     page = LAYOUTS[layout].format(menu=MENU, title=title, body=body, comments=comments, noise=noise)
@@ -76,7 +79,10 @@ def test_the_article_is_found_in_each_layout(layout):
     [
         ("<p>a &amp;lt; b&nbsp;&#233;\n <i>c</i>d<br>e<br> <br>f", "a &lt; b é cd e\n\nf"),
         ('<title>t</title><script>x="</p><p>no"</script><!-- <p>no --><P title="a>b">1 < 2</P><style>p{', "1 < 2"),
-        ("<article><p><b>open<br><p>next</div></p><p><a href='/'>only a link</a></article>", "open\n\nnext\n\nonly a link"),
+        (
+            "<article><p><b>open<br><p>next</div></p><p><a href='/'>only a link</a></article>",
+            "open\n\nnext\n\nonly a link",
+        ),
         ("<p hidden>no</p><p>yes</p><p class='cut", "yes"),
         ("no markup", "no markup"),
         ("<div>" * 5000 + "deep", "deep"),
@@ -88,7 +94,11 @@ def test_broken_and_unusual_markup(page, expected):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <nav> <article> <br> < a b".split())), min_size=1))
+@given(
+    st.lists(
+        st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <nav> <article> <br> < a b".split())), min_size=1
+    )
+)
 def test_any_tag_soup_yields_some_of_its_texts_in_order(soups):
     pages = ["".join(soup) for soup in soups]
     wrapper = inferred(*pages)
@@ -115,7 +125,9 @@ def test_hosts_are_learned_apart_and_odd_rows_are_returned(spark):
         for layout in LAYOUTS
     ]
     long_blocks = [line(n, 9) for n in range(5000)]
-    rows += [rows[0], (None, None, ""), ("::", "", ""), (None, "<p>" + "<p>".join(long_blocks), "\n\n".join(long_blocks))]
+    rows += [
+        rows[0], (None, None, ""), ("::", "", ""), (None, "<p>" + "<p>".join(long_blocks), "\n\n".join(long_blocks))
+    ]
     pages = spark.createDataFrame(pa.table(list(map(list, zip(*rows))), ["url", "html", "article"]))
     found = html_extraction.extract_main_text(with_extras(pages, "text", "host", "wrapper")).collect()
     assert len(found) == len(rows)

@@ -60,7 +60,9 @@ def test_similarity_follows_its_definition_and_stays_below_its_bound(texts):
 @pytest.mark.parametrize("pair", [("a a a a a a b c", "a b b b b b b c"), (prose(1, 900), prose(1, 600)), ("a", "b")])
 def test_sketches_agree_as_often_as_the_weighted_similarity_says(pair):
     first, second = Shingles(pa.array(pair), 1).sketches(4096)
-    assert (first == second).mean() == pytest.approx(probability_jaccard(*(weights(text, 1) for text in pair)), abs=0.03)
+    assert (first == second).mean() == pytest.approx(
+        probability_jaccard(*(weights(text, 1) for text in pair)), abs=0.03
+    )
     assert (Shingles(pa.array(pair[:1]), 1).sketches(4096) == first).all()
 
 
@@ -73,7 +75,9 @@ def test_a_large_uneven_group_loses_no_link_when_cut_into_blocks(spark):
         texts.append(edited(texts[-1], 1, draw))
     texts += [*ODD_TEXTS, prose(99, 20_000), edited(prose(99, 20_000), 100, draw)]
     draw.shuffle(texts)
-    assert_rows(near_duplicate_classes(documents(spark, texts), MinHash(block_documents=6)), classes_of_all_pairs(texts))
+    assert_rows(
+        near_duplicate_classes(documents(spark, texts), MinHash(block_documents=6)), classes_of_all_pairs(texts)
+    )
 
 
 def test_one_row_of_each_class_stays_whatever_its_id(spark):

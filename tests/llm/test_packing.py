@@ -73,7 +73,9 @@ def test_odd_documents_are_cut_packed_and_put_together(spark):
 
 
 def test_a_hot_length_is_numbered_across_salts_whatever_the_partitioning(spark):
-    pieces = spark.range(45_000).select(F.col("id").alias("doc_id"), F.expr("0 AS piece"), F.expr("least(id, 3) AS length"))
+    pieces = spark.range(45_000).select(
+        F.col("id").alias("doc_id"), F.expr("0 AS piece"), F.expr("least(id, 3) AS length")
+    )
     first, second = (sorted(rows_of(packing.pack(rows, 10))) for rows in (pieces, pieces.repartition(3)))
     assert first == second and first[0] == (0, 0, 0, None, None)
     assert len(gapless_fills([(sequence, offset, length) for *_, length, sequence, offset in first[1:]])) == 15_000
@@ -90,7 +92,9 @@ def test_the_packing_query_on_sample_data(spark, data_root):
     library, expected = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)), []
     for row in pq.read_table(data_root / "sf0.001/documents.parquet").to_pylist():
         ids = np.array([*library.encode(row["text"]).ids, 1], bpe.ID)
-        expected += [(row["doc_id"], start, zlib.crc32(ids[start : start + 4096])) for start in range(0, len(ids), 4096)]
+        expected += [
+            (row["doc_id"], start, zlib.crc32(ids[start : start + 4096])) for start in range(0, len(ids), 4096)
+        ]
     packed = queries.packed_pieces(spark, data_root / "sf0.001")
     assert_rows(packed.select("doc_id", "start", "ids_crc32"), expected)
     fills = gapless_fills(rows_of(packed.select("sequence_id", "offset", "length")))

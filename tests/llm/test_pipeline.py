@@ -23,8 +23,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     planted = [f"{prose(41, 90)} one {shared}", f"{shared} two {prose(42, 90)}", f'{prose(43, 80)} token = "{token}"']
     junk = [prose(n, 120).replace(" ", "### ") for n in range(50, 65)]
     texts = [*clean, *planted, *junk, clean[0], clean[1] + " postscript", *ODD_TEXTS]
-    labels(spark, [(n, int(text not in junk)) for n, text in enumerate(texts)]).write.parquet(f"{tmp_path}/labels.parquet")
-    docs = documents(spark, texts).withColumns({"source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    labels(
+        spark, [(n, int(text not in junk)) for n, text in enumerate(texts)]
+    ).write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, texts).withColumns(
+        {"source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    )
     docs = with_extras(docs.union(docs.where("doc_id = 2")), "kept", "n_words", "document")
 
     columns, sizes = docs.dtypes, []

@@ -28,7 +28,9 @@ def test_statistics_of_odd_and_long_texts_equal_their_sql(spark, tmp_path):
 
 
 def test_the_first_matching_rule_is_named_and_other_columns_pass_through(spark):
-    rules = DecisionList(((Condition("n_words", True, 80), Condition("n_words", False, 95)), (Condition("n_words", True, 70),)))
+    rules = DecisionList(
+        ((Condition("n_words", True, 80), Condition("n_words", False, 95)), (Condition("n_words", True, 70),))
+    )
     rows = documents(spark, [prose(1, 60), prose(1, 60), prose(2, 75), prose(3, 90)], [1, 1, None, 2])
     judged = apply_rules(with_extras(rows, "kept", "words", "row"), rules).select("kept", "rejected_by", "words")
     reasons = [None, None, "n_words > 70", "n_words > 80 and n_words <= 95"]
@@ -40,8 +42,8 @@ def test_a_conjunction_and_a_second_cause_are_learned_despite_wrong_labels(spark
     texts, good = [], []
     for n in range(900):
         is_long, shouts, has_symbols = n % 2, n % 3 == 0, n % 7 == 0
-        text = prose(n, 200 + n % 40 if is_long else 60 + n % 40)
-        texts.append((text.upper() if shouts else text).replace("a", "#" if has_symbols else "a").replace("A", "#A"[not has_symbols]))
+        text = prose(n, 200 + n % 40 if is_long else 60 + n % 40).replace("a", "#" if has_symbols else "a")
+        texts.append(text.upper() if shouts else text)
         good.append(not (has_symbols or (is_long and shouts)))
     rows = documents(spark, texts)
     rules = learn_rules(rows, labels(spark, [(n, int(good[n] != (n % 41 == 0))) for n in range(600)]))

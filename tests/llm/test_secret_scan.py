@@ -50,7 +50,9 @@ def test_credentials_are_masked_and_their_look_alikes_stay(spark, model):
 
 
 def test_held_out_findings_are_told_apart(spark, model):
-    fresh = starter_findings(spark, rows_per_kind=40, seed=1).selectExpr("*", "concat(before, candidate, after) AS text")
+    fresh = starter_findings(spark, rows_per_kind=40, seed=1).selectExpr(
+        "*", "concat(before, candidate, after) AS text"
+    )
     verdicts = secret_scan.scan(fresh, model, path="path").select("is_secret", "secrets").collect()
     for label in (True, False):
         right = [bool(row.secrets) == label for row in verdicts if row.is_secret == label]
@@ -82,7 +84,9 @@ def test_a_team_can_teach_that_a_path_decides(spark):
 def test_the_findings_query_on_sample_data(spark, data_root):
     data_dir = data_root / "sf0.01"
     planted = re.compile(r'(?i)AKIA[A-Z0-9]{16}|token = "[0-9a-f]{40}|password=[0-9a-f]{18}')
-    expected = [(row.doc_id, len(planted.findall(row.text))) for row in read_table(spark, data_dir, "documents").collect()]
+    expected = [
+        (row.doc_id, len(planted.findall(row.text))) for row in read_table(spark, data_dir, "documents").collect()
+    ]
     findings = queries.secret_findings(spark, data_dir)
     assert_rows(findings.select("doc_id", "n_secrets"), expected)
     plan = findings._jdf.queryExecution().executedPlan().toString()

@@ -64,4 +64,6 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 
 def test_the_removal_query_equals_its_sql(spark, data_root):
     data_dir = data_root / "sf0.001"
-    assert_matches_sql(queries.repeated_passage_removal(spark, data_dir), queries.REPEATED_PASSAGE_REMOVAL_SQL, data_dir)
+    assert_matches_sql(
+        queries.repeated_passage_removal(spark, data_dir), queries.REPEATED_PASSAGE_REMOVAL_SQL, data_dir
+    )

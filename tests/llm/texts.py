@@ -18,10 +18,12 @@ _SYLLABLES = "an ber co de é fi gu ha in jo ka lu me no ös pa qui ro sa tu ve
 def prose(seed: int, n_words: int) -> str:
     """Sentences of invented words. Texts of different seeds have nothing in common."""
     draw = random.Random(seed)
-    return "".join(
-        "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0]
-        for _ in range(n_words)
-    ).strip()
+
+    def word() -> str:
+        letters = "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4)))
+        return letters + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0]
+
+    return "".join(word() for _ in range(n_words)).strip()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -35,8 +37,8 @@ ODD_TEXTS = [
     "one",
     "two\x0bwords",
     " Leading and TRAILING \n",
-    "no break spaces\x1c \x00nul",
-    "日本語のテキスト 🙂 é İstanbul ΟΔΟΣ",
+    "no\u00a0break\u2003spaces\x1c \x00nul",
+    "日本語のテキスト 🙂 e\u0301 İstanbul ΟΔΟΣ",
     "x" * 5000,
     "same line\nsame line\n\n\nsame line \n",
 ]
