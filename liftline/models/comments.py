@@ -52,7 +52,8 @@ def suggest_tags(docs: DataFrame, tag_catalog: DataFrame, suggestions: int = 3)
     examples = comments.where("NOT is_holdout").select("comment_text", F.explode(tag_set()).alias("tag_name"))
     usage = tag_catalog.join(examples.groupBy("tag_name").count(), "tag_name", "left")
     priors = storage.checkpoint(usage.select("tag_name", F.log("count").alias("prior")))
-    evidence = _evidence(examples.select("tag_name", words).groupBy("tag_name", "word").count().join(priors, "tag_name"))
+    together = examples.select("tag_name", words).groupBy("tag_name", "word").count()
+    evidence = _evidence(together.join(priors, "tag_name"))
 
     texts = comments.select("text_id", "comment_text").distinct()
     commonest = priors.orderBy(F.desc("prior"), "tag_name").limit(suggestions)

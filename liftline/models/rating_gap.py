@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
-from liftline.experiment import DEFAULT, VERSION, Experiment
+from liftline.experiment import DEFAULT, Experiment
 from liftline.operators.feedback import valid_rating
 from liftline.operators.tags import reviews_per_arm, tag_set
 
@@ -23,11 +23,11 @@ def rating_gap_drivers(docs: DataFrame, tag_catalog: DataFrame, experiment: Expe
     penalty of one. A tag's ``gap_part`` is its effect times the difference of its shares in the arms.
     These parts and the ``unexplained_gap`` add up to the ``rating_gap``, treatment minus control.
     """
-    rated = docs.where(experiment.is_arm & valid_rating().isNotNull()).select(VERSION, "star_rating", tag_set().alias("tags"))
+    rated = docs.where(experiment.is_arm & valid_rating().isNotNull()).withColumn("tags", tag_set())
     stars = F.col("star_rating")
     gap = F.avg(F.when(experiment.is_treatment, stars)) - F.avg(F.when(experiment.is_control, stars))
     size_a, size_b, rating_gap, spread = rated.agg(*reviews_per_arm(experiment), gap, F.stddev_pop(stars)).first()
-    usage = rated.select(VERSION, F.explode("tags").alias("tag_name")).groupBy("tag_name").agg(*reviews_per_arm(experiment))
+    usage = rated.withColumn("tag_name", F.explode("tags")).groupBy("tag_name").agg(*reviews_per_arm(experiment))
     tags = storage.checkpoint(tag_catalog.join(usage, "tag_name", "left").where(F.lit(rating_gap is not None)))
 
     in_use = sorted(row.tag_name for row in tags.where("reviews_a IS NOT NULL").select("tag_name").collect())
@@ -42,7 +42,8 @@ def rating_gap_drivers(docs: DataFrame, tag_catalog: DataFrame, experiment: Expe
     )
     parts = storage.checkpoint(explained.withColumn("gap_part", F.expr("star_effect * (share_b - share_a) + 0")))
     rating_gap = F.lit(rating_gap).cast("double")
-    return parts.withColumns({"unexplained_gap": rating_gap - parts.agg(F.sum("gap_part")).scalar(), "rating_gap": rating_gap})
+    unexplained_gap = rating_gap - parts.agg(F.sum("gap_part")).scalar()
+    return parts.withColumns({"unexplained_gap": unexplained_gap, "rating_gap": rating_gap})
 
 
 def _star_effects(rated: DataFrame, tags: list[str], penalty: float, experiment: Experiment) -> dict[str, float]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
-from liftline.experiment import DEFAULT, VERSION, Experiment
+from liftline.experiment import DEFAULT, Experiment
 from liftline.functions.reuse import computed_once
 from liftline.functions.text import tokens
 from liftline.operators.components import connected_components
@@ -67,7 +67,8 @@ def _sentences(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
     remover = StopWordsRemover(inputCol="tokens", outputCol="content", stopWords=stop_words.replace("'", " ").split())
     split = comments.select("doc_id", F.posexplode(F.split("comment_text", _SENTENCE_END)).alias("sentence_no", "text"))
     content = remover.transform(split.withColumn("tokens", F.array_distinct(tokens(F.col("text")))))
-    return content.select("doc_id", "sentence_no", computed_once(F.col("content")).alias("words")).where("size(words) > 0")
+    words = computed_once(F.col("content")).alias("words")
+    return content.select("doc_id", "sentence_no", words).where("size(words) > 0")
 
 
 def _related_words(sentences: DataFrame, scratch: str) -> DataFrame:
@@ -138,7 +139,8 @@ def _groups_raised(mentions: DataFrame) -> DataFrame:
 
 
 def _names(mentions: DataFrame) -> DataFrame:
-    commonest = first_per_group(mentions.groupBy("group", "word").count(), ["group"], [F.desc("count"), "word"], _TOP_TERMS)
+    usage = mentions.groupBy("group", "word").count()
+    commonest = first_per_group(usage, ["group"], [F.desc("count"), "word"], _TOP_TERMS)
     terms = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return commonest.groupBy("group").agg(terms[0].alias("theme"), terms.alias("top_terms"))
 

@@ -85,9 +85,8 @@ class OrderedGroups:
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank``. Spark drops the others before the shuffle."""
-    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
-        F.col("rank") <= count
-    )
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _placed(rows: DataFrame, keys: Sequence[str], number: Column, position: Column) -> DataFrame:

@@ -38,7 +38,8 @@ def recommend_design(
     )
     with storage.cached(typed):
         replace_table(typed.where(~is_review).select("file_name", "line_text", "status"), f"{output}/quarantine")
-        evidence = recommendation(visitors.known_visitors(events, experiment), typed.where(is_review), tag_catalog, experiment)
+        results = visitors.known_visitors(events, experiment)
+        evidence = recommendation(results, typed.where(is_review), tag_catalog, experiment)
         return replace_table(evidence, f"{output}/recommendation")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.experiment import DEFAULT, Experiment
@@ -51,14 +50,15 @@ def launch_recommendation(
     """Which design to adopt and on what evidence, from raw events and the exports laid out as text files."""
     output = tables_dir or storage.new_folder(spark, "launch")
     events, tag_catalog = table_path(data_dir, "web_events"), table_path(data_dir, "tag_catalog")
-    lines = read_table(spark, data_dir, "feedback_lines").select(F.unix_micros("exported_at").alias("export"), "line_text")
+    lines = read_table(spark, data_dir, "feedback_lines").selectExpr("unix_micros(exported_at) AS export", "line_text")
     with storage.temporary_folder(spark, "exports") as exports:
         lines.hint("rebalance", "export").write.mode("append").partitionBy("export").text(exports)
         return recommend_design(spark, events, exports, tag_catalog, f"{output}/launch", experiment)
 
 
 LAUNCH_RECOMMENDATION_SQL = f"""WITH
-feedback_lines AS (SELECT line_id, unnest(regexp_split_to_array(line_text, '[\\r\\n]')) AS line_text FROM main.feedback_lines),
+feedback_lines AS (
+    SELECT line_id, unnest(regexp_split_to_array(line_text, '[\\r\\n]')) AS line_text FROM main.feedback_lines),
 {VISITORS}, {REVIEWS},
 arms AS (SELECT {ARM_COUNTS} FROM visitors),
 mentions AS (

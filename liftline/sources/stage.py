@@ -128,8 +128,8 @@ def _escaped(field: str) -> Column:
 
 def _blocks(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each file block's delivery, and the ``shift`` from its lines' serials to their numbers."""
-    counted = lines.groupBy("path", "block_start").agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))
-    blocks = counted.join(files, "path")
+    extent = F.min("serial").alias("first_serial"), F.count("*").alias("lines")
+    blocks = lines.groupBy("path", "block_start").agg(*extent).join(files, "path")
     lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("block_start")) - F.col("lines")
     shift = F.col("first_line") + lines_before - F.col("first_serial")
     return blocks.select("path", "block_start", "file_name", "staged_at", shift.alias("shift"))

@@ -35,7 +35,8 @@ class ClickAttribution(LiveJob):
     def clicks(self) -> KeyedTable:
         """Each click with the best view known so far."""
         columns = "user_pseudo_id STRING, click_time BIGINT, view_time BIGINT, view_version STRING"
-        return KeyedTable(self.spark, f"{self.folder}/clicks", columns, [USER, "click_time"], day_of(F.col("click_time")))
+        day = day_of(F.col("click_time"))
+        return KeyedTable(self.spark, f"{self.folder}/clicks", columns, [USER, "click_time"], day)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """Views with their version, and clicks with a null one."""

@@ -41,7 +41,8 @@ class FeedbackTrend(LiveJob):
     def counted(self) -> AppendTable:
         """One row for each distinct review line so far."""
         columns = "digest BINARY, review_day DATE, test_version STRING, star_rating INT"
-        return AppendTable(self.spark, f"{self.folder}/counted", columns, F.coalesce(F.unix_date("review_day"), F.lit(-1)))
+        day = F.coalesce(F.unix_date("review_day"), F.lit(-1))
+        return AppendTable(self.spark, f"{self.folder}/counted", columns, day)
 
     @cached_property
     def trend(self) -> KeyedTable:

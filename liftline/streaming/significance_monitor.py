@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftline import storage
@@ -34,7 +34,8 @@ class SignificanceMonitor(LiveJob):
         """The counts and the test after each delivery."""
         counts = ", ".join(f"{name} BIGINT" for name in ARM_COUNTS)
         columns = f"landed_at TIMESTAMP, {counts}, chi2 DOUBLE, p_value DOUBLE"
-        return KeyedTable(self.spark, f"{self.folder}/history", columns, ["landed_at"], day_of(F.unix_micros("landed_at")))
+        day = day_of(F.unix_micros("landed_at"))
+        return KeyedTable(self.spark, f"{self.folder}/history", columns, ["landed_at"], day)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return versioned_events(arrivals, self.experiment).select(USER, VERSION, "event_name", "landed_at")
@@ -88,15 +89,17 @@ def _with_steps(history: DataFrame, steps: DataFrame) -> DataFrame:
     Deliveries are put in order within their minute, and only the minutes' subtotals in one task.
     """
 
-    def subtotals(window: Window | None = None) -> Column:
+    def subtotals(window: WindowSpec | None = None) -> Column:
         parts = {"stored": F.max("stored"), **{name: F.sum(name) for name in ARM_COUNTS}}
         return F.struct(*((part.over(window) if window else part).alias(name) for name, part in parts.items()))
 
-    rows = history.select("landed_at", F.struct(*ARM_COUNTS).alias("stored")).unionByName(steps, allowMissingColumns=True)
+    stored = history.select("landed_at", F.struct(*ARM_COUNTS).alias("stored"))
+    rows = stored.unionByName(steps, allowMissingColumns=True)
     rows = rows.withColumn("minute", floor_div(F.unix_micros("landed_at"), MINUTE))
     minutes = rows.groupBy("minute").agg(subtotals().alias("own")).select("minute", "own.*")
     earlier = subtotals(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))
     running = rows.withColumn("within", subtotals(Window.partitionBy("minute").orderBy("landed_at")))
     terms = [F.greatest("earlier.stored", "within.stored"), F.col("earlier"), F.col("within")]
     totals = [sum(F.coalesce(term[name], F.lit(0)) for term in terms).alias(name) for name in ARM_COUNTS]
-    return running.join(minutes.select("minute", earlier.alias("earlier")), "minute").select("landed_at", *totals).distinct()
+    carried = running.join(minutes.select("minute", earlier.alias("earlier")), "minute")
+    return carried.select("landed_at", *totals).distinct()

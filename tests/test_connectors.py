@@ -88,13 +88,19 @@ def test_replacing_a_day_leaves_the_others_alone_even_if_it_fails(spark, tmp_pat
 def test_sync_from_a_warehouse_and_a_schemaless_store_to_a_sink_without_arrays(spark, tmp_path, connector):
     events = [{name: row[name] for name in VERSIONED_EVENTS.names} for row in EVENTS]
     (tmp_path / "events").write_text(json.dumps({"schema": VERSIONED_EVENTS.jsonValue(), "rows": events}))
-    (tmp_path / "documents").write_text(json.dumps({"rows": [{"tags": ['a "b"', None], "extra": 1}, {"star_rating": 4}]}))
+    (tmp_path / "documents").write_text(
+        json.dumps({"rows": [{"tags": ['a "b"', None], "extra": 1}, {"star_rating": 4}]})
+    )
     traits = {"events": {}, "documents": {"schemaless": True}, "results": {}, "feedback": {"arrays_as_json": True}}
     stores = {role: Endpoint(connector, {"dbtable": str(tmp_path / role)}, **own) for role, own in traits.items()}
     tables = direct_etl.sync_stores(spark, direct_etl.Stores(**stores))
-    expected = [("u1", False, None, None), ("u2", True, None, None), (None, None, None, ['a "b"', None]), (None, None, 4, None)]
+    expected = [
+        ("u1", False, None, None), ("u2", True, None, None), (None, None, None, ['a "b"', None]), (None, None, 4, None)
+    ]
     assert_rows(tables.select("user_pseudo_id", "is_converted", "star_rating", "tags"), expected)
-    assert {row["tags_json"] for row in json.loads((tmp_path / "feedback").read_text())["rows"]} == {r'["a \"b\"",null]', None}
+    assert {
+        row["tags_json"] for row in json.loads((tmp_path / "feedback").read_text())["rows"]
+    } == {r'["a \"b\"",null]', None}
 
 
 def test_a_day_that_is_no_name_never_reaches_a_connector():

@@ -127,7 +127,9 @@ def test_the_recommendation_follows_conversion_then_feedback_and_a_replaced_expo
     evidence = [(A, 1, 1.0, 1, 2.0, None, 1, 1, "fast"), (B, 1, 1.0, 1, 5.0, None, 2, 0, "fast")]
     assert_rows(recommend(EVENTS, ["fast", "fast", None]), [(*row, B, "feedback") for row in evidence])
     assert_rows(recommend(EVENTS, ["typed"]).select("recommended_version", "basis"), [(None, "inconclusive")] * 2)
-    clear_win = [event(f"{version}{n}", name, version) for n in range(5) for version, name in ((A, VIEW), (A, CLICK), (B, VIEW))]
+    clear_win = [
+        event(f"{version}{n}", name, version) for n in range(5) for version, name in ((A, VIEW), (A, CLICK), (B, VIEW))
+    ]
     assert_rows(recommend(clear_win, ["fast"]).select("recommended_version", "basis"), [(A, "conversion")] * 2)
     assert_rows(read_published(spark, str(tmp_path / "out/quarantine")), [("reviews.json", "cut {", "malformed")])
 
@@ -168,7 +170,9 @@ def test_warehouse_built_twice_is_the_same_and_quarantines_bad_lines(spark, tmp_
     for _ in range(2):
         assert_rows(warehouse.build_warehouse(database, *stages), expected)
     assert_rows(database.read(warehouse.BASE_QUARANTINE), [("f.gz", 4, 'u2,"open')])
-    assert_rows(database.read(warehouse.FEEDBACK_QUARANTINE).drop("file_name", "line_digest"), [(2, "cut {", "malformed")])
+    assert_rows(
+        database.read(warehouse.FEEDBACK_QUARANTINE).drop("file_name", "line_digest"), [(2, "cut {", "malformed")]
+    )
 
 
 def test_a_catalog_that_forgot_the_warehouse_finds_its_tables_again(spark, tmp_path, database):

@@ -326,7 +326,9 @@ def test_comment_models_with_little_or_nothing_to_learn_from(spark, rating, tags
 
 
 def test_hundreds_of_tags_are_learned_and_unused_ones_rank_last(spark):
-    docs = [{"doc_id": f"d{n}", "comment_text": f"so {made_up_word(n % 600)}", "tags": [f"t{n % 600}"]} for n in range(6000)]
+    docs = [
+        {"doc_id": f"d{n}", "comment_text": f"so {made_up_word(n % 600)}", "tags": [f"t{n % 600}"]} for n in range(6000)
+    ]
     catalog = frame(spark, "tag_catalog", [{"tag_name": f"t{n}"} for n in range(1000)])
     firsts = comments.suggest_tags(frame(spark, "comment_docs", docs), catalog).where("suggestion_rank = 1")
     assert_rows(firsts.select("doc_id", "suggested_tag"), [(doc["doc_id"], *doc["tags"]) for doc in docs])
@@ -339,12 +341,16 @@ def test_rating_gap_drivers_solve_the_ridge_equations(spark, data_root):
     catalog = catalog.union(frame(spark, "tag_catalog", [{"tag_name": "never used"}]))
     names = [row.tag_name for row in catalog.collect()]
     rated = [doc for doc in docs.collect() if doc.test_version in (A, B) and doc.star_rating in range(1, 6)]
-    design = np.array([[1, doc.test_version == B, *(name in (doc.tags or ()) for name in names)] for doc in rated], float)
+    design = np.array(
+        [[1, doc.test_version == B, *(name in (doc.tags or ()) for name in names)] for doc in rated], float
+    )
     stars, in_b = np.array([doc.star_rating for doc in rated]), design[:, 1] == 1
     _, unexplained, *effects = np.linalg.solve(design.T @ design + np.diag([0, 0, *[1] * len(names)]), design.T @ stars)
     shares = zip(design[~in_b, 2:].mean(axis=0), design[in_b, 2:].mean(axis=0))
     gap = stars[in_b].mean() - stars[~in_b].mean()
-    expected = [(name, a, b, effect, effect * (b - a), unexplained, gap) for name, (a, b), effect in zip(names, shares, effects)]
+    expected = [
+        (name, a, b, effect, effect * (b - a), unexplained, gap) for name, (a, b), effect in zip(names, shares, effects)
+    ]
     assert_rows(rating_gap.rating_gap_drivers(docs, catalog), expected)
     assert_rows(rating_gap.rating_gap_drivers(docs.where(docs.test_version == A), catalog), [])
 
@@ -352,7 +358,9 @@ def test_rating_gap_drivers_solve_the_ridge_equations(spark, data_root):
 @pytest.mark.parametrize("tags_of_a", [None, ["x"]], ids=["one arm's tag", "everybody's tag"])
 def test_a_tag_that_says_no_more_than_the_version_explains_nothing(spark, tags_of_a):
     rows = [("d1", A, 1, tags_of_a), ("d2", A, 3, tags_of_a), ("d3", B, 5, ["x", "x"])]
-    docs = frame(spark, "comment_docs", [dict(zip(("doc_id", "test_version", "star_rating", "tags"), row)) for row in rows])
+    docs = frame(
+        spark, "comment_docs", [dict(zip(("doc_id", "test_version", "star_rating", "tags"), row)) for row in rows]
+    )
     found = rating_gap.rating_gap_drivers(docs, frame(spark, "tag_catalog", [{"tag_name": "x"}]))
     assert_rows(found, [("x", float(bool(tags_of_a)), 1.0, 0.0, 0.0, 3.0, 3.0)])
 

@@ -165,7 +165,9 @@ def test_a_file_delivered_again_at_its_path_is_recorded_as_skipped(spark, tmp_pa
         path.write_text(f"header\n{user},{VIEW},{A}\n")
         os.utime(path, (0, on_day(day).timestamp()))
         job.start(str(path.parent)).awaitTermination()
-    assert_rows(job.result().drop("staged_at"), [("a.csv", "loaded", 1, 1, 0, None), ("a.csv", "skipped", 1, 0, 0, None)])
+    assert_rows(
+        job.result().drop("staged_at"), [("a.csv", "loaded", 1, 1, 0, None), ("a.csv", "skipped", 1, 0, 0, None)]
+    )
     assert_rows(job.base.read().select("user_pseudo_id"), [("u1",)])
 
 

@@ -26,7 +26,9 @@ def run(spark, tmp_path):
 
 def audience(version: str, size: int, buyers: int, prefix: str = "", **details) -> list[dict]:
     users = [f"{prefix}{version}{number}" for number in range(size)]
-    return [event(user, name, version, **details) for name, own in ((VIEW, users), (CLICK, users[:buyers])) for user in own]
+    return [
+        event(user, name, version, **details) for name, own in ((VIEW, users), (CLICK, users[:buyers])) for user in own
+    ]
 
 
 def reviews(*columns: str, rows: list[tuple]) -> list[dict]:
@@ -52,7 +54,9 @@ def test_event_counts_break_ties_by_code_point(run):
 
 
 def test_users_by_version_event_keep_groups_without_a_known_user(run):
-    rows = [event("u", VIEW, A)] * 2 + [event("u", CLICK, A), event(None, "a", A), event("u", VIEW), event("u", VIEW, "")]
+    rows = [event("u", VIEW, A)] * 2 + [
+        event("u", CLICK, A), event(None, "a", A), event("u", VIEW), event("u", VIEW, "")
+    ]
     expected = [(A, VIEW, 1, 1), (A, CLICK, 1, 2), (A, "a", 0, 3), ("", VIEW, 1, 1)]
     assert_rows(run(events.users_by_version_event, rows), [(MONDAY, *row) for row in expected])
 
@@ -133,7 +137,9 @@ def test_the_sequential_p_value_never_rises_again(run):
 
 
 def test_sample_sizes_end_where_the_lifted_rate_would_reach_one(run):
-    plan = run(conversion.sample_size_plan, [*audience(A, 4, 3), event(f"{A}0", VIEW, A, DAY)]).where("lift_percent >= 20")
+    plan = run(
+        conversion.sample_size_plan, [*audience(A, 4, 3), event(f"{A}0", VIEW, A, DAY)]
+    ).where("lift_percent >= 20")
     # 0.75 against 0.9: (1.959964 * 0.53735 + 0.841621 * 0.52678) ** 2 / 0.15 ** 2 = 99.5, at two visitors a day.
     assert_rows(plan, [(20, 0.75, 100, 50), (50, 0.75, None, None)])
 
@@ -207,7 +213,13 @@ def test_each_calibration_split_follows_one_digit_of_the_digest(run):
 
 def test_carryover_takes_the_latest_round_with_a_view_and_its_smallest_version(run):
     user = f"{B}0"
-    seen = [earlier(1, user, A), earlier(2, user, "Z"), earlier(2, user, B), earlier(3, user, A, CLICK), earlier(4, user, None)]
+    seen = [
+        earlier(1, user, A),
+        earlier(2, user, "Z"),
+        earlier(2, user, B),
+        earlier(3, user, A, CLICK),
+        earlier(4, user, None),
+    ]
     found = run(diagnostics.round_carryover, audience(B, 3, 2), round_events=seen)
     assert_rows(found, [(B, B, 1, 1, 1.0), (None, B, 2, 1, 0.5)])
 
@@ -237,7 +249,9 @@ def test_a_session_takes_the_earliest_values_that_it_has(run):
 
 def test_funnel_steps_must_come_in_order_and_may_coincide(run):
     times = {"instant": (1, 1, 1), "early click": (1, 3, 2), "early scroll": (2, 1, 3), "slow": (0, DAY, 2 * DAY)}
-    rows = [event(user, name, A, time) for user, own in times.items() for name, time in zip((VIEW, "scroll", CLICK), own)]
+    rows = [
+        event(user, name, A, time) for user, own in times.items() for name, time in zip((VIEW, "scroll", CLICK), own)
+    ]
     expected = [(A, 1, VIEW, 4, 1.0, None), (A, 2, "scroll", 3, 0.75, 0.75), (A, 3, CLICK, 2, 0.5, 2 / 3)]
     expected += [(B, 1, VIEW, 1, 1.0, None), (B, 2, "scroll", 0, 0.0, 0.0), (B, 3, CLICK, 0, 0.0, None)]
     assert_rows(run(journeys.conversion_funnel, [*rows, event("instant", VIEW, B)]), expected)
@@ -245,7 +259,9 @@ def test_funnel_steps_must_come_in_order_and_may_coincide(run):
 
 def test_a_late_arrival_is_at_risk_only_while_followed(run):
     rows = [event(user, VIEW, A) for user in ("quick", "slow", "never")] + [event("late", VIEW, A, 9 * MINUTE)]
-    rows += [event("quick", CLICK, B, 2 * MINUTE - 1), event("slow", CLICK, A, 10 * MINUTE), event("never", CLICK, A, -1)]
+    rows += [
+        event("quick", CLICK, B, 2 * MINUTE - 1), event("slow", CLICK, A, 10 * MINUTE), event("never", CLICK, A, -1)
+    ]
     assert_rows(run(journeys.time_to_convert_survival, rows), [(A, 1, 4, 1, 0.25), (A, 10, 2, 1, 1 - 0.75 * 0.5)])
 
 
@@ -274,7 +290,9 @@ def test_the_rank_test_halves_ties_and_needs_different_values(run):
 
 
 def test_tag_shares_count_untagged_reviews_and_each_tag_once(run):
-    docs = reviews("tags", rows=[(A, None), (A, []), (A, [None]), (A, [" x"]), *[(B, ["x", "x"])] * 4, ("other", ["y"])])
+    docs = reviews(
+        "tags", rows=[(A, None), (A, []), (A, [None]), (A, [" x"]), *[(B, ["x", "x"])] * 4, ("other", ["y"])]
+    )
     expected = [("x", 0, 4, 0.0, 1.0, 4.5, 0.033895), (" x", 1, 0, 0.25, 0.0, 0.0, 1.0)]
     assert_rows(run(feedback.tag_version_association, comment_docs=docs), expected)
 
@@ -282,7 +300,9 @@ def test_tag_shares_count_untagged_reviews_and_each_tag_once(run):
 def test_polarity_ignores_case_padding_and_repeats(run):
     tones = {"fast": "positive", "slow": "negative", "new": "neutral", "plain": None}
     catalog = [{"tag_name": name, "polarity": tone} for name, tone in tones.items()]
-    rows = [(A, [" Fast\n", "fast", "", None]), (A, ["fast", "slow", "new", "plain", "typed"]), (B, None), (None, ["fast"])]
+    rows = [
+        (A, [" Fast\n", "fast", "", None]), (A, ["fast", "slow", "new", "plain", "typed"]), (B, None), (None, ["fast"])
+    ]
     found = run(feedback.tag_polarity_balance, comment_docs=reviews("tags", rows=rows), tag_catalog=catalog)
     assert_rows(found, [(A, 2, 2, 1, 1, 2, 1 / 3), (B, 1, 0, 0, 0, 0, None)])
 
