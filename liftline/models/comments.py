@@ -20,8 +20,9 @@ _HASH_BUCKETS = 1 << 14
 _NEUTRAL_RATING = 3.0
 # The ridge penalty, as the number of neutral comments that each word is assumed to have been in.
 _PRIOR_COMMENTS = 3.0
-# A tag's word frequencies are mixed with this share of those of all tags.
-_BACKGROUND = 0.1
+# A tag's word frequencies are mixed with this share of those of all tags: most of a comment's words have
+# nothing to do with any one of its tags. The value comes from cross-validation on training reviews.
+_BACKGROUND = 0.8
 
 
 def predict_ratings(docs: DataFrame) -> DataFrame:
