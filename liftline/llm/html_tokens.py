@@ -36,6 +36,8 @@ _MARKUP = re.compile(
 )
 _NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDING_ATTRIBUTE = re.compile(r"""\shidden(?![\w-])|aria-hidden=.?true|display:\s*none""", re.IGNORECASE)
+# A class such as "has-sidebar" says what an element is next to, not what it is.
+_LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -88,7 +90,8 @@ def _blocks(page: str) -> Iterator[tuple[str, int, str, str, str]]:
 
 
 def _label(tag: str, attributes: str) -> str:
-    words = [word.lower() for name in _NAMING_ATTRIBUTE.findall(attributes) for word in _NAME_WORD.findall(name)]
+    names = _LAYOUT_CLASS.sub("", " ".join(_NAMING_ATTRIBUTE.findall(attributes)))
+    words = [word.lower() for word in _NAME_WORD.findall(names)]
     if _HIDING_ATTRIBUTE.search(_NAMING_ATTRIBUTE.sub("", attributes)):
         words.append("hidden")
     return " ".join([tag, *dict.fromkeys(words)])

@@ -15,11 +15,14 @@ _FURNITURE = frozenset(
     sponsored subscribe widget""".split()
 )
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-_RUNNING_TEXT = HEADINGS | {"p", "pre", "blockquote"}
-_MAIN_SHARE = 0.6
+_RUNNING_TEXT = HEADINGS - {"h1"} | {"p", "pre", "blockquote", GROUP, SLOT}
+# The share of its parent's prose that makes a container the article's: without and with a headline or mark.
+_MAIN_SHARE, _MARKED_SHARE = 0.6, 0.2
 _MAX_LINKED_SHARE = 0.6
 # Repeated records, such as readers' comments and teasers, count this much towards being the article.
 _RECORD_WEIGHT = 0.2
+# With less prose per page than this beside it, a headline sits in a title bar and not in the article's wrapper.
+_TITLE_BAR_CHARACTERS = 200
 
 
 class _Region(NamedTuple):
@@ -29,8 +32,8 @@ class _Region(NamedTuple):
     parts: list[_Region]
     blocks: list[int]
     prose: float
-    has_headline: bool
-    has_article: bool
+    headline: _Region | None = None
+    has_article: bool = False
 
 
 def main_blocks(wrapper: Node) -> list[int]:
@@ -40,52 +43,67 @@ def main_blocks(wrapper: Node) -> list[int]:
     the search then follows the marked article, or else the container with most of the prose, for as
     long as that leaves no running text behind. A headline that it passes on the way is kept.
     """
-    region, passed = _region(wrapper, GROUP, False, ()), []
-    while region.node.tag != "article" and (inner := _dominant(region)):
-        passed += region.parts[: region.parts.index(inner)]
+    region, headline = _element(wrapper, GROUP, False, ()), None
+    while region and region.node.tag != "article" and (inner := _dominant(region)):
+        for passed in region.parts[: region.parts.index(inner)]:
+            headline = passed.headline if passed.headline and passed.headline.blocks else headline
         region = inner
-    headlines = [] if region.has_headline else [part for part in passed if part.has_headline and part.blocks][-1:]
-    return sorted(region.blocks + [block for part in headlines for block in _headline(part).blocks])
+    return sorted(region.blocks + (headline.blocks if headline and not region.headline else [])) if region else []
 
 
-def _region(node: Node, parent_tag: str, in_article: bool, template: tuple[int, ...]) -> _Region | None:
-    template = () if parent_tag == "h1" else (*template, *node.template)
-    if texts := node.texts:
-        may_link = parent_tag == "h1" or (in_article and parent_tag in _RUNNING_TEXT)
-        if (template and node.template) or (texts.linked > _MAX_LINKED_SHARE * texts.characters and not may_link):
-            return None
-        blocks = [number for number, digest in texts.blocks if digest not in template]
-        return _Region(node, [], blocks, texts.characters - texts.linked, False, False)
-
+def _element(node: Node, parent_tag: str, in_article: bool, template: tuple[int, ...]) -> _Region | None:
     tag, *names = node.label.split(" ")
-    inner_tag, inside = parent_tag if tag == GROUP else tag, in_article or tag == "article"
-    parts = [part for child in node.children if (part := _region(child, inner_tag, inside, template))]
-    has_headline = tag == "h1" or any(part.has_headline for part in parts)
+    setting = parent_tag if tag == GROUP else tag, in_article or tag == "article", (*template, *node.template)
+    parts = [part for child in node.children if (part := (_slot if child.texts else _element)(child, *setting))]
+    if not parts:
+        return None
+    headline = next((part.headline for part in parts if part.headline), None)
     has_article = (tag == "article" and not node.repeated) or any(part.has_article for part in parts)
-    prose = sum(part.prose for part in parts)
-    is_record = node.repeated and len(node.children) > 1 and tag not in (GROUP, "section") and not has_headline
-    blocks = [block for part in parts for block in part.blocks]
-    region = _Region(node, parts, blocks, prose * (_RECORD_WEIGHT if is_record else 1), has_headline, has_article)
+    is_record = node.repeated and len(node.children) > 1 and tag not in (GROUP, "section") and not headline
+    prose = sum(part.prose for part in parts) * (_RECORD_WEIGHT if is_record else 1)
     if tag in _FURNITURE or not _FURNITURE.isdisjoint(names):
-        # A layout class such as "with-sidebar" wraps the headline and the article; a title bar, the headline alone.
-        if not has_headline:
+        if not headline:
             return None
-        if tag != "h1" and not has_article and not any(p.label == "p" and p.repeated for p in node.walk()):
-            return _headline(region) if in_article else None
-    return region if parts or parent_tag == tag == GROUP else None
+        # A form or a layout class may wrap the whole page. Of a title bar, only a changing headline counts.
+        if not has_article and prose < _TITLE_BAR_CHARACTERS * node.seen:
+            is_title = in_article or not headline.node.constants
+            return _Region(node, [], headline.blocks, 0, headline) if is_title else None
+    return _Region(node, parts, [block for part in parts for block in part.blocks], prose, headline, has_article)
+
+
+def _slot(node: Node, parent_tag: str, in_article: bool, template: tuple[int, ...]) -> _Region | None:
+    characters, linked, blocks = node.texts
+    if parent_tag == "h1" and (in_article or not node.template):
+        title = _Region(node, [], [number for number, _ in blocks], 0)
+        return title._replace(headline=title)
+    is_menu = linked > _MAX_LINKED_SHARE * characters and not (in_article and parent_tag in _RUNNING_TEXT)
+    if is_menu or node.template:
+        return None
+    return _Region(node, [], [number for number, digest in blocks if digest not in template], characters - linked)
 
 
 def _dominant(region: _Region) -> _Region | None:
     parts = [part for part in region.parts if part.blocks]
-    marked = [part for part in parts if part.has_article and (part.has_headline or 5 * part.prose >= region.prose)]
+    containers, prose = [part for part in parts if part.node.tag in _CONTAINERS], sum(part.prose for part in parts)
+    marked = [
+        part
+        for part in containers
+        if bool(part.headline) + part.has_article + (part.prose > _MARKED_SHARE * prose) >= 2
+    ]
     if marked:
-        return max(marked, key=lambda part: (part.has_headline, part.prose))
-    best = max(parts, key=lambda part: part.prose, default=None)
-    if best is None or best.node.tag not in _CONTAINERS or best.prose < _MAIN_SHARE * sum(p.prose for p in parts):
+        best = max(marked, key=lambda part: (bool(part.headline), part.has_article, part.prose))
+        return best if best.has_article or not _is_one_of_several(best, parts) else None
+    best = max(containers, key=lambda part: part.prose, default=None)
+    if best is None or best.prose <= _MAIN_SHARE * prose or _is_one_of_several(best, parts):
         return None
-    beside_text = any(part.node.tag in (*_RUNNING_TEXT, GROUP, SLOT) and part.node.tag != "h1" for part in parts)
-    return None if beside_text and not best.has_headline else best
+    return best
 
 
-def _headline(region: _Region) -> _Region:
-    return region if region.node.tag == "h1" else _headline(next(part for part in region.parts if part.has_headline))
+def _is_one_of_several(container: _Region, parts: list[_Region]) -> bool:
+    """Whether the article goes on beside the container: in running text, or in a namesake."""
+    label = container.node.label
+    return any(
+        part.node.tag in _RUNNING_TEXT or (part.node.label == label and label not in ("div", "td", "tr"))
+        for part in parts
+        if part is not container
+    )

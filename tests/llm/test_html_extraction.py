@@ -28,6 +28,10 @@ LAYOUTS = {
         <div class="ww">{noise}</div></div>""",
     "bare divs": """<div>{menu}</div><div><h1>{title}</h1><div>{body}</div></div><div>{comments}</div>
         <div><p>All rights reserved.</p></div>""",
+    "title bar": """<div class="logo"><h1>Site</h1></div><div class="page has-sidebar"><div class="entry-header">
+        <h1>{title}</h1><div>{noise}</div></div><div class="entry">{body}</div><div>{noise}</div></div>""",
+    "one big form": """<form><div id="top">{menu}</div><main><h1>{title}</h1>{body}</main><div id="x">
+        <h3>What readers say</h3><p>{noise} {noise} {noise}<p>{noise} {noise} {noise} {noise}</div></form>""",
     "table": """<table><tr><td colspan=2>{menu}<tr><td><p>{noise}<td><h1>{title}</h1>{body}<tr><td>Imprint</table>""",
 }
 
@@ -84,10 +88,12 @@ def test_the_article_is_found_in_each_layout(layout):
             "open\n\nnext\n\nonly a link",
         ),
         ("<p hidden>no</p><p>yes</p><p class='cut", "yes"),
+        ("<section><h1>a</h1><p>the longer part</section><section><p>end</section>", "a\n\nthe longer part\n\nend"),
+        ("<nav>only furniture</nav>", ""),
         ("no markup", "no markup"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=["text", "not text", "unbalanced", "hidden and cut off", "plain", "deep"],
+    ids=["text", "not text", "unbalanced", "hidden and cut off", "sections", "no article", "plain", "deep"],
 )
 def test_broken_and_unusual_markup(page, expected):
     assert article_of(page, None) == article_of(page, inferred(page, page)) == expected
