@@ -77,6 +77,7 @@ class _Inventor:
         return [
             (anywhere, "AKIA" + self._characters(string.ascii_uppercase + string.digits, 16, 16)),
             (anywhere, pick(["ghp_", "glpat-", "xoxb-", "sk_live_", "AIza"]) + self._characters(_ALPHANUMERIC, 20, 60)),
+            (anywhere, f"-----BEGIN PRIVATE KEY-----\n{self._characters(_ALPHANUMERIC, 64, 400)}"),
             (credential, self._digest()),
             (credential, self._characters(_ALPHANUMERIC + "+/", 16, 64)),
             (credential, self._characters(_ALPHANUMERIC + "!#$%@", 8, 16)),

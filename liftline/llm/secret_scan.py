@@ -1,6 +1,6 @@
 """Finding and redacting credentials, in Spark SQL functions alone.
 
-One broad pattern proposes candidates: every long run of key characters, and every value assigned to
+One broad pattern proposes candidates: key blocks, long runs of key characters, and values assigned to
 a name. Most are harmless. A random forest, trained from labelled findings, removes the false
 positives by a candidate's length, its character transitions, how much of it a dictionary covers, the
 document's path and the neighbouring words. The trees become CASE expressions, so a scan is a single
@@ -40,12 +40,14 @@ CODE_WORDS = """
 _KEY_CHARACTER = "[A-Za-z0-9_+/-]"
 _LONG_RUN = _KEY_CHARACTER + r"{16,}+(?:\.[\w-]{16,}+){0,2}(?:={1,2}(?![^\s\"',;.)]))?"
 _ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?!/)[^\s"'=:&,;]{8,}+"""
-CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_ASSIGNED_VALUE}={{0,2}}|{_LONG_RUN})"
+_PRIVATE_KEY = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_PRIVATE_KEY}|{_ASSIGNED_VALUE}={{0,2}}|{_LONG_RUN})"
 
 _NEIGHBOURING_CHARACTERS = 40
 # The documented prefixes of common providers' keys.
-_PROVIDER_PREFIX = "^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|npm_)"
+_PROVIDER_PREFIX = r"^(-+BEGIN|A[KS]IA[A-Z\d]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ)"
 _CREDENTIAL_WORD = r"(?i)(pass(word|wd|phrase)|pwd|secret|token|key|bearer|credentials?|auth(orization)?)(\W+is)?\W*$"
+_USER_IN_ADDRESS = r"://[\w-]+:$"
 _IDENTIFIER_WORD = r"(?i)(commit|revision|sha-?\d*|md5|hash|checksum|digest|etag|uuid|(\b|_)id|version|isbn)\W*$"
 _SAMPLE_WORD = "(?i)example|sample|dummy|placeholder|fake|redacted|changeme|your[_-]|xxxx"
 _SAMPLE_PATH = "(?i)test|example|sample|fixture|docs?/|readme"
@@ -145,7 +147,7 @@ def _features(candidate: Column, before: Column, after: Column, path: Column, di
         "sample_path": path.rlike(_SAMPLE_PATH),
         "settings_path": path.rlike(_SETTINGS_PATH),
         "assigned": before.rlike(r"""[=:]\s*["']?$"""),
-        "after_credential_word": before.rlike(_CREDENTIAL_WORD),
+        "after_credential_word": before.rlike(_CREDENTIAL_WORD) | before.rlike(_USER_IN_ADDRESS),
         "after_identifier_word": before.rlike(_IDENTIFIER_WORD),
         "sample_word_inside": candidate.rlike(_SAMPLE_WORD),
         "sample_word_nearby": F.concat_ws(" ", before, after).rlike(_SAMPLE_WORD),
