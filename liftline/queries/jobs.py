@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftline import storage
@@ -110,9 +112,11 @@ def hosted_store_sync(
 ) -> DataFrame:
     """Overwrite the experiment's results and feedback tables through connectors, and return both.
 
-    Pass ``stores`` to reach hosted systems. Without it, all four endpoints use the Parquet connector.
+    Pass ``stores`` to reach hosted systems. Without it the sources are the data folder's tables, and
+    the feedback goes to a CSV table that stands in for a warehouse without array columns.
     """
-    stores = stores or _file_stores(data_dir, storage.new_folder(spark, "store_sync"))
+    output = storage.new_folder(spark, "store_sync")
+    stores = stores or replace(_file_stores(data_dir, output), feedback=_scalar_table(f"{output}/feedback"))
     return direct_etl.sync_stores(spark, stores, experiment)
 
 
@@ -125,10 +129,14 @@ def feedback_warehouse_export(spark: SparkSession, data_dir: str, sink: Endpoint
 
     Pass ``sink`` to reach a hosted one. Without it the table is CSV, which takes no arrays either.
     """
-    sink = sink or Endpoint("csv", {"path": storage.new_folder(spark, "feedback_export"), **lossless_options()})
+    sink = sink or _scalar_table(storage.new_folder(spark, "feedback_export"))
     return direct_etl.export_feedback(read_table(spark, data_dir, "comment_docs"), sink)
 
 
+def _scalar_table(path: str) -> Endpoint:
+    return Endpoint("csv", {"path": path, **lossless_options()}, arrays_as_json=True)
+
+
 def _file_stores(data_dir: str, output: str) -> direct_etl.Stores:
     return direct_etl.Stores(
         events=Endpoint.files(table_path(data_dir, "web_events")),
