@@ -133,6 +133,12 @@ def feedback_warehouse_export(spark: SparkSession, data_dir: str, sink: Endpoint
     return direct_etl.export_feedback(read_table(spark, data_dir, "comment_docs"), sink)
 
 
+FEEDBACK_WAREHOUSE_EXPORT_SQL = """
+SELECT doc_id, user_pseudo_id, test_version, comment_text, star_rating, time_to_convert_seconds,
+       to_json(tags)::VARCHAR AS tags_json, tags
+FROM comment_docs"""
+
+
 def _scalar_table(path: str) -> Endpoint:
     return Endpoint("csv", {"path": path, **lossless_options()}, arrays_as_json=True)
 
