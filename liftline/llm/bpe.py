@@ -12,29 +12,36 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from liftline.llm.arrays import distinct, from_binaries, offsets_of, runs, to_binaries, to_lists
-from liftline.llm.words import is_space, sized_slices
+from liftline.llm.words import BATCH_BYTES, is_space, sized_slices
 
 ID = np.dtype("<u4")
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 32 << 20
+_INDEXED_WORD_BYTES = 12 << 20
 _NONE = -1
 # The word pattern that a ByteLevel pre-tokenizer has built in.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space and then Latin text that ends in something visible, and a letter from beyond that range.
+_PLAIN_STRETCH = r"\A[\x20\x09-\x0D][\x00-\x{24F}]*[\x21-\x7E\xA1-\x{24F}]\z"
+_SEPARATOR = "\N{CYRILLIC SMALL LETTER ZHE}"
 # The bytes that stand for themselves in a byte-level vocabulary; the others are numbered from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 0x100))
+# The bytes in which a white space character can end.
+_MAY_END_SPACE = np.isin(range(256), [letter.encode()[-1] for letter in map(chr, range(0x3001)) if letter.isspace()])
 # The normalizer steps that are understood.
 _NFC, _LOWERCASE = {"type": "NFC"}, {"type": "Lowercase"}
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -50,12 +57,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in sized_slices(texts, _BATCH_BYTES):
-                yield encode_texts(texts[part], vocabulary)
+        return encode_batches(batches, vocabulary)
 
-    encoded = documents.withColumn("ids", token_ids("text"))
-    return encoded.withColumn("n_tokens", (F.octet_length("ids") / ID.itemsize).cast("long"))
+    return _with_token_count(documents.withColumn("ids", token_ids("text")))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -67,15 +71,30 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in batches:
-            for part in sized_slices(column):
-                ids, offsets = from_binaries(column[part], ID)
-                texts = _joined(spellings.take(pa.array(ids, mask=ids >= len(spellings))), offsets)
-                yield pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        return (_spelled(column[part], spellings) for column in batches for part in sized_slices(column))
 
     return encoded.withColumn("decoded", spelled("ids"))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker instead of two, to show that a tokenizer loses nothing."""
+
+    @F.arrow_udf("ids binary, decoded string")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode_batches(batches, vocabulary):
+            yield pa.StructArray.from_arrays([ids, _spelled(ids, vocabulary.spellings)], ["ids", "decoded"])
+
+    both = coded("text")
+    return _with_token_count(documents.withColumns({"ids": both["ids"], "decoded": both["decoded"]}))
+
+
+def encode_batches(batches: Iterable[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.BinaryArray]:
+    """The packed ids of a task's texts, in their order."""
+    for texts in batches:
+        for part in sized_slices(texts, _BATCH_BYTES):
+            yield from _encode_texts(texts[part], vocabulary)
+
+
 def id_array(ids: Column | str) -> Column:
     """Packed ids as an array of integers."""
 
@@ -132,7 +151,7 @@ class Vocabulary:
 
 
 class _WordSplitter:
-    """Normalises a short stretch of text and cuts it into the words within which pairs merge."""
+    """Normalises short stretches of text and cuts them into the words within which pairs merge."""
 
     # Starts the spelling of a special token. UTF-8 never uses this byte, so no word is mistaken for one.
     SPECIAL = b"\xff"
@@ -159,14 +178,31 @@ class _WordSplitter:
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         special = "|".join(map(regex.escape, specials)) or "(?!)"
         self._special = regex.compile(f"({special})")
-        self._beyond_latin = regex.compile(rf"[^\x00-\u024f]|{special}")
+        self._specials = specials
         self._lowercase = _LOWERCASE in normalizing
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
 
-    def __call__(self, text: str) -> list[str] | list[bytes]:
+    def split(self, stretches: pa.StringArray) -> pa.ListArray:
+        """The words of each stretch, as bytes."""
         # Unicode versions agree on Latin letters. For the rest, only the tokenizer's own tables will do.
-        if not self._beyond_latin.search(text):
-            return self._word.findall(text.lower() if self._lowercase else text)
+        is_plain = pc.match_substring_regex(stretches, _PLAIN_STRETCH)
+        for special in self._specials:
+            is_plain = pc.and_not(is_plain, pc.match_substring(stretches, special))
+        others = map(self._split_by_tokenizer, stretches.filter(pc.invert(is_plain)).to_pylist())
+        words = pa.concat_arrays(
+            [pa.array(others, pa.list_(pa.binary())), self._split_plain(stretches.filter(is_plain))]
+        )
+        return words.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _split_plain(self, stretches: pa.StringArray) -> pa.ListArray:
+        """One pass of the pattern over all stretches, with a word that cannot occur in them after each."""
+        text = f" {_SEPARATOR}".join([*stretches.to_numpy(zero_copy_only=False), ""])
+        words = pa.array(self._word.findall(text.lower() if self._lowercase else text, concurrent=False), pa.string())
+        is_separator = pc.ends_with(words, _SEPARATOR).to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(is_separator) - np.arange(len(stretches))
+        return to_lists(words.filter(~is_separator).view(pa.binary()), np.append(0, ends))
+
+    def _split_by_tokenizer(self, text: str) -> list[bytes]:
         words = []
         for number, part in enumerate(self._special.split(text)):
             if number % 2:
@@ -231,23 +267,28 @@ class _PairIndex:
             self._positions.setdefault(rank, []).append(positions[start:end])
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.BinaryArray:
-    """The packed ids of one batch of texts, as a task computes them."""
-    stretches, stretch_offsets = _stretches(texts)
-    stretches = stretches.dictionary_encode()
-    split = pa.array(map(vocabulary.splitter, stretches.dictionary.to_pylist()), pa.list_(pa.binary()))
+def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.BinaryArray]:
+    parts, part_offsets = zip(*(_stretches(texts[part]) for part in sized_slices(texts)))
+    stretches = pa.concat_arrays(parts).dictionary_encode()
+    split = _in_slices(vocabulary.splitter.split, stretches.dictionary, BATCH_BYTES)
     words = split.flatten().dictionary_encode()
-    stretch_ids = _joined(_encode_words(words.dictionary, vocabulary).take(words.indices), split.offsets.to_numpy())
-    return _joined(stretch_ids.take(stretches.indices), stretch_offsets)
+    word_ids = _in_slices(lambda some: _encode_words(some, vocabulary), words.dictionary, _INDEXED_WORD_BYTES)
+    stretch_ids = _joined(word_ids.take(words.indices), split.offsets.to_numpy())
+    for (low, high), offsets in zip(pairwise(offsets_of([len(part) for part in parts])), part_offsets):
+        yield _joined(stretch_ids.take(stretches.indices[low:high]), offsets)
+
+
+def _in_slices(work: Callable[[pa.Array], pa.Array], column: pa.Array, max_bytes: int) -> pa.Array:
+    return pa.concat_arrays([work(column[part]) for part in sized_slices(column, max_bytes)] or [work(column)])
 
 
 def _stretches(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """Cut the texts wherever white space begins, which no word spans. The offsets group stretches by text."""
     data, text_offsets = from_binaries(texts, np.uint8)
-    may_end_space = np.zeros(256, bool)
-    may_end_space[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
     spaces = np.flatnonzero(is_space(data))
-    cuts = distinct(np.concatenate([text_offsets, spaces[~may_end_space[data[spaces - 1]]]]))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_offsets] = is_cut[spaces[~_MAY_END_SPACE[data[spaces - 1]]]] = True
+    cuts = np.flatnonzero(is_cut)
     return to_binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, text_offsets)
 
 
@@ -263,6 +304,16 @@ def _encode_words(words: pa.BinaryArray, vocabulary: Vocabulary) -> pa.BinaryArr
     return to_binaries(symbols[left].astype(ID), np.searchsorted(left, offsets))
 
 
+def _spelled(packed: pa.BinaryArray, spellings: pa.BinaryArray) -> pa.StringArray:
+    ids, offsets = from_binaries(packed, ID)
+    texts = _joined(spellings.take(pa.array(ids, mask=ids >= len(spellings))), offsets)
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+
+def _with_token_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.octet_length("ids") / ID.itemsize).cast("long"))
+
+
 def _joined(parts: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
     """Concatenate the parts between each two offsets."""
     data, part_offsets = from_binaries(parts, np.uint8)

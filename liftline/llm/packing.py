@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.llm import bpe
+from liftline.llm.corpus import carried, restored
 
 CAPACITY = 4096
 END_ID = 1
@@ -65,8 +66,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order_by: Sequence[str] =
     below 1 takes no room and gets nulls; one above the capacity raises ``ValueError``. Other columns
     pass through, and those with the names of the new ones are replaced.
     """
-    row = F.struct(*(pieces[f"`{name}`"] for name in pieces.columns))
-    items = pieces.select(F.col("length").cast("long"), F.struct(*order_by).alias("order"), row.alias("row"))
+    items = pieces.select(F.col("length").cast("long"), F.struct(*order_by).alias("order"), *carried(pieces))
     items = storage.kept(items, "pieces")
     lengths = items.where("length > 0").groupBy(F.least("length", F.lit(capacity + 1))).count()
     histogram = dict(lengths.collect())
@@ -76,14 +76,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order_by: Sequence[str] =
     schema = pa.schema([(name, pa.int64()) for name in Placement._fields])
     plan = pa.Table.from_pylist([placement._asdict() for placement in plan_packing(histogram, capacity)], schema)
     plan = pieces.sparkSession.createDataFrame(plan).withColumnRenamed("length", "planned_length")
-    numbered = _numbered_by_length(items, math.ceil(max(histogram.values(), default=1) / _PIECES_PER_GROUP))
+    commonest = max(histogram.values(), default=1)
+    numbered = _numbered_by_length(items, salts=max(math.isqrt(commonest), commonest // _PIECES_PER_GROUP))
     covers = F.expr("length = planned_length AND number - first_piece BETWEEN 0 AND pieces - 1")
-    kept_names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    return numbered.join(F.broadcast(plan), covers, "left").select(
-        *(F.col("row")[name].alias(name) for name in kept_names),
-        F.expr("first_sequence + (number - first_piece) DIV per_sequence").alias("sequence_id"),
-        F.expr("first_offset + (number - first_piece) % per_sequence * length").alias("offset"),
-    )
+    place = {
+        "sequence_id": F.expr("first_sequence + (number - first_piece) DIV per_sequence"),
+        "offset": F.expr("first_offset + (number - first_piece) % per_sequence * length"),
+    }
+    return numbered.join(F.broadcast(plan), covers, "left").select(restored(pieces, place))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ from liftline.llm.words import SPACE, WORD
 MIN_QUALITY_SCORE = 0.3
 
 _WORD_LISTS = f"""texts AS (
-    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents)"""
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words
+    FROM documents)"""
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary)
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
     return coded.select("doc_id", "n_tokens", *digests)
 

@@ -21,7 +21,9 @@ from tests.comparison import assert_rows
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_extras
 
 BOTH = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
-PIECES = [" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "aaa", "the", "É", "İ", "'s", "'", "12", "...", "🙂"]
+PIECES = [
+    " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "a", "aaa", "the", "É", "İ", "'s", "'", "12", "...", "🙂"
+]
 
 
 @cache
@@ -31,7 +33,8 @@ def tokenizers(name: str) -> tuple[bpe.Vocabulary, Tokenizer]:
 
 def assert_same_ids(name: str, texts: list[str]) -> None:
     vocabulary, library = tokenizers(name)
-    found = [np.frombuffer(ids, bpe.ID).tolist() for ids in bpe.encode_texts(pa.array(texts), vocabulary).to_pylist()]
+    packed = pa.chunked_array(bpe.encode_batches([pa.array(texts)], vocabulary))
+    found = [np.frombuffer(ids, bpe.ID).tolist() for ids in packed.to_pylist()]
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
