@@ -30,7 +30,8 @@ from liftline.llm.words import BATCH_BYTES, is_space, sized_slices
 ID = np.dtype("<u4")
 
 _BATCH_BYTES = 32 << 20
-_INDEXED_WORD_BYTES = 12 << 20
+_INDEXED_WORD_BYTES = 10 << 20
+_PAIRS_AT_ONCE = 200_000
 _NONE = -1
 # The word pattern that a ByteLevel pre-tokenizer has built in.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -224,7 +225,8 @@ class _PairIndex:
         self._rank_at = np.full(len(symbols), _NONE, np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._register(np.flatnonzero(self._next != _NONE))
+        for start in range(0, len(symbols), _PAIRS_AT_ONCE):
+            self._register(start + np.flatnonzero(self._next[start : start + _PAIRS_AT_ONCE] != _NONE))
 
     def merge_all(self) -> None:
         """Apply the active ranks in ascending order. A symbol that was merged away becomes -1."""
@@ -269,16 +271,23 @@ class _PairIndex:
 
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.BinaryArray]:
     parts, part_offsets = zip(*(_stretches(texts[part]) for part in sized_slices(texts)))
-    stretches = pa.concat_arrays(parts).dictionary_encode()
-    split = _in_slices(vocabulary.splitter.split, stretches.dictionary, BATCH_BYTES)
+    stretches = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+    del parts
+    stretch_ids = _encode_stretches(stretches.dictionary, vocabulary)
+    for (low, high), offsets in zip(pairwise(offsets_of([offsets[-1] for offsets in part_offsets])), part_offsets):
+        yield _joined(stretch_ids.take(stretches.indices[low:high]), offsets)
+
+
+def _encode_stretches(stretches: pa.StringArray, vocabulary: Vocabulary) -> pa.BinaryArray:
+    split = _in_slices(vocabulary.splitter.split, stretches, BATCH_BYTES)
     words = split.flatten().dictionary_encode()
     word_ids = _in_slices(lambda some: _encode_words(some, vocabulary), words.dictionary, _INDEXED_WORD_BYTES)
-    stretch_ids = _joined(word_ids.take(words.indices), split.offsets.to_numpy())
-    for (low, high), offsets in zip(pairwise(offsets_of([len(part) for part in parts])), part_offsets):
-        yield _joined(stretch_ids.take(stretches.indices[low:high]), offsets)
+    return _joined(word_ids.take(words.indices), split.offsets.to_numpy())
 
 
 def _in_slices(work: Callable[[pa.Array], pa.Array], column: pa.Array, max_bytes: int) -> pa.Array:
+    # Arrow holds on to the memory that it has freed, and Python and NumPy are about to need it.
+    pa.default_memory_pool().release_unused()
     return pa.concat_arrays([work(column[part]) for part in sized_slices(column, max_bytes)] or [work(column)])
 
 
