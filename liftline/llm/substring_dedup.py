@@ -15,12 +15,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftline.llm.arrays import from_binaries, mix, runs
-from liftline.llm.corpus import key_of, parts_needed
+from liftline.llm.arrays import from_binaries, mix, runs, to_lists
+from liftline.llm.corpus import carried, key_of, parts_needed, restored
 from liftline.llm.words import Words, rabin_karp, sized_batches, sized_slices
 
 WINDOW = 35
@@ -28,7 +29,6 @@ WINDOW = 35
 _BATCH_BYTES = 6 << 20
 _TEXT_BYTES_PER_SHARD = 12 << 20
 _MESSAGE = "shard long, hashes binary, places binary"
-_SPAN = "key long, start long, end long"
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -47,35 +47,28 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
             for part in sized_slices(texts):
                 yield _cut(texts[part], spans[part])
 
-    spans = _repeated_spans(documents, window).groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    rows = documents.select(key_of().alias("key"), F.struct("*").alias("row")).join(spans, "key", "left")
-    columns = {name: F.col("row")[name] for name in documents.drop("n_words", "n_removed").columns}
-    columns |= {name: F.col("left")[name] for name in ("text", "n_words", "n_removed")}
-    return rows.withColumn("left", cut("row.text", "spans")).select([c.alias(name) for name, c in columns.items()])
+    spans = _spans_by_document(documents, window)
+    rows = documents.select(key_of().alias("key"), *carried(documents))
+    (text,) = (column for column, name in zip(rows.columns[1:], documents.columns) if name.lower() == "text")
+    left = cut(text, "spans")
+    added = {name: left[name] for name in ("text", "n_words", "n_removed")}
+    return rows.join(spans, "key", "left").select(restored(documents, added))
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """The maximal spans of repeated words: ``doc_id``, ``start`` and ``end`` (exclusive), in words from 0."""
     ids = documents.select(key_of().alias("key"), "doc_id").distinct()
-    return _repeated_spans(documents, window).join(ids, "key").select("doc_id", "start", "end")
+    return _spans_by_document(documents, window).join(ids, "key").select("doc_id", F.inline("spans"))
 
 
-def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
+def _spans_by_document(documents: DataFrame, window: int) -> DataFrame:
     shards = parts_needed(documents, _TEXT_BYTES_PER_SHARD)
     # Sorted, so that a task that is run again forms the same batches and sends the same messages.
     texts = documents.select(key_of().alias("key"), "text").sortWithinPartitions("key", "text")
     messages = texts.mapInArrow(partial(_messages, window=window, shards=shards), _MESSAGE)
-    covered = messages.groupBy("shard").applyInArrow(lambda shard: _covered_spans(shard, window), _SPAN)
-
-    in_order = Window.partitionBy("key").orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = covered.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
-    return (
-        opened.withColumn("span", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("key", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("span")
-    )
+    repeats = messages.groupBy("shard").applyInArrow(lambda shard: _repeats(shard, shards), "shard long, places binary")
+    schema = "key long, spans array<struct<start: long, end: long>>"
+    return repeats.groupBy("shard").applyInArrow(lambda shard: _merged(shard, window), schema)
 
 
 def _messages(batches: Iterator[pa.RecordBatch], window: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -91,35 +84,57 @@ def _messages(batches: Iterator[pa.RecordBatch], window: int, shards: int) -> It
         keys, starts = batch["key"].to_numpy()[text], first - words.offsets[text]
         hashes = rabin_karp(tokens, first, window)
         repeated, stands_for_hash = _count(hashes)
-        counted, settled = np.flatnonzero(stands_for_hash), np.flatnonzero(repeated)
+        counted, settled = np.flatnonzero(stands_for_hash), np.flatnonzero(repeated & _differs_from_last(batch)[text])
         routes = np.concatenate([rabin_karp(tokens, first[counted], window, seed=2), keys[settled].view(np.uint64)])
-        shard_of = (mix(routes) % shards).astype(np.min_scalar_type(shards))
-        order = np.argsort(shard_of, kind="stable")
-        shard_of, sent, has_hash = shard_of[order], np.concatenate([counted, settled])[order], order < len(counted)
+        sent = np.concatenate([counted, settled])
         rows = [
             {
-                "shard": int(shard_of[low]),
-                "hashes": hashes[sent[low:high][has_hash[low:high]]].tobytes(),
-                "places": _packed(keys[sent[low:high]], starts[sent[low:high]]),
+                "shard": shard,
+                "hashes": hashes[sent[own[own < len(counted)]]].tobytes(),
+                "places": _packed(keys[sent[own]], starts[sent[own]]),
             }
-            for low, high in pairwise(runs(shard_of))
+            for shard, own in _dealt(routes, shards)
         ]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
-def _covered_spans(shard: pa.Table, window: int) -> pa.Table:
-    """Count a shard's windows, and merge the repeated ones where they touch."""
+def _differs_from_last(batch: pa.RecordBatch) -> np.ndarray:
+    """Which rows do not repeat the one before. The places of those that do would be sent twice."""
+    same = pc.and_(*(pc.equal(batch[name][1:], batch[name][:-1]) for name in ("key", "text"))).fill_null(False)
+    return np.append(True, ~same.to_numpy(zero_copy_only=False))
+
+
+def _repeats(shard: pa.Table, shards: int) -> pa.Table:
+    """Count a shard's windows, and send the places of the repeated ones to the shards of their documents."""
     hashes, offsets = from_binaries(shard["hashes"], np.uint64)
     repeated, _ = _count(hashes)
     found = []
     for places, (low, high) in zip(shard["places"].to_pylist(), pairwise(offsets)):
         counted, settled = np.hsplit(_unpacked(places), [high - low])
         found += [counted[:, repeated[low:high]], settled.copy()]
-    found = np.hstack(found)
-    keys, starts = found[:, np.lexsort(found[::-1])]
-    spans = runs(keys, np.cumsum(np.diff(starts, prepend=0) > window))
-    return pa.table({"key": keys[spans[:-1]], "start": starts[spans[:-1]], "end": starts[spans[1:] - 1] + window})
+    keys, starts = np.hstack(found)
+    rows = [
+        {"shard": to, "places": _packed(keys[own], starts[own])} for to, own in _dealt(keys.view(np.uint64), shards)
+    ]
+    return pa.Table.from_pylist(rows, pa.schema({"shard": pa.int64(), "places": pa.binary()}))
+
+
+def _merged(shard: pa.Table, window: int) -> pa.Table:
+    """Merge the repeated windows of each of a shard's documents where they overlap or touch."""
+    places = np.hstack([_unpacked(places) for places in shard["places"].to_pylist()])
+    keys, starts = places[:, np.lexsort(places[::-1])]
+    bounds = runs(keys, np.cumsum(np.diff(starts, prepend=0) > window))
+    spans = pa.StructArray.from_arrays([starts[bounds[:-1]], starts[bounds[1:] - 1] + window], ["start", "end"])
+    keys = keys[bounds[:-1]]
+    return pa.table({"key": keys[runs(keys)[:-1]], "spans": to_lists(spans, runs(keys))})
+
+
+def _dealt(routes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that a route leads to, with the ascending positions of its routes."""
+    shard_of = (mix(routes) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard_of, kind="stable")
+    return ((int(shard_of[order[low]]), order[low:high]) for low, high in pairwise(runs(shard_of[order])))
 
 
 def _count(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +170,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
         if own_spans:
             begin, finish = words.text_offsets[row : row + 2]
             word_starts = np.append(words.starts[words.offsets[row] : words.offsets[row + 1]], finish) - begin
-            bounds = np.minimum(sorted(own_spans), words.counts[row])
+            bounds = np.minimum([(span["start"], span["end"]) for span in own_spans], words.counts[row])
             kept = np.concatenate([[0], word_starts[bounds.ravel()], [finish - begin]]).reshape(-1, 2)
             left[row] = b"".join(left[row][low:high] for low, high in kept.tolist())
             removed[row] = np.diff(bounds).sum()
