@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from liftline.llm.html_tokens import HEADINGS
@@ -15,7 +16,7 @@ _FURNITURE = frozenset(
     sponsored subscribe widget""".split()
 )
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-_RUNNING_TEXT = HEADINGS - {"h1"} | {"p", "pre", "blockquote", GROUP, SLOT}
+_RUNNING_TEXT = HEADINGS - {"h1"} | {"p", "pre", "blockquote", SLOT}
 # The share of its parent's prose that makes a container the article's: without and with a headline or mark.
 _MAIN_SHARE, _MARKED_SHARE = 0.6, 0.2
 _MAX_LINKED_SHARE = 0.6
@@ -43,7 +44,7 @@ def main_blocks(wrapper: Node) -> list[int]:
     the search then follows the marked article, or else the container with most of the prose, for as
     long as that leaves no running text behind. A headline that it passes on the way is kept.
     """
-    region, headline = _element(wrapper, GROUP, False, ()), None
+    region, headline = _element(wrapper, False, ()), None
     while region and region.node.tag != "article" and (inner := _dominant(region)):
         for passed in region.parts[: region.parts.index(inner)]:
             headline = passed.headline if passed.headline and passed.headline.blocks else headline
@@ -51,15 +52,16 @@ def main_blocks(wrapper: Node) -> list[int]:
     return sorted(region.blocks + (headline.blocks if headline and not region.headline else [])) if region else []
 
 
-def _element(node: Node, parent_tag: str, in_article: bool, template: tuple[int, ...]) -> _Region | None:
+def _element(node: Node, in_article: bool, template: tuple[int, ...]) -> _Region | None:
     tag, *names = node.label.split(" ")
-    setting = parent_tag if tag == GROUP else tag, in_article or tag == "article", (*template, *node.template)
-    parts = [part for child in node.children if (part := (_slot if child.texts else _element)(child, *setting))]
+    setting = in_article or tag == "article", (*template, *node.template)
+    parts = [_slot(child, tag, *setting) if child.texts else _element(child, *setting) for child in _ungrouped(node)]
+    parts = list(filter(None, parts))
     if not parts:
         return None
     headline = next((part.headline for part in parts if part.headline), None)
     has_article = (tag == "article" and not node.repeated) or any(part.has_article for part in parts)
-    is_record = node.repeated and len(node.children) > 1 and tag not in (GROUP, "section") and not headline
+    is_record = node.repeated and len(node.children) > 1 and tag != "section" and not headline
     prose = sum(part.prose for part in parts) * (_RECORD_WEIGHT if is_record else 1)
     if tag in _FURNITURE or not _FURNITURE.isdisjoint(names):
         if not headline:
@@ -71,6 +73,16 @@ def _element(node: Node, parent_tag: str, in_article: bool, template: tuple[int,
     return _Region(node, parts, [block for part in parts for block in part.blocks], prose, headline, has_article)
 
 
+def _ungrouped(node: Node) -> Iterator[Node]:
+    for child in node.children:
+        if child.label == GROUP:
+            yield from (
+                member._replace(repeated=member.repeated or member.seen > node.seen) for member in child.children
+            )
+        else:
+            yield child
+
+
 def _slot(node: Node, parent_tag: str, in_article: bool, template: tuple[int, ...]) -> _Region | None:
     characters, linked, blocks = node.texts
     if parent_tag == "h1" and (in_article or not node.template):

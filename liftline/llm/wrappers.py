@@ -2,8 +2,9 @@
 
 An expression consists of tags, text slots, and groups that are optional or repeated. A page is the
 expression that matches just itself. ``generalise`` aligns two expressions and resolves each mismatch:
-different texts leave a slot, different numbers of alike neighbours a repeated group, and what only one
-side has an optional group. Slots keep statistics of the texts that they have matched.
+different texts leave a slot, alike nodes that recur a repeated group, and what only one side has an
+optional group. Blocks that come in any order need no union: they are a repeated group of optional
+members. Slots keep statistics of the texts that they have matched.
 """
 
 from __future__ import annotations
@@ -11,20 +12,21 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import reduce
+from itertools import groupby
 from operator import add
 from typing import NamedTuple
 
 from liftline.llm.html_tokens import OPEN, TEXT, tokens
 
-SLOT, GROUP = "#text", "#group"
+PAGE, GROUP, SLOT = "#page", "#group", "#text"
 
 # A text is part of the template once a node held it every time, on at least this many different pages.
 _WITNESSES = 4
 # An element with several children watches this many texts at either end, as they may share a repeated slot.
 _WATCHED = 2
 _MAX_DEPTH = 100
-_MAX_GROUP = 4
+
+_Shape = tuple[str, frozenset[str]]
 
 
 class Texts(NamedTuple):
@@ -55,7 +57,7 @@ class Node(NamedTuple):
 
     def __str__(self) -> str:
         inner = "".join(map(str, self.children))
-        body = {SLOT: SLOT, GROUP: inner}.get(self.label, f"<{self.label}>{inner}</{self.tag}>")
+        body = {SLOT: SLOT, GROUP: inner, PAGE: inner}.get(self.label, f"<{self.label}>{inner}</{self.tag}>")
         quantifier = ["", "+", "?", "*"][2 * self.optional + self.repeated]
         return f"({body}){quantifier}" if quantifier else body
 
@@ -83,7 +85,7 @@ def parse(page: str, numbered: bool = False) -> tuple[Node, list[str]]:
     stream = list(tokens(page))
     texts = [value for kind, value, _ in stream if kind == TEXT]
     witnesses = (zlib.crc32(max(texts, key=len, default="").encode()),)
-    path: list[tuple[str, list[Node], int]] = [(GROUP, [], 0)]
+    path: list[tuple[str, list[Node], int]] = [(PAGE, [], 0)]
     digests: list[int] = []
 
     def element(label: str, children: list[Node], first: int) -> Node:
@@ -109,6 +111,8 @@ def generalise(a: Node, b: Node) -> Node:
     """An expression that matches all that either of two nodes with one label matches."""
     if a.texts:
         children, texts = (), Texts._make(map(add, a.texts, b.texts))
+    elif a.label == GROUP:
+        children, texts = _members([a, b]), None
     elif len(a.children) == len(b.children) and all(x.label == y.label for x, y in zip(a.children, b.children)):
         children, texts = tuple(map(generalise, a.children, b.children)), None
     else:
@@ -142,8 +146,7 @@ def _shared(a: Constants, b: Constants) -> Constants | None:
 def _resolved(a: Sequence[Node], b: Sequence[Node]) -> tuple[Node, ...]:
     """Resolve a mismatch of tags: first look for repetitions, then take what is left over as optional."""
     a, b = _with_repeats(a), _with_repeats(b)
-    if groups := [node for node in (*a, *b) if node.label == GROUP]:
-        a, b = (reduce(_with_group, groups, nodes) for nodes in (a, b))
+    a, b = _grouped_like(a, b), _grouped_like(b, a)
     merged, done_a, done_b = [], 0, 0
     for at_a, at_b in [*_alignment(a, b), (len(a), len(b))]:
         merged += [node._replace(optional=True) for node in (*a[done_a:at_a], *b[done_b:at_b])]
@@ -153,42 +156,57 @@ def _resolved(a: Sequence[Node], b: Sequence[Node]) -> tuple[Node, ...]:
 
 
 def _with_repeats(nodes: Sequence[Node]) -> list[Node]:
-    """Fold alike neighbours into one repeated node, and then squares of several nodes into groups."""
-    folded = _with_runs_folded(nodes)
-    for size in range(2, _MAX_GROUP + 1):
-        for start in range(len(folded) - 2 * size + 1):
-            square = folded[start : start + 2 * size]
-            if len(square) == 2 * size and all(map(_alike, square, square[size:])):
-                folded = _with_group(folded, Node(GROUP, tuple(square[:size])))
+    """Fold alike neighbours into one repeated node, and each stretch within which shapes recur into a group."""
+    runs = [_united(list(run)) for _, run in groupby(nodes, _shape)]
+    shapes = [_shapes_within(node) for node in runs]
+    last = {shape: place for place, own in enumerate(shapes) for shape in own}
+    folded, start, end = [], 0, 0
+    for place, own in enumerate(shapes):
+        end = max([end, place, *(last[shape] for shape in own)])
+        if place == end:
+            folded.append(_group(runs[start : end + 1]) if start < end else runs[place])
+            start = place + 1
     return folded
 
 
-def _with_group(nodes: Sequence[Node], group: Node) -> list[Node]:
-    grouped, size = [], len(group.children)
-    for node in nodes:
-        grouped.append(node)
-        if 1 < size <= len(grouped) and all(map(_alike, grouped[-size:], group.children)):
-            grouped[-size:] = [Node(GROUP, tuple(grouped[-size:]), seen=node.seen)]
-    return _with_runs_folded(grouped)
+def _grouped_like(nodes: Sequence[Node], others: Sequence[Node]) -> Sequence[Node]:
+    """Wrap what is a single pass through one of the other side's groups, so that the two can be aligned."""
+    for shapes in (_shapes_within(other) for other in others if other.label == GROUP):
+        stretches = groupby(nodes, lambda node: not shapes.isdisjoint(_shapes_within(node)))
+        nodes = [node for belongs, own in stretches for node in ([_group(list(own))] if belongs else own)]
+    return nodes
+
+
+def _group(nodes: Sequence[Node]) -> Node:
+    if len(nodes) == 1 and nodes[0].label == GROUP:
+        return nodes[0]
+    seen, optional = sum(node.seen for node in nodes), all(node.optional for node in nodes)
+    return Node(GROUP, _members(nodes), seen=seen, optional=optional, repeated=True)
 
 
-def _with_runs_folded(nodes: Sequence[Node]) -> list[Node]:
-    runs: list[list[Node]] = []
-    for node in nodes:
-        if runs and _alike(runs[-1][0], node):
-            runs[-1].append(node)
-        else:
-            runs.append([node])
-    return [_united(run)._replace(repeated=True) if len(run) > 1 else run[0] for run in runs]
+def _members(nodes: Sequence[Node]) -> tuple[Node, ...]:
+    """One node for each shape. All are optional unless they always came together and in one order."""
+    nodes = [member for node in nodes for member in (node.children if node.label == GROUP else [node])]
+    shapes = [_shape(node) for node in nodes]
+    members: dict[_Shape, Node] = {}
+    for shape, node in zip(shapes, nodes):
+        members[shape] = generalise(members[shape], node) if shape in members else node
+    in_step = shapes == list(members) * (len(shapes) // max(len(members), 1))
+    return tuple(node if in_step else node._replace(optional=True) for node in members.values())
 
 
 def _united(nodes: Sequence[Node]) -> Node:
     half = len(nodes) // 2
-    return generalise(_united(nodes[:half]), _united(nodes[half:])) if half else nodes[0]
+    return generalise(_united(nodes[:half]), _united(nodes[half:]))._replace(repeated=True) if half else nodes[0]
+
+
+def _shape(node: Node) -> _Shape:
+    """Nodes are alike if they have one label and the same kinds of children."""
+    return node.label, frozenset([child.label for child in node.children])
 
 
-def _alike(a: Node, b: Node) -> bool:
-    return a.label == b.label and {child.label for child in a.children} == {child.label for child in b.children}
+def _shapes_within(node: Node) -> set[_Shape]:
+    return set(map(_shape, node.children)) if node.label == GROUP else {_shape(node)}
 
 
 def _alignment(a: Sequence[Node], b: Sequence[Node]) -> list[tuple[int, int]]:
@@ -196,7 +214,7 @@ def _alignment(a: Sequence[Node], b: Sequence[Node]) -> list[tuple[int, int]]:
     labels_a, labels_b = [node.label for node in a], [node.label for node in b]
     if labels_a == labels_b:
         return [(place, place) for place in range(len(a))]
-    shapes = ([(node.label, frozenset(child.label for child in node.children)) for node in own] for own in (a, b))
+    shapes = (list(map(_shape, own)) for own in (a, b))
     pairs = []
     for _, low_a, high_a, low_b, high_b in SequenceMatcher(None, *shapes).get_opcodes():
         between = SequenceMatcher(None, labels_a[low_a:high_a], labels_b[low_b:high_b]).get_matching_blocks()

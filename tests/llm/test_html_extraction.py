@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 from functools import reduce
 
@@ -65,6 +66,7 @@ def inferred(*pages: str) -> wrappers.Node:
         (["<h1>a</h1><h2>b</h2><p>c", "<h1>d</h1><p>e"], "<h1>#text</h1>(<h2>#text</h2>)?<p>#text</p>"),
         (["<dl><dt>a<dd>b<dt>c<dd>d</dl>", "<dl><dt>e<dd>f</dl>"], "<dl>(<dt>#text</dt><dd>#text</dd>)+</dl>"),
         (["<h1>a</h1><p>b<p>c", "<h1>d</h1>"], "<h1>#text</h1>(<p>#text</p>)*"),
+        (["<p>a<h2>b</h2><p>c", "<p>d"], "((<p>#text</p>)?(<h2>#text</h2>)?)+"),
     ],
 )
 def test_mismatches_become_slots_and_repeated_or_optional_groups(pages, expected):
@@ -113,6 +115,19 @@ def test_any_tag_soup_yields_some_of_its_texts_in_order(soups):
         assert all(block in texts for block in filter(None, article_of(page, wrapper).split("\n\n")))
 
 
+def test_the_wrapper_stays_small_when_articles_mix_their_blocks_freely():
+    kinds = ["<p>{}</p>"] * 5 + ["<h2>{}</h2>", "<pre>{}</pre>", "<ul><li>{}</ul>", "<table><tr><td>{}</table>"]
+    draw, pages, articles = random.Random(0), [], []
+    for number in range(60):
+        title, *texts = (line(100 * number + n, 12) for n in range(draw.randint(3, 30)))
+        body = "".join(draw.choice(kinds).format(text) for text in texts)
+        pages.append(LAYOUTS["bare divs"].format(menu=MENU, title=title, body=body, comments=""))
+        articles.append("\n\n".join([title, *texts]))
+    wrapper = inferred(*pages)
+    assert len(list(wrapper.walk())) < 50
+    assert [article_of(page, wrapper) for page in pages] == articles
+
+
 def test_copies_of_one_page_do_not_make_its_article_a_template():
     page, article = page_and_article("marked", 1)
     assert article_of(page, inferred(*[page] * 9)) == article
