@@ -12,7 +12,7 @@ from tests.comparison import assert_rows, rows_of, run_sql
 
 NAMES = {"view_event": VIEW, "conversion_event": CLICK, "version_key": "test_version", "control": A, "treatment": B}
 # Text that is cut out of CSV or JSON lines is not renamed here.
-READ_LINES = {"experiment_end_to_end", "warehouse_build"}
+READ_LINES = {"experiment_end_to_end", "launch_recommendation", "warehouse_build"}
 
 
 def renamed(value):
