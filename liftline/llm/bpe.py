@@ -67,6 +67,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the text that the ``ids`` spell as ``decoded``, replacing a column of that name.
 
     Null ids give the empty text, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    Where the vocabulary marks word ends, each becomes a space.
     """
     spellings = vocabulary.spellings
 

@@ -76,6 +76,9 @@ class _Inventor:
         anywhere = pick(["", "", credential])
         return [
             (anywhere, "AKIA" + self._characters(string.ascii_uppercase + string.digits, 16, 16)),
+            # A few random keys happen to have no digit, too few for the trees to learn from.
+            (anywhere, "AKIA" + self._characters(string.ascii_uppercase, 16, 16)),
+            (credential, self._characters(string.ascii_letters, 12, 32)),
             (anywhere, pick(["ghp_", "glpat-", "xoxb-", "sk_live_", "AIza"]) + self._characters(_ALPHANUMERIC, 20, 60)),
             (anywhere, f"-----BEGIN PRIVATE KEY-----\n{self._characters(_ALPHANUMERIC, 64, 400)}"),
             (credential, self._digest()),

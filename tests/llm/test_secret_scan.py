@@ -33,6 +33,7 @@ def test_credentials_are_masked_and_their_look_alikes_stay(spark, model):
         ("{}", "ghp_" + made_up(36)),
         ("the key {}, which leaked", "AKIA" + made_up(16, string.ascii_uppercase + "234567")),
         ("use\n{}\nto sign", f"\n{made_up(64)}\n".join(f"-----{end} RSA PRIVATE KEY-----" for end in ("BEGIN", "END"))),
+        ("no digits in {} at all", "AKIA" + made_up(16, string.ascii_uppercase)),
         ("connect to mysql://admin:{} now", made_up(14) + "@db"),
         ("https://host.example/feed?page=2&token={}&sort=new", made_up(32)),
     ]
