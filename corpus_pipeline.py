@@ -2,6 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but the
 last return a table with the columns of ``documents``, so stages can be left out or reordered.
+Extra columns and nulls in them pass through unchanged, ``n_chars`` follows an edited text, texts of
+any length are processed whole, and an empty table gives an empty one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
@@ -20,29 +22,44 @@ from liftline.llm.secret_examples import starter_model
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base checks reject, or the rules learned from the folder's ``labels``."""
+    """Drop what the base checks reject, or the rules learned from the folder's ``labels``.
+
+    Null and empty texts fail the base checks. Repeated rows are judged alike.
+    """
     rules = quality_rules.learn_rules(docs, read_table(spark, sf_dir, "labels"))
     return quality_rules.apply_rules(_wrapped(docs), rules).where("kept").select(restored(docs, {}, "document"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of repeated rows one stays. Null and empty texts are nobody's copies.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 35 words or more that occurs twice. No document is dropped."""
+    """Cut out every passage of 35 words or more that occurs twice. No document is dropped.
+
+    A text may become empty; a null text stays null. Repeated rows count as copies.
+    """
     return _with_text(substring_dedup.remove_repeated_passages(_wrapped(docs)), F.col("text"), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each credential by a mask. No document is dropped."""
+    """Replace each credential by a mask. No document is dropped.
+
+    Null and empty texts stay as they are, and so do repeated rows.
+    """
     scanned = secret_scan.scan(_wrapped(docs), starter_model(docs))
     return _with_text(scanned, F.col("redacted"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens.
+
+    A null or empty text is one piece with the end token. Repeated rows are each packed.
+    """
     pieces = packing.cut_into_pieces(docs, bpe.Vocabulary(tokenizer_path(WORD_TOKENIZER)))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

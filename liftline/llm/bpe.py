@@ -51,9 +51,10 @@ _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the token ``ids`` of each whole ``text`` and their number, ``n_tokens``.
 
-    A null text counts as empty and has no ids. The spelling of a special token in a text becomes
-    that token; none is added. Rows are encoded one by one, so repeated rows stay repeated. Other
-    columns pass through, and those with the names of the new ones are replaced.
+    A null text counts as empty and has no ids. The spelling of a special token in a text becomes that
+    token; none is added. Rows are encoded one by one, so repeated rows stay repeated. Other columns
+    pass through, and those with the names of the new ones are replaced. Of equal pairs that overlap,
+    the left one merges. An empty table gives an empty one.
     """
 
     @F.arrow_udf("binary")

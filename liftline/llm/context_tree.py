@@ -42,14 +42,14 @@ _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, log_count
 def score_documents(documents: DataFrame, held_out: Column | None = None, depth: int = DEPTH) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row's whole text with A-Z lower-cased.
 
-    ``score`` is the log10 probability of the text's bytes and its end under contexts of up to
-    ``depth`` bytes, and ``bits_per_byte`` the code length. For comparison, ``base_score`` is the log10
+    ``score`` is the log10 probability of the text's bytes and its end under contexts of up to ``depth``
+    bytes, and ``bits_per_byte`` the code length. For comparison, ``base_score`` is the log10
     probability of its ``n_tokens`` tokens, the words and one end, under a unigram model with counts
     raised by a half; ``n_known`` of them occur among the ``train_tokens``.
 
     A null text counts as empty and is scored for its end. Every row counts and is returned, repeated
     ones and those without a ``doc_id`` too. With nothing to learn from, a byte costs 8 bits. Other
-    columns are ignored.
+    columns are ignored. An empty table gives an empty one.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")

@@ -62,12 +62,13 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
     """Link rows of one ``label`` whose ``embedding`` has a cosine at or above the threshold.
 
     One row per input row: ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id``
-    (the smallest id that links reach), ``kept``, and the ``audited_recall`` of the whole run, which
-    is null if the audited rows have no links. ``RuntimeError`` is raised if it stays too low.
+    (the smallest id that links reach), ``kept``, and the ``audited_recall`` of the whole run, which is
+    null if the audited rows have no links. ``RuntimeError`` is raised if it stays too low.
 
-    A row links with nothing if its label is null, or its vector is null, empty or zero or has a null
-    or non-finite component. Vectors of different lengths do not link. Repeated rows link with each
-    other, and a row without an id is named by a hash of its vector. Other columns are ignored.
+    A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or
+    non-finite component. Vectors of different lengths do not link. Repeated rows link with each other,
+    and a row without an id is named by a hash of its vector. Other columns are ignored. An empty table
+    gives an empty one.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))

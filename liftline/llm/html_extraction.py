@@ -44,10 +44,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
     """Add each page's article as ``text``, its blocks joined by blank lines, and its length as ``n_chars``.
 
-    Wrappers are inferred from the pages themselves unless they are given. A page whose host has none
-    is judged by its own structure. Pages with a null or unreadable ``url`` share one host. Null or
-    empty ``html`` gives an empty text. Every row is returned, repeated ones too. Other columns pass
-    through, and those with the names of the new ones are replaced.
+    Wrappers are inferred from the pages themselves unless they are given. A page whose host has none is
+    judged by its own structure. Pages with a null or unreadable ``url`` share one host. Null or empty
+    ``html`` gives an empty text. Every row is returned, repeated ones too. Other columns pass through,
+    and those with the names of the new ones are replaced. Pages of any length are read whole, and of
+    two equally good containers the first wins. An empty table gives an empty one.
     """
 
     @F.arrow_udf("string")

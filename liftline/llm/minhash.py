@@ -65,10 +65,11 @@ class MinHash:
 def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """One row per input row: ``doc_id``, the smallest id in its class as ``class_id``, and ``kept``.
 
-    A class holds the documents that are connected by similarities at or above the threshold. Case
-    and white space do not count. A null or empty text is linked with nothing, and a text shorter
-    than a shingle only with its copies. Rows that share an id are one document, and a row without an
-    id is named by a hash of its text. Other columns are ignored.
+    A class holds the documents that are connected by similarities at or above the threshold. Case and
+    white space do not count. A null or empty text is linked with nothing, and a text shorter than a
+    shingle only with its copies. Rows that share an id are one document, and a row without an id is
+    named by a hash of its text. Other columns are ignored. Texts of any length are compared whole. An
+    empty table gives an empty one.
     """
     texts = documents.select("doc_id", key_of().alias("key"), "text")
     schema = "doc_id long, key long, digest binary, shingles long, sketch binary"

@@ -61,10 +61,10 @@ def cut_into_pieces(
 def pack(pieces: DataFrame, capacity: int = CAPACITY, order_by: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences are gapless from 0.
 
-    Every row is placed, repeated ones too. Among pieces of equal ``length``, the ``order_by``
-    columns decide, so the result does not depend on partitioning. A piece whose length is null or
-    below 1 takes no room and gets nulls; one above the capacity raises ``ValueError``. Other columns
-    pass through, and those with the names of the new ones are replaced.
+    Every row is placed, repeated ones too. Among pieces of equal ``length``, the ``order_by`` columns
+    decide, so the result does not depend on partitioning. A piece whose length is null or below 1 takes
+    no room and gets nulls; one above the capacity raises ``ValueError``. Other columns pass through,
+    and those with the names of the new ones are replaced. An empty table gives an empty one.
     """
     items = pieces.select(F.col("length").cast("long"), F.struct(*order_by).alias("order"), *carried(pieces))
     items = storage.kept(items, "pieces")

@@ -145,8 +145,9 @@ def fit(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: in
 def score(documents: DataFrame, network: Network) -> DataFrame:
     """Add each whole text's ``score``, from 0 to 1 with 1 for good, and its passages' ``attention`` weights.
 
-    A null or empty text is one empty passage. Rows are scored one by one and nothing is shuffled.
-    Other columns pass through, and those with the names of the new ones are replaced.
+    A null or empty text is one empty passage. Rows are scored one by one and nothing is shuffled. Other
+    columns pass through, and those with the names of the new ones are replaced. Equal passages get
+    equal weights. An empty table gives an empty one.
     """
 
     @F.arrow_udf("score double, attention array<double>")

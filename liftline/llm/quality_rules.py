@@ -108,8 +108,9 @@ def apply_rules(documents: DataFrame, rules: DecisionList) -> DataFrame:
     in three-word windows that occur twice or more. A text fails the base checks if it has under 50
     words, as null and empty ones do, or if more than half of its words are such repeats.
 
-    Rows are judged one by one and nothing is shuffled. Other columns pass through, and those with
-    the names of the new ones are replaced.
+    Rows are judged one by one and nothing is shuffled. Other columns pass through, and those with the
+    names of the new ones are replaced. Texts of any length are counted whole, and a value right at a
+    threshold is not above it. An empty table gives an empty one.
     """
     added = [*BASE_STATISTICS, "base_failed", "rejected_by", "kept"]
     judged = _statistics(documents, *carried(documents)).withColumn("rejected_by", rules.first_match())

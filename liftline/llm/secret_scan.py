@@ -97,9 +97,11 @@ def scan(documents: DataFrame, model: SecretModel, path: str = "source", thresho
     """Add ``n_candidates``, the ``secrets`` among them, and the ``redacted`` text.
 
     Each secret has its ``start`` (in characters from 0), ``length`` and ``score``; its value is not
-    repeated. ``path`` names the column that says where a text comes from; it may be null or absent.
-    A null text has no candidates and stays null. Rows are scanned one by one, so repeated rows stay
-    repeated. Other columns pass through, and those with the names of the new ones are replaced.
+    repeated. ``path`` names the column that says where a text comes from; it may be null or absent. A
+    null text has no candidates and stays null. Rows are scanned one by one, so repeated rows stay
+    repeated. Other columns pass through, and those with the names of the new ones are replaced. Texts
+    of any length are scanned whole, and a score right at the threshold counts. An empty table gives an
+    empty one.
     """
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path in documents.columns else F.lit("")
     rows = documents.select(*carried(documents), origin.alias("path"), "text")

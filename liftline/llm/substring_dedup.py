@@ -34,11 +34,12 @@ _MESSAGE = "shard long, hashes binary, places binary"
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Cut every word that a repeated window covers out of ``text``, and add ``n_words`` and ``n_removed``.
 
-    All occurrences go, the first too, and windows are judged on the input. The rest of a text keeps
-    its white space. No row is dropped: a text may become empty, and a null text stays null with no
-    words. Repeated rows are copies of each other and lose their words. A null ``doc_id`` is fine,
-    but different texts under one id all lose the positions that repeat in any of them. Other columns
-    pass through, and those with the names of the new ones are replaced.
+    All occurrences go, the first too, and windows are judged on the input. The rest of a text keeps its
+    white space. No row is dropped: a text may become empty, and a null text stays null with no words.
+    Repeated rows are copies of each other and lose their words. A null ``doc_id`` is fine, but
+    different texts under one id all lose the positions that repeat in any of them. Other columns pass
+    through, and those with the names of the new ones are replaced. Texts of any length are searched
+    whole. An empty table gives an empty one.
     """
 
     @F.arrow_udf("text string, n_words long, n_removed long")
