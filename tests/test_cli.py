@@ -54,6 +54,13 @@ def test_the_analysis_prints_its_summary(run, data_dir, tmp_path):
     assert "is_significant" in run("analyse", "--events", events, "--feedback", feedback, "--output", tmp_path / "out")
 
 
+def test_a_design_is_recommended_from_a_raw_export(run, data_dir, tmp_path):
+    (tmp_path / "reviews.json").write_text("{}\n")
+    tables = "--events", table_path(data_dir, "web_events"), "--tag-catalog", table_path(data_dir, "tag_catalog")
+    printed = run("recommend", *tables, "--feedback", tmp_path / "reviews.json", "--output", tmp_path / "out")
+    assert "inconclusive" in printed
+
+
 def test_landed_days_are_merged_with_the_given_settings(spark, run, data_dir, tmp_path):
     run("land", "--events", table_path(data_dir, "web_events"), "--output", tmp_path / "days")
     run("merge", "--events", tmp_path / "days", "--output", tmp_path / "merged", "--conversion-event", "none")
