@@ -155,7 +155,7 @@ def test_hosts_are_learned_apart_and_odd_rows_are_returned(spark):
     assert all((row.text, row.n_chars, row.host) == (row.article, len(row.article), "host") for row in found)
     assert html_extraction.extract_main_text(pages.limit(0)).collect() == []
     (table,) = html_extraction.infer_wrappers(pages).where("host = 'tabl.example'").collect()
-    assert "(<p>#text</p>)+" in html_extraction.expression(table.wrapper)
+    assert "<h1>#text</h1>((<p>#text</p>)*(<h2>#text</h2>)?)+</td>" in html_extraction.expression(table.wrapper)
 
 
 def test_the_article_query_on_sample_data(spark, data_root):
