@@ -54,6 +54,7 @@ def load_documents(database: Database, json_stage: str, *, replace: bool = False
     its number and its content, so an export that is replaced under its name adds the lines that differ.
     """
     files = stage.list_files(database.spark, json_stage)
+    replace = replace or not database.has_table(FEEDBACK)
     if not replace:
         database.create_table(FEEDBACK, f"{_LINE_COLUMNS}, data VARIANT")
         database.create_table(FEEDBACK_QUARANTINE, f"{_LINE_COLUMNS}, status STRING")

@@ -22,6 +22,10 @@ class Database:
         self.spark, self.name, self.location = spark, name, storage.qualified(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION {_literal(self._folder('_database'))}")
 
+    def has_table(self, table: str) -> bool:
+        """Whether the table has been stored, by this session or an earlier one."""
+        return tables.published_build(self.spark, self._folder(table)) is not None
+
     def create_table(self, table: str, columns: str) -> None:
         """Create a typed table. Rows that it already has are kept."""
         if build := tables.published_build(self.spark, self._folder(table)):
