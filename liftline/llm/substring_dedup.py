@@ -5,6 +5,9 @@ hash and counts them there; the windows seen more than once merge into maximal s
 
 A second, independent hash picks the shard, and shards have a fixed size. A window can therefore be
 confused only with the million or so others of its shard, with a chance of about 1e-13 at any scale.
+
+A window's *place* is its row's serial number and its first word. A row's *name*, its id with a digest
+of its text, travels only once, so places stay short whatever the ids look like.
 """
 
 from __future__ import annotations
@@ -15,20 +18,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline.llm.arrays import from_binaries, mix, runs, to_lists
 from liftline.llm.corpus import carried, key_of, parts_needed, restored
 from liftline.llm.words import Words, rabin_karp, sized_batches, sized_slices
+from liftline.operators.skew import splittable
 
 WINDOW = 35
 
 _BATCH_BYTES = 6 << 20
 _TEXT_BYTES_PER_SHARD = 12 << 20
-_MESSAGE = "shard long, hashes binary, places binary"
+_NAME = ["key", "digest"]
+_MESSAGE = "shard long, hashes binary, places binary, names binary"
+_REPEATS = "shard long, places binary, names binary"
+_SPANS = "key long, digest long, spans array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -36,10 +42,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
 
     All occurrences go, the first too, and windows are judged on the input. The rest of a text keeps its
     white space. No row is dropped: a text may become empty, and a null text stays null with no words.
-    Repeated rows are copies of each other and lose their words. A null ``doc_id`` is fine, but
-    different texts under one id all lose the positions that repeat in any of them. Other columns pass
-    through, and those with the names of the new ones are replaced. Texts of any length are searched
-    whole. An empty table gives an empty one.
+    Repeated rows are copies of each other and lose their words. Ids play no part: they may be null, and
+    different texts under one id are judged apart. Other columns pass through, and those with the names
+    of the new ones are replaced. Texts of any length are searched whole. An empty table gives an empty one.
     """
 
     @F.arrow_udf("text string, n_words long, n_removed long")
@@ -49,27 +54,31 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
                 yield _cut(texts[part], spans[part])
 
     spans = _spans_by_document(documents, window)
-    rows = documents.select(key_of().alias("key"), *carried(documents))
-    (text,) = (column for column, name in zip(rows.columns[1:], documents.columns) if name.lower() == "text")
+    rows = documents.select(*carried(documents), *_name())
+    (text,) = (column for column, name in zip(rows.columns, documents.columns) if name.lower() == "text")
     left = cut(text, "spans")
     added = {name: left[name] for name in ("text", "n_words", "n_removed")}
-    return rows.join(spans, "key", "left").select(restored(documents, added))
+    return rows.join(spans, _NAME, "left").select(restored(documents, added))
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """The maximal spans of repeated words: ``doc_id``, ``start`` and ``end`` (exclusive), in words from 0."""
-    ids = documents.select(key_of().alias("key"), "doc_id").distinct()
-    return _spans_by_document(documents, window).join(ids, "key").select("doc_id", F.inline("spans"))
+    ids = documents.select(*_name(), "doc_id").distinct()
+    return _spans_by_document(documents, window).join(ids, _NAME).select("doc_id", F.inline("spans"))
+
+
+def _name() -> list[Column]:
+    return [key_of().alias("key"), F.xxhash64("text").alias("digest")]
 
 
 def _spans_by_document(documents: DataFrame, window: int) -> DataFrame:
     shards = parts_needed(documents, _TEXT_BYTES_PER_SHARD)
-    # Sorted, so that a task that is run again forms the same batches and sends the same messages.
-    texts = documents.select(key_of().alias("key"), "text").sortWithinPartitions("key", "text")
-    messages = texts.mapInArrow(partial(_messages, window=window, shards=shards), _MESSAGE)
-    repeats = messages.groupBy("shard").applyInArrow(lambda shard: _repeats(shard, shards), "shard long, places binary")
-    schema = "key long, spans array<struct<start: long, end: long>>"
-    return repeats.groupBy("shard").applyInArrow(lambda shard: _merged(shard, window), schema)
+    # Sorted, so that a task that is run again numbers its rows alike and sends the same messages.
+    texts = documents.select(*_name(), "text").sortWithinPartitions(*_NAME)
+    numbered = texts.withColumn("serial", F.monotonically_increasing_id())
+    messages = numbered.mapInArrow(partial(_messages, window=window, shards=shards), _MESSAGE)
+    repeats = messages.groupBy("shard").applyInArrow(lambda shard: _repeats(shard, shards), _REPEATS)
+    return splittable(repeats.groupBy("shard").applyInArrow(lambda shard: _merged(shard, window), _SPANS).distinct())
 
 
 def _messages(batches: Iterator[pa.RecordBatch], window: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -77,58 +86,62 @@ def _messages(batches: Iterator[pa.RecordBatch], window: int, shards: int) -> It
 
     A batch sends each hash once, so a passage that a third of the corpus shares floods no shard. The
     windows that repeat within the batch need no counting. Their places follow those of the hashes,
-    in the shard of their document.
+    in the shard of their row, which also gets the row's name. Of repeated rows only the first is named.
     """
     for batch in sized_batches(batches, _BATCH_BYTES):
+        names = np.column_stack([batch[column].to_numpy() for column in ("serial", *_NAME)])
+        named = runs(names[:, 1], names[:, 2])[:-1]
         words = Words(batch["text"])
         tokens, (text, first) = words.hashes(), words.windows(window)
-        keys, starts = batch["key"].to_numpy()[text], first - words.offsets[text]
+        serials, starts = names[text, 0], first - words.offsets[text]
         hashes = rabin_karp(tokens, first, window)
         repeated, stands_for_hash = _count(hashes)
-        counted, settled = np.flatnonzero(stands_for_hash), np.flatnonzero(repeated & _differs_from_last(batch)[text])
-        routes = np.concatenate([rabin_karp(tokens, first[counted], window, seed=2), keys[settled].view(np.uint64)])
-        sent = np.concatenate([counted, settled])
-        rows = [
-            {
-                "shard": shard,
-                "hashes": hashes[sent[own[own < len(counted)]]].tobytes(),
-                "places": _packed(keys[sent[own]], starts[sent[own]]),
-            }
-            for shard, own in _dealt(routes, shards)
-        ]
+        counted, settled = np.flatnonzero(stands_for_hash), np.flatnonzero(repeated & np.isin(text, named))
+        sent, homes = np.concatenate([counted, settled]), np.concatenate([serials[settled], names[named, 0]])
+        routes = np.concatenate([rabin_karp(tokens, first[counted], window, seed=2), homes.view(np.uint64)])
+        rows = []
+        for shard, own in _dealt(routes, shards):
+            n_hashes, n_places = np.searchsorted(own, [len(counted), len(sent)])
+            windows = sent[own[:n_places]]
+            rows.append(
+                {
+                    "shard": shard,
+                    "hashes": hashes[windows[:n_hashes]].tobytes(),
+                    "places": _packed(serials[windows], starts[windows]),
+                    "names": names[named[own[n_places:] - len(sent)]].tobytes(),
+                }
+            )
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
-def _differs_from_last(batch: pa.RecordBatch) -> np.ndarray:
-    """Which rows do not repeat the one before. The places of those that do would be sent twice."""
-    same = pc.and_(*(pc.equal(batch[name][1:], batch[name][:-1]) for name in ("key", "text"))).fill_null(False)
-    return np.append(True, ~same.to_numpy(zero_copy_only=False))
-
-
 def _repeats(shard: pa.Table, shards: int) -> pa.Table:
-    """Count a shard's windows, and send the places of the repeated ones to the shards of their documents."""
+    """Count a shard's windows, and send the places of the repeated ones to the shards of their rows."""
     hashes, offsets = from_binaries(shard["hashes"], np.uint64)
     repeated, _ = _count(hashes)
     found = []
     for places, (low, high) in zip(shard["places"].to_pylist(), pairwise(offsets)):
         counted, settled = np.hsplit(_unpacked(places), [high - low])
         found += [counted[:, repeated[low:high]], settled.copy()]
-    keys, starts = np.hstack(found)
-    rows = [
-        {"shard": to, "places": _packed(keys[own], starts[own])} for to, own in _dealt(keys.view(np.uint64), shards)
-    ]
-    return pa.Table.from_pylist(rows, pa.schema({"shard": pa.int64(), "places": pa.binary()}))
+    places = np.hstack(found)
+    names = b"".join(shard["names"].to_pylist())
+    rows = [{"shard": shard["shard"][0].as_py(), "places": _packed(*places[:, :0]), "names": names}]
+    for to, own in _dealt(places[0].view(np.uint64), shards):
+        rows.append({"shard": to, "places": _packed(*places[:, own]), "names": b""})
+    return pa.Table.from_pylist(rows)
 
 
 def _merged(shard: pa.Table, window: int) -> pa.Table:
-    """Merge the repeated windows of each of a shard's documents where they overlap or touch."""
+    """Merge the repeated windows of each of a shard's named rows where they overlap or touch."""
     places = np.hstack([_unpacked(places) for places in shard["places"].to_pylist()])
-    keys, starts = places[:, np.lexsort(places[::-1])]
-    bounds = runs(keys, np.cumsum(np.diff(starts, prepend=0) > window))
+    serials, starts = places[:, np.lexsort(places[::-1])]
+    bounds = runs(serials, np.cumsum(np.diff(starts, prepend=0) > window))
     spans = pa.StructArray.from_arrays([starts[bounds[:-1]], starts[bounds[1:] - 1] + window], ["start", "end"])
-    keys = keys[bounds[:-1]]
-    return pa.table({"key": keys[runs(keys)[:-1]], "spans": to_lists(spans, runs(keys))})
+    serials = serials[bounds[:-1]]
+    offsets = runs(serials)
+    names = from_binaries(shard["names"], np.int64)[0].reshape(-1, 3)
+    _, name, row = np.intersect1d(names[:, 0], serials[offsets[:-1]], assume_unique=True, return_indices=True)
+    return pa.table({"key": names[name, 1], "digest": names[name, 2], "spans": to_lists(spans, offsets).take(row)})
 
 
 def _dealt(routes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -149,19 +162,19 @@ def _count(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, stands_for_hash
 
 
-def _packed(keys: np.ndarray, starts: np.ndarray) -> bytes:
+def _packed(serials: np.ndarray, starts: np.ndarray) -> bytes:
     """Places take a byte or two each as compressed differences."""
-    steps = np.diff([keys, starts], prepend=0)
+    steps = np.diff([serials, starts], prepend=0)
     steps[1] = np.where(steps[0] != 0, starts, steps[1])
     return zstandard.compress(steps.view(np.uint8).reshape(2, -1, 8).transpose(2, 0, 1).tobytes(), 1)
 
 
 def _unpacked(places: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(places), np.uint8).reshape(8, 2, -1)
-    key_steps, start_steps = planes.transpose(1, 2, 0).copy().view(np.int64)[:, :, 0]
-    keys, climbed = np.cumsum(key_steps), np.cumsum(start_steps)
-    documents = runs(keys)
-    return np.stack([keys, climbed - np.repeat((climbed - start_steps)[documents[:-1]], np.diff(documents))])
+    serial_steps, start_steps = planes.transpose(1, 2, 0).copy().view(np.int64)[:, :, 0]
+    serials, climbed = np.cumsum(serial_steps), np.cumsum(start_steps)
+    rows = runs(serials)
+    return np.stack([serials, climbed - np.repeat((climbed - start_steps)[rows[:-1]], np.diff(rows))])
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.StructArray:

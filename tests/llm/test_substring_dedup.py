@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from liftline.llm import queries
 from liftline.llm.substring_dedup import remove_repeated_passages, repeated_spans
@@ -62,6 +63,17 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcde", k=draw.randrange(60))) for _ in range(40)]
+    texts += [texts[0], None, texts[1]] * 20
+    rows = documents(spark, texts, [7] * len(texts)).withColumn("given", F.col("text")).repartition(5)
+    found = remove_repeated_passages(rows, 5).collect()
+    expected = dict(zip(texts, words_left(texts, 5)))
+    assert Counter(row.given for row in found) == Counter(texts)
+    assert all(words_of(row.text) == expected[row.given] for row in found)
+
+
 def test_the_removal_query_equals_its_sql(spark, data_root):
     data_dir = data_root / "sf0.001"
     assert_matches_sql(
