@@ -5,8 +5,8 @@ node a Krichevsky-Trofimov estimate. The weighting recursion gives every node th
 longer contexts add nothing, and a prediction mixes the estimates of all depths by these chances.
 
 The tree is a DataFrame per depth, counted over all training texts and never pruned or broadcast. A
-node has at most 256 children, so no context is hot. Texts are scored in blocks of bounded size, each
-of which looks up just its distinct contexts and words.
+node has at most 256 children, so no context is hot. Each distinct text is scored once, in blocks of
+bounded size, each of which looks up just its distinct contexts and words.
 
 Keys are 64-bit integers. A *gram* is a byte with its context, the latest byte lowest. A *node* is a
 context followed by a byte that holds a 1 and the bits decided so far. A word is a negative hash.
@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftline import storage
@@ -34,9 +34,10 @@ MAX_DEPTH = 5
 
 _BLOCK_BYTES = 16 << 20
 _ROW_BITS = 16
+_REMEMBERED_DIGESTS = 200_000
 # Ends a text and fills the context before it. UTF-8 never uses this byte.
 _BOUNDARY = 0xFF
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, n_bytes long, bits double"
+_SCORES = "digest binary, n_tokens long, n_known long, log_counts double, n_bytes long, bits double"
 
 
 def score_documents(documents: DataFrame, held_out: Column | None = None, depth: int = DEPTH) -> DataFrame:
@@ -65,7 +66,8 @@ def score_documents(documents: DataFrame, held_out: Column | None = None, depth:
     train_tokens, vocabulary = (n_words or 0) + n_ends, n_distinct + (n_ends > 0)
 
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(train_tokens + 0.5 * (vocabulary + 1))
-    return _score_in_blocks(texts, model, depth, n_ends).select(
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    return texts.join(_score_in_blocks(texts, model, depth, n_ends).hint("merge"), "digest").select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -129,15 +131,20 @@ def _log_gamma(x: Column) -> Column:
 
 
 def _score_in_blocks(texts: DataFrame, model: DataFrame, depth: int, n_ends: int) -> DataFrame:
-    """Each block of texts asks each shard of the model for its keys, and sums the answers per text."""
+    """Each block of texts asks each shard of the model for its keys, and sums the answers per ``digest``."""
     parts = parts_needed(texts, _BLOCK_BYTES)
 
     @F.arrow_udf("long")
     def shard_of(keys: pa.Array) -> pa.Array:
         return pa.array(_shards(keys.to_numpy(), parts))
 
+    # Copies are folded before and after the one shuffle that forms the blocks; ``distinct`` would add another.
+    folded = texts.select("digest", "text").mapInArrow(_unseen, "digest binary, text string")
+    is_copy = F.lag("digest").over(Window.partitionBy("block").orderBy("digest")).eqNullSafe(F.col("digest"))
+
     def blocks() -> DataFrame:
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
+        placed = folded.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(parts)))
+        return placed.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
 
     asked = blocks().groupBy("block").applyInArrow(
         lambda block: _ask(block, depth, parts), "block long, shard long, keys array<long>"
@@ -161,6 +168,17 @@ def _count(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordB
         yield from totals.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
 
+def _unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of each ``digest`` that a task reads. Its memory of them is cleared when it is full."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        if len(seen) > _REMEMBERED_DIGESTS:
+            seen.clear()
+        fresh = {digest: row for row, digest in enumerate(batch["digest"].to_pylist()) if digest not in seen}
+        seen.update(fresh)
+        yield batch.take(np.fromiter(fresh.values(), np.int64))
+
+
 def _ask(block: pa.Table, depth: int, shards: int) -> pa.Table:
     keys, order, shard = _distinct_keys(block, depth, shards)
     bounds = runs(shard)
@@ -193,8 +211,7 @@ def _score(block: pa.Table, answers: pa.Table, depth: int, shards: int, n_ends:
         bounds = runs(grams)
         bits = np.repeat(values[np.searchsorted(keys, grams[bounds[:-1]])], np.diff(bounds))
         columns = {
-            "doc_id": batch["doc_id"],
-            "held_out": batch["held_out"],
+            "digest": batch["digest"],
             "n_tokens": words.counts + 1,
             "n_known": per_text(counts > 0).astype(np.int64) + (n_ends > 0),
             "log_counts": per_text(np.log10(counts + 0.5)) + math.log10(n_ends + 0.5),

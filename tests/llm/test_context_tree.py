@@ -68,6 +68,13 @@ def test_with_nothing_to_learn_from_a_byte_costs_eight_bits(spark):
     assert score_documents(documents(spark, []), depth=0).collect() == []
 
 
+def test_a_row_that_fills_every_partition_is_returned_as_often_as_it_came(spark):
+    texts = [prose(0, 40)] * 3000 + [prose(seed, 40) for seed in range(1, 50)]
+    rows = documents(spark, texts, [None] * 3000 + list(range(1, 50))).repartition(8)
+    scored = score_documents(rows, depth=1).groupBy("doc_id", "score").count()
+    assert_rows(scored.drop("score"), [(None, 3000), *((doc_id, 1) for doc_id in range(1, 50))])
+
+
 def test_the_score_query_finds_held_out_junk_harder_to_predict(spark, data_root):
     data_dir = data_root / "sf0.01"
     scored = queries.language_model_scores(spark, data_dir).join(
