@@ -31,9 +31,13 @@ def text_or_empty() -> Column:
 
 
 def key_of(identifier: str = "doc_id", content: str = "text") -> Column:
-    """The row's id. A row without one is named by a hash of its content, above all usual ids."""
-    stand_in = F.shiftrightunsigned(F.xxhash64(content), 2).bitwiseOR(F.lit(1 << 62))
-    return F.coalesce(F.col(identifier).cast("long"), stand_in)
+    """The row's id. A row without one is named by its ``stand_in_key``."""
+    return F.coalesce(F.col(identifier).cast("long"), stand_in_key(content))
+
+
+def stand_in_key(content: str = "text") -> Column:
+    """A hash of the row's content that lies above all usual ids."""
+    return F.shiftrightunsigned(F.xxhash64(content), 2).bitwiseOR(F.lit(1 << 62))
 
 
 def carried(rows: DataFrame, tag: str = "carried") -> list[Column]:

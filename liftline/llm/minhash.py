@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from liftline import storage
 from liftline.llm.arrays import from_binaries
-from liftline.llm.corpus import carried, key_of, restored
+from liftline.llm.corpus import carried, key_of, restored, stand_in_key
 from liftline.llm.groups import map_groups
 from liftline.llm.shingles import REGISTER, Shingles
 from liftline.llm.words import sized_batches
 from liftline.operators.components import connected_components
 from liftline.operators.ordering import first_per_group
-from liftline.operators.skew import narrowed_to, splittable
+from liftline.operators.skew import broadcast_if_small, narrowed_to, splittable
 
 _ROUNDING = 1e-9
 
@@ -67,13 +67,34 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
 
     A class holds the documents that are connected by similarities at or above the threshold. Case and
     white space do not count. A null or empty text is linked with nothing, and a text shorter than a
-    shingle only with its copies. Rows that share an id are one document, and a row without an id is
-    named by a hash of its text. Other columns are ignored. Texts of any length are compared whole. An
-    empty table gives an empty one.
+    shingle only with its copies. Different texts under one id are judged apart: one of them goes by the
+    id, and the others, like rows without an id, by a hash of their text. Repeated rows get one verdict.
+    Other columns are ignored. Texts of any length are compared whole. An empty table gives an empty one.
     """
-    texts = documents.select("doc_id", key_of().alias("key"), "text")
+    return _classes(_keyed(documents), settings)
+
+
+def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
+    """Keep exactly one row of each class, that with the smallest id, with all its columns."""
+    rows = _keyed(documents, *carried(documents))
+    classes = _classes(rows, settings).where("kept").select(F.col("class_id").alias("key"))
+    one_per_key = first_per_group(rows.drop("text"), ["key"], ["doc_id"], 1)
+    return one_per_key.join(classes, "key", "left_semi").select(restored(documents, {}))
+
+
+def _keyed(documents: DataFrame, *beside: Column) -> DataFrame:
+    """``doc_id``, ``text`` and a ``key`` that only equal texts share, beside the given columns."""
+    rows = documents.select("doc_id", "text", key_of().alias("key"), stand_in_key().alias("stand_in"), *beside)
+    extremes = rows.groupBy("key").agg(F.min("stand_in").alias("owner"), F.max("stand_in").alias("last"))
+    contested = storage.kept(extremes.where("owner < last").select("key", "owner"), "contested_ids")
+    key = F.when(F.col("stand_in") != F.col("owner"), F.col("stand_in")).otherwise(F.col("key"))
+    return rows.join(broadcast_if_small(contested), "key", "left").withColumn("key", key).drop("stand_in", "owner")
+
+
+def _classes(keyed: DataFrame, settings: MinHash) -> DataFrame:
+    texts = keyed.select("doc_id", "key", "text")
     schema = "doc_id long, key long, digest binary, shingles long, sketch binary"
-    with storage.temporary_folder(documents.sparkSession, "minhash") as scratch:
+    with storage.temporary_folder(keyed.sparkSession, "minhash") as scratch:
         sketched = storage.stored(texts.mapInArrow(partial(_sketch, settings=settings), schema), scratch)
         same = [F.first(name).alias(name) for name in ("shingles", "sketch")]
         originals = storage.stored(sketched.groupBy("digest").agg(F.min("key").alias("key"), *same), scratch)
@@ -88,14 +109,6 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
         return storage.kept(classes.select("doc_id", "class_id", kept), "near_duplicates")
 
 
-def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """Keep exactly one row of each class, that with the smallest id, with all its columns."""
-    classes = near_duplicate_classes(documents, settings).where("kept").select(F.col("class_id").alias("key"))
-    rows = documents.select(key_of().alias("key"), F.xxhash64("text").alias("digest"), *carried(documents))
-    one_per_id = first_per_group(rows, ["key"], ["digest"], 1)
-    return one_per_id.join(classes, "key", "left_semi").select(restored(documents, {}))
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
     for batch in sized_batches(batches, 1 << 20):
         shingles = Shingles(batch["text"], settings.shingle_words)

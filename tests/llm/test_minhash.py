@@ -89,6 +89,14 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
     assert_rows(drop_near_duplicates(rows), [(*row, "key", "kept", "place") for row in expected])
 
 
+def test_an_id_that_unrelated_texts_share_costs_none_of_them(spark):
+    a, b, c = (prose(seed, 80) for seed in range(3))
+    rows = documents(spark, [a, a, b, b, c, c], [1, 5, 5, 3, 5, 5])
+    left = drop_near_duplicates(with_extras(rows, "owner", "stand_in"))
+    assert_rows(left, [(*row, "owner", "stand_in") for row in [(1, a), (3, b), (5, c)]])
+    assert_rows(near_duplicate_classes(rows).groupBy("class_id").count().select("count"), [(2,)] * 3)
+
+
 def test_the_class_query_on_sample_data(spark, data_root):
     texts = [row.text for row in sorted(read_table(spark, data_root / "sf0.001", "documents").collect())]
     assert_rows(queries.near_duplicate_documents(spark, data_root / "sf0.001"), classes_of_all_pairs(texts))
