@@ -33,7 +33,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies.
 
-    Of repeated rows one stays. Null and empty texts are nobody's copies.
+    Of repeated rows one stays, and different texts under one id are judged apart. Null and empty texts
+    are nobody's copies.
     """
     return minhash.drop_near_duplicates(docs)
 
