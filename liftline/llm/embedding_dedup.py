@@ -67,8 +67,8 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or
     non-finite component. Vectors of different lengths do not link. Repeated rows link with each other,
-    and a row without an id is named by a hash of its vector. Other columns are ignored. An empty table
-    gives an empty one.
+    but a shared id alone is no link. A row without an id is named by a hash of its vector. Other
+    columns are ignored. An empty table gives an empty one.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -90,13 +90,10 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
         nodes = storage.stored(folded.withColumn("node", F.monotonically_increasing_id()), scratch)
         found, recall = _audited_search(nodes, settings, scratch)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        totals = nodes.join(links, "node", "left").select(
-            "content", F.col("key").alias("first"), F.expr("copies - 1 + coalesce(links, 0) AS n_links")
-        )
-        rows = storage.stored(rows.select("vec_id", "key", "content").join(totals, "content", "left"), scratch)
-        components = connected_components(found.select("a", "b").union(rows.select("key", "first")))
-        component = F.coalesce("component", "key")
-        result = rows.join(components.toDF("key", "component"), "key", "left").select(
+        totals = _with_smallest_key(nodes.drop("vector"), found.select("a", "b")).join(links, "node", "left")
+        totals = totals.selectExpr("content", "smallest", "copies - 1 + coalesce(links, 0) AS n_links")
+        component = F.coalesce("smallest", "key")
+        result = rows.select("vec_id", "key", "content").join(totals, "content", "left").select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             component.alias("component_id"),
@@ -106,6 +103,13 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
         return storage.kept(result, "near_duplicate_vectors")
 
 
+def _with_smallest_key(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``smallest`` key that the edges between nodes reach."""
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    return labelled.join(splittable(labelled.groupBy("component").agg(F.min("key").alias("smallest"))), "component")
+
+
 def _audited_search(nodes: DataFrame, settings: GraphSearch, scratch: str) -> tuple[DataFrame, float | None]:
     """Every link that is found is a true one, so recall is a ratio of counts. Copies do not flatter it."""
     expected = _brute_force_links(nodes, settings)
@@ -160,10 +164,10 @@ def _verified_links(task: pa.Table, settings: GraphSearch) -> dict[str, np.ndarr
     close = vector_graph.dots(directions, a, directions, b) >= settings.threshold
     a, b, counts_here = a[close], b[close], counts_here[close]
 
-    keys, copies = task["key"].to_numpy(), task["copies"].to_numpy()
+    nodes, copies = task["node"].to_numpy(), task["copies"].to_numpy()
     links = np.bincount(a, copies[b] * counts_here, len(task)) + np.bincount(b, copies[a] * counts_here, len(task))
-    columns = {"node": task["node"].to_numpy(), "audited": task["audited"].to_numpy(), "links": links.astype(np.int64)}
-    columns |= {"a": keys, "b": keys[smallest_linked(len(task), a, b)]}
+    columns = {"node": nodes, "audited": task["audited"].to_numpy(), "links": links.astype(np.int64)}
+    columns |= {"a": nodes, "b": nodes[smallest_linked(len(task), a, b)]}
     linked = (columns["links"] > 0) | (columns["a"] != columns["b"])
     return {name: values[linked] for name, values in columns.items()}
 

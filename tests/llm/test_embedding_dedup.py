@@ -51,6 +51,12 @@ def test_a_hot_group_that_spans_several_shards_keeps_its_links(spark):
     assert (found.component_id == smallest_linked(len(vectors), *np.nonzero(close))).mean() >= 0.99
 
 
+def test_a_shared_id_does_not_join_components(spark):
+    rows = embeddings(spark, [(1, [1.0, 0.0], 0), (5, [1.0, 0.01], 0), (5, [0.0, 1.0], 0), (9, [0.01, 1.0], 0)])
+    expected = [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (9, 1, 5, False)]
+    assert_rows(near_duplicate_vectors(rows).drop("audited_recall"), expected)
+
+
 def test_chains_copies_and_unusable_vectors(spark):
     def at(degrees: float, length: float = 1.0) -> list[float]:
         return [length * math.cos(math.radians(degrees)), length * math.sin(math.radians(degrees))]
