@@ -27,7 +27,7 @@ from liftline.llm.corpus import key_of
 from liftline.llm.groups import map_groups
 from liftline.llm.vector_shards import with_clusters
 from liftline.operators.components import connected_components
-from liftline.operators.skew import splittable
+from liftline.operators.skew import broadcast_if_small, splittable
 
 # Added to the search radius, so that single precision loses no pair at the threshold.
 _ROUNDING = 1e-4
@@ -70,7 +70,9 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
     but a shared id alone is no link. A row without an id is named by a hash of its vector. Other
     columns are ignored. An empty table gives an empty one.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Single-precision vectors are shuffled as they are. Tasks widen them, which is exact.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     rows = embeddings.select(
@@ -127,17 +129,21 @@ def _audited_search(nodes: DataFrame, settings: GraphSearch, scratch: str) -> tu
 
 def _search(nodes: DataFrame, settings: GraphSearch, scratch: str) -> DataFrame:
     clustered = storage.stored(with_clusters(nodes.drop("content"), settings.cluster_size, settings.overlap), scratch)
-    members = clustered.withColumn("cluster", F.explode("clusters"))
-    sizes = members.groupBy("group", "cluster").agg(F.ceil(F.count("*") / settings.shard_size).alias("shards"))
-    members = members.join(splittable(sizes), ["group", "cluster"])
-    members = members.withColumn("shard", F.pmod(F.xxhash64("key"), "shards"))
+    sizes = clustered.select("group", F.explode("clusters").alias("cluster")).groupBy("group", "cluster").count()
+    large = broadcast_if_small(storage.stored(sizes.where(F.col("count") > settings.shard_size), scratch))
 
-    shards = members.select(F.xxhash64("group", "cluster", "shard").alias("task"), "node", "key", "vector")
+    def members(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("cluster", F.explode("clusters")).join(large, ["group", "cluster"], "left")
+        shards = F.ceil(F.coalesce("count", F.lit(1)) / settings.shard_size)
+        return rows.withColumns({"shards": shards, "shard": F.pmod(F.xxhash64("node"), shards)}).drop("count")
+
+    shards = members(clustered).select(F.xxhash64("group", "cluster", "shard").alias("task"), "node", "key", "vector")
     edges = map_groups(shards, "task", partial(_edges, settings=settings), "node long, neighbour long")
     united = edges.groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
 
     # Of two shards of a cluster, the later one searches the earlier one.
-    visits = members.join(united, "node", "left").withColumn("other", F.explode(F.expr("sequence(0, shards - 1)")))
+    visits = members(clustered.join(united, "node", "left"))
+    visits = visits.withColumn("other", F.explode(F.expr("sequence(0, shards - 1)")))
     task = F.xxhash64("group", "cluster", F.least("shard", "other"), F.greatest("shard", "other"))
     roles = {"indexed": F.col("shard") <= F.col("other"), "asks": F.col("shard") >= F.col("other")}
     visits = visits.withColumns({"task": task, "neighbours": F.coalesce("neighbours", F.array()), **roles})
@@ -195,7 +201,7 @@ def _brute_force_links(nodes: DataFrame, settings: GraphSearch) -> int:
         F.ceil(F.count_if(F.col("audited") > 0) / settings.shard_size).alias("query_blocks"),
         F.ceil(F.count("*") / settings.shard_size).alias("blocks"),
     )
-    placed = nodes.join(splittable(blocks.where("query_blocks > 0")), "group")
+    placed = nodes.join(broadcast_if_small(storage.checkpoint(blocks.where("query_blocks > 0"))), "group")
     queries = placed.where("audited > 0").selectExpr(
         "*", "true AS asks", "pmod(xxhash64(node), query_blocks) AS row", "explode(sequence(0, blocks - 1)) AS column"
     )
@@ -217,6 +223,6 @@ def _count_links(tile: pa.Table, threshold: float) -> dict[str, np.ndarray]:
 
 
 def _directions(rows: pa.Table) -> np.ndarray:
-    vectors = from_lists(rows["vector"])[0].reshape(len(rows), -1)
+    vectors = from_lists(rows["vector"])[0].reshape(len(rows), -1).astype(np.float64)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftline import storage
 from liftline.llm.arrays import from_lists, offsets_of, ranges, rows_of, to_lists
-from liftline.operators.skew import splittable
+from liftline.operators.skew import broadcast_if_small
 
 MAX_CENTRES = 2048
 
@@ -32,7 +33,7 @@ def with_clusters(vectors: DataFrame, cluster_size: int, overlap: int) -> DataFr
     on a sample of 20 vectors per centre, 2,000 at least, which is chosen by the hash of the ``key``.
     """
     side = F.least(F.ceil(F.sqrt(F.count("*") * overlap / cluster_size)), F.lit(MAX_CENTRES))
-    sides = vectors.groupBy("group").agg(side.alias("side"))
+    sides = storage.checkpoint(vectors.groupBy("group").agg(side.alias("side")))
     most = sides.agg(F.max("side")).first()[0] or 1
     sample = vectors.orderBy(F.xxhash64("key")).limit(max(most * _SAMPLE_PER_CENTRE, _MIN_SAMPLE)).select("vector")
     centres = [_k_means(half, most) for half in _halves(sample.toArrow()["vector"])]
@@ -44,7 +45,8 @@ def with_clusters(vectors: DataFrame, cluster_size: int, overlap: int) -> DataFr
                 part = slice(start, start + _VECTORS_AT_ONCE)
                 yield _nearest_clusters(_halves(column[part]), centres, own_sides[part].to_numpy(), overlap)
 
-    return vectors.join(splittable(sides), "group").withColumn("clusters", nearest("vector", "side")).drop("side")
+    sized = vectors.join(broadcast_if_small(sides), "group")
+    return sized.withColumn("clusters", nearest("vector", "side")).drop("side")
 
 
 def _halves(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from liftline.llm import queries, vector_graph
 from liftline.llm.arrays import smallest_linked
@@ -73,6 +74,16 @@ def test_chains_copies_and_unusable_vectors(spark):
     assert_rows(found, expected + [(n, 0, n, True) for n, _ in enumerate(alone, 10)])
 
 
+def test_single_precision_vectors_are_verified_in_double_precision(spark):
+    # These cosines lie closer to the threshold than single precision can tell.
+    heights = np.float32(math.tan(math.acos(0.98))) + np.arange(-4, 5, dtype=np.float32) * np.float32(2**-26)
+    pairs = [(n, [1.0, y], n) for n, height in enumerate(heights.tolist()) for y in (0.0, height)]
+    rows = embeddings(spark, pairs).withColumn("embedding", F.col("embedding").cast("array<float>"))
+    expected = [(n, int(1 / math.hypot(1, height) >= 0.98)) for n, height in enumerate(heights.tolist())]
+    assert {links for _, links in expected} == {0, 1}
+    assert_rows(near_duplicate_vectors(rows).select("vec_id", "n_links"), expected * 2)
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
 
