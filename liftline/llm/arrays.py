@@ -5,6 +5,9 @@ A ragged array is a flat array of values with ``offsets``: row i is ``values[off
 
 from __future__ import annotations
 
+import ctypes
+import sys
+
 import numpy as np
 import pyarrow as pa
 
@@ -76,6 +79,13 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and glibc keep it, and a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` items, the smallest one that the links (``a``, ``b``) connect it with.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from liftline.llm.arrays import distinct, from_binaries, offsets_of, runs, to_binaries, to_lists
+from liftline.llm.arrays import distinct, from_binaries, offsets_of, release_memory, runs, to_binaries, to_lists
 from liftline.llm.words import BATCH_BYTES, is_space, sized_slices
 
 ID = np.dtype("<u4")
@@ -96,6 +96,7 @@ def encode_batches(batches: Iterable[pa.Array], vocabulary: Vocabulary) -> Itera
     for texts in batches:
         for part in sized_slices(texts, _BATCH_BYTES):
             yield from _encode_texts(texts[part], vocabulary)
+            release_memory()
 
 
 def id_array(ids: Column | str) -> Column:
@@ -288,8 +289,7 @@ def _encode_stretches(stretches: pa.StringArray, vocabulary: Vocabulary) -> pa.B
 
 
 def _in_slices(work: Callable[[pa.Array], pa.Array], column: pa.Array, max_bytes: int) -> pa.Array:
-    # Arrow holds on to the memory that it has freed, and Python and NumPy are about to need it.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return pa.concat_arrays([work(column[part]) for part in sized_slices(column, max_bytes)] or [work(column)])
 
 

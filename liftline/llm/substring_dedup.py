@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftline.llm.arrays import from_binaries, mix, runs, to_lists
+from liftline.llm.arrays import from_binaries, mix, release_memory, runs, to_lists
 from liftline.llm.corpus import carried, key_of, parts_needed, restored
 from liftline.llm.words import Words, rabin_karp, sized_batches, sized_slices
 from liftline.operators.skew import splittable
@@ -30,6 +30,7 @@ from liftline.operators.skew import splittable
 WINDOW = 35
 
 _BATCH_BYTES = 6 << 20
+_HASHED_AT_ONCE = 256 << 10
 _TEXT_BYTES_PER_SHARD = 12 << 20
 _NAME = ["key", "digest"]
 _MESSAGE = "shard long, hashes binary, places binary, names binary"
@@ -89,36 +90,42 @@ def _messages(batches: Iterator[pa.RecordBatch], window: int, shards: int) -> It
     in the shard of their row, which also gets the row's name. Of repeated rows only the first is named.
     """
     for batch in sized_batches(batches, _BATCH_BYTES):
-        names = np.column_stack([batch[column].to_numpy() for column in ("serial", *_NAME)])
-        named = runs(names[:, 1], names[:, 2])[:-1]
-        words = Words(batch["text"])
-        tokens, (text, first) = words.hashes(), words.windows(window)
-        serials, starts = names[text, 0], first - words.offsets[text]
-        hashes = rabin_karp(tokens, first, window)
-        repeated, stands_for_hash = _count(hashes)
-        counted, settled = np.flatnonzero(stands_for_hash), np.flatnonzero(repeated & np.isin(text, named))
-        sent, homes = np.concatenate([counted, settled]), np.concatenate([serials[settled], names[named, 0]])
-        routes = np.concatenate([rabin_karp(tokens, first[counted], window, seed=2), homes.view(np.uint64)])
-        rows = []
-        for shard, own in _dealt(routes, shards):
-            n_hashes, n_places = np.searchsorted(own, [len(counted), len(sent)])
-            windows = sent[own[:n_places]]
-            rows.append(
-                {
-                    "shard": shard,
-                    "hashes": hashes[windows[:n_hashes]].tobytes(),
-                    "places": _packed(serials[windows], starts[windows]),
-                    "names": names[named[own[n_places:] - len(sent)]].tobytes(),
-                }
-            )
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+        yield pa.RecordBatch.from_pylist(list(_batch_messages(batch, window, shards)))
+        release_memory()
+
+
+def _batch_messages(batch: pa.RecordBatch, window: int, shards: int) -> Iterator[dict]:
+    names = np.column_stack([batch[column].to_numpy() for column in ("serial", *_NAME)])
+    named, homes = runs(names[:, 1], names[:, 2])[:-1], _shard_of(names[:, 0], shards)
+    parts = (_windows(batch["text"], part, window, shards) for part in sized_slices(batch["text"], _HASHED_AT_ONCE))
+    rows, starts, hashes, routes = map(np.concatenate, zip(*parts))
+    repeated, stands_for_hash = _count(hashes)
+    sent = np.concatenate([np.flatnonzero(stands_for_hash), np.flatnonzero(repeated & np.isin(rows, named))])
+    counted = np.count_nonzero(stands_for_hash)
+    for shard, own in _dealt(np.concatenate([routes[stands_for_hash], homes[rows[sent[counted:]]], homes[named]])):
+        n_hashes, n_places = np.searchsorted(own, [counted, len(sent)])
+        windows = sent[own[:n_places]]
+        yield {
+            "shard": shard,
+            "hashes": hashes[windows[:n_hashes]].tobytes(),
+            "places": _packed(names[rows[windows], 0], starts[windows]),
+            "names": names[named[own[n_places:] - len(sent)]].tobytes(),
+        }
+
+
+def _windows(texts: pa.Array, part: slice, window: int, shards: int) -> tuple[np.ndarray, ...]:
+    """The row, first word, hash and shard of every window in a part of the texts."""
+    words = Words(texts[part])
+    tokens, (text, first) = words.hashes(), words.windows(window)
+    rows, starts = (text + part.start).astype(np.int32), (first - words.offsets[text]).astype(np.int32)
+    return rows, starts, rabin_karp(tokens, first, window), _shard_of(rabin_karp(tokens, first, window, seed=2), shards)
 
 
 def _repeats(shard: pa.Table, shards: int) -> pa.Table:
     """Count a shard's windows, and send the places of the repeated ones to the shards of their rows."""
     hashes, offsets = from_binaries(shard["hashes"], np.uint64)
     repeated, _ = _count(hashes)
+    release_memory()
     found = []
     for places, (low, high) in zip(shard["places"].to_pylist(), pairwise(offsets)):
         counted, settled = np.hsplit(_unpacked(places), [high - low])
@@ -126,7 +133,7 @@ def _repeats(shard: pa.Table, shards: int) -> pa.Table:
     places = np.hstack(found)
     names = b"".join(shard["names"].to_pylist())
     rows = [{"shard": shard["shard"][0].as_py(), "places": _packed(*places[:, :0]), "names": names}]
-    for to, own in _dealt(places[0].view(np.uint64), shards):
+    for to, own in _dealt(_shard_of(places[0], shards)):
         rows.append({"shard": to, "places": _packed(*places[:, own]), "names": b""})
     return pa.Table.from_pylist(rows)
 
@@ -144,9 +151,12 @@ def _merged(shard: pa.Table, window: int) -> pa.Table:
     return pa.table({"key": names[name, 1], "digest": names[name, 2], "spans": to_lists(spans, offsets).take(row)})
 
 
-def _dealt(routes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that a route leads to, with the ascending positions of its routes."""
-    shard_of = (mix(routes) % shards).astype(np.min_scalar_type(shards))
+def _shard_of(values: np.ndarray, shards: int) -> np.ndarray:
+    return (mix(values.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+
+
+def _dealt(shard_of: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with its ascending positions."""
     order = np.argsort(shard_of, kind="stable")
     return ((int(shard_of[order[low]]), order[low:high]) for low, high in pairwise(runs(shard_of[order])))
 
