@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -23,11 +23,8 @@ from liftline.llm.corpus import carried, restored
 from liftline.llm.main_content import main_blocks
 from liftline.llm.words import sized_slices
 
-# Beyond this size a wrapper forgets its rarest parts. Pages that have them are still extracted whole.
-MAX_WRAPPER_NODES = 1000
-
-_HOSTS_IN_MEMORY = 256
-_PRUNE_EVERY = 8
+# A task that holds this much passes its wrappers on to be merged, or unpacks them anew. None is ever cut.
+_HOSTS_IN_MEMORY, _TEXTS_IN_MEMORY, _PACKED_BYTES_IN_MEMORY = 256, 100_000, 2 << 20
 _SALTS = 256
 _BROADCAST_BYTES = 32 << 20
 _WRAPPERS = "host string, wrapper binary"
@@ -53,7 +50,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 
     @F.arrow_udf("string")
     def article(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        load = lru_cache(_HOSTS_IN_MEMORY)(_loaded)
+        load = _caching_loader()
         for html, packed in batches:
             for part in sized_slices(html):
                 pairs = zip(html[part].to_pylist(), packed[part].to_pylist())
@@ -86,31 +83,46 @@ def _host() -> Column:
 
 def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_host: dict[str, wrappers.Node] = {}
+    n_texts = 0
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             page, texts = wrappers.parse(html.as_py() or "")
             if texts:
-                wrapper = wrappers.generalise(by_host[host], page) if host in by_host else page
-                by_host[host] = wrapper if wrapper.seen % _PRUNE_EVERY else wrappers.pruned(wrapper, MAX_WRAPPER_NODES)
-            if len(by_host) == _HOSTS_IN_MEMORY:
+                by_host[host] = wrappers.generalise(by_host[host], page) if host in by_host else page
+                n_texts += len(texts)
+            if len(by_host) == _HOSTS_IN_MEMORY or n_texts >= _TEXTS_IN_MEMORY:
                 yield from _stored(by_host.items())
-                by_host = {}
+                by_host, n_texts = {}, 0
     yield from _stored(by_host.items())
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(a: wrappers.Node, b: wrappers.Node) -> wrappers.Node:
-        return wrappers.pruned(wrappers.generalise(a, b), MAX_WRAPPER_NODES)
+    def merged(rows: Iterable[dict]) -> wrappers.Node:
+        return reduce(wrappers.generalise, (_loaded(row["wrapper"]) for row in rows))
 
     by_host = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["host"])
-    return _stored((host, reduce(merged, (_loaded(row["wrapper"]) for row in own))) for host, own in by_host)
+    return _stored((host, merged(own)) for host, own in by_host)
 
 
 def _stored(by_host: Iterable[tuple[str, wrappers.Node]]) -> Iterator[pa.RecordBatch]:
     for some in batched(by_host, _HOSTS_IN_MEMORY):
-        packed = [zlib.compress(json.dumps(wrappers.pruned(own, MAX_WRAPPER_NODES)).encode()) for _, own in some]
+        packed = [zlib.compress(json.dumps(own).encode()) for _, own in some]
         yield pa.record_batch({"host": [host for host, _ in some], "wrapper": packed})
 
 
+def _caching_loader() -> Callable[[bytes], wrappers.Node]:
+    """Like ``_loaded``, remembering the wrappers used last for as long as they fit in memory."""
+    held: dict[bytes, wrappers.Node] = {}
+
+    def load(wrapper: bytes) -> wrappers.Node:
+        if wrapper not in held:
+            while len(held) >= _HOSTS_IN_MEMORY or sum(map(len, held)) > _PACKED_BYTES_IN_MEMORY:
+                del held[next(iter(held))]
+        held[wrapper] = held.pop(wrapper, None) or _loaded(wrapper)
+        return held[wrapper]
+
+    return load
+
+
 def _loaded(wrapper: bytes) -> wrappers.Node:
     return wrappers.restored(json.loads(zlib.decompress(wrapper)))

@@ -121,16 +121,6 @@ def generalise(a: Node, b: Node) -> Node:
     return Node(a.label, children, texts, constants, seen, a.optional or b.optional, a.repeated or b.repeated)
 
 
-def pruned(wrapper: Node, max_nodes: int) -> Node:
-    """The wrapper without its rarest parts, if it has more nodes than allowed."""
-    counts = sorted((node.seen for node in wrapper.walk()), reverse=True)
-
-    def commoner(node: Node) -> Node:
-        return node._replace(children=tuple(commoner(c) for c in node.children if c.seen > counts[max_nodes]))
-
-    return commoner(wrapper) if len(counts) > max_nodes else wrapper
-
-
 def restored(fields: Sequence) -> Node:
     """A node from the nested lists that JSON makes of it."""
     label, children, texts, constants, *rest = fields

@@ -133,12 +133,21 @@ def test_copies_of_one_page_do_not_make_its_article_a_template():
     assert article_of(page, inferred(*[page] * 9)) == article
 
 
-def test_a_wrapper_that_forgot_its_rare_parts_still_extracts_them():
+def test_a_wrapper_that_lacks_the_parts_of_a_page_still_extracts_them():
     pages, articles = zip(*(page_and_article("marked", number) for number in range(9)))
-    wrapper = wrappers.pruned(inferred(*pages), 5)
+    wrapper = inferred(*pages)._replace(children=())
     assert tuple(article_of(page, wrapper) for page in pages) == articles
 
 
+def test_a_template_with_a_huge_menu_is_learned_whole(spark):
+    menu = "<ul>" + "".join(f'<li><a href="/{n}">Topic {n}</a>' for n in range(600)) + "</ul>"
+    made = [page_and_article("nameless classes", number) for number in range(24)]
+    rows = [(f"https://big.example/{n}", page.replace(MENU, menu), article) for n, (page, article) in enumerate(made)]
+    pages = spark.createDataFrame(rows, "url string, html string, article string").coalesce(2)
+    assert_rows(html_extraction.extract_main_text(pages).select("url", "text"), [(url, text) for url, _, text in rows])
+    assert html_extraction.expression(html_extraction.infer_wrappers(pages).first().wrapper).count("<li>") == 600
+
+
 def test_hosts_are_learned_apart_and_odd_rows_are_returned(spark):
     rows = [
         (f"https://{layout[:4]}.example/{number}", *page_and_article(layout, number))
