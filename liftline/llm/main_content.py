@@ -44,7 +44,7 @@ def main_blocks(wrapper: Node) -> list[int]:
     the search then follows the marked article, or else the container with most of the prose, for as
     long as that leaves no running text behind. A headline that it passes on the way is kept.
     """
-    region, headline = _element(wrapper, False, ()), None
+    region, headline = _element(wrapper, False, frozenset()), None
     while region and region.node.tag != "article" and (inner := _dominant(region)):
         for passed in region.parts[: region.parts.index(inner)]:
             headline = passed.headline if passed.headline and passed.headline.blocks else headline
@@ -52,9 +52,10 @@ def main_blocks(wrapper: Node) -> list[int]:
     return sorted(region.blocks + (headline.blocks if headline and not region.headline else [])) if region else []
 
 
-def _element(node: Node, in_article: bool, template: tuple[int, ...]) -> _Region | None:
+def _element(node: Node, in_article: bool, template: frozenset[int]) -> _Region | None:
     tag, *names = node.label.split(" ")
-    setting = in_article or tag == "article", (*template, *node.template)
+    fixed = template if template.issuperset(node.template) else template.union(node.template)
+    setting = in_article or tag == "article", fixed
     parts = [_slot(child, tag, *setting) if child.texts else _element(child, *setting) for child in _ungrouped(node)]
     parts = list(filter(None, parts))
     if not parts:
@@ -83,7 +84,7 @@ def _ungrouped(node: Node) -> Iterator[Node]:
             yield child
 
 
-def _slot(node: Node, parent_tag: str, in_article: bool, template: tuple[int, ...]) -> _Region | None:
+def _slot(node: Node, parent_tag: str, in_article: bool, template: frozenset[int]) -> _Region | None:
     characters, linked, blocks = node.texts
     if parent_tag == "h1" and (in_article or not node.template):
         title = _Region(node, [], [number for number, _ in blocks], 0)

@@ -16,14 +16,14 @@ from itertools import groupby
 from operator import add
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 from liftline.llm.html_tokens import OPEN, TEXT, tokens
 
 PAGE, GROUP, SLOT = "#page", "#group", "#text"
 
 # A text is part of the template once a node held it every time, on at least this many different pages.
 _WITNESSES = 4
-# An element with several children watches this many texts at either end, as they may share a repeated slot.
-_WATCHED = 2
 _MAX_DEPTH = 100
 
 _Shape = tuple[str, frozenset[str]]
@@ -81,29 +81,37 @@ class Node(NamedTuple):
 
 
 def parse(page: str, numbered: bool = False) -> tuple[Node, list[str]]:
-    """The page's own expression and its texts. Elements nested beyond a depth of 100 count as their ancestor."""
+    """The page's own expression and its texts. Elements nested beyond a depth of 100 count as their ancestor.
+
+    An element with several children notes all texts below it, as fixed ones may share a repeated slot with
+    the article. A digest covers a text, its links and the tags above it, so that a menu entry does not
+    strike the same words from an article.
+    """
     stream = list(tokens(page))
     texts = [value for kind, value, _ in stream if kind == TEXT]
     witnesses = (zlib.crc32(max(texts, key=len, default="").encode()),)
     path: list[tuple[str, list[Node], int]] = [(PAGE, [], 0)]
+    places = [0]
     digests: list[int] = []
 
     def element(label: str, children: list[Node], first: int) -> Node:
         if len(children) < 2:
             return Node(label, tuple(children))
-        watched = digests[first : first + _WATCHED] + digests[-_WATCHED:]
-        return Node(label, tuple(children), None, Constants(watched, witnesses))
+        return Node(label, tuple(children), None, Constants(digests[first:], witnesses))
 
     for kind, value, linked in stream:
         if kind == TEXT:
-            digest = zlib.crc32(value.encode())
+            digest = xxh3_64_intdigest(value.encode(), places[-1] ^ linked)
             matched = Texts(len(value), linked, ((len(digests), digest),) * numbered)
             path[min(len(path) - 1, _MAX_DEPTH)][1].append(Node(SLOT, (), matched, Constants((digest,), witnesses)))
             digests.append(digest)
         elif kind == OPEN:
             path.append((value, [], len(digests)))
-        elif (closed := path.pop())[1]:
-            path[-1][1].append(element(*closed))
+            places.append(xxh3_64_intdigest(value.partition(" ")[0].encode(), places[-1]))
+        else:
+            places.pop()
+            if (closed := path.pop())[1]:
+                path[-1][1].append(element(*closed))
     return element(*path[0]), texts
 
 
@@ -129,7 +137,7 @@ def restored(fields: Sequence) -> Node:
 
 
 def _shared(a: Constants, b: Constants) -> Constants | None:
-    digests = [digest for digest in a.digests if digest in b.digests]
+    digests = sorted(set(a.digests).intersection(b.digests))
     return Constants(digests, sorted({*a.witnesses, *b.witnesses})[:_WITNESSES]) if digests else None
 
 

@@ -128,6 +128,26 @@ def test_the_wrapper_stays_small_when_articles_mix_their_blocks_freely():
     assert [article_of(page, wrapper) for page in pages] == articles
 
 
+@pytest.mark.parametrize("layout", ["nameless classes", "bare divs"])
+def test_fixed_texts_are_struck_wherever_they_stand_in_the_article(layout):
+    closing = ["Thanks for reading.", "Mistakes are ours.", "Come back soon."]
+    pages, articles = [], []
+    for number in range(12):
+        title, *texts = (line(100 * number + n, 30) for n in range(7 + number % 5))
+        middle = 3 + number % 3
+        body = "".join(f"<p>{text}</p>" for text in [*texts[:middle], "Advertisement", *texts[middle:], *closing])
+        pages.append(LAYOUTS[layout].format(menu=MENU, title=title, body=body, comments="", noise=""))
+        articles.append("\n\n".join([title, *texts]))
+    wrapper = inferred(*pages)
+    assert [article_of(page, wrapper) for page in pages] == articles
+
+
+def test_a_heading_that_reads_like_a_menu_entry_stays():
+    pages, articles = zip(*(page_and_article("bare divs", number) for number in range(12)))
+    page = pages[3].replace(f"<h2>{line(3, 3)}</h2>", "<h2>News</h2>")
+    assert article_of(page, inferred(page, *pages)) == articles[3].replace(f"\n{line(3, 3)}\n", "\nNews\n")
+
+
 def test_copies_of_one_page_do_not_make_its_article_a_template():
     page, article = page_and_article("marked", 1)
     assert article_of(page, inferred(*[page] * 9)) == article
