@@ -5,7 +5,7 @@
 3. Each shard builds a graph, and a node's adjacency lists from all its shards are united.
 4. Every node of a cluster runs a range search in each of the cluster's shards, on the united graph.
 5. What it finds is verified in double precision. Tasks pass on counts and a spanning forest, never all pairs.
-6. Recall is audited by brute force, and the search is repeated more widely if it falls short.
+6. Recall is audited by brute force, per link and per row. The search is repeated more widely if either falls short.
 """
 
 from __future__ import annotations
@@ -63,7 +63,8 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: GraphSearch = GraphS
 
     One row per input row: ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id``
     (the smallest id that links reach), ``kept``, and the ``audited_recall`` of the whole run, which is
-    null if the audited rows have no links. ``RuntimeError`` is raised if it stays too low.
+    null if the audited rows have no links. ``RuntimeError`` is raised if it stays too low, or if the
+    mean of the audited rows' own recalls does.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or
     non-finite component. Vectors of different lengths do not link. Repeated rows link with each other,
@@ -113,18 +114,30 @@ def _with_smallest_key(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _audited_search(nodes: DataFrame, settings: GraphSearch, scratch: str) -> tuple[DataFrame, float | None]:
-    """Every link that is found is a true one, so recall is a ratio of counts. Copies do not flatter it."""
-    expected = _brute_force_links(nodes, settings)
+    """Every link that is found is a true one, so recall is a ratio of counts. Copies do not flatter it.
+
+    A large group of near copies holds nearly all links, so the mean over the rows must suffice as well.
+    """
+    expected = storage.stored(_brute_force_links(nodes, settings), scratch)
     for _ in range(_ATTEMPTS):
         found = storage.stored(_search(nodes, settings, scratch), scratch)
-        if not expected:
+        recall, per_row = _recalls(found, expected)
+        if recall is None:
             return found, None
-        recall = (found.agg(F.sum(F.col("links") * F.col("audited"))).first()[0] or 0) / expected
-        _log.info("recall %.4f of %d audited links", recall, expected)
-        if recall >= settings.min_recall:
+        _log.info("recall %.4f of the audited links, %.4f per audited row", recall, per_row)
+        if min(recall, per_row) >= settings.min_recall:
             return found, recall
         settings = replace(settings, overlap=2 * settings.overlap, degree=2 * settings.degree, beam=2 * settings.beam)
-    raise RuntimeError(f"recall is still {recall:.3f} after {_ATTEMPTS} ever wider searches")
+    raise RuntimeError(f"recall is still {recall:.3f}, {per_row:.3f} per row, after {_ATTEMPTS} ever wider searches")
+
+
+def _recalls(found: DataFrame, expected: DataFrame) -> tuple[float | None, float | None]:
+    """The share of all audited links that was found, and the mean share of an audited row that has links."""
+    counts = found.where("audited > 0").groupBy("node").agg(F.sum("links").alias("found"))
+    hits = F.col("audited") * F.coalesce("found", F.lit(0))
+    per_link = F.sum(hits) / F.sum(F.col("audited") * F.col("links"))
+    per_row = F.sum(hits / F.col("links")) / F.sum("audited")
+    return tuple(expected.join(counts, "node", "left").agg(per_link, per_row).first())
 
 
 def _search(nodes: DataFrame, settings: GraphSearch, scratch: str) -> DataFrame:
@@ -195,8 +208,8 @@ def _candidates(task: pa.Table, directions: np.ndarray, settings: GraphSearch) -
     return np.nonzero(np.triu(pairs | pairs.T, 1))
 
 
-def _brute_force_links(nodes: DataFrame, settings: GraphSearch) -> int:
-    """How many links the audited rows have with other vectors: each block of them against each block of all."""
+def _brute_force_links(nodes: DataFrame, settings: GraphSearch) -> DataFrame:
+    """The ``links`` of each audited ``node`` that has any: each block of them against each block of all."""
     blocks = nodes.groupBy("group").agg(
         F.ceil(F.count_if(F.col("audited") > 0) / settings.shard_size).alias("query_blocks"),
         F.ceil(F.count("*") / settings.shard_size).alias("blocks"),
@@ -210,8 +223,9 @@ def _brute_force_links(nodes: DataFrame, settings: GraphSearch) -> int:
     )
     task = F.xxhash64("group", "row", "column").alias("task")
     tiles = queries.union(others).select(task, "node", "asks", "audited", "copies", "vector")
-    counts = map_groups(tiles, "task", partial(_count_links, threshold=settings.threshold), "links long")
-    return counts.agg(F.sum("links")).first()[0] or 0
+    schema = "node long, audited long, links long"
+    counts = map_groups(tiles, "task", partial(_count_links, threshold=settings.threshold), schema)
+    return counts.where("links > 0").groupBy("node", "audited").agg(F.sum("links").alias("links"))
 
 
 def _count_links(tile: pa.Table, threshold: float) -> dict[str, np.ndarray]:
@@ -219,7 +233,8 @@ def _count_links(tile: pa.Table, threshold: float) -> dict[str, np.ndarray]:
     asks, nodes, audited, copies = (tile[name].to_numpy() for name in ("asks", "node", "audited", "copies"))
     close = (directions[asks] @ directions[~asks].T >= threshold) & (nodes[asks][:, None] != nodes[~asks])
     query, other = np.nonzero(close)
-    return {"links": np.array([audited[asks][query] @ copies[~asks][other]])}
+    links = np.bincount(query, copies[~asks][other], len(close))
+    return {"node": nodes[asks], "audited": audited[asks], "links": links.astype(np.int64)}
 
 
 def _directions(rows: pa.Table) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from liftline.llm import queries, vector_graph
+from liftline.llm import embedding_dedup, queries, vector_graph
 from liftline.llm.arrays import smallest_linked
 from liftline.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
 from tests.comparison import assert_rows
@@ -52,6 +52,21 @@ def test_a_hot_group_that_spans_several_shards_keeps_its_links(spark):
     assert (found.component_id == smallest_linked(len(vectors), *np.nonzero(close))).mean() >= 0.99
 
 
+def test_a_hot_group_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    search, beams = embedding_dedup._search, []
+
+    def missing_the_pairs_at_first(nodes, settings, scratch):
+        beams.append(settings.beam)
+        return search(nodes.where("key < 100") if len(beams) == 1 else nodes, settings, scratch)
+
+    monkeypatch.setattr(embedding_dedup, "_search", missing_the_pairs_at_first)
+    vectors = np.vstack([grouped_vectors([100], 0.01), grouped_vectors([2] * 100, 0.01)])
+    rows = embeddings(spark, [(n, vector, int(n < 100)) for n, vector in enumerate(vectors)])
+    found = near_duplicate_vectors(rows, GraphSearch(audit_every=1))
+    assert_rows(found.groupBy("n_links").count(), [(99, 100), (1, 200)])
+    assert beams == [24, 48]
+
+
 def test_a_shared_id_does_not_join_components(spark):
     rows = embeddings(spark, [(1, [1.0, 0.0], 0), (5, [1.0, 0.01], 0), (5, [0.0, 1.0], 0), (9, [0.01, 1.0], 0)])
     expected = [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (9, 1, 5, False)]
