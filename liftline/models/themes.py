@@ -26,8 +26,8 @@ from liftline.operators.tags import compare_shares, reviews_per_arm, tag_set
 LANGUAGES = ("english", "french", "german", "italian", "portuguese", "russian", "spanish")
 
 _SENTENCE_END = r"[.!?\n。！？]+"
-# A word is paired with this many of the next ones, so that an endless sentence costs no more than its length.
-_REACH = 8
+# Sentences are paired in blocks of this many words, so that tasks share the pairs of an endless one.
+_BLOCK = 256
 # Two words are related if they meet this often, this many standard deviations above chance, and so correlated.
 _MIN_MEETINGS, _MIN_DEVIATIONS, _MIN_CORRELATION = 3, 4, 0.06
 # Two groups of words merge only if this share of their weight lies between them.
@@ -71,12 +71,21 @@ def _sentences(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
     return content.select("doc_id", "sentence_no", words).where("size(words) > 0")
 
 
+def _meetings(sentences: DataFrame) -> DataFrame:
+    """The ``count`` of sentences that hold both ``a`` and ``b``, for all words with ``a <= b``."""
+    distinct = sentences.groupBy(F.sort_array("words").alias("words")).agg(F.count("*").alias("copies"))
+    starts = distinct.withColumn("a", F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(_BLOCK))))
+    starts = starts.withColumn("b", F.explode(F.sequence("a", F.size("words"), F.lit(_BLOCK))))
+    tiles = starts.select("copies", *(F.slice("words", F.col(side), _BLOCK).alias(side) for side in "ab"))
+    # Tiles are far smaller than their pairs. Left to go by size, Spark would give them all to one task.
+    tiles = tiles.repartition(int(sentences.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pairs = tiles.withColumn("a", F.explode("a")).withColumn("b", F.explode("b")).where("a <= b")
+    return pairs.groupBy("a", "b").agg(F.sum("copies").alias("count"))
+
+
 def _related_words(sentences: DataFrame, scratch: str) -> DataFrame:
     """Edges in both directions, weighted by the meetings beyond chance. A word's loop weighs as its sentences."""
-    placed = sentences.select("words", F.posexplode("words").alias("place", "word"))
-    pairs = placed.select("word", F.explode(F.slice("words", F.col("place") + 1, _REACH + 1)).alias("other"))
-    pairs = pairs.groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b")).count()
-    pairs = storage.stored(pairs, scratch)
+    pairs = storage.stored(_meetings(sentences), scratch)
     usage = pairs.where("a = b").select("a", F.col("count").cast("double"))
     both = F.col("uses_a") * F.col("uses_b")
     expected = both / max(sentences.count(), 1)

@@ -379,6 +379,24 @@ def test_a_rare_theme_is_found_among_a_thousand_commoner_words_and_a_greeting_is
     assert_rows(found, [(["checkout", "crashes", "refund"], 30)])
 
 
+def test_words_that_stand_far_apart_in_their_sentences_form_a_theme(spark):
+    # The comments are made up: two pairs of words that recur, with twelve unrelated words between them.
+    ends = [("checkout", "refund"), ("font", "tiny")] * 30
+    texts = [" ".join([a, *(made_up_word(12 * n + k) for k in range(12)), b]) for n, (a, b) in enumerate(ends)]
+    texts += [made_up_word(n) for n in range(800, 1100)]
+    docs = [{"doc_id": str(n), "test_version": B, "comment_text": text} for n, text in enumerate(texts)]
+    found = themes.comment_themes(frame(spark, "comment_docs", docs)).select("top_terms", "reviews_b")
+    assert_rows(found, [(["checkout", "refund"], 30), (["font", "tiny"], 30)])
+
+
+def test_every_pair_of_a_sentence_is_counted_once_across_blocks(spark):
+    words = [f"w{n}" for n in range(520)]
+    sentences = [words, words[::-1], words[:257], words[:256], words[3:5], words[:1]]
+    expected = Counter((a, b) for own in sentences for a in own for b in own if a <= b)
+    found = themes._meetings(spark.createDataFrame([(own,) for own in sentences], "words array<string>"))
+    assert {(a, b): count for a, b, count in found.collect()} == expected
+
+
 def test_planted_themes_are_found_and_the_untagged_one_stands_out(spark):
     draw = random.Random(0)
     topics = {"shipping": ["parcel", "courier", "late", "delivery"], "price": ["price", "voucher", "cheap", "discount"]}
