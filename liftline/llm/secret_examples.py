@@ -20,6 +20,8 @@ _CREDENTIAL_NAMES = ["password", "passwd", "db_password", "secret", "client_secr
 _IDENTIFIER_NAMES = ["commit", "revision", "sha256", "md5", "checksum", "digest", "etag", "uuid", "request_id"]
 _PLAIN_NAMES = ["name", "title", "class", "status", "note", "author", "phone", "date", "email", "ref"]
 _ASSIGNMENTS = ["=", " = ", ": ", '="', ' = "', '": "', "='"]
+_QUOTING_ASSIGNMENTS = [form for form in _ASSIGNMENTS if form[-1] in "\"'"]
+_MENTIONS = [" ", "\t", " is "]
 _PLACEHOLDERS = [
     "your_api_key_here",
     "<insert-your-token>",
@@ -73,7 +75,8 @@ class _Inventor:
 
     def _secrets(self) -> list[tuple[str, str]]:
         pick, credential = self._random.choice, self._assignment(_CREDENTIAL_NAMES)
-        anywhere = pick(["", "", credential])
+        anywhere, mention = pick(["", "", credential]), self._assignment(_CREDENTIAL_NAMES, _MENTIONS)
+        quoting = self._assignment(_CREDENTIAL_NAMES, _QUOTING_ASSIGNMENTS)
         return [
             (anywhere, "AKIA" + self._characters(string.ascii_uppercase + string.digits, 16, 16)),
             # A few random keys happen to have no digit, too few for the trees to learn from.
@@ -86,6 +89,8 @@ class _Inventor:
             (credential, self._characters(_ALPHANUMERIC + "!#$%@", 8, 16)),
             (credential, pick(self._prose).title() + self._characters(string.digits, 4, 6) + pick("!#x")),
             ("Authorization: Bearer ", self._characters(_ALPHANUMERIC, 24, 64)),
+            (quoting, self._characters(_ALPHANUMERIC + "!#$%@&,;:= ", 8, 32)),
+            (mention, self._characters(_ALPHANUMERIC + "!#$%@", 8, 16)),
         ]
 
     def _look_alikes(self) -> list[tuple[str, str]]:
@@ -93,6 +98,11 @@ class _Inventor:
         anywhere, unrelated = pick(["", "", credential]), pick(["", "", self._assignment(_PLAIN_NAMES)])
         identifier = pick([self._assignment(_IDENTIFIER_NAMES), pick(_IDENTIFIER_NAMES) + " ", ""])
         compound, code = "".join(self._random.choices(self._prose, k=8)), self._random.choices(CODE_WORDS, k=4)
+        mention = self._assignment(_CREDENTIAL_NAMES, _MENTIONS)
+        quoting = self._assignment([*_CREDENTIAL_NAMES, *_PLAIN_NAMES], _QUOTING_ASSIGNMENTS)
+        # An address is no secret as a whole. Its parameters are judged one by one.
+        parameter = pick([self._digest(), self._characters(_ALPHANUMERIC, 8, 64)])
+        address = f"https://{code[0]}.org/{code[1]}?{code[2]}={parameter}&{code[3]}=1"
         return [
             (unrelated, self._any_case(compound[: self._random.randint(16, 36)])),
             ("", compound[: self._random.randint(16, 24)].title()),
@@ -104,10 +114,19 @@ class _Inventor:
             (anywhere, code[0] + pick(["", "."]) + "".join(map(str.title, code[1:]))),
             (unrelated, pick("/-").join([*code[:3], self._characters(string.digits, 1, 4)])),
             (credential, pick(_PLACEHOLDERS)),
+            (mention, compound[: self._random.randint(8, 14)] + pick(["", "", "."])),
+            # The dictionary lacks most words of other languages.
+            (mention, self._unknown_word() + pick(["", "", "."])),
+            (quoting, pick([" ", ", "]).join(self._random.choices(self._prose, k=self._random.randint(3, 12)))),
+            (self._assignment(_PLAIN_NAMES, _QUOTING_ASSIGNMENTS), address),
         ]
 
-    def _assignment(self, names: Sequence[str]) -> str:
-        return self._any_case(self._random.choice(names)) + self._random.choice(_ASSIGNMENTS)
+    def _assignment(self, names: Sequence[str], forms: Sequence[str] = _ASSIGNMENTS) -> str:
+        return self._any_case(self._random.choice(names)) + self._random.choice(forms)
+
+    def _unknown_word(self) -> str:
+        syllables = range(self._random.randint(4, 5))
+        return "".join(self._characters("bcdfghlmnprstv", 1, 2) + self._random.choice("aeiou") for _ in syllables)
 
     def _digest(self) -> str:
         length = self._random.choice([16, 20, 24, 32, 40, 64])

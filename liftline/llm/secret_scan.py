@@ -1,10 +1,11 @@
 """Finding and redacting credentials, in Spark SQL functions alone.
 
-One broad pattern proposes candidates: key blocks, long runs of key characters, and values assigned to
-a name. Most are harmless. A random forest, trained from labelled findings, removes the false
-positives by a candidate's length, its character transitions, how much of it a dictionary covers, the
-document's path and the neighbouring words. The trees become CASE expressions, so a scan is a single
-pass over the texts without a shuffle.
+Broad patterns propose candidates: key blocks, long runs of key characters, and values that are assigned
+to a name or follow a credential word. Most are harmless. A random forest, trained from labelled
+findings, removes the false positives by a candidate's length, its character transitions, how much of it
+a dictionary covers, the document's path and the neighbouring words. A quoted value is judged whole, and
+if it is no secret, so is each candidate inside it. The trees become CASE expressions, so a scan is a
+single pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -39,14 +40,29 @@ CODE_WORDS = """
 
 _KEY_CHARACTER = "[A-Za-z0-9_+/-]"
 _LONG_RUN = _KEY_CHARACTER + r"{16,}+(?:\.[\w-]{16,}+){0,2}(?:={1,2}(?![^\s\"',;.)]))?"
-_ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?!/)[^\s"'=:&,;]{8,}+"""
 _PRIVATE_KEY = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
-CANDIDATE = f"(?<!{_KEY_CHARACTER})(?:{_PRIVATE_KEY}|{_ASSIGNED_VALUE}={{0,2}}|{_LONG_RUN})"
+_CREDENTIALS = """
+    password passwd passphrase pwd secret token key bearer credential credentials auth authorization
+""".split()
+_CREDENTIAL = f"(?i:{'|'.join(_CREDENTIALS)})"
+# Looking back for whole words is slow, and their last three letters rule out most blanks.
+_CREDENTIAL_END = "".join(f"[{''.join(sorted({word[place] for word in _CREDENTIALS}))}]" for place in (-3, -2, -1))
+_AFTER_CREDENTIAL = rf"\h(?<=(?i:{_CREDENTIAL_END})\h)(?<={_CREDENTIAL}\h)(?:\h*+(?i:is)\h)?+"
+_LEAD = rf"(?:(?<=[=:])|{_AFTER_CREDENTIAL})\h*+"
+_VALUE_CHARACTER = r"""[^\s\h"'=:&,;]"""
+# A key in brackets or at the end of a sentence is taken without the punctuation.
+_PUNCTUATED_KEY = rf"[(\[<`]*+(?:{_PRIVATE_KEY}|{_LONG_RUN}[.)\]>`]*+(?!{_VALUE_CHARACTER}))"
+_VALUE = rf"(?!/|{_PUNCTUATED_KEY}){_VALUE_CHARACTER}{{8,}}+={{0,2}}"
+# A string that quotes a credential of its own gives way to that one.
+_QUOTED_CHARACTER = rf"""(?!\2|{_CREDENTIAL}["']?\h*+[=:]\h*+(?!\2)["'])(?:\\.|.)"""
+# The first group of either pattern leads up to the candidate and is no part of it.
+CANDIDATE = rf"""({_LEAD}["']?+){_VALUE}|(?<!{_KEY_CHARACTER})(?:{_PRIVATE_KEY}|{_LONG_RUN})"""
+QUOTED_CANDIDATE = rf"""({_LEAD}(["']))(?!(?!/){_VALUE_CHARACTER}*+(?<!\\)\2)(?:{_QUOTED_CHARACTER}){{8,}}+(?=\2)"""
 
 _NEIGHBOURING_CHARACTERS = 40
 # The documented prefixes of common providers' keys.
 _PROVIDER_PREFIX = r"^(-+BEGIN|A[KS]IA[A-Z\d]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ)"
-_CREDENTIAL_WORD = r"(?i)(pass(word|wd|phrase)|pwd|secret|token|key|bearer|credentials?|auth(orization)?)(\W+is)?\W*$"
+_CREDENTIAL_WORD = _CREDENTIAL + r"(?i:\W+is)?\W*$"
 _USER_IN_ADDRESS = r"://[\w-]+:$"
 _IDENTIFIER_WORD = r"(?i)(commit|revision|sha-?\d*|md5|hash|checksum|digest|etag|uuid|(\b|_)id|version|isbn)\W*$"
 _SAMPLE_WORD = "(?i)example|sample|dummy|placeholder|fake|redacted|changeme|your[_-]|xxxx"
@@ -105,29 +121,55 @@ def scan(documents: DataFrame, model: SecretModel, path: str = "source", thresho
     """
     origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path in documents.columns else F.lit("")
     rows = documents.select(*carried(documents), origin.alias("path"), "text")
-    # Candidate i lies between gaps i and i + 1.
-    rows = rows.withColumn("candidates", computed_once(F.regexp_extract_all(text_or_empty(), F.lit(CANDIDATE), 0)))
-    gaps = F.when(F.size("candidates") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
-    rows = rows.withColumn("gaps", computed_once(gaps))
+    rows = _searched(rows, text_or_empty(), QUOTED_CANDIDATE, model, threshold)
+    rows = rows.withColumns({"quoted": F.col("found"), "n_quoted": F.size("candidates")})
+
+    # Quotes stand in for the secrets found so far: they keep all positions, and no candidate holds one.
+    def blanked(gap: Column, place: Column) -> Column:
+        candidate = F.get("candidates", place)
+        blank = F.repeat(F.lit('"'), F.length(candidate))
+        return F.concat_ws("", gap, F.when(F.get("scores", place) >= threshold, blank).otherwise(candidate))
+
+    rows = _searched(rows, F.array_join(F.transform("gaps", blanked), ""), CANDIDATE, model, threshold)
+    rows = rows.withColumn("found", computed_once(F.sort_array(F.concat("quoted", "found"))))
+    added = {
+        "n_candidates": (F.col("n_quoted") + F.size("candidates")).cast("long"),
+        "secrets": F.col("found"),
+        "redacted": F.when(F.col("text").isNotNull(), _masked(F.col("text"), F.col("found"))),
+    }
+    return rows.select(restored(documents, added))
+
+
+def _searched(rows: DataFrame, text: Column, pattern: str, model: SecretModel, threshold: float) -> DataFrame:
+    """Add the text's ``candidates``, the ``gaps`` around them, their ``scores`` and the secrets ``found``."""
 
     def features(candidate: Column, place: Column) -> Column:
-        before, after = F.col("gaps")[place], F.col("gaps")[place + 1]
-        return _features(candidate, before, after, F.col("path"), model.dictionary_pattern)
+        # The name of a value may be a candidate itself.
+        before = F.concat_ws("", F.get("candidates", place - 1), F.col("gaps")[place])
+        return _features(candidate, before, F.col("gaps")[place + 1], F.col("path"), model.dictionary_pattern)
+
+    rows = rows.withColumn("searched", computed_once(text))
+    rows = rows.withColumn("matches", computed_once(F.regexp_extract_all("searched", F.lit(pattern), 0)))
+    has_matches = F.size("matches") > 0
+    leads = F.when(has_matches, F.regexp_extract_all("searched", F.lit(pattern), 1)).otherwise(F.col("matches"))
+    rows = rows.withColumn("leads", computed_once(leads))
+    candidates = F.zip_with("matches", "leads", lambda match, lead: F.substr(match, F.length(lead) + 1))
+    rows = rows.withColumn("candidates", computed_once(candidates))
+    # Candidate i lies between gaps i and i + 1.
+    between = F.when(has_matches, F.split("searched", pattern)).otherwise(F.array("searched"))
+    rows = rows.withColumn("gaps", computed_once(F.zip_with(between, "leads", lambda a, b: F.concat_ws("", a, b))))
 
     mean_vote = f"({' + '.join(model.trees)}) / {len(model.trees)}"
     rows = rows.withColumn("all_features", F.transform("candidates", features))
     rows = rows.withColumn("scores", computed_once(F.expr(f"transform(all_features, features -> {mean_vote})")))
+    return rows.withColumn("found", computed_once(_located(threshold)))
 
-    def masked(gap: Column, place: Column) -> Column:
-        shown = F.when(F.get("scores", place) >= threshold, MASK).otherwise(F.get("candidates", place))
-        return F.concat_ws("", gap, shown)
 
-    added = {
-        "n_candidates": F.size("candidates").cast("long"),
-        "secrets": _located(threshold),
-        "redacted": F.when(F.col("text").isNotNull(), F.array_join(F.transform("gaps", masked), "")),
-    }
-    return rows.select(restored(documents, added))
+def _masked(text: Column, secrets: Column) -> Column:
+    """The stretches of the text around its secrets, joined by the mask."""
+    starts = F.array_prepend(F.transform(secrets, lambda secret: secret["start"] + secret["length"]), 0)
+    ends = F.array_append(secrets["start"], F.length(text))
+    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start)), MASK)
 
 
 def _features(candidate: Column, before: Column, after: Column, path: Column, dictionary_pattern: str) -> Column:
@@ -135,6 +177,7 @@ def _features(candidate: Column, before: Column, after: Column, path: Column, di
         return F.regexp_count(candidate, F.lit(pattern)) / length
 
     length = F.greatest(F.length(candidate), F.lit(1))
+    before = F.regexp_replace(before, r"\h{2,}", " ")
     before, after = F.right(before, F.lit(_NEIGHBOURING_CHARACTERS)), F.left(after, F.lit(_NEIGHBOURING_CHARACTERS))
     features = {
         "length": length,

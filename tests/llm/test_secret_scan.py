@@ -52,6 +52,28 @@ def test_credentials_are_masked_and_their_look_alikes_stay(spark, model):
     assert located == [value for _, value in secrets]
 
 
+def test_passwords_are_masked_whole_however_they_are_introduced(spark, model):
+    # These passwords and keys are made up for the test.
+    secrets = [
+        ('password="{}"', "Xk9#pL2v&Qz7!mN"),
+        ('é🙂 password="{}" and more', "ab3&Xk9#pL2vQz"),
+        ("'secret':\t'{}', next", 'q7,Zp;4:K=x "9Lm'),
+        ('password = "{}"', r"Xk9#pL2v\"Qz7!mN"),
+        ("""run="login password='{}' now" """, "ab3&Xk9#pL2vQz"),
+        *((f"my password{lead}{{}} today", "Xk9#pL2vQz") for lead in (":\t", ":  ", "\t", "  ", " is ", " " * 300)),
+        ("the secret password={} today", made_up(12)),
+        ('link="https://host.org/feed?page=2&token={}&sort=new"', made_up(32)),
+        ("the key ({}).", "ghp_" + made_up(36)),
+    ]
+    harmless = ["a password is required.", "the key differences remain", 'title="Rain, wind and more rain"']
+    texts = [template.format(value) for template, value in secrets] + harmless
+    expected = [template.format(MASK) for template, _ in secrets] + harmless
+    found = sorted(secret_scan.scan(documents(spark, [*texts, "\n".join(texts)]), model).collect())
+    assert [row.redacted for row in found] == [*expected, "\n".join(expected)]
+    located = [row.text[secret.start : secret.start + secret.length] for row in found for secret in row.secrets]
+    assert located == [value for _, value in secrets] * 2
+
+
 def test_held_out_findings_are_told_apart(spark, model):
     fresh = starter_findings(spark, rows_per_kind=40, seed=1).selectExpr(
         "*", "concat(before, candidate, after) AS text"
