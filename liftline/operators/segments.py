@@ -9,7 +9,7 @@ from liftline.experiment import DEFAULT, USER, VERSION, Experiment
 from liftline.functions import params
 from liftline.operators import multiple_testing, visitors
 from liftline.operators.significance import rounded, side_by_side, with_two_by_two_test
-from liftline.operators.skew import splittable
+from liftline.operators.skew import ROWS_PER_TASK, splittable, tasks_needed
 
 CUBE_DIMENSIONS = {
     "event_date": "event_date",
@@ -19,25 +19,31 @@ CUBE_DIMENSIONS = {
 }
 
 
-def conversion_cube(events: DataFrame, experiment: Experiment = DEFAULT) -> DataFrame:
+def conversion_cube(
+    events: DataFrame, experiment: Experiment = DEFAULT, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Exact distinct visitors and conversions for every subset of the dashboard's dimensions.
 
     ``rolled_up`` has a bit set for each dimension left out, the first being the highest, which
     tells "all values" from the value null. Rows are copied to the subsets only once they are
     partitioned by user: each user is then counted once per cell without a shuffle of the copies.
+    There are enough partitions that each gets about ``rows_per_task`` copies at most.
     """
     names = list(CUBE_DIMENSIONS)
+    subsets = 2 ** len(names)
+    tasks = tasks_needed(events.where(experiment.is_view), subsets, rows_per_task)
     flat = events.withColumns({name: F.col(field) for name, field in CUBE_DIMENSIONS.items()})
     places = (
         visitors.views_and_clicks(flat, experiment)
         .groupBy(USER, VERSION, *names)
         .agg(F.max(experiment.is_view).alias("viewed"), F.max(experiment.is_click).alias("clicked"))
+        .repartition(tasks, USER)
         .withColumn("is_converted", F.max("clicked").over(Window.partitionBy(USER)))
         .where("viewed")
     )
     bits = {name: F.getbit("rolled_up", F.lit(position)) for position, name in enumerate(reversed(names))}
     memberships = (
-        places.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))))
+        places.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(subsets - 1))))
         .withColumns({name: F.when(bit == 0, F.col(name)) for name, bit in bits.items()})
         .select(USER, "is_converted", VERSION, "rolled_up", *names)
         .distinct()

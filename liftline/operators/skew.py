@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ from liftline import storage
 BROADCAST_ROWS = 200_000
 BROADCAST_HASHES = 2_000_000
 SALTS = 1024
+# Short rows that a task can aggregate in a hash table of about a hundred megabytes.
+ROWS_PER_TASK = 1_000_000
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -44,6 +47,15 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def tasks_needed(rows: DataFrame, copies: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Count the rows, and say how many tasks hold ``copies`` of each and keep all cores busy.
+
+    Adaptive execution sizes a task by the bytes that it reads, which says nothing of rows that are
+    multiplied after the shuffle.
+    """
+    return max(math.ceil(rows.count() * copies / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Callable[[Column], Column], Column]
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from liftline.operators.ordering import OrderedGroups
 from liftline.queries.catalogue import all_queries
 from liftline.sources.batch_tables import KeyedTable
 from liftline.sources.tables import read_table
+from tests.builders import CLICK, VIEW, A, B, event, frame
 from tests.comparison import assert_rows, rows_of, session_settings
 
 AS_ON_LARGE_DATA = {
@@ -92,6 +93,16 @@ def test_unused_nested_fields_are_not_read(spark, data_root, operator):
     assert not re.search("double_value|operating_system|[<,]source:", read_schemas)
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_the_cube_takes_more_tasks_for_more_views(spark, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    views = [event(f"u{n}", VIEW, A, device={"category": kind}) for n in range(tasks) for kind in ("tv", None)]
+    cube = segments.conversion_cube(frame(spark, "web_events", [*views, event("u0", CLICK, B)]), rows_per_task=32)
+    before_the_copies = executed_plan(cube).split("Generate", 1)[1]
+    assert re.search(r"Exchange hashpartitioning\(.*?(\d+)\)", before_the_copies)[1] == str(tasks)
+    assert_rows(cube.select("visitors", "conversions"), [(tasks, 1)] * (8 * 2 + 8))
+
+
 def test_a_keyed_table_drops_unwanted_rows_before_its_shuffle(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id BIGINT, value INT", ["id"])
     for batch in range(2):
