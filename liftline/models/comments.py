@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftline import storage
@@ -13,7 +13,7 @@ from liftline.functions.text import tokens
 from liftline.models.holdout import is_holdout
 from liftline.operators.feedback import valid_rating
 from liftline.operators.ordering import first_per_group
-from liftline.operators.skew import splittable
+from liftline.operators.skew import ROWS_PER_TASK, splittable, tasks_needed
 from liftline.operators.tags import tag_set
 
 _HASH_BUCKETS = 1 << 14
@@ -41,37 +41,65 @@ def predict_ratings(docs: DataFrame) -> DataFrame:
     return comments.select("doc_id", VERSION, "star_rating", "is_holdout", stars.alias("predicted_stars"))
 
 
-def suggest_tags(docs: DataFrame, tag_catalog: DataFrame, suggestions: int = 3) -> DataFrame:
+def suggest_tags(
+    docs: DataFrame, tag_catalog: DataFrame, suggestions: int = 3, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """The likeliest catalogue tags for every comment, by naive Bayes on its words.
 
     The model is a table with a row for each word and tag that occur together, so there may be any
     number of either. A tag that shares no word with a comment scores its prior alone, and only the
     commonest tags can win that way. Tags that no training review carries rank last, alphabetically.
+    Texts are scored in blocks, each with about ``rows_per_task`` pairs of text and tag at most.
     """
-    comments = _comments(docs).withColumn("text_id", F.md5("comment_text"))
-    words = F.explode(F.array_distinct(tokens(F.col("comment_text")))).alias("word")
+    comments = _comments(docs).withColumn("text_id", F.unhex(F.md5("comment_text")))
     examples = comments.where("NOT is_holdout").select("comment_text", F.explode(tag_set()).alias("tag_name"))
     usage = tag_catalog.join(examples.groupBy("tag_name").count(), "tag_name", "left")
     priors = storage.checkpoint(usage.select("tag_name", F.log("count").alias("prior")))
-    together = examples.select("tag_name", words).groupBy("tag_name", "word").count()
+    together = examples.select("tag_name", _each_word()).groupBy("tag_name", "word").count()
     evidence = _evidence(together.join(priors, "tag_name"))
 
     texts = comments.select("text_id", "comment_text").distinct()
     commonest = priors.orderBy(F.desc("prior"), "tag_name").limit(suggestions)
-    defaults = texts.withColumn("tags", commonest.agg(F.collect_list(F.struct("tag_name", "prior"))).scalar())
-    scores = (
-        texts.select("text_id", words)
-        .join(evidence, "word")
-        .unionByName(defaults.select("text_id", F.inline("tags"), F.lit(0.0).alias("weight")), allowMissingColumns=True)
-        .groupBy("text_id", "tag_name")
-        .agg(F.round(F.max("prior") + F.sum("weight"), 9).alias("score"))
-    )
-    best = first_per_group(scores, ["text_id"], [F.desc("score"), "tag_name"], suggestions)
+    blocks = tasks_needed(comments, priors.where("prior IS NOT NULL").count() + suggestions, rows_per_task)
+    scores = _scores(texts, evidence, commonest, blocks)
+    best = first_per_group(scores, ["block", "text_id"], [F.desc("score"), "tag_name"], suggestions)
     return comments.join(splittable(best), "text_id").select(
         "doc_id", F.col("rank").alias("suggestion_rank"), "is_holdout", F.col("tag_name").alias("suggested_tag")
     )
 
 
+def _scores(texts: DataFrame, evidence: DataFrame, commonest: DataFrame, blocks: int) -> DataFrame:
+    """Each text's ``score`` for the tags of its words and for the commonest ones, partitioned by ``block``.
+
+    A word travels once per block, with the list of the block's texts that have it and the list of its
+    tags. The two are multiplied only in the block's task, which sums them up without another shuffle.
+    """
+    tags = F.collect_list(F.struct("tag_name", "prior", "weight")).alias("tags")
+    # The commonest tags are filed under the empty word, which is no token and is given to every text.
+    defaults = commonest.withColumns({"word": F.lit(""), "weight": F.lit(0.0)})
+    tags_by_word = evidence.unionByName(defaults).groupBy("word").agg(tags)
+    texts_by_word = (
+        texts.withColumn("block", F.pmod(F.hash("text_id"), F.lit(blocks)))
+        .repartitionById(blocks, "block")
+        .select("block", "text_id", _each_word(""))
+        .groupBy("block", "word")
+        .agg(F.collect_list("text_id").alias("text_ids"))
+    )
+    return (
+        texts_by_word.join(splittable(tags_by_word), "word")
+        .repartitionById(blocks, "block")
+        .select("block", F.explode("text_ids").alias("text_id"), "tags")
+        .select("block", "text_id", F.inline("tags"))
+        .groupBy("block", "text_id", "tag_name")
+        .agg(F.round(F.max("prior") + F.sum("weight"), 9).alias("score"))
+    )
+
+
+def _each_word(*added: str) -> Column:
+    words = F.array_union(tokens(F.col("comment_text")), F.array(*map(F.lit, added)))
+    return F.explode(words).alias("word")
+
+
 def _evidence(counts: DataFrame) -> DataFrame:
     """The log of how much likelier a word is under a tag than under one that it never came with."""
     counts = storage.checkpoint(counts)

@@ -336,6 +336,24 @@ def test_hundreds_of_tags_are_learned_and_unused_ones_rank_last(spark):
     assert_rows(alone.select("suggestion_rank", "suggested_tag"), [(1, "t700"), (2, "t0"), (3, "t1")])
 
 
+def test_tags_are_scored_and_ranked_within_blocks_of_bounded_size(spark):
+    blocks = 2 * spark.sparkContext.defaultParallelism
+    rows = [
+        {"doc_id": f"d{n}", "comment_text": f"so {made_up_word(n % 2)} {n}", "tags": [f"t{n % 2}"]}
+        for n in range(20 * blocks)
+    ]
+    docs = frame(spark, "comment_docs", rows)
+    catalog = frame(spark, "tag_catalog", [{"tag_name": f"t{n}"} for n in range(4)])
+    suggested = comments.suggest_tags(docs, catalog, rows_per_task=100).drop("is_holdout")
+    rankings = {f"d{n}": (n % 2, 1 - n % 2, 2) for n in range(len(rows))}
+    expected = [(doc, rank, f"t{tag}") for doc, tags in rankings.items() for rank, tag in enumerate(tags, 1)]
+    assert_rows(suggested, expected)
+    plan = suggested._jdf.queryExecution().executedPlan().toString()
+    ranking_stage, shuffle = plan.split("Window [row_number", 1)[1].split("Exchange", 1)
+    assert "Generate inline" in ranking_stage
+    assert f", {blocks})" in shuffle.splitlines()[0]
+
+
 def test_rating_gap_drivers_solve_the_ridge_equations(spark, data_root):
     docs, catalog = (read_table(spark, data_root / "sf0.01", name) for name in ("comment_docs", "tag_catalog"))
     catalog = catalog.union(frame(spark, "tag_catalog", [{"tag_name": "never used"}]))
