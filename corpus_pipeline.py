@@ -11,16 +11,35 @@ any length are processed whole, and an empty table gives an empty one.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftline import get_session, storage
 from liftline.llm import bpe, minhash, packing, quality_rules, secret_scan, substring_dedup
+from liftline.llm.arrays import release_memory
 from liftline.llm.corpus import WORD_TOKENIZER, carried, read_table, restored, tokenizer_path
 from liftline.llm.secret_examples import starter_model
+from liftline.session import release_jvm_memory
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _stage(work: Stage) -> Stage:
+    """Begin by giving back the memory that earlier stages freed, so that their peaks do not add up."""
+
+    @wraps(work)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_memory()
+        release_jvm_memory(spark)
+        return work(spark, docs, sf_dir)
+
+    return stage
+
+
+@_stage
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base checks reject, or the rules learned from the folder's ``labels``.
 
@@ -30,6 +49,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality_rules.apply_rules(_wrapped(docs), rules).where("kept").select(restored(docs, {}, "document"))
 
 
+@_stage
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies.
 
@@ -39,6 +59,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return minhash.drop_near_duplicates(docs)
 
 
+@_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 35 words or more that occurs twice. No document is dropped.
 
@@ -47,6 +68,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _with_text(substring_dedup.remove_repeated_passages(_wrapped(docs)), F.col("text"), docs)
 
 
+@_stage
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each credential by a mask. No document is dropped.
 
@@ -56,6 +78,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return _with_text(scanned, F.col("redacted"), docs)
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens.
 

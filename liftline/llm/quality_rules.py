@@ -195,8 +195,9 @@ def _wording(rule: Rule) -> str:
 def _candidate_thresholds(sample: DataFrame) -> dict[str, list[float]]:
     """For each statistic, the midpoints between its quantiles, rounded as a rule shows them."""
     names = list(_rule_statistics())
-    shares = [step / _THRESHOLDS_PER_STATISTIC for step in range(_THRESHOLDS_PER_STATISTIC + 1)]
-    quantiles = sample.agg(*(F.percentile_approx(name, shares, 10**6) for name in names)).first()
+    shares = F.lit([step / _THRESHOLDS_PER_STATISTIC for step in range(_THRESHOLDS_PER_STATISTIC + 1)])
+    # A column without an alias is named after all the shares, in every plan that the session keeps.
+    quantiles = sample.agg(*(F.percentile_approx(name, shares, 10**6).alias(name) for name in names)).first()
     return {
         name: sorted({float(f"{(low + high) / 2:.4g}") for low, high in zip(values, values[1:]) if low < high})
         for name, values in zip(names, quantiles)

@@ -4,8 +4,8 @@ Broad patterns propose candidates: key blocks, long runs of key characters, and
 to a name or follow a credential word. Most are harmless. A random forest, trained from labelled
 findings, removes the false positives by a candidate's length, its character transitions, how much of it
 a dictionary covers, the document's path and the neighbouring words. A quoted value is judged whole, and
-if it is no secret, so is each candidate inside it. The trees become CASE expressions, so a scan is a
-single pass over the texts without a shuffle.
+if it is no secret, so is each candidate inside it. The trees become constant arrays that Spark's array
+functions walk, so a scan is a single pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -70,12 +71,45 @@ _SAMPLE_PATH = "(?i)test|example|sample|fixture|docs?/|readme"
 _SETTINGS_PATH = r"(?i)\.env|conf|setting|secret|credential|\.(ya?ml|ini|toml|properties)$"
 
 
+class Node(NamedTuple):
+    """Leads to node ``left`` if the feature is at most the threshold, else to ``right``. A leaf leads to itself."""
+
+    feature: int
+    threshold: float
+    left: int
+    right: int
+    vote: float
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The nodes of all trees, the place of each tree's root among them, and the most steps to a leaf."""
+
+    nodes: tuple[Node, ...]
+    roots: tuple[int, ...]
+    depth: int
+
+    def mean_vote(self, features: Column) -> Column:
+        """The score of an array of features. The nodes are data, so the plan has no expression for each."""
+        kinds = ("int", "double", "int", "int", "double")
+        feature, threshold, left, right, vote = map(_constant_array, zip(*self.nodes), kinds)
+        steps = F.array_repeat(F.lit(0), self.depth)
+
+        def descend(node: Column, _: Column) -> Column:
+            return F.when(features[feature[node]] <= threshold[node], left[node]).otherwise(right[node])
+
+        def add_vote(total: Column, root: Column) -> Column:
+            return total + vote[F.aggregate(steps, root, descend)]
+
+        return F.aggregate(_constant_array(self.roots, "int"), F.lit(0.0), add_vote) / len(self.roots)
+
+
 @dataclass(frozen=True)
 class SecretModel:
-    """A pattern that matches the dictionary's words, and each tree as SQL over an array ``features``."""
+    """A pattern that matches the dictionary's words, and the forest that scores candidates."""
 
     dictionary_pattern: str
-    trees: tuple[str, ...]
+    forest: Forest
 
 
 def corpus_dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
@@ -101,12 +135,15 @@ def train(
     inputs = ("candidate", "before", "after", "path")
     usable = findings.select(*inputs, "is_secret").dropna(subset=["candidate", "is_secret"]).fillna("").distinct()
     sample = usable.orderBy(F.xxhash64(*inputs)).limit(max_training_rows)
-    features = array_to_vector(_features(*map(F.col, inputs), pattern)).alias("features")
-    with storage.cached(sample.select(features, F.col("is_secret").cast("double").alias("label"))) as examples:
+    features = _features(*map(F.col, inputs), pattern).alias("features")
+    with storage.temporary_folder(findings.sparkSession, "findings") as scratch:
+        # A cache would leave the findings' plan and the dictionary in each of the learner's jobs.
+        examples = storage.stored(sample.select(features, F.col("is_secret").cast("double").alias("label")), scratch)
         if examples.isEmpty():
             raise ValueError("there are no labelled findings to learn from")
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=0).fit(examples)
-    return SecretModel(pattern, _as_case_expressions(forest, findings.sparkSession))
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=0)
+        fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
+    return SecretModel(pattern, _as_forest(fitted, depth, findings.sparkSession))
 
 
 def scan(documents: DataFrame, model: SecretModel, path: str = "source", threshold: float = 0.5) -> DataFrame:
@@ -159,9 +196,8 @@ def _searched(rows: DataFrame, text: Column, pattern: str, model: SecretModel, t
     between = F.when(has_matches, F.split("searched", pattern)).otherwise(F.array("searched"))
     rows = rows.withColumn("gaps", computed_once(F.zip_with(between, "leads", lambda a, b: F.concat_ws("", a, b))))
 
-    mean_vote = f"({' + '.join(model.trees)}) / {len(model.trees)}"
     rows = rows.withColumn("all_features", F.transform("candidates", features))
-    rows = rows.withColumn("scores", computed_once(F.expr(f"transform(all_features, features -> {mean_vote})")))
+    rows = rows.withColumn("scores", computed_once(F.transform("all_features", model.forest.mean_vote)))
     return rows.withColumn("found", computed_once(_located(threshold)))
 
 
@@ -223,18 +259,24 @@ def _prefix_tree(words: Sequence[str]) -> str:
     return f"(?:{'|'.join(branches)}){'?' * ('' in words)}" if branches else ""
 
 
-def _as_case_expressions(forest: RandomForestClassificationModel, spark: SparkSession) -> tuple[str, ...]:
+def _constant_array(values: Iterable[float], kind: str) -> Column:
+    """The numbers as a single literal; ``lit`` would make an expression of each."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
+
+
+def _as_forest(fitted: RandomForestClassificationModel, depth: int, spark: SparkSession) -> Forest:
     """The saved form of a forest is a table of nodes, whose size the number and depth of trees bound."""
     with storage.temporary_folder(spark, "forest") as scratch:
-        forest.save(f"{scratch}/model")
-        nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{scratch}/model/data").collect()}
+        fitted.save(f"{scratch}/model")
+        saved = {(tree, node.id): node for tree, node in spark.read.parquet(f"{scratch}/model/data").collect()}
+    places = {key: place for place, key in enumerate(sorted(saved))}
 
-    def expression(tree: int, number: int) -> str:
-        node = nodes[tree, number]
+    def converted(tree: int, number: int) -> Node:
+        node, own = saved[tree, number], places[tree, number]
         if node.leftChild < 0:
-            return f"{sum(node.impurityStats[1:]) / (sum(node.impurityStats) or 1)!r}D"
-        goes_left = f"features[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]!r}D"
-        left, right = expression(tree, node.leftChild), expression(tree, node.rightChild)
-        return f"CASE WHEN {goes_left} THEN {left} ELSE {right} END"
+            return Node(0, 0.0, own, own, sum(node.impurityStats[1:]) / (sum(node.impurityStats) or 1))
+        left, right = places[tree, node.leftChild], places[tree, node.rightChild]
+        return Node(node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], left, right, 0.0)
 
-    return tuple(expression(tree, 0) for tree in range(forest.getNumTrees))
+    roots = tuple(places[tree, 0] for tree in range(fitted.getNumTrees))
+    return Forest(tuple(converted(*key) for key in places), roots, depth)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -25,3 +26,22 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Get or start a session; without ``master`` it is the one that spark-submit names."""
     builder = SparkSession.builder.appName("liftline").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def release_jvm_memory(spark: SparkSession) -> bool:
+    """Have the session's JVM give freed native memory back to the system. False if it has no such command.
+
+    Compiling Spark's own code leaves hundreds of megabytes outside the heap, which glibc keeps.
+    """
+    jvm = spark._jvm
+    # The server's class is not public, so its method is taken from the interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    command = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, command.getParameterCount())
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    try:
+        command.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+    except Py4JJavaError:
+        return False
+    return True

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -13,6 +14,7 @@ from liftline import storage
 from liftline.llm import bpe
 from liftline.llm.corpus import WORD_TOKENIZER, tokenizer_path
 from liftline.llm.secret_scan import MASK
+from liftline.session import release_jvm_memory
 from tests.llm.texts import ODD_TEXTS, documents, labels, prose, with_extras, words_of
 
 
@@ -49,6 +51,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert pieces == {row.doc_id: [*library.encode(row.text).ids, 1] for row in left}
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_gives_freed_memory_back_before_it_reads_anything(spark, monkeypatch, name):
+    def interrupt(_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "release_jvm_memory", interrupt)
+    with pytest.raises(InterruptedError):
+        dict(corpus_pipeline.STAGES)[name](spark, None, None)
+
+
+def test_the_jvm_takes_the_command_to_give_memory_back(spark):
+    assert release_jvm_memory(spark)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     labels(spark, []).write.parquet(f"{tmp_path}/labels.parquet")

@@ -106,6 +106,19 @@ def test_a_team_can_teach_that_a_path_decides(spark):
         secret_scan.train(findings.limit(0))
 
 
+def test_the_starter_findings_are_not_spelled_out_in_their_plan(spark):
+    assert len(starter_findings(spark)._jdf.queryExecution().toString()) < 5000
+
+
+def test_a_larger_forest_adds_no_branches_to_the_plan(spark, model):
+    stump = secret_scan.train(starter_findings(spark, rows_per_kind=2), trees=1, depth=1)
+    small, large = (
+        secret_scan.scan(documents(spark, ["one"]), either)._jdf.queryExecution().analyzed().toString()
+        for either in (stump, model)
+    )
+    assert large.count("CASE WHEN") == small.count("CASE WHEN")
+
+
 def test_the_findings_query_on_sample_data(spark, data_root):
     data_dir = data_root / "sf0.01"
     planted = re.compile(r'(?i)AKIA[A-Z0-9]{16}|token = "[0-9a-f]{40}|password=[0-9a-f]{18}')
